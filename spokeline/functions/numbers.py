@@ -30,7 +30,8 @@ def parse_number(text: ColumnOrName, data_type: str = "double") -> Column:
 
 
 def truncate_to_int(number: ColumnOrName, data_type: str = "int") -> Column:
-    """Cut the fraction toward zero, and clamp to the range of `data_type` ("int" or "bigint")."""
+    """Cut the fraction toward zero, and clamp to the range of `data_type` ("int" or "bigint"). NaN gives null."""
     number = as_column(number)
     lowest, highest = _RANGES[data_type]
-    return F.coalesce(number.try_cast(data_type), F.when(number > 0, highest).when(number < 0, lowest))
+    clamped = F.when(number < 0, lowest).when((number > 0) & ~F.isnan(number), highest)
+    return F.coalesce(number.try_cast(data_type), clamped)

@@ -21,6 +21,8 @@ _STANDARD_JSON = {
 # Variant types of values that read as text: strings, and integers of up to 64 bits or beyond.
 _TEXT_TYPES = ["STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39))]
 
+_KIND_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+
 
 def payload_text(payload: ColumnOrName) -> Column:
     """The payload's bytes as text; null unless they are valid UTF-8."""
@@ -63,24 +65,21 @@ def typed_value(value: Column, data_type: DataType) -> Column:
     raise TypeError(f"Messages have no fields of type {data_type.simpleString()}")
 
 
-def json_value(text: Column) -> Column:
-    """Parse any standard JSON text into a variant; null if it is not exactly one JSON value.
+def json_kind(text: Column) -> Column:
+    """The type of a JSON text's value: object, array, string, number, boolean or null; else "invalid".
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as
     the first element of an array whose second is a mark that the text can't contain: its own hash.
     """
-    mark = F.xxhash64(text)
-    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-
-    def sole_value(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == mark), F.get(pair, 0))
-
-    return F.transform(F.array(elements.try_cast("array<variant>")), sole_value)[0]
-
-
-def json_kind(value: Column) -> Column:
-    """The JSON type of a variant: object, array, string, number, boolean or null; "invalid" if there is none."""
-    family = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    kinds = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    by_family = F.create_map(*(F.lit(word) for pair in kinds.items() for word in pair))
-    return F.when(value.isNull(), "invalid").otherwise(F.coalesce(F.try_element_at(by_family, family), F.lit("number")))
+    mark = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", _STANDARD_JSON)
+    kind = F.when(~F.slice(elements, 2, 2).eqNullSafe(F.array(mark)), "invalid")
+    opening = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    for character, name in _KIND_BY_OPENING.items():
+        kind = kind.when(opening == character, name)
+    return kind.otherwise("number")
+
+
+def compact_json(text: Column) -> Column:
+    """Valid JSON written on one line without spacing. Numbers keep every digit, however many they have."""
+    return F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+")|\s+', "$1")

@@ -8,6 +8,9 @@ from spokeline.functions import ColumnOrName, as_column
 from spokeline.functions.numbers import parse_number
 from spokeline.functions.times import DROP_TIME_FORMAT, parse_timestamp
 
+# How Spark's CSV writer spells numbers that are not finite, so that an export reads back unchanged.
+_NOT_FINITE = ("NaN", "Infinity", "-Infinity")
+
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether text is empty or only white space, by the rule that Spark's CSV reader skips lines by."""
@@ -48,5 +51,6 @@ def parse_field(text: ColumnOrName, data_type: DataType, time_format: str = DROP
     if isinstance(data_type, TimestampType):
         return parse_timestamp(text, time_format)
     if isinstance(data_type, FloatType | DoubleType):
-        return parse_number(text, data_type.simpleString())
+        not_finite = F.when(as_column(text).isin(*_NOT_FINITE), as_column(text).try_cast(data_type))
+        return F.coalesce(parse_number(text, data_type.simpleString()), not_finite)
     return as_column(text).try_cast(data_type)

@@ -18,6 +18,7 @@ from spokeline.sources.files import (
     Difference,
     read_csv,
     read_parquet,
+    replace_parquet,
     require_no_conflict,
     schema_differences,
     write_csv,
@@ -27,6 +28,8 @@ from spokeline.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_FILE = 10_000_000
+
 DATED_TRIP = with_fields(TRIP, trip_date=DateType())
 
 
@@ -49,7 +52,7 @@ def partition_by_day(
     spark: SparkSession,
     archive: str,
     target: str,
-    rows_per_file: int = 10_000_000,
+    rows_per_file: int = ROWS_PER_FILE,
     days: Sequence[date] | None = None,
 ) -> None:
     """Lay the archive out in one folder per UTC start day; trips without a start share a folder.
@@ -66,7 +69,7 @@ def partition_by_day(
     if days:
         # A dynamic overwrite passes over a chosen day that no longer has any trips.
         for day in set(days) - set(chosen.agg(F.collect_set("trip_date")).first()[0]):
-            write_parquet(trips.drop("trip_date").limit(0), f"{target}/trip_date={day}", replace=True)
+            replace_parquet(trips.drop("trip_date").limit(0), f"{target}/trip_date={day}")
 
 
 def read_by_day(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from spokeline.operators.lines import check_trip_lines, require_good_lines
 from spokeline.schemas import LINE_POSITION, TEXT_BIKE_TRIP, WINNER, WINNER_COLUMNS, with_fields
 from spokeline.sources import filesystem
 from spokeline.sources.drops import LineSource
-from spokeline.sources.files import read_csv, read_text, write_csv, write_parquet, write_text
+from spokeline.sources.files import read_csv, read_text, replace_parquet, write_csv, write_text
 
 REPORT_FILES = 10
 
@@ -46,14 +46,13 @@ def write_sole_winners(spark: SparkSession, source: LineSource, report: str, qua
     Without a `quarantine` the job is strict: a bad line fails it and nothing is written. With one, bad lines
     go there with their file, number and fault. Either way an existing `report` fails it without changes.
     """
-    if filesystem.exists(spark, report):
-        raise FileExistsError(f"{report} already exists")
+    filesystem.require_free(spark, report)
     checked = check_trip_lines(source.lines())
     if quarantine is None:
         require_good_lines(checked)
     else:
         bad = checked.where(F.col("fault").isNotNull()).select(*LINE_POSITION, "line_text", "fault")
-        write_parquet(bad, quarantine, replace=True)
+        replace_parquet(bad, quarantine)
     winners = daily_sole_winners(checked.where(F.col("fault").isNull()))
     write_text(winners.select(join_fields(*WINNER_COLUMNS)), report)
 

@@ -11,7 +11,7 @@ from spokeline.operators.records import encode_messages
 from spokeline.operators.winner_messages import accepted, revisions, screen_winners
 from spokeline.schemas import TRIP, WINNER_COLUMNS, WINNER_KEY
 from spokeline.session import materialize
-from spokeline.sources.files import read_parquet, write_parquet
+from spokeline.sources.files import read_parquet, replace_parquet
 from spokeline.sources.index import SearchIndex
 from spokeline.sources.keyed import KeyedStore, KeyedTable
 from spokeline.sources.topics import Topic
@@ -62,4 +62,4 @@ def purge_winners(table: KeyedTable) -> None:
 
 def write_history(topic: Topic, history: str) -> None:
     """Write every revision of every published winner with the period in which it was current."""
-    write_parquet(revisions(accepted(screen_winners(topic.read()))), history, replace=True)
+    replace_parquet(revisions(accepted(screen_winners(topic.read()))), history)

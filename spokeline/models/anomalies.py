@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokeline.functions.numbers import finite
 from spokeline.functions.times import DAY, seconds_between
 from spokeline.models.duration import predict_durations, train_duration_model
-from spokeline.sources.files import write_parquet
+from spokeline.sources.files import replace_parquet
 
 # Scores count standard deviations of normal trips; from this one on, a trip is given a sign.
 ALARM_SCORE = 6.0
@@ -40,7 +40,7 @@ def train_anomaly_model(trips: DataFrame, model: str) -> None:
         quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75])
         spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_PER_DEVIATION, F.lit(_SMALLEST_SPREAD[name]))
         norms.append(F.struct(quartiles[1].alias("centre"), spread.alias("spread")).alias(name))
-    write_parquet(predict_durations(trips, f"{model}/duration").agg(*norms), f"{model}/norms", replace=True)
+    replace_parquet(predict_durations(trips, f"{model}/duration").agg(*norms), f"{model}/norms")
 
 
 def score_anomalies(trips: DataFrame, model: str) -> DataFrame:

@@ -14,7 +14,7 @@ from spokeline.functions.text import folded
 from spokeline.models.features import has_plausible_duration, is_round_trip, time_slot
 from spokeline.operators.joins import lookup
 from spokeline.session import materialize
-from spokeline.sources.files import write_parquet
+from spokeline.sources.files import replace_parquet
 
 # Each effect explains what the earlier ones left: its features, and how many trips' worth of evidence it
 # takes to get halfway from no effect to the observed one.
@@ -63,7 +63,7 @@ def train_duration_model(trips: DataFrame, model: str) -> None:
         unexplained = F.sum(F.col("trips") * (F.col("log") - F.col("_fitted")))
         # Rounded, so that the order in which the sums were added up leaves no trace in the model.
         effect = F.round(unexplained / (F.sum("trips") + prior), 6)
-        write_parquet(cells.groupBy(*features).agg(effect.alias("effect")), f"{model}/{name}", replace=True)
+        replace_parquet(cells.groupBy(*features).agg(effect.alias("effect")), f"{model}/{name}")
         cells = _add_effect(cells, model, name)
 
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.times import hour_of_day
-from spokeline.session import materialize_and_measure
-from spokeline.sources.batches import no_rows
+from spokeline.session import materialize
 
 _HOURS = range(24)
 
@@ -26,19 +25,29 @@ def hour_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     return profiles.where(F.col("trips") >= min_trips)
 
 
+def _centres(profiles: DataFrame, kinds: int, restarts: int) -> list[list[float]]:
+    """K-means can settle in a poor split, so it is run from several seeds and the tightest result is kept."""
+    few = [row.profile for row in profiles.select("profile").distinct().take(kinds + 1)]
+    if len(few) <= kinds:
+        return sorted(few)
+    points = profiles.select(array_to_vector("profile").alias("features"))
+    fits = (KMeans(k=kinds, maxIter=300, tol=1e-9, seed=seed).fit(points) for seed in range(restarts))
+    return sorted(centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters())
+
+
 def station_kinds(trips: DataFrame, kinds: int = 4, min_trips: int = 20, restarts: int = 3) -> DataFrame:
-    """Each station's `cluster_no` and its `distance` from the cluster's mean profile.
-
-    K-means can settle in a poor split, so it is run from several seeds and the tightest result is kept.
-    """
-    profiles, measured = materialize_and_measure(hour_profiles(trips, min_trips), "profiles", stations=F.count("*"))
-    if not measured["stations"]:
-        return no_rows(trips.sparkSession, "start_station_id string, trips bigint, cluster_no int, distance double")
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=kinds, predictionCol="cluster_no", maxIter=300, tol=1e-9)
-    best = min((k_means.setSeed(seed).fit(points) for seed in range(restarts)), key=lambda fit: fit.summary.trainingCost)
-
-    centre = F.lit([centre.tolist() for centre in best.clusterCenters()])[F.col("cluster_no")]
-    squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return best.transform(points).select("start_station_id", "trips", "cluster_no", distance.alias("distance"))
+    """Each station's `cluster_no` and its `distance` from the cluster's mean profile."""
+
+    def distance_to(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) * (own - mean))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+
+    profiles = materialize(hour_profiles(trips, min_trips), "profiles")
+    centres = F.lit(_centres(profiles, kinds, restarts)).cast("array<array<double>>")
+    nearest = F.array_min("distances")
+    return profiles.withColumn("distances", F.transform(centres, distance_to)).select(
+        "start_station_id",
+        "trips",
+        (F.array_position("distances", nearest) - 1).cast("int").alias("cluster_no"),
+        nearest.alias("distance"),
+    )

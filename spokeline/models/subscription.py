@@ -15,7 +15,7 @@ from spokeline.analytics.stations import ROUTE
 from spokeline.functions.text import folded
 from spokeline.models.features import has_plausible_duration, is_round_trip, time_slot
 from spokeline.operators.joins import lookup
-from spokeline.sources.files import write_parquet
+from spokeline.sources.files import replace_parquet
 
 _CATEGORIES = ("slot", "zip_code", "start_station_id")
 _TALLY_COLUMNS = "category string, value string, trips bigint, casual bigint"
@@ -36,12 +36,12 @@ def _with_slot(trips: DataFrame) -> DataFrame:
     return trips.withColumn("slot", time_slot("start_date").cast("string"))
 
 
-def _features(trips: DataFrame, model: str, own_label: Column | None = None) -> DataFrame:
-    """Add the vector `features`. A training row passes `own_label`, which is taken out of its tallies."""
+def _features(trips: DataFrame, model: str, own_label: Column) -> DataFrame:
+    """Add the vector `features`. A row that the tallies include has an `own_label`, which is taken out of them."""
     spark = trips.sparkSession
     tallies = spark.read.schema(_TALLY_COLUMNS).parquet(f"{model}/tallies")
     overall = tallies.agg((F.sum("casual") + 1) / (F.sum("trips") + 2)).first()[0] or 0.5
-    own_trips, own_casual = (0, 0) if own_label is None else (1, own_label)
+    own_trips, own_casual = own_label.isNotNull().cast("int"), F.coalesce(own_label, F.lit(0))
 
     rows = _with_slot(trips)
     for category in _CATEGORIES:
@@ -63,16 +63,18 @@ def train_subscription_model(trips: DataFrame, model: str) -> None:
     labelled = trips.withColumn("casual", (subscription_label() == "casual").cast("int")).dropna(subset="casual")
     values = _with_slot(labelled).unpivot("casual", list(_CATEGORIES), "category", "value")
     tallies = values.groupBy("category", "value").agg(F.count("*").alias("trips"), F.sum("casual").alias("casual"))
-    write_parquet(tallies, f"{model}/tallies", replace=True)
+    replace_parquet(tallies, f"{model}/tallies")
     pace = labelled.where(has_plausible_duration()).groupBy(*ROUTE).agg(F.avg(F.log("duration")).alias("usual_log"))
-    write_parquet(pace, f"{model}/pace", replace=True)
+    replace_parquet(pace, f"{model}/pace")
 
-    examples = _features(labelled, model, F.col("casual")).select("features", "casual")
-    regression = LogisticRegression(labelCol="casual", family="binomial", regParam=0.001, tol=1e-4)
-    regression.fit(examples).write().overwrite().save(f"{model}/regression")
+    # One blank trip of each kind keeps the regression defined when the archive lacks a kind, or any label.
+    blanks = trips.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("target"))
+    examples = labelled.withColumn("target", F.col("casual")).unionByName(blanks, allowMissingColumns=True)
+    regression = LogisticRegression(labelCol="target", family="binomial", regParam=0.001, tol=1e-4)
+    regression.fit(_features(examples, model, F.col("casual"))).write().overwrite().save(f"{model}/regression")
 
 
 def predict_casual(trips: DataFrame, model: str) -> DataFrame:
     """Add `casual_probability`, which is never null and never looks at the trip's own subscription."""
-    scored = LogisticRegressionModel.load(f"{model}/regression").transform(_features(trips, model))
+    scored = LogisticRegressionModel.load(f"{model}/regression").transform(_features(trips, model, F.lit(None)))
     return scored.select(*trips.columns, vector_to_array("probability")[1].alias("casual_probability"))

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from spokeline.jobs.convert import convert_csv_to_parquet
 from spokeline.jobs.serving import export_to_index, publish_winners
 from spokeline.plans.stages import Retries, Stage, unfinished
+from spokeline.sources import filesystem
 from spokeline.sources.batches import AppendTable
 from spokeline.sources.index import SearchIndex
 from spokeline.sources.keyed import KeyedStore
@@ -63,15 +64,24 @@ def serve_archive(spark: SparkSession, archive: str, serving: Serving, retries:
 
 
 def serve_csv_files(
-    spark: SparkSession, source: str, archive: str, serving: Serving, progress: str, retries: Retries = Retries()
+    spark: SparkSession, source: str, archive: str, serving: Serving, retries: Retries = Retries()
 ) -> None:
     """Convert CSV files to a new Parquet archive, then serve it like `serve_archive`.
 
-    Finished stages are marked in `progress`, so a rerun goes on from the stage that failed. Each delivery of
-    files takes its own `archive` and `progress`.
+    Finished stages leave a mark beside the archive, so a rerun goes on from the stage that failed. Each
+    delivery of files takes an `archive` of its own.
     """
-    stages = {"convert": lambda: convert_csv_to_parquet(spark, source, archive)}
-    retries.run(unfinished(spark, stages | _serving_stages(spark, archive, serving), progress))
+    progress = filesystem.hidden_beside(archive, "stages")
+    if not filesystem.exists(spark, progress):
+        filesystem.require_free(spark, archive)
+        filesystem.make_folder(spark, progress)
+
+    def convert() -> None:
+        # The archive only ever appears complete, and the path was free when this flow first began.
+        if not filesystem.exists(spark, archive):
+            convert_csv_to_parquet(spark, source, archive)
+
+    retries.run(unfinished(spark, {"convert": convert} | _serving_stages(spark, archive, serving), progress))
 
 
 def relay_trip_files(spark: SparkSession, folder: str, topic: Topic, write: BatchWriter, run: StreamRun) -> bool:

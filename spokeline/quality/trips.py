@@ -13,7 +13,7 @@ from spokeline.functions.times import seconds_between
 from spokeline.operators.joins import lookup
 from spokeline.schemas import TRIP_COLUMNS
 from spokeline.session import materialize
-from spokeline.sources.files import write_parquet
+from spokeline.sources.files import replace_parquet
 
 # Times are recorded to the minute, so they may disagree with the duration by this many seconds.
 CLOCK_TOLERANCE = 60
@@ -42,7 +42,7 @@ def deduplicate(trips: DataFrame) -> DataFrame:
 
 def write_deduplicated(trips: DataFrame, table: str) -> None:
     """Write the result of `deduplicate` as Parquet, replacing an earlier one."""
-    write_parquet(deduplicate(trips), table, replace=True)
+    replace_parquet(deduplicate(trips), table)
 
 
 def with_faults(trips: DataFrame) -> DataFrame:
@@ -74,8 +74,8 @@ def split_by_validity(trips: DataFrame, clean: str, quarantine: str, strict: boo
     faulty = checked.where(F.col("faults") != "")
     if strict and (example := faulty.first()):
         raise BadInputError(f"The trip with id {example.id!r} has the faults {example.faults}")
-    write_parquet(faulty, quarantine, replace=True)
-    write_parquet(checked.where(F.col("faults") == "").drop("faults"), clean, replace=True)
+    replace_parquet(faulty, quarantine)
+    replace_parquet(checked.where(F.col("faults") == "").drop("faults"), clean)
 
 
 def _as_distinct_text(field: StructField) -> Column:

@@ -95,7 +95,8 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 def write_text(lines: DataFrame, path: str, files: int | None = None) -> None:
     """Write a single text column as lines without header or quoting. Fails if `path` exists."""
-    with_file_count(lines, files).write.text(path)
+    with filesystem.drafting(lines.sparkSession, path) as draft:
+        with_file_count(lines, files).write.text(draft)
 
 
 def schema_differences(spark: SparkSession, path: str, schema: Schema) -> list[Difference]:
@@ -119,6 +120,12 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*as_struct(schema).names)
 
 
-def write_parquet(rows: DataFrame, path: str, files: int | None = None, replace: bool = False) -> None:
-    """Write a Parquet folder. Unless `replace` is set, an existing `path` fails the job and is left alone."""
-    with_file_count(rows, files).write.parquet(path, mode="overwrite" if replace else "errorifexists")
+def write_parquet(rows: DataFrame, path: str, files: int | None = None) -> None:
+    """Write a new Parquet folder, which appears only once it is complete. Fails if `path` exists."""
+    with filesystem.drafting(rows.sparkSession, path) as draft:
+        with_file_count(rows, files).write.parquet(draft)
+
+
+def replace_parquet(rows: DataFrame, path: str) -> None:
+    """Write a Parquet folder, replacing an earlier output."""
+    rows.write.parquet(path, mode="overwrite")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -19,6 +21,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def require_free(spark: SparkSession, path: str) -> None:
+    """Fail if anything is at `path`."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+
+
+def hidden_beside(path: str, suffix: str) -> str:
+    """A path in the same folder as `path`, under a name that Spark's readers pass over."""
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return f"{folder}{slash}.{name}.{suffix}"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there already."""
     file_system, target = _resolve(spark, path)
@@ -50,3 +64,15 @@ def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
     file_system, target = _resolve(spark, path)
     if file_system.exists(target) or not file_system.rename(_resolve(spark, draft)[1], target):
         raise OSError(f"Could not move {draft} to {path}; is another job writing there?")
+
+
+@contextmanager
+def drafting(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden path to write to, which becomes `path` if the block succeeds. Fails if `path` exists.
+
+    A write that breaks off thus leaves nothing at `path` that could be read, or that would block a retry.
+    """
+    require_free(spark, path)
+    draft = hidden_beside(path, f"draft-{uuid.uuid4().hex}")
+    yield draft
+    move_into_place(spark, draft, path)

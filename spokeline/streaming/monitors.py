@@ -53,7 +53,7 @@ def track_station_windows(
         .withColumn("window_start", F.col("window.start"))
     )
     reason = F.when(F.col("sent_at") < F.col("start_date"), "early").otherwise("late").alias("reason")
-    counting = run.branch("windows").launch_batches(counts, windows.upsert, "update")
+    counting = run.branch("windows").launch_updates(counts, windows)
     setting_aside = run.branch("untimely").launch_batches(
         departures.where(~is_on_time()).select(*MESSAGE.names, reason), untimely.append
     )
@@ -87,7 +87,7 @@ def track_topic_health(topic: Topic, health: KeyedTable, run: StreamRun, late_af
         F.count_if(delay > late_after.total_seconds()).alias("late"),
         F.max(delay).alias("max_delay"),
     )
-    return run.for_each_batch(figures, health.upsert, "update")
+    return run.finish(run.launch_updates(figures, health))
 
 
 def busy_stations_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -16,6 +16,7 @@ from spokeline.operators.records import decode_messages
 from spokeline.schemas import TEXT_BIKE_TRIP, Schema, only_fields
 from spokeline.session import scratch_path
 from spokeline.sources.batches import BatchId, no_rows
+from spokeline.sources.keyed import KeyedStore
 from spokeline.sources.topics import Start, Topic
 
 BatchWriter = Callable[[DataFrame, BatchId], None]
@@ -57,14 +58,22 @@ class StreamRun:
         writer = writer.option("checkpointLocation", self.checkpoint)
         return (writer if self.follow else writer.trigger(availableNow=True)).start()
 
-    def launch_batches(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
+    def launch_batches(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Start handing each micro-batch to `write`. A batch that is repeated comes under the same id."""
         stream_id: Future[str] = Future()
         writer = stream.writeStream.foreachBatch(lambda rows, number: write(rows, BatchId(stream_id.result(), number)))
-        query = self.launch(writer.outputMode(mode))
+        query = self.launch(writer)
         stream_id.set_result(str(query.id))
         return query
 
+    def launch_updates(self, aggregate: DataFrame, table: KeyedStore) -> StreamingQuery:
+        """Start upserting the rows of a streaming aggregate as they change.
+
+        A repeated batch is written again rather than skipped: that is harmless, and Spark has to evaluate it
+        to rebuild the aggregate's state.
+        """
+        return self.launch(aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)))
+
     def finish(self, *queries: StreamingQuery) -> bool:
         """Wait for the end of the run and say whether the input was drained. If one query fails, all stop."""
         deadline = time.monotonic() + (math.inf if self.time_limit is None else self.time_limit)
@@ -77,9 +86,9 @@ class StreamRun:
             for query in queries:
                 query.stop()
 
-    def for_each_batch(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> bool:
+    def for_each_batch(self, stream: DataFrame, write: BatchWriter) -> bool:
         """Hand each micro-batch and its id to `write` until the run ends."""
-        return self.finish(self.launch_batches(stream, write, mode))
+        return self.finish(self.launch_batches(stream, write))
 
     def to_parquet(self, stream: DataFrame, path: str) -> bool:
         """Append the stream to a Parquet table, exactly once, until the run ends."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.payloads import json_kind, json_value, payload_text
+from spokeline.functions.payloads import compact_json, json_kind, json_members, payload_text
 from spokeline.operators.records import evaluate_once
 from spokeline.schemas import MESSAGE_POSITION
 from spokeline.session import cached
@@ -14,11 +14,10 @@ from spokeline.sources.topics import Topic
 from spokeline.streaming.documents import store_trips
 from spokeline.streaming.runs import BatchWriter, StreamRun
 
-# What a variant can't hold exactly: numbers beyond 38 digits or the double range, and lone surrogates.
-_INEXACT_AS_VARIANT = r"[\d.]{39}|\d[eE][+-]?\d{3}|\\u[dD][89a-fA-F]"
+ROWS_SHOWN = 20
 
 
-def console(rows_shown: int = 20, transcript: BatchWriter | None = None) -> BatchWriter:
+def console(rows_shown: int = ROWS_SHOWN, transcript: BatchWriter | None = None) -> BatchWriter:
     """A writer that prints each batch's first rows in full, and hands the whole batch to `transcript`."""
 
     def show(rows: DataFrame, batch: BatchId) -> None:
@@ -40,13 +39,12 @@ def watch_trips(topic: Topic, run: StreamRun, display: BatchWriter | None = None
 
 def inspect_json(messages: DataFrame) -> DataFrame:
     """Per message: the `kind` of JSON it holds or "invalid", that JSON on one line, and its "text" member."""
-    text, value = F.col("_text"), F.col("_value")
-    parsed = evaluate_once(evaluate_once(messages, "_text", payload_text("payload")), "_value", json_value(text))
-    one_line = F.when(text.rlike(_INEXACT_AS_VARIANT), F.translate(text, "\r\n", "  ")).otherwise(F.to_json(value))
-    note = F.try_variant_get(value, "$.text", "variant")
-    return parsed.select(
+    text, kind = F.col("_text"), F.col("kind")
+    typed = evaluate_once(evaluate_once(messages, "_text", payload_text("payload")), "kind", json_kind(text))
+    noted = evaluate_once(typed, "_note", F.when(kind == "object", json_members("payload", ["text"])["text"]))
+    return noted.select(
         *MESSAGE_POSITION,
-        json_kind(value).alias("kind"),
-        F.when(value.isNotNull(), one_line).alias("json_text"),
-        F.when(F.schema_of_variant(note) == "STRING", note.try_cast("string")).alias("text_value"),
+        kind,
+        F.when(kind != "invalid", compact_json(text)).alias("json_text"),
+        F.when(F.schema_of_variant("_note") == "STRING", F.col("_note").try_cast("string")).alias("text_value"),
     )
