@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.functions import present
 from spokeline.functions.numbers import is_finite
 from spokeline.functions.times import utc_day
 from spokeline.operators.sampling import stratified_sample
+from spokeline.sources.files import replace_parquet
 
 # 2^15 HyperLogLog registers: at most 32 KB per day, and a standard error of 0.6%.
 _REGISTER_BITS = 15
@@ -19,10 +21,15 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def daily_bike_sketches(trips: DataFrame) -> DataFrame:
     """One summary of bounded size per day: its number of trips and a mergeable sketch of its bikes."""
-    days = trips.dropna(subset=["start_date", "bike_id"]).groupBy(utc_day("start_date").alias("trip_date"))
+    days = trips.where(present("start_date", "bike_id")).groupBy(utc_day("start_date").alias("trip_date"))
     return days.agg(F.count("*").alias("trips"), F.hll_sketch_agg("bike_id", _REGISTER_BITS).alias("bikes"))
 
 
+def store_bike_sketches(trips: DataFrame, table: str) -> None:
+    """Write `daily_bike_sketches` as Parquet, replacing earlier ones."""
+    replace_parquet(daily_bike_sketches(trips), table)
+
+
 def active_bikes(sketches: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Estimate the distinct bikes over each window of calendar days, from `daily_bike_sketches` alone."""
     age = F.col("age")
@@ -34,7 +41,7 @@ def active_bikes(sketches: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> Da
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(windows) - 1))))
         .groupBy(F.date_add("trip_date", age).alias("trip_date"))
         .agg(F.sum(F.when(age == 0, F.col("trips"))).alias("trips"), *estimates)
-        .where(F.col("trips").isNotNull())
+        .where(present("trips"))
     )
 
 
@@ -43,7 +50,7 @@ def duration_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
     Of n durations, each estimate is one whose position is within n / `accuracy` of the exact one.
     """
-    rides = trips.where(F.col("start_station_id").isNotNull() & is_finite("duration"))
+    rides = trips.where(present("start_station_id") & is_finite("duration"))
     estimates = F.percentile_approx(F.col("duration").cast("double"), list(QUANTILES.values()), accuracy)
     return rides.rollup("start_station_id").agg(
         F.count("*").alias("trips"), *(estimates[position].alias(name) for position, name in enumerate(QUANTILES))

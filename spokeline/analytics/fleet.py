@@ -7,10 +7,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.functions import present
 from spokeline.functions.numbers import is_finite
 from spokeline.functions.times import DAY, period_number, utc_day
 from spokeline.operators.intervals import concurrency, coverage
-from spokeline.operators.running import largest, running
+from spokeline.operators.running import neighbours
 
 SERVICE_INTERVAL = timedelta(hours=20)
 
@@ -21,11 +22,10 @@ def relocations(trips: DataFrame) -> DataFrame:
     Repeated records of a trip count once. A trip with a null station still separates its neighbours.
     """
     columns = ("start_date", "end_date", "start_station_id", "end_station_id")
-    legs = trips.dropna(subset=["bike_id", "start_date"]).select("bike_id", *columns).distinct()
-    # A flag before each value sorts nulls last.
-    leg = F.struct(*(part for name in columns for part in (F.col(name).isNull().alias(f"no_{name}"), name)))
-    paired = running(legs, ["bike_id"], [leg], period_number("start_date", DAY), before={"previous": largest(leg)})
-    return paired.where(F.col("previous.end_station_id") != F.col("start_station_id")).select(
+    legs = trips.where(present("bike_id", "start_date")).select("bike_id", *columns).distinct()
+    order = [F.asc_nulls_last(name) for name in columns]
+    moved = F.col("previous.end_station_id") != F.col("start_station_id")
+    return neighbours(legs, "bike_id", order, period_number("start_date", DAY), moved).select(
         "bike_id",
         F.col("previous.end_station_id").alias("from_station_id"),
         F.col("start_station_id").alias("to_station_id"),
@@ -40,7 +40,7 @@ def _forward_trips(trips: DataFrame) -> DataFrame:
 
 def utilisation(trips: DataFrame) -> DataFrame:
     """How long each bike was really in use, counting overlapping and repeated trips once."""
-    covered = coverage(_forward_trips(trips).where(F.col("bike_id").isNotNull()), "bike_id", "start_date", "end_date")
+    covered = coverage(_forward_trips(trips).where(present("bike_id")), "bike_id", "start_date", "end_date")
     return covered.select(
         "bike_id",
         F.col("periods").alias("busy_periods"),
@@ -67,7 +67,7 @@ def service_dates(trips: DataFrame, interval: timedelta = SERVICE_INTERVAL) -> D
     days are folded in order. That list has one entry per calendar day, however many trips the bike has.
     """
     days = (
-        trips.dropna(subset=["start_date", "bike_id"])
+        trips.where(present("start_date", "bike_id"))
         .where((F.col("duration") > 0) & is_finite("duration"))
         .groupBy("bike_id", utc_day("start_date").alias("day"))
         .agg(F.sum("duration").alias("seconds"), F.count("*").alias("trips"))
@@ -91,6 +91,6 @@ def service_dates(trips: DataFrame, interval: timedelta = SERVICE_INTERVAL) -> D
     calendar = F.sort_array(F.collect_list(F.struct("day", "seconds", "trips")))
     services = days.groupBy("bike_id").agg(F.aggregate(calendar, reset(no_services), add_day)["services"].alias("all"))
     numbered = services.select("bike_id", F.posexplode_outer("all").alias("position", "service"))
-    return numbered.where(F.col("position").isNotNull()).select(
+    return numbered.where(present("position")).select(
         "bike_id", (F.col("position") + 1).alias("service_no"), "service.*"
     )

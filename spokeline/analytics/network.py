@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.analytics.stations import ROUTE, timed_rides
+from spokeline.functions import present
 from spokeline.operators.communities import modular_zones
 from spokeline.operators.graphs import connected_components, page_rank, shortest_paths
 from spokeline.operators.quantiles import MEDIAN, exact_quantiles
@@ -19,7 +20,7 @@ def _trip_counts(trips: DataFrame) -> DataFrame:
 
 def station_scores(trips: DataFrame) -> DataFrame:
     """Where bikes tend to end up: each station's PageRank over the flow of trips, and its arrivals."""
-    edges = _trip_counts(trips.dropna(subset=ROUTE))
+    edges = _trip_counts(trips.where(present(*ROUTE)))
     arrivals = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("arrivals"))
     scored = page_rank(edges).join(arrivals, "node", "left")
     return project(scored, {"station_id": "node", "score": "score", "arrivals": F.coalesce("arrivals", F.lit(0))})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeline.analytics import estimates, fleet, network, rankings, stations
 from spokeline.operators.leaders import daily_top
-from spokeline.session import materialize, scratch_path
+from spokeline.session import scratch_path
 from spokeline.sources.warehouse import read_table
 
 
@@ -125,8 +125,9 @@ def station_zones(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def approx_active_bikes(spark: SparkSession, warehouse: str) -> DataFrame:
     """Distinct bikes over the last 1, 7 and 30 days, estimated from stored daily sketches."""
-    sketches = estimates.daily_bike_sketches(read_table(spark, warehouse, "trips"))
-    return estimates.active_bikes(materialize(sketches, "bike-sketches"))
+    sketches = scratch_path(spark, "bike-sketches")
+    estimates.store_bike_sketches(read_table(spark, warehouse, "trips"), sketches)
+    return estimates.active_bikes(spark.read.parquet(sketches))
 
 
 def approx_duration_quantiles(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeline.functions import present
 from spokeline.functions.numbers import finite, is_finite
 from spokeline.functions.times import DAY, day_start, seconds_between, utc_day
 from spokeline.operators.joins import lookup
@@ -23,7 +24,7 @@ LONGEST_RIDE = timedelta(days=30)
 def _bike_days(trips: DataFrame, *within: str) -> DataFrame:
     """Trips and ride time per bike and start day, over trips that have a start, a bike and a finite duration."""
     return (
-        trips.dropna(subset=["start_date", "bike_id", *within])
+        trips.where(present("start_date", "bike_id", *within))
         .where(is_finite("duration"))
         .groupBy(*within, utc_day("start_date").alias("trip_date"), "bike_id")
         .agg(F.sum("duration").alias("total_duration"), F.count("*").alias("trips"))
@@ -73,14 +74,14 @@ def period_winners(trips: DataFrame) -> DataFrame:
 
 def daily_entity_leaders(trips: DataFrame, entity_types: Sequence[str] = ENTITY_TYPES) -> DataFrame:
     """Each day's leading values of each text column, by number of trips and by ride time, in one scan."""
-    started = trips.where(F.col("start_date").isNotNull()).withColumn("trip_date", utc_day("start_date"))
+    started = trips.where(present("start_date")).withColumn("trip_date", utc_day("start_date"))
     totals = (
         started.unpivot(["trip_date", "duration"], list(entity_types), "entity_type", "entity")
         .where(F.col("entity") != "")
         .groupBy("trip_date", "entity_type", "entity")
         .agg(F.count("*").cast("double").alias("trips"), F.sum(finite("duration")).alias("duration"))
         .unpivot(["trip_date", "entity_type", "entity"], ["trips", "duration"], "measure", "max_total")
-        .where(F.col("max_total").isNotNull())
+        .where(present("max_total"))
     )
     contest = ["trip_date", "entity_type", "measure"]
     return leaders(totals, contest, "max_total").select(*contest, "entity", "max_total")
@@ -101,7 +102,7 @@ def winners_by_time_spent(trips: DataFrame, longest: timedelta = LONGEST_RIDE) -
     first_day = utc_day("start_date")
     begins = seconds_between(day_start(first_day), "start_date")
     rides = (
-        trips.dropna(subset=["start_date", "bike_id"])
+        trips.where(present("start_date", "bike_id"))
         .where((F.col("duration") > 0) & (F.col("duration") <= longest.total_seconds()))
         .select("bike_id", first_day.alias("first_day"), begins.alias("begins"), F.col("duration").cast("double"))
     )

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokeline.functions import present
 from spokeline.functions.numbers import finite, is_finite
 from spokeline.functions.text import composed, folded
 from spokeline.functions.times import utc_day, utc_hour
@@ -38,7 +39,7 @@ def _trip_ends(trips: DataFrame) -> DataFrame:
         either("date").alias("time"),
         is_departure,
     )
-    return ends.where(F.col("station_id").isNotNull())
+    return ends.where(present("station_id"))
 
 
 def station_names(trips: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def hourly_flow(trips: DataFrame) -> DataFrame:
     """Departures and arrivals per station and hour, with the balance of bikes since the start of the day."""
     hours = (
         _trip_ends(trips)
-        .where(F.col("time").isNotNull())
+        .where(present("time"))
         .groupBy("station_id", utc_hour("time").alias("hour_start"))
         .agg(F.count_if("is_departure").alias("departures"), F.count_if(~F.col("is_departure")).alias("arrivals"))
     )
@@ -118,7 +119,7 @@ def index_usage(trips: DataFrame, index: SearchIndex) -> None:
 
 def timed_rides(trips: DataFrame) -> DataFrame:
     """The trips with both stations and a finite duration above 0."""
-    return trips.dropna(subset=ROUTE).where((F.col("duration") > 0) & is_finite("duration"))
+    return trips.where(present(*ROUTE)).where((F.col("duration") > 0) & is_finite("duration"))
 
 
 def route_table(trips: DataFrame) -> DataFrame:
@@ -143,4 +144,4 @@ def overlong_trips(trips: DataFrame, min_trips: int = 20, spread: float = 3.0) -
     quartiles = exact_quantiles(rides, ROUTE, "duration", q1=Fraction(1, 4), q3=Fraction(3, 4))
     limit = F.col("q3") + spread * (F.col("q3") - F.col("q1"))
     limits = quartiles.where(F.col("count") >= min_trips).select(*ROUTE, limit.alias("upper_limit"))
-    return lookup(rides, limits, ROUTE).where(F.col("duration") > F.col("upper_limit"))
+    return lookup(rides, materialize(limits, "limits"), ROUTE).where(F.col("duration") > F.col("upper_limit"))

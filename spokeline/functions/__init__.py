@@ -1,5 +1,8 @@
 """Column expressions. They run in the JVM, never raise on bad values and ignore the session's time zone."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +12,13 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column either as an expression or by name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike the condition of `dropna`, this one reaches the Parquet scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
+def absent(*names: str) -> Column:
+    """Whether all of the columns are null."""
+    return reduce(and_, (F.col(name).isNull() for name in names))

@@ -1,10 +1,18 @@
 """Message payloads: UTF-8 JSON to typed values and back."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType, TimestampType, VariantType
+from pyspark.sql.types import (
+    DateType,
+    FractionalType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+    VariantType,
+)
 
 from spokeline.functions import ColumnOrName, as_column
 from spokeline.functions.numbers import finite
@@ -18,8 +26,8 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": _UNPARSED,
 }
 
-# Variant types of values that read as text: strings, and integers of up to 64 bits or beyond.
-_TEXT_TYPES = ["STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39))]
+# How a value that is neither a string nor an integer begins when Spark's parser hands it over as text.
+_OTHER_JSON = r"""^(?:true|false|["\[{]|-?\d+[.eE])"""
 
 _KIND_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -34,14 +42,17 @@ def json_payload(*fields: ColumnOrName) -> Column:
     return F.to_json(F.struct(*fields), {"timeZone": "UTC", "ignoreNullFields": "true"}).cast("binary")
 
 
-def json_members(payload: ColumnOrName, keys: Iterable[str]) -> Column:
-    """Parse a payload into a struct with one variant per key, skipping over all other keys.
+def json_members(payload: ColumnOrName, schema: StructType) -> Column:
+    """Parse the keys of `schema` out of a payload, for `typed_member`; all other keys are skipped over.
 
-    Variants remember their JSON type, and tell a key holding null from a missing one. The struct
-    only means something where `is_object` holds.
+    Numbers are taken as variants, which remember their JSON type, and everything else as text. No value can
+    then fail to convert, so the struct is marked as unparsed only if the payload itself is broken.
     """
-    schema = record(**dict.fromkeys(keys, VariantType()), **{_UNPARSED: StringType()})
-    return F.from_json(payload_text(payload), schema, _STANDARD_JSON)
+    raw = {
+        field.name: VariantType() if isinstance(field.dataType, NumericType | VariantType) else StringType()
+        for field in schema
+    }
+    return F.from_json(payload_text(payload), record(**raw, **{_UNPARSED: StringType()}), _STANDARD_JSON)
 
 
 def is_object(members: Column) -> Column:
@@ -49,19 +60,34 @@ def is_object(members: Column) -> Column:
     return members.isNotNull() & members[_UNPARSED].isNull()
 
 
-def typed_value(value: Column, data_type: DataType) -> Column:
-    """Read a JSON value as `data_type` without coercion: a quoted number or a bare date is null."""
-    found, text = F.schema_of_variant(value), value.try_cast("string")
+def json_member(payload: ColumnOrName, key: str) -> Column:
+    """The value under a top-level key, as a variant."""
+    return json_members(payload, record(**{key: VariantType()}))[key]
+
+
+def is_json_string(value: ColumnOrName) -> Column:
+    """Whether a variant holds a string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
+def typed_member(payload: ColumnOrName, members: Column, field: StructField) -> Column:
+    """One of a payload's `json_members` as its declared type, without coercion: a quoted number is null.
+
+    Text is a string or an integer's digits. Only where it might have been something else, like "true" or
+    "1.5", is the payload parsed again to find out.
+    """
+    value, data_type = members[field.name], field.dataType
     if isinstance(data_type, StringType):
-        return F.when(found.isin(_TEXT_TYPES), text)
+        beyond_doubt = value.isNull() | ~value.rlike(_OTHER_JSON)
+        return F.when(beyond_doubt | is_json_string(json_member(payload, field.name)), value)
     if isinstance(data_type, TimestampType):
-        return parse_iso_timestamp(text)
+        return parse_iso_timestamp(value)
     if isinstance(data_type, DateType):
-        return parse_iso_date(text)
+        return parse_iso_date(value)
     if isinstance(data_type, IntegralType):
-        return F.when(found == "BIGINT", value.try_cast(data_type))
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
     if isinstance(data_type, FractionalType):
-        return F.when(found.rlike("^(BIGINT|DECIMAL|DOUBLE)"), finite(value.try_cast(data_type)))
+        return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), finite(value.try_cast(data_type)))
     raise TypeError(f"Messages have no fields of type {data_type.simpleString()}")
 
 

@@ -22,6 +22,11 @@ def non_empty(text: ColumnOrName) -> Column:
     return F.nullif(as_column(text), F.lit(""))
 
 
+def on_one_line(text: ColumnOrName) -> Column:
+    """The text with a space for each carriage return or line feed."""
+    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+
 def folded(text: ColumnOrName) -> Column:
     """The text in lower case without outer spaces; null if nothing is left."""
     return F.lower(non_empty(F.trim(text)))

@@ -15,7 +15,8 @@ SECOND, HOUR, DAY = timedelta(seconds=1), timedelta(hours=1), timedelta(days=1)
 # Spark's parser overflows on a very long year instead of giving null, so the shape is checked first.
 _DROP_TIME = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}\z"
 _ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
-_ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS][XXX][X]"
 
 
 def micros(length: timedelta) -> int:
@@ -74,8 +75,7 @@ def parse_timestamp(text: ColumnOrName, time_format: str = DROP_TIME_FORMAT) ->
 def parse_iso_timestamp(text: ColumnOrName) -> Column:
     """Read an ISO 8601 time that ends in Z or an offset; null for anything else."""
     text = as_column(text)
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    return F.when(text.rlike(_ISO_TIME), F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp")))
+    return F.when(text.rlike(_ISO_TIME), F.try_to_timestamp(text, F.lit(_ISO_TIME_FORMAT)))
 
 
 def parse_iso_date(text: ColumnOrName) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
+from spokeline.functions import absent, present
 from spokeline.functions.times import utc_day
 from spokeline.operators.days import distinct_days, on_days
 from spokeline.operators.joins import lookup
@@ -25,12 +26,14 @@ _LEDGER_ROW = with_fields(
 )
 
 
-def trip_ledger(spark: SparkSession, path: str) -> KeyedTable:
+def trip_ledger(spark: SparkSession, path: str, by_day: bool = True) -> KeyedTable:
     """A copy of the archive that takes amendments: the line filed last replaces all rows with its id.
 
-    Archived rows that no line amends stay as they are, repeats and null ids included.
+    Archived rows that no line amends stay as they are, repeats and null ids included. Laying the copy out
+    `by_day` costs a shuffle once, and lets a refresh read only the days that it recomputes.
     """
-    return KeyedTable(spark, path, _LEDGER_ROW, ["id"], version=_FILING_ORDER, partition_by="trip_date")
+    layout = "trip_date" if by_day else None
+    return KeyedTable(spark, path, _LEDGER_ROW, ["id"], version=_FILING_ORDER, partition_by=layout)
 
 
 def line_quarantine(spark: SparkSession, path: str) -> KeyedTable:
@@ -52,7 +55,7 @@ def ledger_trips(ledger: KeyedTable) -> DataFrame:
 
 
 def _fault() -> Column:
-    return F.when(F.col("id").isNull(), "no_id").when(F.col("start_date").isNull(), "no_start")
+    return F.when(absent("id"), "no_id").when(absent("start_date"), "no_start")
 
 
 def _amendments(parsed: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def merge_files(source: LineSource, ledger: KeyedTable, quarantine: KeyedTable)
     Only the new lines are written, and all at once. Merging again, or in another order, gives the same table.
     """
     with cached(parse_csv_lines(source.lines(), TRIP)) as parsed:
-        quarantine.upsert(parsed.withColumn("fault", _fault()).dropna(subset="fault"))
+        quarantine.upsert(parsed.withColumn("fault", _fault()).where(present("fault")))
         ledger.upsert(_amendments(parsed))
 
 
@@ -83,6 +86,6 @@ def refresh_winners(source: LineSource, ledger: KeyedTable, winners: KeyedTable,
                 ledger.upsert(new, batch)
         days = distinct_days(touched.after(batch), "trip_date")
         recomputed = daily_winners(ledger.read().where(on_days("trip_date", days)))
-        winners.replace(winners.read().where(on_days("max_date", days)), recomputed, batch)
+        winners.replace(winners.read(on_days("max_date", days)), recomputed, batch)
 
     return run.for_each_batch(source.stream(), refresh)

@@ -50,7 +50,7 @@ def partition_trips_by_day(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def merge_trip_files(spark: SparkSession, warehouse: str) -> DataFrame:
     """The archive after all dropped files have been merged into it by trip id."""
-    ledger = amendments.trip_ledger(spark, scratch_path(spark, "ledger"))
+    ledger = amendments.trip_ledger(spark, scratch_path(spark, "ledger"), by_day=False)
     quarantine = amendments.line_quarantine(spark, scratch_path(spark, "quarantine"))
     amendments.open_ledger(table_path(warehouse, "trips"), ledger)
     amendments.merge_files(archived_lines(spark, warehouse), ledger, quarantine)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from spokeline.functions import absent, present
 from spokeline.functions.text import join_fields, split_fields
 from spokeline.operators.leaders import daily_sole_winners, daily_winners, daily_winners_by_sql
 from spokeline.operators.lines import check_trip_lines, require_good_lines
@@ -51,9 +51,9 @@ def write_sole_winners(spark: SparkSession, source: LineSource, report: str, qua
     if quarantine is None:
         require_good_lines(checked)
     else:
-        bad = checked.where(F.col("fault").isNotNull()).select(*LINE_POSITION, "line_text", "fault")
+        bad = checked.where(present("fault")).select(*LINE_POSITION, "line_text", "fault")
         replace_parquet(bad, quarantine)
-    winners = daily_sole_winners(checked.where(F.col("fault").isNull()))
+    winners = daily_sole_winners(checked.where(absent("fault")))
     write_text(winners.select(join_fields(*WINNER_COLUMNS)), report)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.functions import absent, present
 from spokeline.operators.joins import lookup
 from spokeline.operators.leaders import daily_winners
 from spokeline.operators.records import encode_messages
@@ -32,12 +33,12 @@ def index_changes(table: DataFrame, index: DataFrame) -> DataFrame:
     wanted = table.select(*WINNER_KEY, F.col("max_duration").alias("new_duration"), F.lit(True).alias("wanted"))
     held = index.select(*WINNER_KEY, F.col("max_duration").alias("old_duration"), F.lit(True).alias("held"))
     action = (
-        F.when(F.col("held").isNull(), "create")
-        .when(F.col("wanted").isNull(), "delete")
+        F.when(absent("held"), "create")
+        .when(absent("wanted"), "delete")
         .when(~F.col("old_duration").eqNullSafe(F.col("new_duration")), "update")
     )
     compared = wanted.join(held, list(WINNER_KEY), "full")
-    return compared.select(*WINNER_KEY, action.alias("action"), "old_duration", "new_duration").dropna(subset="action")
+    return compared.select(*WINNER_KEY, action.alias("action"), "old_duration", "new_duration").where(present("action"))
 
 
 def sync_index(table: KeyedStore, index: SearchIndex) -> DataFrame:

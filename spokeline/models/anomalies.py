@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.functions import absent
 from spokeline.functions.numbers import finite
 from spokeline.functions.times import DAY, seconds_between
 from spokeline.models.duration import predict_durations, train_duration_model
@@ -38,7 +39,8 @@ def train_anomaly_model(trips: DataFrame, model: str) -> None:
     norms = []
     for name, measure in _measures().items():
         quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75])
-        spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_PER_DEVIATION, F.lit(_SMALLEST_SPREAD[name]))
+        deviation = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_PER_DEVIATION
+        spread = F.greatest(deviation, F.lit(_SMALLEST_SPREAD[name]))
         norms.append(F.struct(quartiles[1].alias("centre"), spread.alias("spread")).alias(name))
     replace_parquet(predict_durations(trips, f"{model}/duration").agg(*norms), f"{model}/norms")
 
@@ -53,8 +55,8 @@ def score_anomalies(trips: DataFrame, model: str) -> DataFrame:
     norms = trips.sparkSession.read.parquet(f"{model}/norms").first()
     deviation = {name: (value - norms[name].centre) / norms[name].spread for name, value in _measures().items()}
     timer_ran = deviation["pace"].isNotNull()
-    unrecorded = ~timer_ran | F.col("end_station_id").isNull() | F.col("end_date").isNull()
-    impossible_time = F.col("start_date").isNull() | (timer_ran & (F.col("end_date") < F.col("start_date")))
+    unrecorded = ~timer_ran | absent("end_station_id") | absent("end_date")
+    impossible_time = absent("start_date") | (timer_ran & (F.col("end_date") < F.col("start_date")))
     evidence = {
         "theft": [deviation["pace"]],
         "dock": [-deviation["pace"], F.when(unrecorded, ALARM_SCORE)],

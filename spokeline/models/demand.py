@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.functions import present
 from spokeline.functions.times import HOUR, micros, utc_hour
 from spokeline.models.features import time_slot
 from spokeline.session import materialize
@@ -22,7 +23,7 @@ _PRIOR_DEPARTURES = 100
 def hourly_departures(trips: DataFrame, since: datetime, until: datetime) -> DataFrame:
     """The `departures` per station and hour from `since` up to, but not including, `until`."""
     start = F.col("start_date")
-    within = trips.where(F.col("start_station_id").isNotNull() & (start >= since) & (start < until))
+    within = trips.where(present("start_station_id") & (start >= since) & (start < until))
     return within.groupBy("start_station_id", utc_hour(start).alias("hour_start")).agg(F.count("*").alias("departures"))
 
 
@@ -46,7 +47,7 @@ def forecast_week(trips: DataFrame, cutoff: datetime) -> DataFrame:
 
     hour_no = F.explode(F.sequence(F.lit(0), F.lit(WEEK // HOUR - 1)))
     hours = (
-        stations.dropna(subset="level")
+        stations.where(present("level"))
         .withColumn("hour_no", hour_no)
         .withColumn("hour_start", F.timestamp_micros(F.unix_micros(F.lit(cutoff)) + F.col("hour_no") * micros(HOUR)))
         .withColumn("slot", time_slot("hour_start"))
@@ -63,4 +64,5 @@ def backtest_week(trips: DataFrame, cutoff: datetime) -> DataFrame:
     """The forecast made at `cutoff` beside the `actual` departures of that week."""
     actual = hourly_departures(trips, cutoff, cutoff + WEEK)
     compared = forecast_week(trips, cutoff).join(actual, ["start_station_id", "hour_start"], "left")
-    return compared.select("start_station_id", "hour_start", F.coalesce("departures", F.lit(0)).alias("actual"), "forecast")
+    counted = F.coalesce("departures", F.lit(0))
+    return compared.select("start_station_id", "hour_start", counted.alias("actual"), "forecast")

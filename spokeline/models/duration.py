@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.analytics.stations import ROUTE
+from spokeline.functions import present
 from spokeline.functions.text import folded
 from spokeline.models.features import has_plausible_duration, is_round_trip, time_slot
 from spokeline.operators.joins import lookup
@@ -29,7 +30,7 @@ _EFFECTS = {
 
 def usable_trips(trips: DataFrame) -> DataFrame:
     """The trips that the model can learn from: with a start, both stations and a plausible duration."""
-    return trips.dropna(subset=["start_date", *ROUTE]).where(has_plausible_duration())
+    return trips.where(present("start_date", *ROUTE)).where(has_plausible_duration())
 
 
 def _with_features(trips: DataFrame) -> DataFrame:

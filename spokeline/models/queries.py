@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.analytics.stations import ROUTE
+from spokeline.functions import present
 from spokeline.models.anomalies import score_anomalies, train_anomaly_model
 from spokeline.models.demand import backtest_week
 from spokeline.models.duration import predict_durations, train_duration_model, usable_trips
@@ -28,8 +29,8 @@ def predict_trip_duration(spark: SparkSession, warehouse: str, cutoff: datetime
 
 def predict_subscription(spark: SparkSession, warehouse: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """How likely it is that a casual rider made each trip that is unlabelled or starts from `cutoff` on."""
-    trips = read_table(spark, warehouse, "trips").dropna(subset="start_date").withColumn("label", subscription_label())
-    is_example = (F.col("start_date") < cutoff) & F.col("label").isNotNull()
+    trips = read_table(spark, warehouse, "trips").where(present("start_date")).withColumn("label", subscription_label())
+    is_example = (F.col("start_date") < cutoff) & present("label")
     model = scratch_path(spark, "subscription-model")
     train_subscription_model(trips.where(is_example), model)
     return predict_casual(trips.where(~is_example), model).select("id", "start_date", "label", "casual_probability")

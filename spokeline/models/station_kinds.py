@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.functions import present
 from spokeline.functions.times import hour_of_day
 from spokeline.session import materialize
 
@@ -16,7 +17,7 @@ _HOURS = range(24)
 def hour_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     """Per station with at least `min_trips` trips, its `profile`: their shares in each hour of the day."""
     hours = (
-        trips.dropna(subset=["start_date", "start_station_id"])
+        trips.where(present("start_date", "start_station_id"))
         .groupBy("start_station_id", hour_of_day("start_date").alias("hour"))
         .count()
     )

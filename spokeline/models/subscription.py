@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.analytics.stations import ROUTE
+from spokeline.functions import absent, present
 from spokeline.functions.text import folded
 from spokeline.models.features import has_plausible_duration, is_round_trip, time_slot
 from spokeline.operators.joins import lookup
@@ -54,13 +55,13 @@ def _features(trips: DataFrame, model: str, own_label: Column) -> DataFrame:
     log_odds = (F.log(F.col(f"_{name}_share") / (1 - F.col(f"_{name}_share"))) for name in _CATEGORIES)
     slower = F.coalesce(F.when(has_plausible_duration(), F.log("duration") - F.col("usual_log")), F.lit(0.0))
     pace = F.greatest(F.least(slower, F.lit(_PACE_LIMIT)), F.lit(-_PACE_LIMIT))
-    flags = (flag.cast("double") for flag in (is_round_trip(), F.col("zip_code").isNull()))
+    flags = (flag.cast("double") for flag in (is_round_trip(), absent("zip_code")))
     return rows.select(*trips.columns, array_to_vector(F.array(*log_odds, pace, F.abs(pace), *flags)).alias("features"))
 
 
 def train_subscription_model(trips: DataFrame, model: str) -> None:
     """Learn from the trips with a label and save the model, replacing an earlier one."""
-    labelled = trips.withColumn("casual", (subscription_label() == "casual").cast("int")).dropna(subset="casual")
+    labelled = trips.withColumn("casual", (subscription_label() == "casual").cast("int")).where(present("casual"))
     values = _with_slot(labelled).unpivot("casual", list(_CATEGORIES), "category", "value")
     tallies = values.groupBy("category", "value").agg(F.count("*").alias("trips"), F.sum("casual").alias("casual"))
     replace_parquet(tallies, f"{model}/tallies")

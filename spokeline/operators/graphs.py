@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions import ColumnOrName, as_column
+from spokeline.functions import ColumnOrName, as_column, present
 from spokeline.operators.joins import lookup
 from spokeline.session import materialize, materialize_and_measure
 
@@ -22,7 +22,7 @@ _STEPS_PER_PASS = 8
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Every `node` at either end of an edge."""
-    return edges.select(F.explode(F.array("source", "target")).alias("node")).dropna().distinct()
+    return edges.select(F.explode(F.array("source", "target")).alias("node")).where(present("node")).distinct()
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -111,7 +111,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links, measured = materialize_and_measure(links, "links", size=F.count("*"))
         if not measured["size"]:
             break
-        lowest = F.least(*(F.struct(F.xxhash64(F.lit(attempt), end), F.col(end).alias("node")) for end in links.columns))
+        ends = (F.struct(F.xxhash64(F.lit(attempt), end), F.col(end).alias("node")) for end in ("source", "target"))
+        lowest = F.least(*ends)
         names = links.groupBy(F.col("source").alias("old")).agg(F.min(lowest)["node"].alias("new"))
         labels = renamed(labels, names, "label")
         links = renamed(links, names, "source", "target").where(F.col("source") != F.col("target")).distinct()

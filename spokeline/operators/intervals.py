@@ -47,7 +47,10 @@ def coverage(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
 
 
 def concurrency(spans: DataFrame, start: str, end: str) -> DataFrame:
-    """For every `instant` at which a span starts, how many are `under_way`. A span excludes its end."""
+    """For every `instant` at which a span starts, how many are `under_way`. A span excludes its end.
+
+    Days are swept in parallel. The only step over all of time sees one row per calendar day.
+    """
 
     def edge(time: str, change: int) -> Column:
         return F.struct(F.col(time).alias("instant"), F.lit(change).alias("change"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from spokeline.errors import BadInputError
+from spokeline.functions import present
 from spokeline.functions.numbers import parse_number
 from spokeline.functions.text import is_blank, parse_field, split_fields
 from spokeline.functions.times import parse_timestamp
@@ -67,6 +68,6 @@ def check_trip_lines(lines: DataFrame) -> DataFrame:
 
 def require_good_lines(checked: DataFrame) -> None:
     """Fail on the first faulty line of `check_trip_lines`, naming its file and line."""
-    bad = checked.where(F.col("fault").isNotNull()).select(*LINE_POSITION, "fault").orderBy(*LINE_POSITION).first()
+    bad = checked.where(present("fault")).select(*LINE_POSITION, "fault").orderBy(*LINE_POSITION).first()
     if bad:
         raise BadInputError(f"{bad.file_name}, line {bad.line_no}: fault '{bad.fault}'")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.functions import present
 from spokeline.functions.payloads import payload_text
 from spokeline.operators import leaders, lines, records
 from spokeline.schemas import MESSAGE_POSITION, WINNER_COLUMNS, WINNER_MESSAGE
@@ -39,7 +40,7 @@ def project_rename(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def flatten_struct(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each bike's last docking in the archive, found as one struct and spread into columns."""
-    dockings = read_table(spark, warehouse, "trips").dropna(subset=["bike_id", "end_date", "end_station_id"])
+    dockings = read_table(spark, warehouse, "trips").where(present("bike_id", "end_date", "end_station_id"))
     last = dockings.groupBy("bike_id").agg(F.max(F.struct("end_date", "end_station_id")).alias("docking"))
     return records.flatten_struct(last, "docking")
 

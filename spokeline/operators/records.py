@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from spokeline.functions import ColumnOrName, as_column
 from spokeline.functions.numbers import finite
-from spokeline.functions.payloads import is_object, json_members, json_payload, typed_value
+from spokeline.functions.payloads import is_object, json_members, json_payload, typed_member
 from spokeline.schemas import Schema, as_struct
 
 
@@ -42,21 +42,14 @@ def encode_messages(rows: DataFrame) -> DataFrame:
     return rows.select(json_payload(*fields).alias("payload"))
 
 
-def typed_members(members: Column, schema: Schema) -> list[Column]:
-    """The fields of `schema` out of a parsed payload; all null unless it was a complete JSON object."""
-    complete = is_object(members)
-    return [
-        F.when(complete, typed_value(members[field.name], field.dataType)).alias(field.name)
-        for field in as_struct(schema)
-    ]
-
-
 def decode_messages(messages: DataFrame, schema: Schema) -> DataFrame:
     """Add the fields of `schema`, read from `payload`, and `is_object`, whether it held a JSON object.
 
     Keys are case-sensitive and unknown ones are ignored. A missing or mistyped field is null while the
-    others stay. No message is dropped.
+    others stay, and all are null unless the object is complete. No message is dropped.
     """
-    parsed = evaluate_once(messages, "_members", json_members("payload", as_struct(schema).names))
-    members = F.col("_members")
-    return parsed.select(*messages.columns, is_object(members).alias("is_object"), *typed_members(members, schema))
+    schema, members = as_struct(schema), F.col("_members")
+    complete = is_object(members)
+    fields = (F.when(complete, typed_member("payload", members, field)).alias(field.name) for field in schema)
+    parsed = evaluate_once(messages, "_members", json_members("payload", schema))
+    return parsed.select(*messages.columns, complete.alias("is_object"), *fields)

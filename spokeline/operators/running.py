@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeline.functions import ColumnOrName
+from spokeline.functions import ColumnOrName, absent
 
 
 class Fold(NamedTuple):
@@ -73,6 +73,25 @@ def running(
         frame = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
         return fold.combine(F.col(f"_carried_{name}"), fold.aggregate(fold.value).over(frame)).alias(name)
 
-    return sliced.join(carried, slice_keys).select(
+    # An inner join would infer a filter on one side only, and the two could no longer share a shuffle of `rows`.
+    return sliced.join(carried, slice_keys, "left").select(
         *rows.columns, *(continued(name, fold) for name, fold in ordered.items()), *overall
     )
+
+
+def neighbours(rows: DataFrame, key: str, order: Sequence[ColumnOrName], slice_by: Column, wanted: Column) -> DataFrame:
+    """Give each row its predecessor in the key as the struct `previous`, and keep those where `wanted` holds.
+
+    Most rows find their predecessor within their slice (see `running`). Only the first and last row of each
+    slice go on to a window over the whole key.
+    """
+    row = F.struct(*rows.drop(key).columns)
+    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
+    paired = rows.withColumn("_slice", slice_by).withColumns(
+        {"previous": F.lag(row).over(in_slice), "_is_last": F.lead("_slice").over(in_slice).isNull()}
+    )
+    at_edge = absent("previous") | F.col("_is_last")
+    among_edges = Window.partitionBy(key, F.when(~at_edge, F.col("_slice"))).orderBy(*order)
+    previous = F.coalesce("previous", F.lag(row).over(among_edges))
+    stitched = paired.where(at_edge | wanted).withColumn("previous", previous)
+    return stitched.where(wanted).select(*rows.columns, "previous")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.operators.joins import lookup
+from spokeline.session import materialize
 
 _COPIES_PER_BLOCK = 2**16
 _BUCKET_BITS = 12
@@ -55,5 +56,5 @@ def stratified_sample(rows: DataFrame, stratum: str, share: float, seed: int) ->
         .where(F.col("quota") > 0)
     )
     place = F.row_number().over(Window.partitionBy(stratum, "bucket").orderBy("lot", *rows.columns))
-    candidates = lookup(lots, quotas, [stratum, "bucket"]).withColumn("place", place)
+    candidates = lookup(lots, materialize(quotas, "quotas"), [stratum, "bucket"]).withColumn("place", place)
     return candidates.where(F.col("place") <= F.col("quota")).select(*rows.columns, "weight")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.functions import absent, present
 from spokeline.operators.joins import lookup
 from spokeline.operators.leaders import daily_winners
 from spokeline.schemas import TRIP_COLUMNS, WINNER_KEY
@@ -23,9 +24,9 @@ def audit_winners(trips: DataFrame, stored_winners: DataFrame) -> DataFrame:
     both = computed.join(stored.withColumn("is_stored", F.lit(True)), list(WINNER_KEY), "full")
     days = winners.select("max_date").distinct().withColumn("has_winner", F.lit(True))
     status = (
-        F.when(F.col("is_stored").isNull(), "missing")
+        F.when(absent("is_stored"), "missing")
         .when(F.col("computed_duration") == F.col("stored_duration"), "match")
-        .when(F.col("computed_duration").isNotNull(), "differs")
+        .when(present("computed_duration"), "differs")
         .when(F.col("has_winner"), "stale")
         .otherwise("no_trips")
     )
@@ -43,7 +44,7 @@ def audit_delivery(filed: DataFrame, sent: DataFrame) -> DataFrame:
     in_file = F.col("in_file")
     sides = filed.select(*TRIP_COLUMNS, F.lit(True).alias("in_file")).union(sent.select(*TRIP_COLUMNS, F.lit(False)))
     versions = (
-        sides.where(F.col("id").isNotNull())
+        sides.where(present("id"))
         .groupBy(*TRIP_COLUMNS)
         .agg(F.count_if(in_file).alias("filed"), F.count_if(~in_file).alias("sent"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.functions import absent
 from spokeline.functions.text import is_blank
 from spokeline.functions.times import utc_day
 from spokeline.operators.joins import lookup
@@ -45,7 +46,7 @@ def file_report(lines: DataFrame) -> DataFrame:
     """Per file: whether its header is right, its trips, how many are unusable, their days and what it copies."""
     contents = _contents(lines)
     originals = contents.groupBy("fingerprint").agg(F.min(F.struct("arrived_at", "file_name")).alias("original"))
-    unusable = F.col("duration").isNull() | F.col("start_date").isNull() | F.col("bike_id").isNull()
+    unusable = absent("duration") | absent("start_date") | absent("bike_id")
     trips = (
         parse_csv_lines(lines, TRIP)
         .groupBy("file_name")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField, TimestampType
 
 from spokeline.errors import BadInputError
+from spokeline.functions import absent, present
 from spokeline.functions.numbers import is_finite
 from spokeline.functions.text import non_empty
 from spokeline.functions.times import seconds_between
@@ -27,17 +28,29 @@ def _preference() -> Column:
     return F.struct(*parts, *descending)
 
 
+def _with_repeated_ids(trips: DataFrame) -> DataFrame:
+    """Add `id_repeats`: whether another row has the same id.
+
+    Only the ids are shuffled to find out. They are stored, so that the optimizer knows how few they are.
+    """
+    repeated = trips.where(present("id")).groupBy("id").agg((F.count("*") > 1).alias("id_repeats")).where("id_repeats")
+    return lookup(trips, materialize(repeated, "repeated-ids"), ["id"], "left").fillna(False, ["id_repeats"])
+
+
 def deduplicate(trips: DataFrame) -> DataFrame:
     """One whole row per trip id, with the number of `copies` and of distinct `versions` that it stands for.
 
-    Rows without an id are the same trip only if they are equal in every column.
+    Rows without an id are the same trip only if they are equal in every column. The many rows whose id
+    occurs once are passed through without being grouped.
     """
-    versions = trips.groupBy(*TRIP_COLUMNS).agg(F.count("*").alias("copies"))
-    without_id = F.when(F.col("id").isNull(), F.struct(*TRIP_COLUMNS))
+    marked, has_rivals = _with_repeated_ids(trips), absent("id") | F.col("id_repeats")
+    versions = marked.where(has_rivals).groupBy(*TRIP_COLUMNS).agg(F.count("*").alias("copies"))
+    without_id = F.when(absent("id"), F.struct(*TRIP_COLUMNS))
     kept = versions.groupBy("id", without_id).agg(
         F.min(_preference()).alias("best"), F.sum("copies").alias("copies"), F.count("*").alias("versions")
     )
-    return kept.select(*(f"best.{name}" for name in TRIP_COLUMNS), "copies", "versions")
+    unique = marked.where(~has_rivals).select(*TRIP_COLUMNS, F.lit(1), F.lit(1))
+    return kept.select(*(f"best.{name}" for name in TRIP_COLUMNS), "copies", "versions").union(unique)
 
 
 def write_deduplicated(trips: DataFrame, table: str) -> None:
@@ -47,14 +60,12 @@ def write_deduplicated(trips: DataFrame, table: str) -> None:
 
 def with_faults(trips: DataFrame) -> DataFrame:
     """Add `faults`: the codes of all rules that a row breaks, joined by commas; empty for a clean row."""
-    counts = trips.where(F.col("id") != "").groupBy("id").agg(F.count("*").alias("rows_with_id"))
-    repeated_ids = materialize(counts.where(F.col("rows_with_id") > 1), "repeated-ids")
     good_duration = F.coalesce((F.col("duration") > 0) & is_finite("duration"), F.lit(False))
     elapsed = seconds_between("start_date", "end_date")
     rules = {
         "no_id": non_empty("id").isNull(),
-        "repeated_id": F.col("rows_with_id").isNotNull(),
-        "no_bike": F.col("bike_id").isNull(),
+        "repeated_id": F.col("id_repeats") & (F.col("id") != ""),
+        "no_bike": absent("bike_id"),
         "no_station": non_empty("start_station_id").isNull() | non_empty("end_station_id").isNull(),
         "no_time": elapsed.isNull(),
         "bad_duration": ~good_duration,
@@ -62,7 +73,7 @@ def with_faults(trips: DataFrame) -> DataFrame:
         "time_mismatch": good_duration & (F.abs(elapsed - F.col("duration")) > CLOCK_TOLERANCE),
     }
     faults = F.concat_ws(",", *(F.when(broken, code) for code, broken in rules.items()))
-    return lookup(trips, repeated_ids, ["id"], "left").select(*trips.columns, faults.alias("faults"))
+    return _with_repeated_ids(trips).select(*trips.columns, faults.alias("faults"))
 
 
 def split_by_validity(trips: DataFrame, clean: str, quarantine: str, strict: bool = False) -> None:

@@ -40,7 +40,7 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 @dataclass(frozen=True)
 class BatchFolders:
-    """Subfolders named `<number>-<label>`, each holding the files of one write.
+    """Subfolders named `<number>-<kind>[-<batch>]`, each holding the files of one write.
 
     A write goes to a hidden draft and is renamed once complete, so readers see all of it or nothing. Like
     a streaming checkpoint, this needs atomic renames and one writer at a time.
@@ -61,11 +61,11 @@ class BatchFolders:
         """Whether this batch has been added before."""
         return batch is not None and any(filesystem.names_descending(self.spark, self.path, f"*-{batch}"))
 
-    def add(self, writer: DataFrameWriter, label: BatchId | str | None) -> None:
+    def add(self, writer: DataFrameWriter, batch: BatchId | None = None, kind: str = "rows") -> None:
         """Save `writer` as the next subfolder."""
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
         writer.save(draft)
-        name = f"{self.last_number() + 1:0{NUMBER_WIDTH}d}-{label or 'write'}"
+        name = f"{self.last_number() + 1:0{NUMBER_WIDTH}d}-{kind}" + (f"-{batch}" if batch else "")
         filesystem.move_into_place(self.spark, draft, f"{self.path}/{name}")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from spokeline.errors import SchemaConflictError
 from spokeline.functions import ColumnOrName
-from spokeline.functions.text import non_empty, parse_field
+from spokeline.functions.text import non_empty, on_one_line, parse_field
 from spokeline.functions.times import DROP_TIME_FORMAT
 from spokeline.operators.lines import CSV_DIALECT, as_text_fields
 from spokeline.schemas import Schema, as_struct
@@ -83,7 +83,7 @@ def write_csv(rows: DataFrame, path: str, files: int | None = None, time_format:
 
     Line breaks in text become spaces: with one row per line, readers can split the files anywhere.
     """
-    one_line = {name: F.regexp_replace(name, "[\r\n]", " ") for name, kind in rows.dtypes if kind == "string"}
+    one_line = {name: on_one_line(name) for name, kind in rows.dtypes if kind == "string"}
     writer = with_file_count(rows, files).withColumns(one_line).write.options(**CSV_DIALECT, timeZone="UTC")
     writer.csv(path, mode="overwrite", header=True, emptyValue="", timestampFormat=time_format)
 

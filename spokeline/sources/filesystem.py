@@ -5,11 +5,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """How much a folder holds."""
+
+    files: int
+    bytes: int
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -39,10 +47,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The summed length of all files at or under `path`."""
+def usage(spark: SparkSession, path: str) -> Usage:
+    """The number and the summed length of all files at or under `path`."""
     file_system, target = _resolve(spark, path)
-    return file_system.getContentSummary(target).getLength()
+    summary = file_system.getContentSummary(target)
+    return Usage(summary.getFileCount(), summary.getLength())
 
 
 def depth(spark: SparkSession, path: str) -> int:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -52,17 +52,18 @@ class KeyedTable:
     partition_by: str | None = None
     file_format: str = "parquet"
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on keys reach the files, and rows that no change touches are not regrouped."""
-        schema = as_struct(self.schema)
+    def read(self, key_filter: Column | None = None) -> DataFrame:
+        """The current rows, or those whose keys pass a filter. Rows that no change touches are not regrouped."""
+        schema, wanted = as_struct(self.schema), F.lit(True) if key_filter is None else key_filter
         base_path, change_paths = self._current_folders()
-        base = self._load([base_path], schema) if base_path else no_rows(self.spark, schema)
+        base = self._load([base_path], schema).where(wanted) if base_path else no_rows(self.spark, schema)
         if not change_paths:
             return base
-        changes = self._load(change_paths, with_fields(schema, _write=LongType(), _live=BooleanType()))
+        changes = self._load(change_paths, with_fields(schema, _write=LongType(), _live=BooleanType())).where(wanted)
         changed_keys = changes.select(*self.keys)
         if base_path and (self.version or self.counters):
-            rivals = lookup(base, changed_keys, self.keys, "left_semi")
+            contenders = base if self.counters else base.where(F.col(self.version[-1]).isNotNull())
+            rivals = lookup(contenders, changed_keys, self.keys, "left_semi")
             changes = changes.unionByName(rivals.withColumns({"_write": F.lit(0), "_live": F.lit(True)}))
         latest = latest_per_key(changes, self.keys, [*self.version, "_write", "_live"], self.counters)
         untouched = lookup(base, changed_keys, self.keys, "left_anti")
@@ -94,7 +95,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold all changes into a new base, after which a read is a plain scan."""
-        self._changes.add(self._base_writer(self.read()), _SNAPSHOT)
+        self._changes.add(self._base_writer(self.read()), kind=_SNAPSHOT)
 
     @property
     def _changes(self) -> BatchFolders:
@@ -105,7 +106,7 @@ class KeyedTable:
         changes = []
         for name in self._changes.newest_first():
             folder = f"{self._changes.path}/{name}"
-            if name.endswith(f"-{_SNAPSHOT}"):
+            if name.split("-")[1] == _SNAPSHOT:
                 return folder, changes
             changes.append(folder)
         if changes:
@@ -117,6 +118,9 @@ class KeyedTable:
     def _add(self, changes: DataFrame, batch: BatchId | None) -> None:
         if self._changes.holds(batch):
             return
+        if not filesystem.exists(self.spark, self.path):
+            self._changes.add(self._writer(changes.where("_live").drop("_live")), batch, _SNAPSHOT)
+            return
         number = self._changes.last_number() + 1
         self._changes.add(self._writer(changes.withColumn("_write", F.lit(number).cast("bigint"))), batch)
         if number % _WRITES_BETWEEN_COMPACTIONS == 0 and self._is_worth_compacting():
@@ -124,8 +128,8 @@ class KeyedTable:
 
     def _is_worth_compacting(self) -> bool:
         base_path, change_paths = self._current_folders()
-        base_size = filesystem.size_in_bytes(self.spark, base_path) if base_path else 0
-        changed_size = sum(filesystem.size_in_bytes(self.spark, path) for path in change_paths)
+        base_size = filesystem.usage(self.spark, base_path).bytes if base_path else 0
+        changed_size = sum(filesystem.usage(self.spark, path).bytes for path in change_paths)
         return changed_size >= base_size * _CHANGED_SHARE_WORTH_COMPACTING
 
     def _conformed(self, rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Each source and sink on its own, as a query over a warehouse folder. A sink's query reads back what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from spokeline.functions import present
 from spokeline.functions.payloads import payload_text
 from spokeline.functions.text import join_fields
 from spokeline.operators.leaders import daily_winners
@@ -80,7 +80,7 @@ def topic_stream_sink(spark: SparkSession, warehouse: str) -> DataFrame:
 def keyed_upsert_sink(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored winners after the archive's winners have been upserted. One without a bike has no key."""
     table = copy_of_winners(spark, warehouse)
-    table.upsert(daily_winners(read_table(spark, warehouse, "trips")).where(F.col("bike_id").isNotNull()))
+    table.upsert(daily_winners(read_table(spark, warehouse, "trips")).where(present("bike_id")))
     return table.read().select(*WINNER_COLUMNS)
 
 

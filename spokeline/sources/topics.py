@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import Protocol
@@ -9,13 +10,16 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.schemas import MESSAGE
+from spokeline.errors import BadInputError
+from spokeline.schemas import MESSAGE, MESSAGE_POSITION
 from spokeline.sources import filesystem
 from spokeline.sources.batches import NUMBER_WIDTH, AppendTable, BatchFolders, BatchId
 
 # monotonically_increasing_id() counts a task's rows in its low 33 bits.
 _OFFSETS_PER_PUBLICATION = 2**33
 
+_PUBLICATION_IN_PATH = rf"/(\d{{{NUMBER_WIDTH}}})-[^/]*/[^/]*$"
+
 
 class Start(StrEnum):
     """Where a consumer without a checkpoint begins: before the backlog or after it."""
@@ -41,12 +45,14 @@ class Topic(Protocol):
 class FileTopic:
     """A topic kept as Parquet, one numbered folder per publication.
 
-    Any Parquet table of messages can be replayed as one. `files_per_batch` bounds a micro-batch.
+    Any Parquet table of messages can be replayed as one. `files_per_batch` bounds a micro-batch, and `tasks`
+    spreads the messages before they are decoded, for topics with too few files to keep the cores busy.
     """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
+    tasks: int | None = None
 
     def publish(self, payloads: DataFrame, batch: BatchId | None = None) -> None:
         """Each task writes its own partition, at offsets above all earlier ones. A batch is published only once."""
@@ -64,25 +70,32 @@ class FileTopic:
         AppendTable(self.spark, self.path, MESSAGE).append(messages, batch)
 
     def read(self) -> DataFrame:
-        return AppendTable(self.spark, self.path, MESSAGE).read()
+        return self._spread(AppendTable(self.spark, self.path, MESSAGE).read())
 
     def stream(self, checkpoint: str, start: Start = Start.EARLIEST) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):
             filesystem.make_folder(self.spark, self.path)
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         messages = self.spark.readStream.load(self.path, "parquet", MESSAGE, recursiveFileLookup=True, **limit)
-        skipped = self._skipped_publications(checkpoint, Start(start))
-        if not skipped:
-            return messages
-        # A condition on the path alone is applied to the file listing, so the backlog is never opened.
-        publication = F.regexp_extract("_metadata.file_path", rf"/(\d{{{NUMBER_WIDTH}}})-[^/]*/[^/]*$", 1)
-        return messages.where(publication.try_cast("bigint") > skipped).select(*MESSAGE.names)
+        if skipped := self._skipped_publications(checkpoint, Start(start)):
+            # A condition on the path alone is applied to the file listing, so the backlog is never opened.
+            publication = F.regexp_extract("_metadata.file_path", _PUBLICATION_IN_PATH, 1)
+            messages = messages.where(publication.try_cast("bigint") > skipped).select(*MESSAGE.names)
+        return self._spread(messages)
+
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        return messages.repartition(self.tasks, *MESSAGE_POSITION) if self.tasks else messages
 
     def _skipped_publications(self, checkpoint: str, start: Start) -> int:
         """How many publications the consumer passes over: fixed at its first start, then kept in the checkpoint."""
         marks = f"{checkpoint}/skipped-publications"
         mark = next(filesystem.names_descending(self.spark, marks, "[0-9]*"), None)
         if mark is None:
+            if start is Start.LATEST and not self._has_only_publications():
+                raise BadInputError(f"{self.path} is a plain table, which can only be read from its beginning")
             mark = BatchFolders(self.spark, self.path).last_number() if start is Start.LATEST else 0
             filesystem.make_folder(self.spark, f"{marks}/{mark}")
         return int(mark)
+
+    def _has_only_publications(self) -> bool:
+        return all(re.search(_PUBLICATION_IN_PATH, file) for file in self.read().inputFiles())

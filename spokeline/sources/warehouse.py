@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.schemas import LINE, MESSAGE, TRIP, WINNER
 from spokeline.session import scratch_path
+from spokeline.sources import filesystem
 from spokeline.sources.drops import LineArchive
 from spokeline.sources.keyed import KeyedTable
 from spokeline.sources.topics import FileTopic
@@ -18,6 +19,9 @@ TABLE_SCHEMAS = {
     "stored_winners": WINNER,
 }
 
+# From about this size on, decoding a topic takes longer than shuffling it to idle cores.
+_BYTES_WORTH_SPREADING = 2**20
+
 
 def table_path(warehouse: str, name: str) -> str:
     """Where a table lies; it may be one file or a folder."""
@@ -31,7 +35,9 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 
 def archived_topic(spark: SparkSession, warehouse: str, name: str) -> FileTopic:
     """A table of messages as a topic that consumers can replay."""
-    return FileTopic(spark, table_path(warehouse, name))
+    path, cores = table_path(warehouse, name), spark.sparkContext.defaultParallelism
+    files, size = filesystem.usage(spark, path)
+    return FileTopic(spark, path, tasks=cores if files < cores and size >= _BYTES_WORTH_SPREADING else None)
 
 
 def archived_lines(spark: SparkSession, warehouse: str) -> LineArchive:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.functions import present
 from spokeline.functions.times import HOUR, shifted, utc_day
 from spokeline.operators.intervals import merge_spans
 from spokeline.schemas import MESSAGE_ORDER
@@ -29,7 +30,7 @@ def positions_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def track_positions(topic: Topic, positions: KeyedTable, run: StreamRun) -> bool:
     """Keep `positions_table` current. A docking dated after its own report comes from a bad clock and is ignored."""
-    trips = run.trips(topic, "bike_id", "end_station_id", "end_date").dropna(subset=["bike_id", "end_station_id"])
+    trips = run.trips(topic, "bike_id", "end_station_id", "end_date").where(present("bike_id", "end_station_id"))
     dockings = trips.where(F.col("end_date") <= F.col("sent_at")).select(
         "bike_id", F.col("end_station_id").alias("station_id"), F.col("end_date").alias("docked_at"), *MESSAGE_ORDER
     )
@@ -66,13 +67,13 @@ def track_sessions(topic: Topic, sessions: KeyedTable, run: StreamRun, pause: ti
     def update(spans: DataFrame, batch: BatchId) -> None:
         with cached(spans):
             reach = spans.agg(F.unix_date(utc_day(shifted(F.min("first_start"), -pause)))).first()[0]
-            recent = sessions.read().where(F.col("last_day") >= F.date_from_unix_date(F.lit(reach)))
+            recent = sessions.read(F.col("last_day") >= F.date_from_unix_date(F.lit(reach)))
             old = recent.join(spans.select("bike_id").distinct(), "bike_id", "left_semi")
             together = spans.unionByName(old.drop("last_day"))
             new = merge_spans(together, "bike_id", "first_start", "last_start", pause, ["trips", "total_duration"])
             sessions.replace(old, new.withColumn("last_day", utc_day("last_start")), batch)
 
-    trips = run.trips(topic, "bike_id", "start_date", "duration").where(F.col("bike_id").isNotNull() & is_on_time())
+    trips = run.trips(topic, "bike_id", "start_date", "duration").where(present("bike_id") & is_on_time())
     single_trip_sessions = trips.select(
         "bike_id",
         F.col("start_date").alias("first_start"),

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.functions import absent, present
 from spokeline.functions.times import shifted, utc_day
 from spokeline.operators.intervals import count_nearby
 from spokeline.operators.joins import lookup
@@ -65,17 +66,17 @@ def match_deliveries(files: LineSource, topic: Topic, matches: KeyedTable, run:
     def update(arrivals: DataFrame, batch: BatchId) -> None:
         with cached(arrivals):
             in_reach = _days_in_reach(arrivals)
-            sent = arrivals.where(F.col("sent_at").isNotNull()).select("id", F.col("sent_at").alias("instant"))
+            sent = arrivals.where(present("sent_at")).select("id", F.col("sent_at").alias("instant"))
             reports.upsert(sent.withColumns({"day": utc_day("instant"), "events": F.lit(1)}), batch)
 
-            lines = files.batch_lines(arrivals.where(F.col("sent_at").isNull()).drop("id", "sent_at"))
-            filed = parse_csv_lines(lines, only_fields(TRIP, "id")).select(*_FILED_TRIP).dropna()
-            reported_again = lookup(matches.read().where(in_reach), sent.select("id").distinct(), ["id"], "left_semi")
+            lines = files.batch_lines(arrivals.where(absent("sent_at")).drop("id", "sent_at"))
+            filed = parse_csv_lines(lines, only_fields(TRIP, "id")).where(present("id")).select(*_FILED_TRIP)
+            reported_again = lookup(matches.read(in_reach), sent.select("id").distinct(), ["id"], "left_semi")
             with cached(filed.unionByName(reported_again.select(*_FILED_TRIP))) as due:
-                nearby = reports.read().where(in_reach)
+                nearby = reports.read(in_reach)
                 counted = count_nearby(due, nearby, "id", "arrived_at", SENT_BEFORE_FILE, SENT_AFTER_FILE)
                 stored = {"first_sent_at": F.col("first_match"), "day": utc_day("arrived_at")}
                 matches.upsert(counted.withColumns(stored), batch)
 
-    messages = run.trips(topic, "id").select("id", "sent_at").dropna()
+    messages = run.trips(topic, "id").where(present("id")).select("id", "sent_at")
     return run.for_each_batch(files.stream().unionByName(messages, allowMissingColumns=True), update)

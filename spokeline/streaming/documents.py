@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from spokeline.functions import absent, present
 from spokeline.functions.times import period_number, shifted
 from spokeline.operators.records import decode_messages
 from spokeline.schemas import (
@@ -33,7 +34,7 @@ _VERSIONED_TRIP = StructType([*TEXT_BIKE_TRIP, *only_fields(MESSAGE, *MESSAGE_OR
 
 def is_undecodable() -> Column:
     """Whether a decoded message yielded none of the trip columns."""
-    return F.least(*(F.col(name).isNull() for name in TRIP_COLUMNS))
+    return absent(*TRIP_COLUMNS)
 
 
 def trip_documents(topic: Topic, run: StreamRun) -> DataFrame:
@@ -54,14 +55,14 @@ def _sightings(messages: DataFrame, remembered: DataFrame, horizon: timedelta) -
     """
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
     periods = (
-        messages.where(F.col("payload").isNotNull())
+        messages.where(present("payload"))
         .groupBy(digest, period_number("sent_at", horizon).alias("period"))
         .agg(F.min(F.struct(*MESSAGE_ORDER, "payload")).alias("first"), F.max("sent_at").alias("last_sent_at"))
     )
     earlier = Window.partitionBy("digest").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     repeats = F.col("first.sent_at") <= shifted(F.max("last_sent_at").over(earlier), horizon)
     return periods.unionByName(remembered, allowMissingColumns=True).withColumn(
-        "is_new", F.col("first").isNotNull() & ~F.coalesce(repeats, F.lit(False))
+        "is_new", present("first") & ~F.coalesce(repeats, F.lit(False))
     )
 
 
@@ -100,8 +101,8 @@ def upsert_trips(topic: Topic, collection: KeyedTable, rejects: AppendTable, run
 
     def store(trips: DataFrame, batch: BatchId) -> None:
         with cached(trips):
-            collection.upsert(trips.where(F.col("id").isNotNull()).withColumn("deliveries", F.lit(1)), batch)
-            rejects.append(trips.where(F.col("id").isNull()).withColumn("reason", F.lit("no_id")), batch)
+            collection.upsert(trips.where(present("id")).withColumn("deliveries", F.lit(1)), batch)
+            rejects.append(trips.where(absent("id")).withColumn("reason", F.lit("no_id")), batch)
 
     return run.for_each_batch(run.trips(topic), store)
 

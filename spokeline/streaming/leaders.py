@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from spokeline.functions import present
 from spokeline.functions.times import HOUR, period_number, utc_day
 from spokeline.operators.days import distinct_days, on_days
 from spokeline.operators.joins import lookup
@@ -46,8 +47,8 @@ def track_daily_winners(topic: Topic, winners: KeyedTable, run: StreamRun) -> bo
         with cached(daily_ride_totals(trips)) as added:
             days = distinct_days(added, "day")
             totals.upsert(added, batch)
-        leading = leaders(totals.read().where(on_days("day", days)), ["day"], "total")
-        winners.replace(winners.read().where(on_days("max_date", days)), as_winners(leading), batch)
+        leading = leaders(totals.read(on_days("day", days)), ["day"], "total")
+        winners.replace(winners.read(on_days("max_date", days)), as_winners(leading), batch)
 
     return run.for_each_batch(run.trips(topic, *_RIDE_FIELDS).select(*_RIDE_FIELDS), update)
 
@@ -59,7 +60,7 @@ def alerts_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def _daily_records(stored_winners: DataFrame) -> DataFrame:
-    known = stored_winners.where(F.col("max_duration").isNotNull())
+    known = stored_winners.where(present("max_duration"))
     return known.groupBy(F.col("max_date").alias("trip_date")).agg(F.max("max_duration").alias("stored_record"))
 
 
@@ -91,13 +92,13 @@ def alert_on_records(topic: Topic, stored_winners: KeyedStore, alerts: AppendTab
 
     def update(rides: DataFrame, batch: BatchId) -> None:
         with cached(rides):
-            earlier = totals.read().where(on_days("trip_date", distinct_days(rides, "trip_date")))
+            earlier = totals.read(on_days("trip_date", distinct_days(rides, "trip_date")))
             with cached(_progress(rides, earlier, _daily_records(stored_winners.read()))) as progress:
-                raised = progress.where(F.col("alert").isNotNull()).select(*_BIKE_DAY, "alert.*")
+                raised = progress.where(present("alert")).select(*_BIKE_DAY, "alert.*")
                 # Alerts go first: until the totals include this batch, repeating it finds the same ones.
                 alerts.append(raised.withColumnRenamed("sent_at", "alerted_at"), batch)
-                totals.upsert(progress.withColumn("alerts", F.col("alert").isNotNull().cast("int")), batch)
+                totals.upsert(progress.withColumn("alerts", present("alert").cast("int")), batch)
 
-    trips = run.trips(topic, *_RIDE_FIELDS).dropna(subset=_RIDE_FIELDS)
+    trips = run.trips(topic, *_RIDE_FIELDS).where(present(*_RIDE_FIELDS))
     rides = trips.select(utc_day("start_date").alias("trip_date"), "bike_id", "duration", *MESSAGE_ORDER)
     return run.for_each_batch(rides, update)

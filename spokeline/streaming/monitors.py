@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.errors import BadInputError
+from spokeline.functions import present
 from spokeline.functions.times import HOUR, seconds_between, shifted, utc_hour
 from spokeline.schemas import MESSAGE
 from spokeline.session import cached
@@ -42,9 +43,8 @@ def track_station_windows(
     out of the order of sending. It thus frees old windows without ever dropping a trip that is on time; if
     the topic breaks that bound, the run fails instead of undercounting.
     """
-    departures = run.trips(topic, "start_date", "start_station_id", "duration").dropna(
-        subset=["start_date", "start_station_id"]
-    )
+    trips = run.trips(topic, "start_date", "start_station_id", "duration")
+    departures = trips.where(present("start_date", "start_station_id"))
     counts = (
         departures.where(is_on_time())
         .withWatermark("start_date", f"{math.ceil((REPORTING_DEADLINE + disorder).total_seconds())} seconds")
@@ -123,4 +123,4 @@ def track_busy_stations(topic: Topic, busy: KeyedTable, run: StreamRun, one_in:
         listed = estimates.where(station.isNotNull() & (F.col("trips_estimate") * one_in >= F.col("all_trips")))
         busy.replace(busy.read(), listed, batch)
 
-    return run.for_each_batch(run.trips(topic, "start_station_id").select(station).dropna(), update)
+    return run.for_each_batch(run.trips(topic, "start_station_id").where(station.isNotNull()).select(station), update)

@@ -6,20 +6,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
 from spokeline.functions.payloads import is_object, json_members
 from spokeline.functions.times import utc_day
-from spokeline.operators.records import evaluate_once, typed_members
+from spokeline.operators.records import decode_messages, evaluate_once
 from spokeline.schemas import (
     MESSAGE,
     MESSAGE_ORDER,
     MESSAGE_POSITION,
     TEXT_BIKE_TRIP,
     TRIP_COLUMNS,
-    WINNER_COLUMNS,
     WINNER_MESSAGE,
     only_fields,
+    record,
 )
 from spokeline.session import cached
 from spokeline.sources.batches import AppendTable, BatchId
@@ -52,22 +52,24 @@ def route_messages(topic: Topic, routes: Routes, run: StreamRun) -> bool:
     A key counts even if it holds null. Each output remembers the batches it has, so after a failure between
     the three writes only the missing ones are made up.
     """
+    # As variants, keys that hold null differ from missing ones.
+    telling_keys = record(**dict.fromkeys(["max_date", *TRIP_COLUMNS], VariantType()))
     members, route = F.col("members"), F.col("route")
-    parsed = evaluate_once(run.messages(topic), "members", json_members("payload", TRIP_COLUMNS + WINNER_COLUMNS))
-    has_trip_key = F.greatest(*(members[name].isNotNull() for name in TRIP_COLUMNS))
-    chosen = F.when(is_object(members), F.when(members["max_date"].isNotNull(), "winner").when(has_trip_key, "trip"))
+    chosen = (
+        F.when(~is_object(members), "not_object")
+        .when(members["max_date"].isNotNull(), "winner")
+        .when(F.coalesce(*(members[name] for name in TRIP_COLUMNS)).isNotNull(), "trip")
+        .otherwise("unknown_schema")
+    )
 
     def write(routed: DataFrame, batch: BatchId) -> None:
-        def decoded(name: str, schema: StructType) -> DataFrame:
-            return routed.where(route == name).select(*MESSAGE_ORDER, *typed_members(members, schema))
-
-        reason = F.when(is_object(members), "unknown_schema").otherwise("not_object")
         with cached(routed):
-            routes.trips.append(decoded("trip", TEXT_BIKE_TRIP), batch)
-            routes.winners.append(decoded("winner", WINNER_MESSAGE), batch)
-            routes.rejects.append(routed.where(route.isNull()).withColumn("reason", reason), batch)
+            routes.trips.append(decode_messages(routed.where(route == "trip"), TEXT_BIKE_TRIP), batch)
+            routes.winners.append(decode_messages(routed.where(route == "winner"), WINNER_MESSAGE), batch)
+            routes.rejects.append(routed.where(~route.isin("trip", "winner")).withColumn("reason", route), batch)
 
-    return run.for_each_batch(parsed.withColumn("route", chosen), write)
+    parsed = evaluate_once(run.messages(topic), "members", json_members("payload", telling_keys))
+    return run.for_each_batch(parsed.select(*MESSAGE.names, chosen.alias("route")), write)
 
 
 def routed_messages(routes: Routes) -> DataFrame:

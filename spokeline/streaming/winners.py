@@ -38,7 +38,7 @@ def replace_winners(topic: Topic, table: KeyedTable, rejects: AppendTable, run:
     """
 
     def store(winners: DataFrame, batch: BatchId) -> None:
-        stored = table.read().where(on_days("max_date", distinct_days(winners, "max_date")))
+        stored = table.read(on_days("max_date", distinct_days(winners, "max_date")))
         table.replace(stored, latest_publications(stored.unionByName(winners)), batch)
 
     return _consume(topic, store, rejects, run)

@@ -43,7 +43,9 @@ def as_payload(content: object) -> bytes | None:
     return content if content is None or isinstance(content, bytes) else json.dumps(content).encode()
 
 
-def messages_frame(spark: SparkSession, contents: list, sent_at: str = "2024-07-01", first_offset: int = 0) -> DataFrame:
+def messages_frame(
+    spark: SparkSession, contents: list, sent_at: str = "2024-07-01", first_offset: int = 0
+) -> DataFrame:
     """Messages on one partition, sent at one instant."""
     numbered = enumerate(contents, first_offset)
     return frame(spark, MESSAGE, [(0, offset, at(sent_at), as_payload(content)) for offset, content in numbered])

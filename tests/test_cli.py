@@ -21,8 +21,16 @@ SCENARIOS = [
     ["sql-report {drop} {out}/result"],
     ["sole-winners {drop} {out}/result"],
     ["top-of-table {tables}/events.parquet ts user_id value {out}/result"],
-    ["publish-winners {trips} {out}/topic", "upsert-winners {out}/topic {out}/table {out}/rejects {run}", "export-index {out}/table {out}/result"],
-    ["replace-winners {winners} {out}/table {out}/rejects {run}", "purge-winners {out}/table", "sync-index {out}/table {out}/result"],
+    [
+        "publish-winners {trips} {out}/topic",
+        "upsert-winners {out}/topic {out}/table {out}/rejects {run}",
+        "export-index {out}/table {out}/result",
+    ],
+    [
+        "replace-winners {winners} {out}/table {out}/rejects {run}",
+        "purge-winners {out}/table",
+        "sync-index {out}/table {out}/result",
+    ],
     ["log-winners {winners} {out}/result {run}"],
     ["dead-letters {winners} {out}/result {run}"],
     ["winner-history {winners} {out}/result"],

@@ -39,7 +39,8 @@ def test_kafka_gets_keyless_values_and_gives_messages(spark, connector):
     connection = {"kafka.bootstrap.servers": "a.example:9092,b.example:9092", "maxOffsetsPerTrigger": "5"}
     topic.publish(messages_frame(spark, [{}]))
     (saved,) = connector.saved
-    assert (saved.target[0], saved.options, saved.rows) == ("kafka", {"topic": "trips", **connection}, [{"value": b"{}"}])
+    assert (saved.target[0], saved.options) == ("kafka", {"topic": "trips", **connection})
+    assert saved.rows == [{"value": b"{}"}]
 
     columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     connector.stored = frame(spark, columns, [(None, b"{}", 2, 9, at("2024-06-01"))])
@@ -70,7 +71,8 @@ def test_a_retried_batch_gives_mongodb_the_same_document_ids(spark, connector):
 
 
 def test_elasticsearch_gets_documents_under_stable_ids(spark, connector):
-    index, rows = open_index(spark, "elasticsearch://search.example:9200/winners"), frame(spark, WINNER, [(day("2024-03-01"), 1, 5)])
+    index = open_index(spark, "elasticsearch://search.example:9200/winners")
+    rows = frame(spark, WINNER, [(day("2024-03-01"), 1, 5)])
     index.overwrite(rows)
     index.apply(written=rows, deleted=rows)
     assert [(*saved.target, saved.options["es.write.operation"]) for saved in connector.saved] == [
@@ -79,7 +81,8 @@ def test_elasticsearch_gets_documents_under_stable_ids(spark, connector):
         ("es", "winners", "append", "delete"),
     ]
     document = {**winner("2024-03-01", 1, 5), "document_id": '{"max_date":"2024-03-01","bike_id":1}'}
-    assert all(saved.rows == [document] and saved.options["es.mapping.id"] == "document_id" for saved in connector.saved)
+    for saved in connector.saved:
+        assert (saved.rows, saved.options["es.mapping.id"]) == ([document], "document_id")
 
 
 def test_an_incomplete_address_is_refused(spark):

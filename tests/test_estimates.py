@@ -18,7 +18,8 @@ from tests.samples import at, bag, frame, tuples
 
 def test_active_bikes_are_within_three_percent(spark):
     draw, first = random.Random(9), at("2024-01-01")
-    fleets = {first + timedelta(days=offset): size for offset, size in {0: 1, 1: 40, 7: 30_000, 8: 9_000, 31: 5}.items()}
+    sizes_by_day = {0: 1, 1: 40, 7: 30_000, 8: 9_000, 31: 5}
+    fleets = {first + timedelta(days=offset): size for offset, size in sizes_by_day.items()}
     rides = [(start, draw.randrange(size * 3)) for start, size in fleets.items() for _ in range(size)]
     trips = frame(spark, "start_date timestamp, bike_id bigint", [*rides, (None, 1), (at("2024-01-05"), None)])
     sketches = estimates.daily_bike_sketches(trips)
@@ -43,7 +44,7 @@ def test_quantiles_are_durations_close_to_their_exact_position(spark):
 
     trips = frame(spark, "start_station_id string, duration float", rides + unusable).repartition(7)
     found = tuples(estimates.duration_quantiles(trips))
-    assert {station: count for station, count, *_ in found} == {station: len(group) for station, group in groups.items()}
+    assert {row[:2] for row in found} == {(station, len(group)) for station, group in groups.items()}
     for station, count, *values in found:
         for quantile, value in zip(estimates.QUANTILES.values(), values):
             positions = range(bisect.bisect_left(groups[station], value) + 1, bisect.bisect(groups[station], value) + 1)
@@ -68,7 +69,8 @@ def test_the_seed_alone_decides_the_sample(spark):
 
 
 def test_copies_of_a_row_are_separate_candidates(spark):
-    rows = spark.range(450_000).select(F.lit(None).cast("int").alias("stratum"), F.when(F.col("id") % 3 > 0, F.col("id")).alias("value"))
+    value = F.when(F.col("id") % 3 > 0, F.col("id"))
+    rows = spark.range(450_000).select(F.lit(None).cast("int").alias("stratum"), value.alias("value"))
     sample = bag(stratified_sample(rows, "stratum", 0.01, seed=0).select("value"))
     assert sample.total() == 4500
     assert sample[(None,)] == pytest.approx(1500, abs=130)

@@ -76,7 +76,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
 
 def test_any_text_survives_a_csv_export(spark, folder):
     draw = random.Random(4)
-    rows = [tuple("".join(draw.choices('",\\ \t#\'aé🚲\r\n', k=draw.randrange(5))) for _ in range(3)) for _ in range(3000)]
+    alphabet = "\",\\ \t#'aé🚲\r\n"
+    rows = [tuple("".join(draw.choices(alphabet, k=draw.randrange(5))) for _ in range(3)) for _ in range(3000)]
     schema = "a string, b string, c string"
     files.write_csv(frame(spark, schema, rows), folder, files=3)
     expected = [tuple(text.replace("\r", " ").replace("\n", " ") or None for text in row) for row in rows]
@@ -96,7 +97,7 @@ def test_a_type_conflict_fails_even_in_an_unused_column(spark, folder):
 def test_a_new_output_appears_whole_and_is_never_overwritten(spark, tmp_path, write):
     target, rows = tmp_path / "out", frame(spark, "line string", [("a",), ("b",)])
     with pytest.raises(SparkRuntimeException):
-        write(rows.select(F.when(F.col("line") == "a", "a").otherwise(F.raise_error("broken")).alias("line")), str(target))
+        write(rows.select(F.when(F.col("line") == "a", "a").otherwise(F.raise_error("broken"))), str(target))
     assert not target.exists()
 
     write(rows, str(target), files=1)

@@ -26,7 +26,7 @@ def test_a_stage_is_retried_twice_ten_seconds_apart_and_then_ends_the_flow(monke
         raise OSError
 
     with pytest.raises(OSError):
-        Retries().run({"first": lambda: events.append("first"), "broken": broken, "last": lambda: events.append("last")})
+        Retries().run({"a": lambda: events.append("first"), "b": broken, "c": lambda: events.append("last")})
     assert events == ["first", "broken", 10, "broken", 10, "broken"]
 
 

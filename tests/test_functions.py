@@ -41,12 +41,12 @@ def test_dropped_times_are_utc_and_must_exist(check):
     }
     unreadable = ["2/30/2024 1:00", "3/1/2024 24:00", "2024-03-01 08:05:00", "1/1/99999999 1:1", "3/1/2024", ""]
     check(parse_timestamp, "string", readable | dict.fromkeys(unreadable))
-    check(lambda text: parse_timestamp(text, "dd.MM.yyyy HH:mm"), "string", {"01.03.2024 08:05": at("2024-03-01 08:05")})
+    check(lambda text: parse_timestamp(text, "d.M.yyyy H:mm"), "string", {"1.3.2024 8:05": at("2024-03-01 08:05")})
 
 
 def test_iso_times_need_a_zone(check):
     instant = at("2024-06-01 00:03")
-    same = ["2024-06-01T00:03:00.000Z", "2024-06-01T09:03:00+09:00", "2024-05-31T17:03:00-0700", "2024-06-01T00:03Z"]
+    same = ["2024-06-01T00:03:00.000Z", "2024-06-01T09:03:00+09:00", "2024-05-31T17:03:00-0700", "2024-06-01T02:03+02"]
     unreadable = ["2024-06-01T00:03:00", "2024-06-01", "2024-02-30T00:03:00Z", "2024-06-01T00:03:00+99:00"]
     check(parse_iso_timestamp, "string", dict.fromkeys(same, instant) | dict.fromkeys(unreadable))
 

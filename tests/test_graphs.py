@@ -32,7 +32,8 @@ def chain():
 @pytest.fixture(params=["tangle", "chain", "archive", "empty"])
 def rides(request, spark, small_warehouse):
     if request.param == "archive":
-        return tuples(read_table(spark, small_warehouse, "trips").select("start_station_id", "end_station_id", "duration"))
+        trips = read_table(spark, small_warehouse, "trips")
+        return tuples(trips.select("start_station_id", "end_station_id", "duration"))
     return {"tangle": tangle, "chain": chain, "empty": list}[request.param]()
 
 
@@ -111,7 +112,8 @@ def check_zones(spark, rides):
     if stations:
         zones = np.array([stations.index(zone) for _, _, zone in found])
         connected = np.linalg.matrix_power((weights + np.eye(len(stations))) > 0, len(stations))
-        assert all(zone == np.flatnonzero(zones == zone)[0] and connected[node, zone] for node, zone in enumerate(zones))
+        for node, zone in enumerate(zones):
+            assert zone == np.flatnonzero(zones == zone)[0] and connected[node, zone]
         assert modularity(weights, zones) >= 0.95 * modularity(weights, louvain(weights))
 
 

@@ -89,11 +89,11 @@ def test_days_are_stored_apart_and_rewritten_on_their_own(spark, archive, tmp_pa
     assert len(list(table.glob("trip_date=2024-03-01/part-*"))) == 2
     untouched = set(table.glob("*DEFAULT*/part-*"))
 
-    trips_frame(spark, [ride("new", "2024-03-01 10:00", 5, 1), ride("other day", "2024-03-02 10:00", 5, 1)]).write.parquet(
-        str(tmp_path / "corrected")
-    )
+    corrected = [ride("new", "2024-03-01 10:00", 5, 1), ride("other day", "2024-03-02 10:00", 5, 1)]
+    trips_frame(spark, corrected).write.parquet(str(tmp_path / "corrected"))
     convert.partition_by_day(spark, str(tmp_path / "corrected"), str(table), days=[MARCH_1, MARCH_3])
-    assert bag(convert.read_by_day(spark, str(table)).select("id", "trip_date")) == bag([("new", MARCH_1), ("undated", None)])
+    rewritten = convert.read_by_day(spark, str(table)).select("id", "trip_date")
+    assert bag(rewritten) == bag([("new", MARCH_1), ("undated", None)])
     assert untouched and untouched <= set(table.glob("*/part-*"))
 
 
@@ -104,7 +104,8 @@ def test_drifted_archives_are_reported_and_converted_unless_strict(spark, archiv
         convert.unify_archives(spark, [archive, old], target, strict=True)
 
     report = convert.unify_archives(spark, [archive, old], target)
-    assert report == {archive: [], old: [Difference("bike_id", "string", "bigint"), Difference("zip_code", None, "string")]}
+    drift = [Difference("bike_id", "string", "bigint"), Difference("zip_code", None, "string")]
+    assert report == {archive: [], old: drift}
     unified = spark.read.parquet(target).where("id = 'second'").select("bike_id", "stored_as")
     assert bag(unified) == bag([(2, "integer"), (2, "text")])
 
@@ -121,13 +122,15 @@ def test_merging_again_after_a_failure_loses_and_doubles_nothing(spark, archive,
     for _ in range(2):
         amendments.merge_files(source, ledger, quarantine)
         merged = amendments.ledger_trips(ledger).select("id", "duration", "source_file")
-        assert bag(merged) == bag([("moved", 3, "a.csv"), ("second", 100, None), (None, 50, None), ("undated", 10, None)])
+        untouched = [("second", 100, None), (None, 50, None), ("undated", 10, None)]
+        assert bag(merged) == bag([("moved", 3, "a.csv"), *untouched])
         assert bag(quarantine.read().drop("line_text")) == bag([("a.csv", 3, "no_id")])
 
 
 def test_a_refresh_rewrites_the_days_that_gain_or_lose_a_trip(spark, archive, tmp_path, monkeypatch):
     source, run = DropFolder(spark, str(tmp_path / "new")), StreamRun(str(tmp_path / "checkpoint"))
-    ledger, winners = amendments.trip_ledger(spark, str(tmp_path / "ledger")), winners_table(spark, str(tmp_path / "won"))
+    ledger = amendments.trip_ledger(spark, str(tmp_path / "ledger"))
+    winners = winners_table(spark, str(tmp_path / "won"))
     amendments.open_ledger(archive, ledger, winners)
 
     write_lines(tmp_path / "new/1.csv", HEADER, csv_line("moved", 7, "3/2/2024 8:00"))

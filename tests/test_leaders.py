@@ -54,7 +54,8 @@ def test_the_sole_winner_is_the_smallest_tied_bike(rides):
 
 
 def test_any_table_can_be_ranked_by_naming_its_columns(spark):
-    sales = frame(spark, "sold date, shop string, cents int", [(day("2024-01-01"), shop, 5) for shop in (None, "b", "a")])
+    tied = [(day("2024-01-01"), shop, 5) for shop in (None, "b", "a")]
+    sales = frame(spark, "sold date, shop string, cents int", tied)
     top = leaders.daily_top(sales, time="sold", entity="shop", measure="cents")
     assert {(row.shop, row.single) for row in top.collect()} == {("a", True), ("b", False), (None, False)}
 

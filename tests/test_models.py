@@ -38,7 +38,8 @@ def test_predicted_durations_beat_the_median(spark, tables, archive):
     training = usable[usable.start_date < queries.TRAINING_CUTOFF]
     found = as_pandas(queries.predict_trip_duration(spark, tables))
     assert len(found) == len(usable) - len(training)
-    error, baseline = (np.log(guess / found.duration).abs().mean() for guess in (found.predicted_duration, training.duration.median()))
+    guesses = (found.predicted_duration, training.duration.median())
+    error, baseline = (np.log(guess / found.duration).abs().mean() for guess in guesses)
     assert error <= 0.65 * baseline
 
 
@@ -53,7 +54,8 @@ def test_casual_riders_are_told_from_members(spark, tables, archive):
     judged = found.dropna(subset="label")
     casual, ranks = judged.label == "casual", judged.casual_probability.rank()
     area_under_curve = (ranks[casual].mean() - (casual.sum() + 1) / 2) / (~casual).sum()
-    error, baseline = (((guess - casual) ** 2).mean() for guess in (judged.casual_probability, (training == "casual").mean()))
+    guesses = (judged.casual_probability, (training == "casual").mean())
+    error, baseline = (((guess - casual) ** 2).mean() for guess in guesses)
     assert area_under_curve >= 0.78
     assert error <= 0.85 * baseline
 
@@ -82,7 +84,8 @@ def test_saved_models_score_any_trip_without_its_answer(
 def test_the_forecast_beats_last_week_and_the_station_mean(spark, tables, archive):
     cutoff = queries.FORECAST_CUTOFF
     counts = archive.groupby(["start_station_id", archive.start_date.dt.floor("h")]).size()
-    recent = archive[archive.start_date.between(cutoff - timedelta(days=28), cutoff, "left")].start_station_id.value_counts()
+    four_weeks = archive[archive.start_date.between(cutoff - timedelta(days=28), cutoff, "left")]
+    recent = four_weeks.start_station_id.value_counts()
     found = as_pandas(queries.forecast_station_demand(spark, tables))
 
     def counted(weeks_back):

@@ -2,7 +2,6 @@
 
 import math
 import random
-from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import functions as F
@@ -47,7 +46,8 @@ def test_running_aggregates_continue_across_slices(spark):
 
 def test_quantiles_are_the_values_at_their_exact_positions(spark):
     draw = random.Random(2)
-    groups = {size: [draw.choice([-8, 0, 3, 3, draw.randrange(10**6) / 4]) for _ in range(size)] for size in (1, 2, 10, 30, 501)}
+    sizes = (1, 2, 10, 30, 501)
+    groups = {size: [draw.choice([-8, 0, 3, 3, draw.randrange(10**6) / 4]) for _ in range(size)] for size in sizes}
     rows = frame(spark, "key int, value double", [(key, value) for key, values in groups.items() for value in values])
     found = exact_quantiles(rows, ["key"], "value", median=MEDIAN, p90=Fraction(9, 10))
     expected = [
@@ -71,7 +71,7 @@ def test_nearby_events_are_counted_with_both_ends_included(spark):
     draw = random.Random(3)
 
     def moments(count, keys):
-        return [(draw.choice(keys), at("2024-06-01") + timedelta(minutes=30 * draw.randrange(40))) for _ in range(count)]
+        return [(draw.choice(keys), at("2024-06-01") + draw.randrange(40) * HOUR / 2) for _ in range(count)]
 
     rows, events = moments(60, "aaabc"), moments(50, "aaabd")
     found = count_nearby(
@@ -90,5 +90,6 @@ def test_nearby_events_are_counted_with_both_ends_included(spark):
 
 
 def test_the_latest_version_is_kept_whole_with_its_nulls(spark):
-    rows = frame(spark, "key int, version int, note string, n int", [(1, 1, "old", 1), (1, 2, None, 1), (1, None, "z", 5)])
+    versions = [(1, 1, "old", 1), (1, 2, None, 1), (1, None, "z", 5)]
+    rows = frame(spark, "key int, version int, note string, n int", versions)
     assert bag(latest_per_key(rows, ["key"], ["version"], ["n"])) == bag([(1, 2, None, 7)])

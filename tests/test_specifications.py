@@ -2,7 +2,7 @@
 
 import pytest
 
-from spokeline.commands import warehouse_queries
+from spokeline.catalog import warehouse_queries
 from spokeline.specs import specification
 from tests.comparison import assert_matches_sql
 

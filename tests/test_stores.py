@@ -84,7 +84,7 @@ def test_a_write_that_fails_midway_changes_nothing(spark, folder):
 def test_overwriting_an_index_removes_every_earlier_document(spark, folder):
     index = FileIndex(spark, folder, PAIR, ["key"])
     index.overwrite(frame(spark, PAIR, [(1, "stale"), (2, "stale"), (None, "stale")]))
-    index.apply(written=frame(spark, PAIR, [(2, "stale too"), (3, "stale too")]), deleted=frame(spark, PAIR, [(1, None)]))
+    index.apply(frame(spark, PAIR, [(2, "stale too"), (3, "stale too")]), deleted=frame(spark, PAIR, [(1, None)]))
     assert bag(index.read()) == bag([(None, "stale"), (2, "stale too"), (3, "stale too")])
 
     index.overwrite(frame(spark, PAIR, [(4, None)]))

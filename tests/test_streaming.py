@@ -136,7 +136,8 @@ def test_redeliveries_extend_the_horizon_and_old_payloads_are_forgotten(spark, t
 
 
 def test_untimely_trips_are_set_aside_and_disorder_is_never_silent(spark, topic, run, send, folder):
-    windows, untimely = monitors.station_windows_table(spark, f"{folder}/windows"), rejects_table(spark, f"{folder}/late")
+    windows = monitors.station_windows_table(spark, f"{folder}/windows")
+    untimely = rejects_table(spark, f"{folder}/untimely")
 
     def departure(start):
         return {"start_station_id": "1", "start_date": at(start).isoformat()}
@@ -165,7 +166,7 @@ def test_busy_stations_meet_their_bounds_with_a_full_summary(spark, topic, run,
     draw, one_in = random.Random(6), 10
     busy, counts = monitors.busy_stations_table(spark, f"{folder}/busy"), Counter()
     for number, favourite in enumerate(["early", "steady", "late", "late"]):
-        stations = [draw.choice([favourite, "steady", *(str(draw.randrange(40)) for _ in range(2))]) for _ in range(300)]
+        stations = draw.choices([favourite, "steady"] * 20 + [str(other) for other in range(40)], k=300)
         counts.update(stations)
         send(*({"start_station_id": station} for station in [*stations, None]))
         monitors.track_busy_stations(topic, busy, run, one_in)
