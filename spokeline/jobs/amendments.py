@@ -12,7 +12,7 @@ from spokeline.operators.days import distinct_days, on_days
 from spokeline.operators.joins import lookup
 from spokeline.operators.leaders import daily_winners
 from spokeline.operators.lines import parse_csv_lines
-from spokeline.schemas import LINE_POSITION, TRIP, TRIP_COLUMNS, with_fields
+from spokeline.schemas import LINE_POSITION, TRIP, TRIP_COLUMNS, WINNER, WINNER_KEY, with_fields
 from spokeline.session import cached
 from spokeline.sources.batches import BatchId
 from spokeline.sources.drops import LineSource
@@ -36,13 +36,18 @@ def trip_ledger(spark: SparkSession, path: str, by_day: bool = True) -> KeyedTab
     return KeyedTable(spark, path, _LEDGER_ROW, ["id"], version=_FILING_ORDER, partition_by=layout)
 
 
+def ledger_winners(spark: SparkSession, path: str) -> KeyedTable:
+    """The daily winners of a ledger."""
+    return KeyedTable(spark, path, WINNER, WINNER_KEY)
+
+
 def line_quarantine(spark: SparkSession, path: str) -> KeyedTable:
     """Lines that can't be merged, by file and line, so that merging a file twice lists them once."""
     return KeyedTable(spark, path, "file_name string, line_no bigint, line_text string, fault string", LINE_POSITION)
 
 
 def open_ledger(archive: str, ledger: KeyedTable, winners: KeyedTable | None = None) -> None:
-    """Start `trip_ledger` as a copy of the Parquet archive and, if given, `winners` as its daily winners."""
+    """Start `trip_ledger` as a copy of the Parquet archive and, if given, `ledger_winners` as its daily winners."""
     trips = read_parquet(ledger.spark, archive, TRIP)
     ledger.overwrite(trips.withColumn("trip_date", utc_day("start_date")))
     if winners is not None:
@@ -81,7 +86,8 @@ def refresh_winners(source: LineSource, ledger: KeyedTable, winners: KeyedTable,
         # Once the ledger has the batch it no longer shows which days lost a trip, so they are saved first.
         if not ledger.holds(batch):
             with cached(_amendments(parse_csv_lines(source.batch_lines(files), TRIP))) as new:
-                replaced = lookup(ledger.read(), new.select("id").distinct(), ["id"], "left_semi")
+                held = ledger.read().select("id", "trip_date").distinct()
+                replaced = lookup(held, new.select("id").distinct(), ["id"], "left_semi")
                 touched.save(new.select("trip_date").union(replaced.select("trip_date")).distinct(), batch)
                 ledger.upsert(new, batch)
         days = distinct_days(touched.after(batch), "trip_date")

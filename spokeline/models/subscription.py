@@ -16,6 +16,7 @@ from spokeline.functions import absent, present
 from spokeline.functions.text import folded
 from spokeline.models.features import has_plausible_duration, is_round_trip, time_slot
 from spokeline.operators.joins import lookup
+from spokeline.session import materialize
 from spokeline.sources.files import replace_parquet
 
 _CATEGORIES = ("slot", "zip_code", "start_station_id")
@@ -72,7 +73,8 @@ def train_subscription_model(trips: DataFrame, model: str) -> None:
     blanks = trips.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("target"))
     examples = labelled.withColumn("target", F.col("casual")).unionByName(blanks, allowMissingColumns=True)
     regression = LogisticRegression(labelCol="target", family="binomial", regParam=0.001, tol=1e-4)
-    regression.fit(_features(examples, model, F.col("casual"))).write().overwrite().save(f"{model}/regression")
+    features = materialize(_features(examples, model, F.col("casual")).select("features", "target"), "examples")
+    regression.fit(features).write().overwrite().save(f"{model}/regression")
 
 
 def predict_casual(trips: DataFrame, model: str) -> DataFrame:

@@ -8,6 +8,7 @@ zone spans two components.
 from __future__ import annotations
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ from spokeline.session import materialize, materialize_and_measure
 _FIRST_ODDS, _LONGEST_ODDS = 2, 16
 
 
+class _Division(NamedTuple):
+    """Each member's `better` zone and the `gain` of moving there, the modularity now, and the summed gains."""
+
+    options: DataFrame
+    modularity: float
+    promise: float
+
+
 def modular_zones(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Each `node` with its `degree` and its `zone`, which is named after the zone's smallest node.
 
@@ -87,23 +96,20 @@ def _granted(wishes: DataFrame, volume: float) -> DataFrame:
 
 def _move_nodes(links: DataFrame, members: DataFrame, volume: float, min_gain: float) -> tuple[DataFrame, float]:
     """Move single nodes while that pays; return the new members and the modularity gained."""
-    options, first, promise = _weigh_options(links, members, volume)
-    modularity, odds = first, _FIRST_ODDS
-    for attempt in count():
-        if promise < min_gain or odds > _LONGEST_ODDS:
-            break
-        moves = (F.col("gain") > 0) & (F.pmod(F.xxhash64(F.lit(attempt), "node"), F.lit(odds)) == 0)
-        moved = options.select("node", "degree", F.when(moves, F.col("better")).otherwise(F.col("zone")).alias("zone"))
-        trial = _weigh_options(links, moved, volume)
-        if trial[1] > modularity:
-            options, modularity, promise = trial
+    first = best = _assess(links, members, volume)
+    odds, attempts = _FIRST_ODDS, count()
+    while best.promise >= min_gain and odds <= _LONGEST_ODDS:
+        moves = (F.col("gain") > 0) & (F.pmod(F.xxhash64(F.lit(next(attempts)), "node"), F.lit(odds)) == 0)
+        zone = F.when(moves, F.col("better")).otherwise(F.col("zone"))
+        trial = _assess(links, best.options.select("node", "degree", zone.alias("zone")), volume)
+        if trial.modularity > best.modularity:
+            best = trial
         else:
             odds *= 2
-    return options.select("node", "degree", "zone"), modularity - first
+    return best.options.select("node", "degree", "zone"), best.modularity - first.modularity
 
 
-def _weigh_options(links: DataFrame, members: DataFrame, volume: float) -> tuple[DataFrame, float, float]:
-    """Each member's `better` zone and the `gain` of moving there, the modularity now, and the summed gains."""
+def _assess(links: DataFrame, members: DataFrame, volume: float) -> _Division:
     sizes = members.groupBy(F.col("zone").alias("option")).agg(F.sum("degree").cast("double").alias("size"))
     reached = lookup(links, members.select(F.col("node").alias("target"), F.col("zone").alias("option")), ["target"])
     ties = (
@@ -126,4 +132,4 @@ def _weigh_options(links: DataFrame, members: DataFrame, volume: float) -> tuple
         )
     )
     options, measured = materialize_and_measure(options, "options", modularity=F.sum("fit"), promise=F.sum("gain"))
-    return options, measured["modularity"] or 0.0, measured["promise"] or 0.0
+    return _Division(options, measured["modularity"] or 0.0, measured["promise"] or 0.0)

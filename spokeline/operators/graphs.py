@@ -7,7 +7,7 @@ tables, so that a lost executor costs only the current pass.
 from __future__ import annotations
 
 import math
-from itertools import combinations_with_replacement, count
+from itertools import combinations_with_replacement, count, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -49,6 +49,11 @@ def _own(value: ColumnOrName) -> Column:
     return F.max(F.when(F.col("own"), as_column(value)))
 
 
+def _propagate(offers: DataFrame, aggregates: list[Column]) -> DataFrame:
+    """The next state of each node, from what reaches it over its links."""
+    return offers.groupBy("target").agg(*aggregates).withColumnRenamed("target", "source")
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Weighted PageRank as (node, score); a walker at a dead end jumps to any node.
 
@@ -61,25 +66,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     scores = links.where("own").select("source", F.lit(1.0).alias("x0"))
 
     iterates = [F.col(f"x{step}") for step in range(_STEPS_PER_PASS + 1)]
-    residuals = [after - before for before, after in zip(iterates, iterates[1:])]
-    products = {
-        f"product_{row}_{column}": F.sum(residuals[row] * residuals[column])
-        for row, column in combinations_with_replacement(range(_STEPS_PER_PASS), 2)
-    }
-    progress = {
-        "error": F.sum(F.abs(residuals[-1])),
-        "worst": F.max(F.abs(residuals[-1]) / iterates[-1]),
-        "mass": F.sum(iterates[-1]),
-    }
+    carried = [_own(iterate).alias(f"x{step}") for step, iterate in enumerate(iterates)]
+    steps = [
+        [*carried[:step], ((1 - damping) + damping * F.sum(F.col("weight") * previous)).alias(f"x{step}")]
+        for step, previous in enumerate(iterates[:-1], 1)
+    ]
+    measures = _residual_measures(iterates)
 
     error, extrapolating = math.inf, True
     while True:
-        for step in range(_STEPS_PER_PASS):
-            earlier = (_own(iterate).alias(f"x{number}") for number, iterate in enumerate(iterates[: step + 1]))
-            received = (1 - damping) + damping * F.sum(F.col("weight") * iterates[step])
-            by_target = links.join(scores, "source").groupBy(F.col("target").alias("source"))
-            scores = by_target.agg(*earlier, received.alias(f"x{step + 1}"))
-        scores, measured = materialize_and_measure(scores, "scores", **progress, **products)
+        for aggregates in steps:
+            scores = _propagate(links.join(scores, "source"), aggregates)
+        scores, measured = materialize_and_measure(scores, "scores", mass=F.sum(iterates[-1]), **measures)
         if (measured["worst"] or 0.0) <= tolerance:
             return scores.select(F.col("source").alias("node"), (iterates[-1] / measured["mass"]).alias("score"))
         # Plain steps are sure to shrink the error this much, so they take over if mixing ever does worse.
@@ -90,6 +88,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         scores = scores.select("source", restart.alias("x0"))
 
 
+def _residual_measures(iterates: list[Column]) -> dict[str, Column]:
+    """The summed and the `worst` relative change of the last step, and the inner products of all steps' changes."""
+    residuals = [after - before for before, after in pairwise(iterates)]
+    products = {
+        f"product_{row}_{column}": F.sum(residuals[row] * residuals[column])
+        for row, column in combinations_with_replacement(range(len(residuals)), 2)
+    }
+    return {"error": F.sum(F.abs(residuals[-1])), "worst": F.max(F.abs(residuals[-1]) / iterates[-1]), **products}
+
+
 def _mixing_shares(measured: dict[str, float]) -> list[float]:
     """The shares, adding up to 1, under which the residuals with the measured inner products are shortest."""
     steps = range(_STEPS_PER_PASS)
@@ -147,11 +155,10 @@ def shortest_paths(edges: DataFrame, origin: str | None) -> DataFrame:
     distance = F.min(F.col("distance") + F.col("weight"))
     hops = F.min(F.col("hops") + F.when(F.col("own"), 0).otherwise(1))
     news = ~(distance.eqNullSafe(_own("distance")) & hops.eqNullSafe(_own("hops")))
+    improved = [distance.alias("distance"), hops.alias("hops"), news.alias("news")]
     while True:
         for _ in range(_STEPS_PER_PASS):
-            offers = links.join(best, "source").where(F.col("own") | F.col("news"))
-            by_target = offers.groupBy(F.col("target").alias("source"))
-            best = by_target.agg(distance.alias("distance"), hops.alias("hops"), news.alias("news"))
+            best = _propagate(links.join(best, "source").where("own OR news"), improved)
         best, measured = materialize_and_measure(best, "paths", improving=F.count_if("news"))
         if not measured["improving"]:
             return best.select(F.col("source").alias("node"), "distance", "hops")

@@ -13,6 +13,7 @@ from spokeline.functions.text import is_blank, parse_field, split_fields
 from spokeline.functions.times import parse_timestamp
 from spokeline.operators.records import evaluate_once, flatten_struct
 from spokeline.schemas import LINE_POSITION, TRIP_COLUMNS, record
+from spokeline.session import materialize
 
 # RFC 4180: a quote inside a quoted field is doubled, and outer spaces belong to the value.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -24,10 +25,13 @@ def as_text_fields(schema: StructType) -> StructType:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Drop blank lines, then each file's first remaining line, its header, whatever it holds."""
+    """Drop blank lines, then each file's first remaining line, its header, whatever it holds.
+
+    The headers' positions are stored first. Knowing how few they are, Spark need not shuffle the lines.
+    """
     filled = lines.where(~is_blank("line_text"))
     headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    return filled.join(headers, list(LINE_POSITION), "left_anti")
+    return filled.join(materialize(headers, "headers"), list(LINE_POSITION), "left_anti")
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:

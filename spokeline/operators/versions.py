@@ -15,9 +15,8 @@ def latest_per_key(
 
     This is an aggregate rather than a window, so each task reduces a hot key to one row before the shuffle.
     """
-    others = [name for name in rows.columns if name not in (*keys, *version, *counters)]
+    columns = rows.columns
+    others = [name for name in columns if name not in (*keys, *version, *counters)]
     latest = [F.max(F.struct(*version, *others)).alias("_latest")] if version or others else []
     folded = rows.groupBy(*keys).agg(*latest, *(F.sum(name).alias(name) for name in counters))
-    return folded.select(
-        *(name if name in (*keys, *counters) else F.col("_latest")[name].alias(name) for name in rows.columns)
-    )
+    return folded.selectExpr(*(f"`{name}`" if name in (*keys, *counters) else f"_latest.`{name}`" for name in columns))

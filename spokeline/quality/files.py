@@ -11,7 +11,7 @@ from spokeline.functions.times import utc_day
 from spokeline.operators.joins import lookup
 from spokeline.operators.lines import check_trip_lines, parse_csv_lines, require_good_lines
 from spokeline.operators.running import running, total
-from spokeline.schemas import TRIP, TRIP_COLUMNS
+from spokeline.schemas import LINE_POSITION, TRIP, TRIP_COLUMNS
 from spokeline.sources.drops import LineSource
 
 _LINES_PER_SLICE_BITS = 16
@@ -26,19 +26,26 @@ def check_lines(source: LineSource, strict: bool = False) -> DataFrame:
 
 
 def _contents(lines: DataFrame) -> DataFrame:
-    """Per file: its `line_count`, arrival, `header` and a `fingerprint` of its lines in their order.
+    """Per file: its `line_count`, its arrival, `header_ok` and a `fingerprint` of its lines in their order.
 
     The fingerprint is 128 bits of hashes of (position, line), combined in any order, so no task has to see
-    a whole file.
+    a whole file and no text is shuffled.
     """
+    halves = ("high", "low")
+    hashed = lines.select(
+        *LINE_POSITION,
+        "arrived_at",
+        F.when(~is_blank("line_text"), F.col("line_no")).alias("filled_line_no"),
+        (F.col("line_text") == ",".join(TRIP_COLUMNS)).alias("is_header"),
+        *(F.xxhash64(F.lit(half), "line_text").alias(half) for half in halves),
+    )
     slices = F.shiftright("line_no", _LINES_PER_SLICE_BITS)
-    numbered = running(lines, ["file_name"], ["line_no"], slices, through={"position": total(F.lit(1))})
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "position", "line_text")).alias(half) for half in ("high", "low"))
+    numbered = running(hashed, ["file_name"], ["line_no"], slices, through={"position": total(F.lit(1))})
     return numbered.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.min("arrived_at").alias("arrived_at"),
-        F.min_by("line_text", F.when(~is_blank("line_text"), F.col("line_no"))).alias("header"),
-        F.struct(*halves).alias("fingerprint"),
+        F.min_by("is_header", "filled_line_no").eqNullSafe(True).alias("header_ok"),
+        F.struct(*(F.bit_xor(F.xxhash64("position", half)).alias(half) for half in halves)).alias("fingerprint"),
     )
 
 
@@ -64,7 +71,7 @@ def file_report(lines: DataFrame) -> DataFrame:
         .select(
             "file_name",
             "line_count",
-            F.col("header").eqNullSafe(",".join(TRIP_COLUMNS)).alias("header_ok"),
+            "header_ok",
             "trips",
             "unusable",
             "first_day",

@@ -34,8 +34,7 @@ class BatchId:
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema))
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*").limit(0)
 
 
 @dataclass(frozen=True)
@@ -82,7 +81,7 @@ class AppendTable:
         """Add the table's columns of `rows`, unless `batch` has been added before."""
         folders = BatchFolders(self.spark, self.path)
         if not folders.holds(batch):
-            writer = rows.select(*as_struct(self.schema).names).write.format(self.file_format)
+            writer = rows.to(as_struct(self.schema)).write.format(self.file_format)
             folders.add(writer.options(**FORMAT_OPTIONS[self.file_format]), batch)
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokeline.schemas import LINE
 from spokeline.session import materialize
-from spokeline.sources.files import relative_file_name
+from spokeline.sources.files import DROP_STREAM_OPTIONS, relative_file_name
 
 
 class LineSource(Protocol):
@@ -37,7 +37,7 @@ class DropFolder:
         return self.batch_lines(self._located(self.spark.read.text(self.path, recursiveFileLookup=True)))
 
     def stream(self) -> DataFrame:
-        return self._located(self.spark.readStream.text(self.path, recursiveFileLookup=True))
+        return self._located(self.spark.readStream.load(self.path, "text", **DROP_STREAM_OPTIONS))
 
     def batch_lines(self, batch: DataFrame) -> DataFrame:
         """Number the lines without bringing a file together in one task.
@@ -55,7 +55,8 @@ class DropFolder:
             (lines_before + 1 - F.col("first")).alias("shift"),
         )
         line_no = (F.col("counter") + F.col("shift")).alias("line_no")
-        return counted.join(shifts, ["uri", "split_start"]).select("file_name", line_no, "arrived_at", "line_text")
+        placed = counted.join(materialize(shifts, "splits"), ["uri", "split_start"])
+        return placed.select("file_name", line_no, "arrived_at", "line_text")
 
     @staticmethod
     def _located(text: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ class LineArchive:
         return self.spark.read.schema(LINE).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(LINE).parquet(self.path, recursiveFileLookup=True)
+        return self.spark.readStream.load(self.path, "parquet", LINE, **DROP_STREAM_OPTIONS)
 
     def batch_lines(self, batch: DataFrame) -> DataFrame:
         return batch.select(*LINE.names)

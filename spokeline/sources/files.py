@@ -18,6 +18,9 @@ from spokeline.sources import filesystem
 
 _CSV_INPUT = CSV_DIALECT | {"header": "true", "recursiveFileLookup": "true"}
 
+# By default a file stream passes over a file dated a week before the newest, as a late copy may well be.
+DROP_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 # Stored types that the Parquet reader widens to a declared one without loss.
 _WIDENS_TO = {"bigint": {"int", "smallint", "tinyint"}, "int": {"smallint", "tinyint"}, "double": {"float"}}
 
@@ -74,7 +77,7 @@ def stream_csv(
     """Read each CSV file that appears in `folder` once, as `read_csv` does, adding its `file_name`."""
     schema = as_struct(schema)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    fields = spark.readStream.load(folder, "csv", as_text_fields(schema), **_CSV_INPUT, **limit)
+    fields = spark.readStream.load(folder, "csv", as_text_fields(schema), **_CSV_INPUT | DROP_STREAM_OPTIONS | limit)
     return fields.select(*_typed_fields(schema, time_format), relative_file_name(spark, folder).alias("file_name"))
 
 

@@ -67,7 +67,7 @@ class KeyedTable:
             changes = changes.unionByName(rivals.withColumns({"_write": F.lit(0), "_live": F.lit(True)}))
         latest = latest_per_key(changes, self.keys, [*self.version, "_write", "_live"], self.counters)
         untouched = lookup(base, changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(latest.where("_live").select(*schema.names))
+        return untouched.unionByName(latest.where("_live").drop("_write", "_live"))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Start the table afresh as exactly `rows`, which must not be read from it."""
@@ -81,7 +81,7 @@ class KeyedTable:
         self._add(rows.withColumn("_live", F.lit(True)), batch)
 
     def replace(self, old: DataFrame, new: DataFrame, batch: BatchId | None = None) -> None:
-        """In one step, remove the rows `old`, as read from this table, and write the rows `new`."""
+        """In one step, remove the rows `old`, as read from this table, and write `new`, which are no older."""
         removed = self._conformed(old).withColumn("_live", F.lit(False))
         self._add(removed.unionByName(self._conformed(new).withColumn("_live", F.lit(True))), batch)
 
@@ -135,12 +135,10 @@ class KeyedTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """`rows` in the table's columns and types. Rows without a version lose to any row that has one."""
         unversioned = {name: F.lit(None) for name in self.version if name not in rows.columns}
-        fields = as_struct(self.schema)
-        return rows.withColumns(unversioned).select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        return rows.withColumns(unversioned).to(as_struct(self.schema))
 
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
-        rows = self.spark.read.load(paths, self.file_format, schema, **FORMAT_OPTIONS[self.file_format])
-        return rows.select(*schema.names)
+        return self.spark.read.load(paths, self.file_format, schema, **FORMAT_OPTIONS[self.file_format]).to(schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])

@@ -19,8 +19,8 @@ TABLE_SCHEMAS = {
     "stored_winners": WINNER,
 }
 
-# From about this size on, decoding a topic takes longer than shuffling it to idle cores.
-_BYTES_WORTH_SPREADING = 2**20
+# A smaller topic is decoded sooner than it is shuffled to idle cores, and a larger one is split as it is read.
+_BYTES_WORTH_SPREADING = range(2**20, 2**28)
 
 
 def table_path(warehouse: str, name: str) -> str:
@@ -37,7 +37,7 @@ def archived_topic(spark: SparkSession, warehouse: str, name: str) -> FileTopic:
     """A table of messages as a topic that consumers can replay."""
     path, cores = table_path(warehouse, name), spark.sparkContext.defaultParallelism
     files, size = filesystem.usage(spark, path)
-    return FileTopic(spark, path, tasks=cores if files < cores and size >= _BYTES_WORTH_SPREADING else None)
+    return FileTopic(spark, path, tasks=cores if files < cores and size in _BYTES_WORTH_SPREADING else None)
 
 
 def archived_lines(spark: SparkSession, warehouse: str) -> LineArchive:

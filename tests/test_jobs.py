@@ -130,7 +130,7 @@ def test_merging_again_after_a_failure_loses_and_doubles_nothing(spark, archive,
 def test_a_refresh_rewrites_the_days_that_gain_or_lose_a_trip(spark, archive, tmp_path, monkeypatch):
     source, run = DropFolder(spark, str(tmp_path / "new")), StreamRun(str(tmp_path / "checkpoint"))
     ledger = amendments.trip_ledger(spark, str(tmp_path / "ledger"))
-    winners = winners_table(spark, str(tmp_path / "won"))
+    winners = amendments.ledger_winners(spark, str(tmp_path / "won"))
     amendments.open_ledger(archive, ledger, winners)
 
     write_lines(tmp_path / "new/1.csv", HEADER, csv_line("moved", 7, "3/2/2024 8:00"))
@@ -138,11 +138,11 @@ def test_a_refresh_rewrites_the_days_that_gain_or_lose_a_trip(spark, archive, tm
     with pytest.raises(StreamingQueryException):
         amendments.refresh_winners(source, ledger, winners, run)
     amendments.refresh_winners(source, ledger, winners, run)
-    assert bag(winners.read().select(*WINNER_COLUMNS)) == bag([(MARCH_1, 2, 100), (MARCH_2, 1, 7), (MARCH_3, 3, 50)])
+    assert bag(winners.read()) == bag([(MARCH_1, 2, 100), (MARCH_2, 1, 7), (MARCH_3, 3, 50)])
 
     write_lines(tmp_path / "new/2.csv", HEADER, csv_line("moved", 900, "3/1/2024 8:00"))
     amendments.refresh_winners(source, ledger, winners, run)
-    assert bag(winners.read().select(*WINNER_COLUMNS)) == bag(daily_winners(ledger.read()))
+    assert bag(winners.read()) == bag(daily_winners(ledger.read()))
     rewritten = spark.read.parquet(*map(str, tmp_path.glob("won/_changes/0*")))
     assert {row.max_date for row in rewritten.collect()} == {MARCH_1, MARCH_2}
 

@@ -1,6 +1,7 @@
 """How streams start, stop and recover. The malformed payloads are made up for the tests."""
 
 import json
+import os
 import random
 import time
 from collections import Counter
@@ -94,6 +95,20 @@ def test_each_file_is_loaded_by_one_run(spark, run, tmp_path):
     assert bag(ingest.loaded_files(spark, table)) == bag([("a b.csv", 1, 2, 120), ("copy.csv", 2, 1, None)])
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, topic, run, tmp_path):
+    drop = tmp_path / "drop"
+    for name, modified in {"fresh.csv": time.time(), "restored.csv": time.time() - 90 * 86_400}.items():
+        write_lines(drop / name, HEADER, csv_line())
+        os.utime(drop / name, (modified, modified))
+        ingest.publish_trip_files(spark, str(drop), topic, run)
+    assert topic.read().count() == 2
+
+
+def test_a_plain_table_cannot_be_followed_from_its_end(spark, small_warehouse, run):
+    with pytest.raises(BadInputError, match="plain table"):
+        FileTopic(spark, f"{small_warehouse}/text_messages.parquet").stream(run.checkpoint, Start.LATEST)
+
+
 def test_finished_files_are_not_published_again(spark, topic, run, tmp_path, monkeypatch):
     drop = tmp_path / "drop"
     write_lines(drop / "a.csv", HEADER, "1,60,3/1/2024 8:05,,,,,,007")
