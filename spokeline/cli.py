@@ -7,21 +7,25 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import get_args, get_origin
+from itertools import permutations
+from typing import Any, Literal, get_args, get_origin
 
-from spokeline.commands import COMMANDS
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
+from spokeline.commands import COMMANDS, Replaced
 from spokeline.errors import BadInputError, SchemaConflictError, UndrainedStreamError
 from spokeline.session import build_session
+from spokeline.sources import filesystem
+from spokeline.sources.addresses import is_service
 from spokeline.sources.topics import Start
-from spokeline.streaming.runs import StreamRun
+from spokeline.streaming.runs import StreamRun, require_drained
 
 log = logging.getLogger("spokeline")
 
 EXIT_REFUSED = 1
 EXIT_UNDRAINED = 3
 
-_CONVERTERS = {date: date.fromisoformat}
-
 
 def _time_limit(text: str) -> float | None:
     return None if text == "none" else float(text)
@@ -35,17 +39,28 @@ def _add_run_options(parser: argparse.ArgumentParser, time_limit: float | None)
     options.add_argument("--time-limit", type=_time_limit, default=time_limit, help="seconds or 'none' (%(default)s)")
 
 
+def _settings(annotation: Any) -> dict[str, Any]:
+    """How argparse is to read a parameter of this type."""
+    if get_origin(annotation) is Literal:
+        return {"choices": get_args(annotation), "metavar": "NAME", "help": "one of %(choices)s"}
+    if annotation is bool:
+        return {"action": "store_true"}
+    value_type = next(iter(get_args(annotation)), annotation)
+    return {
+        "type": date.fromisoformat if value_type is date else value_type,
+        "nargs": "+" if get_origin(annotation) is Sequence else None,
+        "help": "replaced if it exists" if value_type is Replaced else None,
+    }
+
+
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """A parameter without a default is positional; one with a default is an option."""
-    value_type = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    settings = {"action": "store_true"} if value_type is bool else {"type": _CONVERTERS.get(value_type, value_type)}
-    if get_origin(parameter.annotation) is Sequence:
-        settings["nargs"] = "+"
+    settings = _settings(parameter.annotation)
     if parameter.default is parameter.empty:
         parser.add_argument(parameter.name, **settings)
     else:
-        shown = "default: %(default)s" if parameter.default else None
-        parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, help=shown, **settings)
+        shown = {"help": "default: %(default)s"} if parameter.default else {}
+        parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **settings | shown)
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
@@ -70,19 +85,33 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _protect_inputs(spark: SparkSession, command: Callable, given: dict[str, Any]) -> None:
+    """Spark clears an output before it reads anything, so replacing a folder that holds the input would lose it."""
+    free = (given[each.name] for each in _parameters(command) if get_origin(each.annotation) is not Literal)
+    paths = [value for value in free if isinstance(value, str) and not is_service(value)]
+    for output, other in permutations(paths, 2):
+        if isinstance(output, Replaced) and filesystem.contains(spark, output, other):
+            raise BadInputError(f"Replacing {output} would destroy {other}")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if it refused its input, and 3 if a stream ran out of time undrained."""
     given = vars(build_parser().parse_args(arguments))
     command = given.pop("command")
-    following = given.get("follow")
     if "checkpoint" in given:
         given["run"] = StreamRun(*(given.pop(name) for name in ("checkpoint", "start", "follow", "time_limit")))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = build_session()
     try:
-        if command(build_session(), **given) is False and not following:
-            raise UndrainedStreamError("The stream reached its time limit with input left; run it again to go on")
-    except (BadInputError, SchemaConflictError, FileExistsError, UndrainedStreamError) as error:
+        _protect_inputs(spark, command, given)
+        outcome = command(spark, **given)
+        if "run" in given and not given["run"].follow:
+            require_drained(outcome is not False, "The stream")
+    except (AnalysisException, BadInputError, FileExistsError, SchemaConflictError) as error:
+        log.error("%s", error)
+        return EXIT_REFUSED
+    except UndrainedStreamError as error:
         log.error("%s", error)
-        return EXIT_UNDRAINED if isinstance(error, UndrainedStreamError) else EXIT_REFUSED
+        return EXIT_UNDRAINED
     return 0

@@ -2,11 +2,11 @@
 
 
 class BadInputError(ValueError):
-    """A job in strict mode met a row that it cannot accept."""
+    """A job met input that it cannot accept, such as a bad row in strict mode."""
 
 
 class SchemaConflictError(TypeError):
-    """Stored files hold a column under another type than the declared one."""
+    """Rows or stored files lack a declared column, or hold it under another type."""
 
 
 class UndrainedStreamError(RuntimeError):

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from spokeline.functions.times import utc_day
+from spokeline.functions.times import DAY, day_start, utc_day
 from spokeline.operators.records import encode_messages
 from spokeline.schemas import TRIP, with_fields
 from spokeline.sources.files import (
@@ -61,7 +61,7 @@ def partition_by_day(
     file and splits a busy one between tasks.
     """
     trips = read_parquet(spark, archive, TRIP).withColumn("trip_date", utc_day("start_date"))
-    chosen = trips if days is None else trips.where(F.col("trip_date").isin(*days))
+    chosen = trips if days is None else trips.where(_starts_on(days))
     writer = chosen.hint("rebalance", "trip_date").write.options(
         maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static" if days is None else "dynamic"
     )
@@ -72,6 +72,14 @@ def partition_by_day(
             replace_parquet(trips.drop("trip_date").limit(0), f"{target}/trip_date={day}")
 
 
+def _starts_on(days: Sequence[date]) -> Column:
+    """The bounds on the stored time add nothing to the test of the day, but let the scan skip row groups."""
+    if not days:
+        return F.lit(False)
+    first, beyond = day_start(F.lit(min(days))), day_start(F.lit(max(days) + DAY))
+    return F.col("start_date").between(first, beyond) & F.col("trip_date").isin(*days)
+
+
 def read_by_day(spark: SparkSession, path: str) -> DataFrame:
     """A table of `partition_by_day`. A filter on `trip_date` opens only that day's files."""
     return spark.read.schema(DATED_TRIP).parquet(path)

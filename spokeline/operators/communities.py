@@ -55,8 +55,8 @@ def _merge_zones(links: DataFrame, members: DataFrame, volume: float) -> DataFra
     names = members.select(F.col("node").alias("old"), F.col("zone").alias("new"))
     while True:
         links = materialize(_between(links, names), "zone-links")
-        wishes, measured = materialize_and_measure(_wishes(links, volume), "wishes", size=F.count("*"))
-        if not measured["size"]:
+        wishes, measured = materialize_and_measure(_wishes(links, volume), "wishes")
+        if not measured["rows"]:
             return materialize(members, "members")
         names = _granted(wishes, volume)
         members = renamed(members, names, "zone")

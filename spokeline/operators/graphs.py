@@ -49,8 +49,9 @@ def _own(value: ColumnOrName) -> Column:
     return F.max(F.when(F.col("own"), as_column(value)))
 
 
-def _propagate(offers: DataFrame, aggregates: list[Column]) -> DataFrame:
-    """The next state of each node, from what reaches it over its links."""
+def _propagate(links: DataFrame, state: DataFrame, aggregates: list[Column], only: str = "true") -> DataFrame:
+    """The next state of each node, from what reaches it over its links, or `only` some of them."""
+    offers = links.join(state, "source").where(only)
     return offers.groupBy("target").agg(*aggregates).withColumnRenamed("target", "source")
 
 
@@ -76,7 +77,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     error, extrapolating = math.inf, True
     while True:
         for aggregates in steps:
-            scores = _propagate(links.join(scores, "source"), aggregates)
+            scores = _propagate(links, scores, aggregates)
         scores, measured = materialize_and_measure(scores, "scores", mass=F.sum(iterates[-1]), **measures)
         if (measured["worst"] or 0.0) <= tolerance:
             return scores.select(F.col("source").alias("node"), (iterates[-1] / measured["mass"]).alias("score"))
@@ -116,8 +117,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = nodes_of(edges).withColumn("label", F.col("node"))
     links = both_ways(edges.select("source", "target")).distinct()
     for attempt in count():
-        links, measured = materialize_and_measure(links, "links", size=F.count("*"))
-        if not measured["size"]:
+        links, measured = materialize_and_measure(links, "links")
+        if not measured["rows"]:
             break
         ends = (F.struct(F.xxhash64(F.lit(attempt), end), F.col(end).alias("node")) for end in ("source", "target"))
         lowest = F.least(*ends)
@@ -158,7 +159,7 @@ def shortest_paths(edges: DataFrame, origin: str | None) -> DataFrame:
     improved = [distance.alias("distance"), hops.alias("hops"), news.alias("news")]
     while True:
         for _ in range(_STEPS_PER_PASS):
-            best = _propagate(links.join(best, "source").where("own OR news"), improved)
+            best = _propagate(links, best, improved, only="own OR news")
         best, measured = materialize_and_measure(best, "paths", improving=F.count_if("news"))
         if not measured["improving"]:
             return best.select(F.col("source").alias("node"), "distance", "hops")

@@ -15,8 +15,14 @@ from spokeline.operators.records import evaluate_once, flatten_struct
 from spokeline.schemas import LINE_POSITION, TRIP_COLUMNS, record
 from spokeline.session import materialize
 
-# RFC 4180: a quote inside a quoted field is doubled, and outer spaces belong to the value.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_DIALECT = {
+    # RFC 4180: a quote inside a quoted field is doubled, and outer spaces belong to the value.
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    # Extra fields are ignored, but the parser fails on a line that has more than this.
+    "maxColumns": "1000000",
+}
 
 
 def as_text_fields(schema: StructType) -> StructType:

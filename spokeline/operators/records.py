@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from spokeline.errors import SchemaConflictError
 from spokeline.functions import ColumnOrName, as_column
 from spokeline.functions.numbers import finite
 from spokeline.functions.payloads import is_object, json_members, json_payload, typed_member
@@ -19,6 +20,14 @@ def project(rows: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:
     return rows.select(*(as_column(source).alias(name) for name, source in columns.items()))
 
 
+def conform(rows: DataFrame, schema: Schema, optional: Sequence[str] = ()) -> DataFrame:
+    """The columns of `schema`, by name and in its types. Only `optional` ones may be missing, and are then null."""
+    schema = as_struct(schema)
+    if missing := set(schema.names).difference(rows.columns, optional):
+        raise SchemaConflictError(f"The rows lack the columns {', '.join(sorted(missing))}")
+    return rows.to(schema)
+
+
 def flatten_struct(rows: DataFrame, column: str) -> DataFrame:
     """Replace a struct column, in its place, by its fields."""
     return rows.select(*(f"`{name}`.*" if name == column else f"`{name}`" for name in rows.columns))

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -58,10 +59,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, also evaluating aggregates over the rows during the same pass."""
+    """Like `materialize`, also counting the `rows` and evaluating other aggregates during the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed, purpose), observation.get
+    named = (measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items())
+    return materialize(rows.observe(observation, *named), purpose), observation.get
 
 
 @contextmanager

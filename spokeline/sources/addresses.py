@@ -24,6 +24,11 @@ from spokeline.sources.topics import FileTopic, Topic
 from spokeline.sources.winners import winners_table
 
 
+def is_service(address: str) -> bool:
+    """Whether an address names a service rather than files."""
+    return urlsplit(address).scheme in ("kafka", "cassandra", "mongodb", "elasticsearch")
+
+
 def _parts(address: str, layout: str) -> tuple[str, list[str], dict[str, str]]:
     """The host, the names in the path and the options of an address whose path must look like `layout`."""
     parts = urlsplit(address)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.operators.records import conform
 from spokeline.schemas import Schema, as_struct
 from spokeline.sources import filesystem
 
@@ -81,7 +82,7 @@ class AppendTable:
         """Add the table's columns of `rows`, unless `batch` has been added before."""
         folders = BatchFolders(self.spark, self.path)
         if not folders.holds(batch):
-            writer = rows.to(as_struct(self.schema)).write.format(self.file_format)
+            writer = conform(rows, self.schema).write.format(self.file_format)
             folders.add(writer.options(**FORMAT_OPTIONS[self.file_format]), batch)
 
     def read(self) -> DataFrame:

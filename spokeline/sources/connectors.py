@@ -22,6 +22,7 @@ _CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
 
 def _as_declared(rows: DataFrame, schema: Schema) -> DataFrame:
+    """A service keeps types of its own, such as dates as text, so its columns are cast rather than conformed."""
     return rows.select(*(F.col(column.name).cast(column.dataType) for column in as_struct(schema)))
 
 

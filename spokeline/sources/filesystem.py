@@ -35,6 +35,15 @@ def require_free(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether `path` is `folder` or lies under it."""
+    outer, inner = (
+        f"{file_system.makeQualified(target).toString().rstrip('/')}/"
+        for file_system, target in (_resolve(spark, folder), _resolve(spark, path))
+    )
+    return inner.startswith(outer)
+
+
 def hidden_beside(path: str, suffix: str) -> str:
     """A path in the same folder as `path`, under a name that Spark's readers pass over."""
     folder, slash, name = path.rstrip("/").rpartition("/")

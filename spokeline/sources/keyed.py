@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from spokeline.operators.joins import lookup
+from spokeline.operators.records import conform
 from spokeline.operators.versions import latest_per_key
 from spokeline.schemas import Schema, as_struct, with_fields
 from spokeline.sources import filesystem
@@ -19,6 +20,7 @@ from spokeline.sources.batches import FORMAT_OPTIONS, BatchFolders, BatchId, no_
 _SNAPSHOT = "snapshot"
 _WRITES_BETWEEN_COMPACTIONS = 16
 _CHANGED_SHARE_WORTH_COMPACTING = 0.2
+_MOST_CHANGE_FOLDERS = 1024
 
 
 class KeyedStore(Protocol):
@@ -62,6 +64,7 @@ class KeyedTable:
         changes = self._load(change_paths, with_fields(schema, _write=LongType(), _live=BooleanType())).where(wanted)
         changed_keys = changes.select(*self.keys)
         if base_path and (self.version or self.counters):
+            # A base row without a version can't win, so an adopted table is not searched for rivals.
             contenders = base if self.counters else base.where(F.col(self.version[-1]).isNotNull())
             rivals = lookup(contenders, changed_keys, self.keys, "left_semi")
             changes = changes.unionByName(rivals.withColumns({"_write": F.lit(0), "_live": F.lit(True)}))
@@ -130,12 +133,11 @@ class KeyedTable:
         base_path, change_paths = self._current_folders()
         base_size = filesystem.usage(self.spark, base_path).bytes if base_path else 0
         changed_size = sum(filesystem.usage(self.spark, path).bytes for path in change_paths)
-        return changed_size >= base_size * _CHANGED_SHARE_WORTH_COMPACTING
+        return changed_size >= base_size * _CHANGED_SHARE_WORTH_COMPACTING or len(change_paths) >= _MOST_CHANGE_FOLDERS
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """`rows` in the table's columns and types. Rows without a version lose to any row that has one."""
-        unversioned = {name: F.lit(None) for name in self.version if name not in rows.columns}
-        return rows.withColumns(unversioned).to(as_struct(self.schema))
+        return conform(rows, self.schema, optional=self.version)
 
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.load(paths, self.file_format, schema, **FORMAT_OPTIONS[self.file_format]).to(schema)

@@ -108,11 +108,18 @@ def test_csv_files_end_in_the_index(spark, arguments, folder):
 
 def test_refused_input_and_an_undrained_topic_have_their_own_status(arguments, monkeypatch):
     assert main(arguments("csv-to-parquet {drop} {drop}")) == EXIT_REFUSED
-    assert main(arguments("query no_such_query {tables}")) == EXIT_REFUSED
+    assert main(arguments("report {out}/nowhere {out}/report")) == EXIT_REFUSED
     monkeypatch.setattr("spokeline.streaming.ingest.archive_topic", lambda topic, archive, run: False)
     assert main(arguments("archive-topic {live} {out}/archive {run}")) == EXIT_UNDRAINED
 
 
+@pytest.mark.parametrize("output", ["{drop}", "{drop}/", "file://{out}"])
+def test_an_output_may_not_replace_its_own_input(arguments, folder, caplog, output):
+    assert main(arguments(f"report {{drop}} {output}")) == EXIT_REFUSED
+    assert "would destroy" in caplog.text
+    assert Path(folder, "drop/a.csv").exists()
+
+
 def test_the_winners_consumer_replays_for_a_minute_by_default(arguments):
     parsed = build_parser().parse_args(arguments("upsert-winners topic table rejects {run}"))
     assert (parsed.start, parsed.time_limit, parsed.follow) == (Start.EARLIEST, 60, False)

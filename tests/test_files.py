@@ -51,6 +51,16 @@ def test_csv_rows_survive_bad_fields(spark, drop):
     assert {"007", "B-7"} < {row.bike_id for row in files.read_csv(spark, drop, TEXT_BIKE_TRIP).collect()}
 
 
+def test_no_line_is_too_odd_to_be_a_row(spark, tmp_path):
+    lines = [csv_line("wide") + "," * 50_000, "x" * 2_000_000, '"unclosed,5', "#comment,5", "\0,5", "ends\\", '"a"b,5']
+    write_lines(tmp_path / "odd.csv", HEADER, *lines)
+    from_files = files.read_csv(spark, str(tmp_path), TRIP)
+    from_lines = parse_csv_lines(DropFolder(spark, str(tmp_path)).lines(), TRIP).select(*TRIP_COLUMNS)
+    assert bag(from_files).total() == len(lines)
+    assert bag(from_files) == bag(from_lines)
+    assert [row.zip_code for row in from_files.collect() if row.id == "wide"] == ["01234"]
+
+
 def test_numbered_lines_are_typed_like_files(spark, drop):
     from_lines = parse_csv_lines(DropFolder(spark, drop).lines(), TRIP).select(*TRIP_COLUMNS)
     assert bag(from_lines) == bag(files.read_csv(spark, drop, TRIP))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from spokeline.errors import SchemaConflictError
 from spokeline.schemas import TRIP
 from spokeline.sources.batches import AppendTable, BatchId, json_collection
 from spokeline.sources.index import FileIndex
@@ -25,6 +26,11 @@ def test_a_batch_is_appended_once_per_stream(spark, folder):
     assert table.read().count() == 5
 
 
+def test_rows_that_lack_a_column_are_refused(spark, folder):
+    with pytest.raises(SchemaConflictError, match="value"):
+        KeyedTable(spark, folder, PAIR, ["key"]).upsert(frame(spark, "key int", [(1,)]))
+
+
 def test_documents_keep_their_values(spark, folder):
     trips = trips_frame(spark, [{}, {"id": "", "duration": 0.1, "end_date": at("2024-03-10 02:30:00.000001")}])
     collection = json_collection(spark, folder, TRIP)
