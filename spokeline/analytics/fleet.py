@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions import present
 from spokeline.functions.numbers import is_finite
-from spokeline.functions.times import DAY, period_number, utc_day
+from spokeline.functions.times import HOUR, period_number, utc_day
 from spokeline.operators.intervals import concurrency, coverage
 from spokeline.operators.running import neighbours
 
@@ -25,7 +25,7 @@ def relocations(trips: DataFrame) -> DataFrame:
     legs = trips.where(present("bike_id", "start_date")).select("bike_id", *columns).distinct()
     order = [F.asc_nulls_last(name) for name in columns]
     moved = F.col("previous.end_station_id") != F.col("start_station_id")
-    return neighbours(legs, "bike_id", order, period_number("start_date", DAY), moved).select(
+    return neighbours(legs, "bike_id", order, period_number("start_date", HOUR), moved).select(
         "bike_id",
         F.col("previous.end_station_id").alias("from_station_id"),
         F.col("start_station_id").alias("to_station_id"),

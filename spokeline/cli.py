@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from spokeline.commands import COMMANDS, Replaced
 from spokeline.errors import BadInputError, SchemaConflictError, UndrainedStreamError
-from spokeline.session import build_session
+from spokeline.session import build_session, scratch_scope
 from spokeline.sources import filesystem
 from spokeline.sources.addresses import is_service
 from spokeline.sources.topics import Start
@@ -105,7 +105,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         _protect_inputs(spark, command, given)
-        outcome = command(spark, **given)
+        with scratch_scope(spark):
+            outcome = command(spark, **given)
         if "run" in given and not given["run"].follow:
             require_drained(outcome is not False, "The stream")
     except (AnalysisException, BadInputError, FileExistsError, SchemaConflictError) as error:

@@ -6,11 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.sources.filesystem import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -25,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_paths_in_scope: ContextVar[list[str]] = ContextVar("paths_in_scope")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; without `master`, spark-submit decides where it runs."""
@@ -45,7 +50,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/spokeline/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/spokeline/{purpose}-{uuid.uuid4().hex}"
+    _paths_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove what lies at the scratch paths that were made up within it."""
+    paths: list[str] = []
+    outer = _paths_in_scope.set(paths)
+    try:
+        yield
+    finally:
+        _paths_in_scope.reset(outer)
+        for path in paths:
+            file_system, target = resolve(spark, path)
+            file_system.delete(target, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -18,14 +18,15 @@ class Usage(NamedTuple):
     bytes: int
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for `path`."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.exists(target)
 
 
@@ -39,7 +40,7 @@ def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether `path` is `folder` or lies under it."""
     outer, inner = (
         f"{file_system.makeQualified(target).toString().rstrip('/')}/"
-        for file_system, target in (_resolve(spark, folder), _resolve(spark, path))
+        for file_system, target in (resolve(spark, folder), resolve(spark, path))
     )
     return inner.startswith(outer)
 
@@ -52,35 +53,35 @@ def hidden_beside(path: str, suffix: str) -> str:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there already."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     file_system.mkdirs(target)
 
 
 def usage(spark: SparkSession, path: str) -> Usage:
     """The number and the summed length of all files at or under `path`."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     summary = file_system.getContentSummary(target)
     return Usage(summary.getFileCount(), summary.getLength())
 
 
 def depth(spark: SparkSession, path: str) -> int:
     """How many names the absolute form of `path` has."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.makeQualified(target).depth()
 
 
 def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names in `folder` that match a glob pattern, greatest first. They are fetched only as they are used."""
     literal_folder = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    file_system, target = _resolve(spark, f"{literal_folder}/{pattern}")
+    file_system, target = resolve(spark, f"{literal_folder}/{pattern}")
     for status in reversed(file_system.globStatus(target) or []):
         yield status.getPath().getName()
 
 
 def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
     """Rename a finished folder to a path that is still free."""
-    file_system, target = _resolve(spark, path)
-    if file_system.exists(target) or not file_system.rename(_resolve(spark, draft)[1], target):
+    file_system, target = resolve(spark, path)
+    if file_system.exists(target) or not file_system.rename(resolve(spark, draft)[1], target):
         raise OSError(f"Could not move {draft} to {path}; is another job writing there?")
 
 

@@ -130,7 +130,10 @@ class KeyedTable:
             self.compact()
 
     def _is_worth_compacting(self) -> bool:
+        """Whether the base is not partitioned yet, or the changes have grown large or many."""
         base_path, change_paths = self._current_folders()
+        if self.partition_by and not any(filesystem.names_descending(self.spark, base_path or self.path, "*=*")):
+            return True
         base_size = filesystem.usage(self.spark, base_path).bytes if base_path else 0
         changed_size = sum(filesystem.usage(self.spark, path).bytes for path in change_paths)
         return changed_size >= base_size * _CHANGED_SHARE_WORTH_COMPACTING or len(change_paths) >= _MOST_CHANGE_FOLDERS

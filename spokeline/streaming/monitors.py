@@ -40,8 +40,8 @@ def track_station_windows(
     """Keep `station_windows_table` current, open windows included; trips not on time go to `untimely`.
 
     The watermark trails by the reporting deadline plus `disorder`, the most by which messages may be read
-    out of the order of sending. It thus frees old windows without ever dropping a trip that is on time; if
-    the topic breaks that bound, the run fails instead of undercounting.
+    out of the order of sending. It thus frees old windows without dropping a trip that is on time. If the
+    topic breaks that bound the run fails, and the table must be rebuilt with a larger one.
     """
     trips = run.trips(topic, "start_date", "start_station_id", "duration")
     departures = trips.where(present("start_date", "start_station_id"))
@@ -57,10 +57,13 @@ def track_station_windows(
     setting_aside = run.branch("untimely").launch_batches(
         departures.where(~is_on_time()).select(*MESSAGE.names, reason), untimely.append
     )
-    drained = run.finish(counting, setting_aside)
-    if any(state.numRowsDroppedByWatermark for step in counting.recentProgress for state in step.stateOperators):
-        raise BadInputError(f"Messages were more than {disorder} out of order, so closed windows miss trips")
-    return drained
+
+    def require_nothing_dropped() -> None:
+        batches = filter(None, [counting.lastProgress]) if counting.isActive else counting.recentProgress
+        if any(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
+            raise BadInputError(f"Messages were more than {disorder} out of order, so closed windows miss trips")
+
+    return run.finish(counting, setting_aside, check=require_nothing_dropped)
 
 
 def topic_health_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from spokeline.errors import UndrainedStreamError
 from spokeline.operators.records import decode_messages
 from spokeline.schemas import TEXT_BIKE_TRIP, Schema, only_fields
-from spokeline.session import scratch_path
+from spokeline.session import scratch_path, scratch_scope
 from spokeline.sources.batches import BatchId, no_rows
 from spokeline.sources.keyed import KeyedStore
 from spokeline.sources.topics import Start, Topic
@@ -61,8 +61,12 @@ class StreamRun:
     def launch_batches(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Start handing each micro-batch to `write`. A batch that is repeated comes under the same id."""
         stream_id: Future[str] = Future()
-        writer = stream.writeStream.foreachBatch(lambda rows, number: write(rows, BatchId(stream_id.result(), number)))
-        query = self.launch(writer)
+
+        def write_batch(rows: DataFrame, number: int) -> None:
+            with scratch_scope(stream.sparkSession):
+                write(rows, BatchId(stream_id.result(), number))
+
+        query = self.launch(stream.writeStream.foreachBatch(write_batch))
         stream_id.set_result(str(query.id))
         return query
 
@@ -74,14 +78,20 @@ class StreamRun:
         """
         return self.launch(aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)))
 
-    def finish(self, *queries: StreamingQuery) -> bool:
-        """Wait for the end of the run and say whether the input was drained. If one query fails, all stop."""
+    def finish(self, *queries: StreamingQuery, check: Callable[[], None] = lambda: None) -> bool:
+        """Wait for the end of the run and say whether the input was drained.
+
+        If one query fails, all stop. So they do if `check` fails, which is called several times a second.
+        """
         deadline = time.monotonic() + (math.inf if self.time_limit is None else self.time_limit)
         try:
-            while active := [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]:
+            while True:
+                active = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+                check()
+                if not active:
+                    return True
                 if time.monotonic() >= deadline and (self.follow or all(query.lastProgress for query in active)):
                     return False
-            return True
         finally:
             for query in queries:
                 query.stop()

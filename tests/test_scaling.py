@@ -1,7 +1,9 @@
 """What the physical plans must look like for the jobs to hold up on large and lopsided data."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from spokeline.operators.joins import lookup
 from spokeline.operators.running import running, total
 from spokeline.operators.winner_messages import accepted, screen_winners
 from spokeline.quality import queries as quality
-from spokeline.session import SHARED_FOLDER_SETTING, materialize, shared_folder
+from spokeline.session import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from spokeline.sources.keyed import KeyedTable
 from spokeline.sources.warehouse import read_table, table_path
 from tests.samples import day, frame
@@ -119,6 +121,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def saved():
+        return Path(urlsplit(materialize(spark.range(3), "numbers").inputFiles()[0]).path)
+
+    earlier = saved()
+    with scratch_scope(spark):
+        outer = saved()
+        with scratch_scope(spark):
+            inner = saved()
+        assert outer.exists() and not inner.exists()
+    assert earlier.exists() and not outer.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -76,6 +76,14 @@ def test_versions_outrank_write_order_and_counters_add_up(spark, folder, compact
     assert bag(table.read()) == bag([(1, 5, None, 12), (2, 1, "other", 1)])
 
 
+def test_a_table_that_began_with_a_large_backlog_is_soon_partitioned(spark, folder):
+    table = KeyedTable(spark, f"{folder}/table", "id bigint, day bigint", ["id", "day"], partition_by="day")
+    for size in [200_000, *[1] * 15]:
+        table.upsert(spark.range(size, numPartitions=1).withColumn("day", F.col("id") % 2))
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"day=0", "day=1"}
+    assert table.read().count() == 200_000
+
+
 def test_a_write_that_fails_midway_changes_nothing(spark, folder):
     table = KeyedTable(spark, folder, PAIR, ["key"])
     table.overwrite(frame(spark, PAIR, [(1, "kept")]))
