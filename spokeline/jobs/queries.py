@@ -38,7 +38,8 @@ def trips_to_topic(spark: SparkSession, warehouse: str) -> DataFrame:
     topic = FileTopic(spark, scratch_path(spark, "trips-topic"))
     convert.publish_archive(spark, table_path(warehouse, "trips"), topic)
     key_count = F.size(F.json_object_keys(F.col("payload").cast("string")))
-    return decode_messages(topic.read(), TEXT_BIKE_TRIP).select(*TRIP_COLUMNS, key_count.alias("key_count"))
+    decoded = decode_messages(topic.fitted_to_cores().read(), TEXT_BIKE_TRIP)
+    return decoded.select(*TRIP_COLUMNS, key_count.alias("key_count"))
 
 
 def partition_trips_by_day(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -20,7 +20,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split hot keys even at the price of another shuffle, and size cached results by their data.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Micro-batches and iterations repeat the same plans, whose generated classes outnumber the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.
@@ -34,7 +36,15 @@ _paths_in_scope: ContextVar[list[str]] = ContextVar("paths_in_scope")
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("spokeline").config(map=SESSION_DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark):
+        # On one machine, listing many files in place is quicker than starting a Spark job for it.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that the whole cluster can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spokeline-"))
     return spark.sparkContext.getCheckpointDir()

@@ -55,6 +55,11 @@ def open_winners(spark: SparkSession, address: str) -> KeyedStore:
     return CassandraTable(spark, *names, WINNER, WINNER_KEY, MESSAGE_ORDER, connection | options)
 
 
+def open_stored_winners(spark: SparkSession, address: str) -> KeyedStore:
+    """Like `open_winners` for a table that must exist, so that a wrong address isn't taken for an empty table."""
+    return open_winners(spark, address) if is_service(address) else winners_table(spark, address).as_stored()
+
+
 def open_collection(spark: SparkSession, address: str, schema: Schema) -> MongoCollection | AppendTable:
     """A document collection in MongoDB, or on files."""
     if not address.startswith("mongodb://"):

@@ -103,7 +103,7 @@ def write_text(lines: DataFrame, path: str, files: int | None = None) -> None:
 
 
 def schema_differences(spark: SparkSession, path: str, schema: Schema) -> list[Difference]:
-    """How the Parquet files at `path` differ from `schema`, judged by one file's footer."""
+    """How the Parquet files at `path` differ from `schema`, going by one file's footer."""
     stored = dict(spark.read.parquet(path).dtypes)
     declared = {field.name: field.dataType.simpleString() for field in as_struct(schema)}
     columns = (Difference(name, stored.get(name), declared.get(name)) for name in declared | stored)

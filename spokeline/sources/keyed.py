@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -33,7 +33,7 @@ class KeyedStore(Protocol):
         """The current rows."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class KeyedTable:
     """A keyed table on files, in which a write costs as much as its own rows and not as much as the table.
 
@@ -72,6 +72,13 @@ class KeyedTable:
         untouched = lookup(base, changed_keys, self.keys, "left_anti")
         return untouched.unionByName(latest.where("_live").drop("_write", "_live"))
 
+    def as_stored(self) -> KeyedTable:
+        """This table under the schema of its newest files. Unlike `read`, it fails if there is no table."""
+        base_path, change_paths = self._current_folders()
+        newest = change_paths[0] if change_paths else base_path or self.path
+        schema = self.spark.read.load(newest, self.file_format).drop("_write", "_live").schema
+        return dataclasses.replace(self, schema=schema, version=[name for name in self.version if name in schema.names])
+
     def overwrite(self, rows: DataFrame) -> None:
         """Start the table afresh as exactly `rows`, which must not be read from it."""
         self._base_writer(self._conformed(rows)).save(self.path, mode="overwrite", partitionOverwriteMode="static")

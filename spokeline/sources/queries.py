@@ -32,7 +32,7 @@ def topic_stream_scan(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def keyed_table_scan(spark: SparkSession, warehouse: str) -> DataFrame:
     """The current row of every key in the winners table."""
-    return winners_table(spark, table_path(warehouse, "stored_winners")).read().select(*WINNER_COLUMNS)
+    return winners_table(spark, table_path(warehouse, "stored_winners")).as_stored().read()
 
 
 def parquet_sink(spark: SparkSession, warehouse: str) -> DataFrame:

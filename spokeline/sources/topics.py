@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
 from typing import Protocol
 
@@ -18,6 +18,9 @@ from spokeline.sources.batches import NUMBER_WIDTH, AppendTable, BatchFolders, B
 # monotonically_increasing_id() counts a task's rows in its low 33 bits.
 _OFFSETS_PER_PUBLICATION = 2**33
 
+# A smaller topic is decoded sooner than it is shuffled to idle cores, and a larger one is split as it is read.
+_BYTES_WORTH_SPREADING = range(2**20, 2**28)
+
 _PUBLICATION_IN_PATH = rf"/(\d{{{NUMBER_WIDTH}}})-[^/]*/[^/]*$"
 
 
@@ -83,6 +86,12 @@ class FileTopic:
             messages = messages.where(publication.try_cast("bigint") > skipped).select(*MESSAGE.names)
         return self._spread(messages)
 
+    def fitted_to_cores(self) -> FileTopic:
+        """This topic with `tasks` set, if the files that it has now would leave cores idle."""
+        files, size = filesystem.usage(self.spark, self.path)
+        cores = self.spark.sparkContext.defaultParallelism
+        return replace(self, tasks=cores) if files < cores and size in _BYTES_WORTH_SPREADING else self
+
     def _spread(self, messages: DataFrame) -> DataFrame:
         return messages.repartition(self.tasks, *MESSAGE_POSITION) if self.tasks else messages
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.schemas import LINE, MESSAGE, TRIP, WINNER
 from spokeline.session import scratch_path
-from spokeline.sources import filesystem
 from spokeline.sources.drops import LineArchive
 from spokeline.sources.keyed import KeyedTable
 from spokeline.sources.topics import FileTopic
@@ -19,9 +18,6 @@ TABLE_SCHEMAS = {
     "stored_winners": WINNER,
 }
 
-# A smaller topic is decoded sooner than it is shuffled to idle cores, and a larger one is split as it is read.
-_BYTES_WORTH_SPREADING = range(2**20, 2**28)
-
 
 def table_path(warehouse: str, name: str) -> str:
     """Where a table lies; it may be one file or a folder."""
@@ -35,9 +31,7 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 
 def archived_topic(spark: SparkSession, warehouse: str, name: str) -> FileTopic:
     """A table of messages as a topic that consumers can replay."""
-    path, cores = table_path(warehouse, name), spark.sparkContext.defaultParallelism
-    files, size = filesystem.usage(spark, path)
-    return FileTopic(spark, path, tasks=cores if files < cores and size in _BYTES_WORTH_SPREADING else None)
+    return FileTopic(spark, table_path(warehouse, name)).fitted_to_cores()
 
 
 def archived_lines(spark: SparkSession, warehouse: str) -> LineArchive:

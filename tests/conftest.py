@@ -15,8 +15,6 @@ def spark(tmp_path_factory):
         # A zone with daylight saving and a half-hour offset, since no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        # Listing a local folder in place is quicker than starting a Spark job for it.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.ui.showConsoleProgress": "false",
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }

@@ -10,6 +10,7 @@ from spokeline.commands import COMMANDS
 from spokeline.sources.topics import Start
 from spokeline.sources.winners import winners_index
 from tests.samples import HEADER, bag, csv_line, day, write_lines
+from tests.side_by_side import run_cases
 
 # Each scenario is a list of command lines whose last one leaves its result in {out}/result.
 SCENARIOS = [
@@ -74,8 +75,8 @@ SCENARIOS = [
 ]
 
 
-@pytest.fixture
-def arguments(spark, small_warehouse, tmp_path):
+def prepare(tmp_path, small_warehouse):
+    """Drop a file, and return a function that turns a scenario's line into arguments."""
     write_lines(tmp_path / "drop/a.csv", HEADER, csv_line(bike=7))
     places = {
         "out": tmp_path,
@@ -89,20 +90,40 @@ def arguments(spark, small_warehouse, tmp_path):
     return lambda line: shlex.split(line.format(**places))
 
 
+@pytest.fixture
+def arguments(spark, small_warehouse, tmp_path):
+    return prepare(tmp_path, small_warehouse)
+
+
+@pytest.fixture(scope="module")
+def played(request, spark, small_warehouse, tmp_path_factory):
+    root = tmp_path_factory.mktemp("scenarios")
+
+    def play(lines):
+        out = root / str(SCENARIOS.index(lines))
+        arguments = prepare(out, small_warehouse)
+        return [main(arguments(line)) for line in lines], out / "result"
+
+    return run_cases(request, play)
+
+
 def test_the_scenarios_cover_every_command(arguments):
     parser = build_parser()
     assert {parser.parse_args(arguments(line)).command for lines in SCENARIOS for line in lines} == set(COMMANDS)
 
 
 @pytest.mark.parametrize("lines", SCENARIOS, ids=lambda lines: lines[-1].split()[0])
-def test_commands_succeed_and_write_their_result(arguments, folder, lines):
-    assert [main(arguments(line)) for line in lines] == [0] * len(lines)
-    assert any(Path(folder, "result").rglob("part-*"))
+def test_commands_succeed_and_write_their_result(request, played, lines):
+    statuses, result = played[request.node.nodeid].result()
+    assert statuses == [0] * len(lines)
+    assert any(result.rglob("part-*"))
 
 
-def test_csv_files_end_in_the_index(spark, arguments, folder):
+def test_csv_files_end_in_an_index_that_a_wrong_table_cannot_wipe(spark, arguments, folder):
     line = "serve {out}/archive {out}/topic {out}/table {out}/index {out}/rejects {run} --from-csv {drop}"
     assert main(arguments(line)) == 0
+    for wrong_table in ("{out}/nowhere", "{out}/archive"):
+        assert main(arguments(f"export-index {wrong_table} {{out}}/index")) == EXIT_REFUSED
     assert bag(winners_index(spark, f"{folder}/index").read()) == bag([(day("2024-03-01"), 7, 60)])
 
 

@@ -51,10 +51,10 @@ def test_casual_riders_are_told_from_members(spark, tables, archive):
     assert len(found) == len(dated) - len(training)
     assert found.casual_probability.between(0, 1).all()
 
-    judged = found.dropna(subset="label")
-    casual, ranks = judged.label == "casual", judged.casual_probability.rank()
+    held_out = found.dropna(subset="label")
+    casual, ranks = held_out.label == "casual", held_out.casual_probability.rank()
     area_under_curve = (ranks[casual].mean() - (casual.sum() + 1) / 2) / (~casual).sum()
-    guesses = (judged.casual_probability, (training == "casual").mean())
+    guesses = (held_out.casual_probability, (training == "casual").mean())
     error, baseline = (((guess - casual) ** 2).mean() for guess in guesses)
     assert area_under_curve >= 0.78
     assert error <= 0.85 * baseline

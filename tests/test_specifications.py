@@ -5,12 +5,21 @@ import pytest
 from spokeline.catalog import warehouse_queries
 from spokeline.specs import specification
 from tests.comparison import assert_matches_sql
+from tests.side_by_side import run_cases
 
 SPECIFIED = [query for query in warehouse_queries().values() if specification(query)]
 
 
-@pytest.mark.parametrize("tables", ["small_warehouse", "rough_warehouse"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_warehouse, rough_warehouse):
+    def compare(query, tables):
+        warehouse = {"small": small_warehouse, "rough": rough_warehouse}[tables]
+        assert_matches_sql(query(spark, warehouse), warehouse, specification(query))
+
+    return run_cases(request, compare)
+
+
+@pytest.mark.parametrize("tables", ["small", "rough"])
 @pytest.mark.parametrize("query", SPECIFIED)
-def test_query_matches_its_specification(spark, request, query, tables):
-    warehouse = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, warehouse), warehouse, specification(query))
+def test_query_matches_its_specification(request, comparisons, query, tables):
+    comparisons[request.node.nodeid].result()
