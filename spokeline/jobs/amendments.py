@@ -78,10 +78,10 @@ def merge_files(source: LineSource, ledger: KeyedTable, quarantine: KeyedTable)
         ledger.upsert(_amendments(parsed))
 
 
-def _days_touched(trips: DataFrame, new: DataFrame) -> DataFrame:
+def _days_touched(ledger: KeyedTable, new: DataFrame) -> DataFrame:
     """The days that gain one of the new trips, or lose a trip that these replace."""
     # Catalyst would push a semi-join below the distinct, which is what shrinks a much repeated id.
-    replaced = lookup(trips.select("id", "trip_date").distinct(), new.select("id").distinct(), ["id"])
+    replaced = lookup(ledger.distinct("trip_date"), new.select("id").distinct(), ["id"])
     return new.select("trip_date").union(replaced.select("trip_date")).distinct()
 
 
@@ -93,7 +93,7 @@ def refresh_winners(source: LineSource, ledger: KeyedTable, winners: KeyedTable,
         # Once the ledger has the batch it no longer shows which days lost a trip, so they are saved first.
         if not ledger.holds(batch):
             with cached(_amendments(parse_csv_lines(source.batch_lines(files), TRIP))) as new:
-                touched.save(_days_touched(ledger.read(), new), batch)
+                touched.save(_days_touched(ledger, new), batch)
                 ledger.upsert(new, batch)
         days = distinct_days(touched.after(batch), "trip_date")
         recomputed = daily_winners(ledger.read().where(on_days("trip_date", days)))

@@ -20,8 +20,8 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # Extra fields are ignored, but the parser fails on a line that has more than this.
-    "maxColumns": "1000000",
+    # Extra fields are ignored, but the parser fails on a line that has more. Each file allocates this many.
+    "maxColumns": "100000",
 }
 
 

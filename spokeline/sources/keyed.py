@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -56,21 +56,11 @@ class KeyedTable:
 
     def read(self, key_filter: Column | None = None) -> DataFrame:
         """The current rows, or those whose keys pass a filter. Rows that no change touches are not regrouped."""
-        schema, wanted = as_struct(self.schema), F.lit(True) if key_filter is None else key_filter
-        base_path, change_paths = self._current_folders()
-        base = self._load([base_path], schema).where(wanted) if base_path else no_rows(self.spark, schema)
-        if not change_paths:
-            return base
-        changes = self._load(change_paths, with_fields(schema, _write=LongType(), _live=BooleanType())).where(wanted)
-        changed_keys = changes.select(*self.keys)
-        if base_path and (self.version or self.counters):
-            # A base row without a version can't win, so an adopted table is not searched for rivals.
-            contenders = base if self.counters else base.where(F.col(self.version[-1]).isNotNull())
-            rivals = lookup(contenders, changed_keys, self.keys, "left_semi")
-            changes = changes.unionByName(rivals.withColumns({"_write": F.lit(0), "_live": F.lit(True)}))
-        latest = latest_per_key(changes, self.keys, [*self.version, "_write", "_live"], self.counters)
-        untouched = lookup(base, changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(latest.where("_live").drop("_write", "_live"))
+        return self._overlay(F.lit(True) if key_filter is None else key_filter, lambda rows: rows)
+
+    def distinct(self, *columns: str) -> DataFrame:
+        """The distinct keys and values of `columns`. A key that an adopted base repeats shrinks before any join."""
+        return self._overlay(F.lit(True), lambda rows: rows.select(*self.keys, *columns).distinct())
 
     def as_stored(self) -> KeyedTable:
         """This table under the schema of its newest files. Unlike `read`, it fails if there is no table."""
@@ -111,6 +101,24 @@ class KeyedTable:
     def _changes(self) -> BatchFolders:
         return BatchFolders(self.spark, f"{self.path}/_changes")
 
+    def _overlay(self, wanted: Column, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Lay the changes over the base, after `reduce` has been applied to each."""
+        schema = as_struct(self.schema)
+        base_path, change_paths = self._current_folders()
+        base = self._load([base_path], schema).where(wanted) if base_path else no_rows(self.spark, schema)
+        if not change_paths:
+            return reduce(base)
+        changes = self._load(change_paths, with_fields(schema, _write=LongType(), _live=BooleanType())).where(wanted)
+        changed_keys = changes.select(*self.keys)
+        if base_path and (self.version or self.counters):
+            # A base row without a version can't win, so an adopted table is not searched for rivals.
+            contenders = base if self.counters else base.where(F.col(self.version[-1]).isNotNull())
+            rivals = lookup(contenders, changed_keys, self.keys, "left_semi")
+            changes = changes.unionByName(rivals.withColumns({"_write": F.lit(0), "_live": F.lit(True)}))
+        latest = latest_per_key(changes, self.keys, [*self.version, "_write", "_live"], self.counters)
+        untouched = lookup(reduce(base), changed_keys, self.keys, "left_anti")
+        return untouched.unionByName(reduce(latest.where("_live").drop("_write", "_live")))
+
     def _current_folders(self) -> tuple[str | None, list[str]]:
         """The base, if there is one, and the changes made since."""
         changes = []
