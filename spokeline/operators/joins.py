@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter sets three bits of one 64-bit word for each key. It never outgrows 16 MiB, and when even that would
+# be too full to hold back most rows, it is left out.
+_KEYS_PER_FILTER_WORD = 4
+_MOST_KEYS_PER_FILTER_WORD = 32
+_MOST_FILTER_WORDS = 1 << 21
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table with few rows per key, a null key matching a null key.
@@ -19,3 +25,33 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows whose value in the one column of `keys` is among those keys, of which there are `key_count` at most.
+
+    Where Spark can't broadcast the keys, a plain semi join shuffles all rows to keep a few. Here a Bloom filter
+    of bounded size first drops most of the others as they are read. `keys` is read twice; null matches nothing.
+    """
+    (key,) = keys.columns
+    # Joining on a generated column keeps the optimizer from moving the join below the filter.
+    probed = rows.withColumn("_probe", F.explode(F.array(key)))
+    wanted = keys.select(F.col(key).cast(rows.schema[key].dataType).alias("_probe"))
+    words = min(key_count // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
+    if key_count <= words * _MOST_KEYS_PER_FILTER_WORD:
+        probed = probed.where(_might_be_among(wanted, "_probe", words))
+    return probed.join(wanted, "_probe", "left_semi").drop("_probe")
+
+
+def _might_be_among(keys: DataFrame, key: str, words: int) -> Column:
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
+        for shift in (0, 6, 12)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    blank = keys.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    filled = blank.union(keys.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bloom = filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return F.get(bloom, word.cast("int")).bitwiseAND(bits) == bits
