@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.llm import settings
-from spokeline.llm.corpus import texts
+from spokeline.llm.corpus import SPACE, texts
 from spokeline.llm.exact_dedup import mark_copies, without_spaces
+from spokeline.llm.fingerprints import edit_classes, fingerprint, likeness
+from spokeline.llm.jaccard import similar_groups
+from spokeline.llm.licenses import scan_licenses
 from spokeline.llm.mixing import plan_mix
+from spokeline.llm.ordering import Ring
 from spokeline.llm.packing import pack_sequences, pieces_of
+from spokeline.llm.quality import score_quality
+from spokeline.llm.substrings import remove_repeats
+from spokeline.llm.surrogates import replace_entities
 from spokeline.llm.token_files import read_token_files, write_token_files
 from spokeline.session import scratch_path
 from spokeline.sources.warehouse import read_table
@@ -19,6 +26,40 @@ def _documents(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, warehouse, "documents")
 
 
+def fingerprint_likeness(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each document's fingerprint, with two figures by which to choose a threshold of likeness.
+
+    `near_next` is its likeness to the document with the next smaller id, where the largest follows the smallest.
+    `near_edited` is its likeness to itself with the second half replaced by the beginning of that document.
+    """
+    ring = Ring(_documents(spark, warehouse))
+    n_chars = F.length("text")
+    half = F.shiftright(n_chars, 1)
+    edited = F.concat(F.left("text", n_chars - half), F.left(ring.following("text"), half))
+    printed = ring.rows.withColumn("edited", edited).withColumns(
+        {
+            "n_chars": n_chars.cast("long"),
+            "edited_sha256": F.sha2("edited", 256),
+            "own_print": fingerprint(spark, "text"),
+            "edited_print": fingerprint(spark, "edited"),
+        }
+    )
+    return ring.finish(printed.withColumn("next_print", ring.following("own_print"))).select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.lower(F.hex("own_print")).alias("fingerprint"),
+        F.lower(F.hex("edited_print")).alias("edited_fingerprint"),
+        likeness("own_print", "edited_print").alias("near_edited"),
+        likeness("own_print", "next_print").alias("near_next"),
+    )
+
+
+def edit_near_copies(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each document's class of copies that are a few typing errors apart, found through its fingerprint's bands."""
+    return edit_classes(_documents(spark, warehouse)).select("doc_id", "class_id")
+
+
 def exact_copies(spark: SparkSession, warehouse: str) -> DataFrame:
     """For each document, the one that stays of those that differ from it in white space at most."""
     docs = texts(_documents(spark, warehouse)).withColumn("text_sha256", F.sha2(without_spaces(F.col("text")), 256))
@@ -26,6 +67,32 @@ def exact_copies(spark: SparkSession, warehouse: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def shingle_components(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles with a Jaccard similarity of 0.8 or more."""
+    return similar_groups(_documents(spark, warehouse)).select("doc_id", "n_shingles", "component_id")
+
+
+def license_labels(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The licenses that each document names by a fixed phrase (`base`) or matches a template of.
+
+    `score` is the largest share of a matching template that a block of the document holds, and 0 without a match.
+    """
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(_documents(spark, warehouse)).select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.start").alias("first_word"),
+        F.array_max("places.start").alias("last_word"),
+        joined(F.col("places.label")).alias("base_labels"),
+        joined(F.concat("places.label", "matches.label")).alias("labels"),
+        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
+    )
+
+
 def packed_pieces(spark: SparkSession, warehouse: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = pieces_of(pack_sequences(_documents(spark, warehouse), settings.packing_vocabulary()))
@@ -36,7 +103,30 @@ def packed_pieces(spark: SparkSession, warehouse: str) -> DataFrame:
 def source_mix(spark: SparkSession, warehouse: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     docs = _documents(spark, warehouse)
-    return plan_mix(docs, settings.mix_recipe(docs)).select("doc_id", "size", "source_size", "target", "taken", "source")
+    plan = plan_mix(docs, settings.mix_recipe(docs))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def repeated_passages(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How many words each document loses to passages that an earlier one has, and a digest of the words that stay."""
+    single_spaced = F.trim(F.regexp_replace("text", rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))
+    trimmed = remove_repeats(_documents(spark, warehouse))
+    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def surrogate_texts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data and secrets, and how many it got."""
+    docs = _documents(spark, warehouse).select("doc_id", "text")
+    replaced = replace_entities(docs, settings.surrogate_key(docs))
+    return replaced.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"))
+
+
+def quality_scores(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How likely each document is to be good. Labels of the `held_out` rows play no part, so they can measure it."""
+    docs = _documents(spark, warehouse).select("doc_id", "text")
+    predicted = (F.col("score") >= settings.QUALITY_THRESHOLD).cast("int").alias("predicted")
+    scored = score_quality(docs, settings.quality_model(docs, warehouse))
+    return scored.select("doc_id", settings.is_held_out().alias("held_out"), "score", predicted)
 
 
 def token_file_index(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -1,9 +1,33 @@
 """The production settings that the queries and the corpus pipeline share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spokeline.llm.mixing import Recipe, cyclic_weights
+from spokeline.llm.quality import fit_quality
+from spokeline.llm.subwords import SubwordModel
+from spokeline.llm.surrogates import key_from_corpus
 from spokeline.llm.tokens import Vocabulary
+from spokeline.sources.warehouse import read_table
+
+QUALITY_THRESHOLD = 0.7
+SURROGATE_KEY_SETTING = "spark.spokeline.surrogate.secret"
+
+
+def is_held_out() -> Column:
+    """Whether a row's id is in the quarter whose labels are kept for measuring. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def quality_model(docs: DataFrame, warehouse: str) -> SubwordModel:
+    """A classifier fitted on those of the warehouse's `labels` that are not held out."""
+    return fit_quality(docs, read_table(docs.sparkSession, warehouse, "labels").where(~is_held_out()))
+
+
+def surrogate_key(docs: DataFrame) -> bytes:
+    """The session's secret. Without one, a key is derived from the corpus, and surrogates change as it grows."""
+    secret = docs.sparkSession.conf.get(SURROGATE_KEY_SETTING, None)
+    return secret.encode() if secret else key_from_corpus(docs)
 
 
 def mix_recipe(docs: DataFrame) -> Recipe:

@@ -58,7 +58,12 @@ class _Encoder:
         self._known = pa.array([], pa.binary())
         self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
         probe = pa.array([_PROBE.encode()])
-        self._by_word = np.array_equal(self._encode_each(_cut(probe)[0])[0], self._encode_each(probe)[0])
+        splitter = self._tokenizer.pre_tokenizer
+        self._by_word = (
+            splitter is not None
+            and len(splitter.pre_tokenize_str("two words")) > 1
+            and np.array_equal(self._encode_each(_cut(probe)[0])[0], self._encode_each(probe)[0])
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
