@@ -59,9 +59,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """A fitted model. Averaging and the output layer are both linear, so it keeps each vector's `logits`, by class."""
+    """A fitted model. Averaging and the output layer are both linear, so it keeps each vector's `logits`, by class.
+
+    The `bias` is the log share of each class, so a text with nothing but unknown features is taken for a typical one.
+    """
 
     logits: np.ndarray
+    bias: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of each class, by class and text."""
@@ -69,7 +73,7 @@ class SubwordModel:
         for buckets, bounds in features(texts, self.logits.shape[1].bit_length() - 1):
             buckets, occurrences = buckets.astype(np.intp), np.maximum(np.diff(bounds), 1)
             summed += [row_sums(own.take(buckets), bounds, np.float64) / occurrences for own in self.logits]
-        return _softmax(summed / _KINDS)
+        return _softmax(summed / _KINDS + self.bias[:, None])
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, classes: int, training: Training = Training()) -> SubwordModel:
@@ -77,6 +81,7 @@ class SubwordModel:
         random = np.random.default_rng(training.seed)
         vectors = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
         output = random.normal(0, training.dimensions**-0.5, (classes, training.dimensions)).astype(np.float32)
+        bias = np.log((np.bincount(labels, minlength=classes) + 1) / (len(labels) + classes), dtype=np.float32)
         examples = [_shares(texts.slice(row, 1), training.bucket_bits) for row in range(len(texts))]
         epochs = max(training.epochs, -(-training.steps // max(len(examples), 1)))
         schedule = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
@@ -85,12 +90,12 @@ class SubwordModel:
             buckets, shares = examples[row]
             own = vectors.take(buckets, axis=0)
             hidden = shares @ own
-            error = _softmax(output @ hidden)
+            error = _softmax(output @ hidden + bias)
             error[labels[row]] -= 1
             # The step is scaled so that the text's average moves equally far, however many features it has.
             vectors[buckets] = own - np.outer(shares / (shares @ shares), rate * error @ output)
             output -= rate * np.outer(error, hidden) / (1 + hidden @ hidden)
-        return cls(output @ vectors.T)
+        return cls(output @ vectors.T, bias)
 
 
 def _shares(text: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
