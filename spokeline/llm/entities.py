@@ -1,4 +1,4 @@
-"""Recognising personal data and secrets in text, by their form and a list of given names. All are column expressions."""
+"""Column expressions that recognise personal data and secrets in text, by their form and a list of given names."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ _SECRET = (
     rf"(?={_KEY}{{16}})(?:(?:{KEY_PREFIX}){_KEY}{{16,}}+"
     rf"""|(?<=(?i:token|secret|key|password)["']? ?[:=] ?["']?|Bearer ){_KEY}++)"""
 )
-_GIVEN_NAME = "|".join(name.title() for script in SCRIPTS for given in (script.female, script.male) for name in given.names)
+_GIVEN_NAME = "|".join(name.title() for script in SCRIPTS for name in script.female.names + script.male.names)
 _FULL_NAME = (
     rf"(?=\p{{Lu}})(?:(?:{'|'.join(HONORIFICS)})\.? |(?=(?:{_GIVEN_NAME}) {_CAPITALISED}))"
     rf"({_CAPITALISED}(?: {_CAPITALISED}){{0,2}})"

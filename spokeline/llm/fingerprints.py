@@ -58,7 +58,8 @@ def edit_classes(
     columns are ignored. `docs` is read again for the texts of the candidates.
     """
     keyed = texts(docs).withColumn("text_key", content_hash(F.col("text")))
-    printed = keyed.withColumns({"size": F.length("text"), "fingerprint": fingerprint(docs.sparkSession, "text", embedding)})
+    prints = fingerprint(docs.sparkSession, "text", embedding)
+    printed = keyed.withColumns({"size": F.length("text"), "fingerprint": prints})
     printed = stored(printed.drop("text"), "fingerprints")
     distinct = stored(printed.drop("doc_id").distinct().withColumn("node", F.monotonically_increasing_id()), "texts")
 
@@ -71,7 +72,8 @@ def edit_classes(
         return compared.where(F.levenshtein("a.text", "b.text", max_edits) >= 0).select(pairs.columns)
 
     reach = (F.col("size") + max_edits).alias("reach")
-    entries = F.transform(bands("fingerprint", embedding, band_samples), lambda key: F.struct(key.alias("bucket"), reach))
+    buckets = bands("fingerprint", embedding, band_samples)
+    entries = F.transform(buckets, lambda bucket: F.struct(bucket.alias("bucket"), reach))
     classes = with_classes(distinct.withColumn("entries", entries), verify).select("text_key", "class")
     classed = printed.join(classes, "text_key")
     smallest = classed.groupBy("class").agg(F.min("doc_id").alias("class_id"))

@@ -157,7 +157,7 @@ def _rank_shingles(census: Census, similarity: Similarity, shard: pa.Table, answ
 
 
 def _entries(similarity: Similarity) -> Column:
-    """The shingles at which a first match can lie, each with the largest partner that the rest of the set suffices for."""
+    """The shingles that can be a first match, each with the largest partner that the rest of the set suffices for."""
     size, shared = F.col("size"), (F.size("prefix") + F.size("rest")).cast("long")
 
     def entry(shingle: Column, place: Column) -> Column:

@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.llm.arrays import changes, listed, structs
@@ -67,14 +67,15 @@ def _contained(blocks: DataFrame, scanner: _Scanner, percent: int) -> DataFrame:
     ranks = np.argsort(rarest_first).tolist()
 
     index = []
-    for number, (label, tokens) in enumerate(scanner.templates):
+    for label, tokens in scanner.templates:
         ordered, needed = sorted(ranks[token] for token in tokens), -(-len(tokens) * percent // 100)
-        index += [(rank, number, label, needed, ordered) for rank in ordered[: len(ordered) - needed + 1]]
-    least_needed = min(needed for _, _, _, needed, _ in index)
-    prefixes = blocks.sparkSession.createDataFrame(pa.table(list(zip(*index)), ["rank", "template", "label", "needed", "wanted"]))
+        rarest = ordered[: len(ordered) - needed + 1]
+        index += [{"rank": rank, "label": label, "needed": needed, "wanted": ordered} for rank in rarest]
+    least_needed = min(entry["needed"] for entry in index)
+    prefixes = blocks.sparkSession.createDataFrame(pa.Table.from_pylist(index))
 
     rank_of = F.from_json(F.lit(str(ranks)), "array<long>")
-    held: Column = F.sort_array(F.transform("tokens", lambda token: F.get(rank_of, token.cast("int"))))
+    held = F.sort_array(F.transform("tokens", lambda token: F.get(rank_of, token.cast("int"))))
     long_enough = blocks.where(F.size("tokens") >= least_needed).select("row_no", "start", held.alias("held"))
     prefix = F.slice("held", 1, F.size("held") - least_needed + 1)
     probes = long_enough.select("*", F.posexplode(prefix).alias("place", "rank"))

@@ -36,7 +36,8 @@ def with_classes(nodes: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
 def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Give each pair the columns of its source as the struct `a`, and those of its target as `b`."""
     for end, name in (("source", "a"), ("target", "b")):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.struct(*nodes.drop("node").columns).alias(name)), end)
+        columns = F.struct(*nodes.drop("node").columns).alias(name)
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), columns), end)
     return pairs
 
 
@@ -75,7 +76,8 @@ def _pairs_across_classes(members: DataFrame) -> DataFrame:
         F.min("smallest").alias("smallest"),
         F.max("furthest").alias("furthest"),
     )
-    undecided = lookup(members, buckets.where("classes > 1"), ["bucket"]).where("reach >= smallest AND size <= furthest")
+    undecided = lookup(members, buckets.where("classes > 1"), ["bucket"])
+    undecided = undecided.where("reach >= smallest AND size <= furthest")
     outside = (F.col("class") != F.col("largest_class")).alias("outside")
     undecided = stored(undecided.select("bucket", "blocks", outside, _member().alias("member")), "members")
 

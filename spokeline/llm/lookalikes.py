@@ -18,12 +18,12 @@ _ATTEMPTS_WITH_REAL_NAMES = 2
 
 
 def lookalike(entity: Column, kind: Column, seed: Column, attempt: int) -> Column:
-    """A value like `entity`, which is in the form that `entity_of` gives. Later attempts have more names to pick from."""
+    """A value like `entity`, which has the form that `entity_of` gives. Later attempts pick from more names."""
     return (
         F.when(kind == "email", _email(entity, seed))
         .when(kind == "iban", _iban(entity, seed))
         .when(kind == "card", _card(entity, seed))
-        .when(kind == "ip", F.concat_ws(".", _draw(seed, F.lit(0), 223) + 1, *(_draw(seed, F.lit(n), 256) for n in (1, 2, 3))))
+        .when(kind == "ip", _ip_address(seed))
         .when(kind == "name", _name(entity, seed, attempt))
         .when(kind == "secret", _secret(entity, seed))
         .otherwise(_scrambled(entity, seed))
@@ -67,6 +67,11 @@ def _email(address: Column, seed: Column) -> Column:
     return F.concat(_scrambled(F.left(address, F.length(address) - F.length(top_level)), seed), top_level)
 
 
+def _ip_address(seed: Column) -> Column:
+    """Any address below the multicast range."""
+    return F.concat_ws(".", _draw(seed, F.lit(0), 223) + 1, *(_draw(seed, F.lit(octet), 256) for octet in (1, 2, 3)))
+
+
 def _secret(key: Column, seed: Column) -> Column:
     prefix = F.regexp_extract(key, f"^(?:{KEY_PREFIX})", 0)
     return F.concat(prefix, _scrambled(F.substr(key, F.length(prefix) + 1), seed, key.rlike(r"^\p{XDigit}++$")))
@@ -79,7 +84,7 @@ def _card(number: Column, seed: Column) -> Column:
     def summand(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, digits, "0246813579")).otherwise(digit).cast("int")
 
-    total = F.aggregate(F.transform(F.split(F.reverse(body), ""), summand), F.lit(0), lambda so_far, each: so_far + each)
+    total = F.aggregate(F.transform(F.split(F.reverse(body), ""), summand), F.lit(0), lambda one, other: one + other)
     return F.concat(body, F.pmod(-total, 10).cast("string"))
 
 

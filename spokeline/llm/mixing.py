@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.llm.corpus import NOT_SPACE, SPACE, Carrier, row_key, stored, stored_and_measured, whole_text
+from spokeline.llm.corpus import NOT_SPACE, SPACE, Carrier, row_key, stored_and_measured, whole_text
 from spokeline.llm.ordering import prefix_sums
 from spokeline.operators.joins import lookup
 

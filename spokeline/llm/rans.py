@@ -62,7 +62,7 @@ class FrequencyTable:
         return np.repeat(np.arange(len(self.frequencies), dtype=ID_TYPE), self.frequencies.astype(np.int64))
 
     def encode(self, ids: np.ndarray) -> tuple[np.ndarray, list[Checkpoint]]:
-        """The words and checkpoints of a block with at least one id. Coding runs backwards, so decoding runs forwards."""
+        """The words and checkpoints of a block of one id or more. Coding runs backwards, and decoding forwards."""
         lanes = min(_MOST_LANES, len(ids) // _STEPS_PER_CHECKPOINT + 1)
         stretch_length = lanes * _STEPS_PER_CHECKPOINT
         states = np.full(lanes, _LOWEST_STATE, _STATE_TYPE)

@@ -19,7 +19,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spokeline.llm.arrays import bounds_of, changes, listed, mixed, packed, pair_names, ranges, row_sums, span_names, structs
+from spokeline.llm.arrays import (
+    bounds_of,
+    changes,
+    listed,
+    mixed,
+    packed,
+    pair_names,
+    ranges,
+    row_sums,
+    span_names,
+    structs,
+)
 from spokeline.llm.census import QUESTIONS, SHARD_BYTES, Census, Shards
 from spokeline.llm.corpus import texts
 from spokeline.llm.recompression import window_anchors

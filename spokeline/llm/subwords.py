@@ -22,7 +22,7 @@ _KINDS = 2 + len(_GRAM_LENGTHS)
 
 @dataclass(frozen=True)
 class Training:
-    """A table of 2**`bucket_bits` vectors with `dimensions` each, fitted in at least `epochs` passes and `steps` steps."""
+    """A table of 2**`bucket_bits` vectors of `dimensions`, fitted in at least `epochs` passes and `steps` steps."""
 
     bucket_bits: int = 19
     dimensions: int = 8

@@ -55,6 +55,6 @@ def portions(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Batches:
 
 
 def map_portions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str, text_bytes: int) -> DataFrame:
-    """Run `work` on each partition, which it gets in portions so that its memory doesn't follow the partition's size."""
+    """Run `work` on each partition. It gets the rows in portions, so its memory doesn't grow with the partition."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(lambda batches: work(portions(batches, text_bytes)), schema)

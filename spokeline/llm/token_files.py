@@ -27,7 +27,8 @@ from spokeline.session import scratch_scope
 from spokeline.sources.filesystem import require_free
 
 _DOCS = "docs array<struct<doc_id long, n_tokens long>>"
-_PLAIN_BLOCKS = f"part int, start long, {_DOCS}, counts array<struct<token_id long, count long>>, width long, ids binary"
+_COUNTS = "counts array<struct<token_id long, count long>>"
+_PLAIN_BLOCKS = f"part int, start long, {_DOCS}, {_COUNTS}, width long, ids binary"
 _CHECKPOINTS = "checkpoints array<struct<states binary, words_before long, n_tokens long, crc32 long>>"
 _CODED_BLOCKS = f"part int, start long, {_DOCS}, {_CHECKPOINTS}, words binary"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -133,7 +134,8 @@ def _encoded(block: pa.RecordBatch, table: FrequencyTable, part_starts: np.ndarr
 
 def _decoded(block: pa.RecordBatch, table: FrequencyTable, doc_ids: range | None) -> Batches:
     held_ids, n_tokens = block["docs"][0].values.flatten()
-    wanted = np.flatnonzero([doc_ids is None or (each is not None and each in doc_ids) for each in held_ids.to_pylist()])
+    is_wanted = [doc_ids is None or (each is not None and each in doc_ids) for each in held_ids.to_pylist()]
+    wanted = np.flatnonzero(is_wanted)
     if not len(wanted):
         return
     checkpoints = [Checkpoint(**fields) for fields in block["checkpoints"][0].as_py()]

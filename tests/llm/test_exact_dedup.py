@@ -11,7 +11,7 @@ def brute_force(docs):
     groups = defaultdict(list)
     for doc_id, text in sorted(docs, key=lambda doc: (-len(doc[1] or ""), id_rank(doc[0]))):
         groups["".join(words_of(text))].append(doc_id)
-    return Counter((doc_id, ids[0], len(ids), place == 0) for ids in groups.values() for place, doc_id in enumerate(ids))
+    return Counter((doc_id, ids[0], len(ids), n == 0) for ids in groups.values() for n, doc_id in enumerate(ids))
 
 
 @pytest.mark.parametrize("digest", [content_hash, lambda content: F.length(content) % 2], ids=["real", "colliding"])

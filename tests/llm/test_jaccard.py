@@ -32,7 +32,8 @@ def drifting_copies(seed, families, vocabulary):
             words = list(draw.choice(members))
             for _ in range(draw.randrange(4)):
                 place = draw.randrange(len(words) + 1)
-                words[place : place + draw.randrange(3)] = words_of(prose(draw.randrange(9), draw.randrange(3), vocabulary))
+                inserted = words_of(prose(draw.randrange(9), draw.randrange(3), vocabulary))
+                words[place : place + draw.randrange(3)] = inserted
             members.append(words)
         texts += map(" ".join, members)
     return list(zip(draw.sample(range(100, 10_000), len(texts)), texts))
@@ -42,7 +43,7 @@ def drifting_copies(seed, families, vocabulary):
     ("similarity", "vocabulary"), [(Similarity(), 5000), (Similarity(words=2, percent=55, most_matches=3), 30)]
 )
 def test_components_equal_those_of_all_pairs(spark, similarity, vocabulary):
-    on_the_threshold = [(20, "a b c d e f g h"), (21, "a b c d e f g h i"), (22, "p q r s t u v"), (23, "p q r s t u v w")]
+    on_the_threshold = enumerate(["a b c d e f g h", "a b c d e f g h i", "p q r s t u v", "p q r s t u v w"], 20)
     docs = [*odd_docs(), *on_the_threshold, *drifting_copies(7, 60, vocabulary)]
     groups = similar_groups(with_clashes(table(spark, docs)), similarity, shard_bytes=20_000)
     assert bag(groups, "doc_id", "n_shingles", "component_id") == brute_force(docs, similarity)

@@ -73,7 +73,8 @@ def test_the_mix_holds_the_planned_words_of_each_document(spark, recipe, plan):
 
 
 def test_sources_without_weight_are_left_out_even_if_the_others_fall_short(spark):
-    weights = spark.createDataFrame([("hot", 1.0), (None, 3.0), ("Z", 0.0), ("unknown", 9.0)], "source string, weight double")
+    listed = [("hot", 1.0), (None, 3.0), ("Z", 0.0), ("unknown", 9.0)]
+    weights = spark.createDataFrame(listed, "source string, weight double")
     mixed = mix(corpus(spark, ROWS), Recipe(weights, volume=50, max_epochs=3)).select("doc_id", "text", "source")
     assert words_by_source(mixed.collect()) == {source: 3 * words_by_source(ROWS)[source] for source in ("hot", None)}
 

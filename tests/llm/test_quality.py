@@ -14,7 +14,8 @@ LABELS = "doc_id long, quality int"
 def example(number):
     """A made-up text and its label; every other one is spoilt on purpose by stuffing, shouting or symbols."""
     words = words_of(prose(number, 20 + number % 150))
-    spoilt = [[word for word in words[:4] for _ in range(30)], [f"{w.upper()}!!" for w in words], [f"{w} |" for w in words]]
+    stuffed = [word for word in words[:4] for _ in range(30)]
+    spoilt = [stuffed, [f"{word.upper()}!!" for word in words], [f"{word} |" for word in words]]
     return (" ".join(words), 1) if number % 2 else (" ".join(random.Random(number).choice(spoilt)), 0)
 
 

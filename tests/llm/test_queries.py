@@ -37,10 +37,12 @@ def test_an_edited_text_is_nearer_than_the_next_one(spark, small_warehouse, text
     rows = queries.fingerprint_likeness(spark, small_warehouse).orderBy(F.desc("doc_id")).collect()
     for row, following in zip(rows, rows[1:] + rows[:1]):
         text, half = texts[row.doc_id], row.n_chars // 2
-        assert row.edited_sha256 == sha256((text[: len(text) - half] + texts[following.doc_id][:half]).encode()).hexdigest()
+        edited = text[: len(text) - half] + texts[following.doc_id][:half]
+        assert row.edited_sha256 == sha256(edited.encode()).hexdigest()
         samples = zip(bytes.fromhex(row.fingerprint), bytes.fromhex(following.fingerprint))
         assert row.near_next == np.mean([one == other for one, other in samples])
-    assert len(rows) == len(texts) and len({(texts[row.doc_id], row.fingerprint) for row in rows}) == len({*texts.values()})
+    assert len(rows) == len(texts)
+    assert len({(texts[row.doc_id], row.fingerprint) for row in rows}) == len(set(texts.values()))
     assert np.mean([row.near_next < 0.3 < row.near_edited < 0.8 for row in rows]) > 0.97
 
 
@@ -56,8 +58,10 @@ def test_license_labels_include_those_of_the_phrases(spark, warehouse):
 def test_pieces_and_token_files_have_the_checksums_of_plain_ids(spark, small_warehouse, texts):
     for piece in queries.packed_pieces(spark, small_warehouse).collect():
         ids = plain_ids(settings.packing_vocabulary(), texts[piece.doc_id])
-        assert (piece.doc_tokens, piece.ids_crc32) == (len(ids), checksum(ids[piece.start : piece.start + piece.length]))
-    expected = Counter((doc_id, checksum(plain_ids(settings.archive_vocabulary(), text))) for doc_id, text in texts.items())
+        assert piece.doc_tokens == len(ids)
+        assert piece.ids_crc32 == checksum(ids[piece.start : piece.start + piece.length])
+    vocabulary = settings.archive_vocabulary()
+    expected = Counter((doc_id, checksum(plain_ids(vocabulary, text))) for doc_id, text in texts.items())
     assert bag(queries.token_file_index(spark, small_warehouse), "doc_id", "ids_crc32") == expected
 
 
@@ -109,9 +113,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, warehouse):
     assert tables[-1].agg(F.sum("length")).first()[0] == tokens
 
 
-@pytest.mark.parametrize(("docs", "packed"), [([], set()), (odd_docs(), {-(2**63), 4, 5, 6, 7, 9, 10, None})], ids=["empty", "odd"])
+@pytest.mark.parametrize(
+    ("docs", "packed"), [([], set()), (odd_docs(), {-(2**63), 4, 5, 6, 7, 9, 10, None})], ids=["empty", "odd"]
+)
 def test_the_pipeline_takes_odd_tables(spark, folder, docs, packed):
-    documents = table(spark, docs).withColumns({"source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")})
+    documents = table(spark, docs).selectExpr("*", "string(NULL) AS source", "bigint(NULL) AS n_chars")
     with_clashes(documents).write.parquet(f"{folder}/documents.parquet")
     documents.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{folder}/labels.parquet")
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == packed

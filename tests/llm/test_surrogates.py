@@ -34,7 +34,8 @@ def shape(value):
 
 @pytest.fixture(scope="module")
 def replaced(spark):
-    return replace_entities(with_clashes(table(spark, [*PRIVATE.items(), (None, PRIVATE[101]), *CLEAN, *odd_docs()])), KEY)
+    docs = [*PRIVATE.items(), (None, PRIVATE[101]), *CLEAN, *odd_docs()]
+    return replace_entities(with_clashes(table(spark, docs)), KEY)
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +78,8 @@ def test_surrogates_are_valid_for_their_type(rows):
 
 def test_names_keep_gender_script_and_coreference(rows):
     she, family, he, *_, doctor = values(rows[104])
-    expected = PRIVATE[104].replace("Maria", she).replace("Quillby", family).replace("John", he).replace("Vantor", doctor)
+    renamed = {"Maria": she, "Quillby": family, "John": he, "Vantor": doctor}
+    expected = re.sub("|".join(renamed), lambda name: renamed[name[0]], PRIVATE[104])
     assert rows[104].text == expected and len({she, family, he, doctor} - set(re.findall(r"\w+", PRIVATE[104]))) == 4
     assert she.lower() in LATIN.female.names and he.lower() in LATIN.male.names
 
