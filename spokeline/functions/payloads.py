@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 )
 
 from spokeline.functions import ColumnOrName, as_column
-from spokeline.functions.numbers import finite
+from spokeline.functions.numbers import INT_MAX, finite
 from spokeline.functions.times import parse_iso_date, parse_iso_timestamp
 from spokeline.schemas import record
 
@@ -24,8 +24,16 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _UNPARSED,
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(INT_MAX)),
 }
 
+# Two limits of Spark's parser have no option: the depth of a value that is read rather than skipped, and the length
+# of a key. No text of up to this many bytes can reach either.
+_HARMLESS_BYTES = 1000
+_IN_STRING = r"""(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_STRING_WITH_SPARE_KEY_END = rf"""("{_IN_STRING}{{0,1000}}+)(?:{_IN_STRING}*+(?="\s*+:)|({_IN_STRING}*+))("?)"""
+_FROM_BRACKET_TO_BRACKET = r"""[\[\]{}](?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)*+"""
+
 # How a value that is neither a string nor an integer begins when Spark's parser hands it over as text.
 _OTHER_JSON = r"""^(?:true|false|["\[{]|-?\d+[.eE])"""
 
@@ -42,8 +50,29 @@ def json_payload(*fields: ColumnOrName) -> Column:
     return F.to_json(F.struct(*fields), {"timeZone": "UTC", "ignoreNullFields": "true"}).cast("binary")
 
 
-def json_members(payload: ColumnOrName, schema: StructType) -> Column:
-    """Parse the keys of `schema` out of a payload, for `typed_member`; all other keys are skipped over.
+def top_level_text(payload: ColumnOrName) -> Column:
+    """The payload as text from which `json_members` can read top-level values, whatever else it holds.
+
+    In a long object, nested values are emptied and overlong keys cut. Of the pieces that begin at each bracket,
+    the kth closing one is back at the top level if 2k brackets come before it.
+    """
+    text = payload_text(payload)
+    pieces = F.regexp_extract_all(_with_short_keys(text), F.lit(_FROM_BRACKET_TO_BRACKET), 0)
+    placed = F.transform(pieces, lambda piece, place: F.struct(piece.alias("text"), place.alias("place")))
+    closing = F.filter(placed, lambda piece: F.substring(piece["text"], 1, 1).isin("]", "}") | (piece["place"] == 0))
+    top_level = F.filter(closing, lambda piece, closed: piece["place"] == 2 * closed)
+    between = F.transform(top_level, lambda piece: F.substr(piece["text"], F.lit(2)))
+    flat = F.concat(F.lit("{"), F.array_join(between, "[]"), F.lit("}"))
+    return F.when(F.length(payload) <= _HARMLESS_BYTES, text).when(json_kind(text) == "object", flat)
+
+
+def _with_short_keys(text: Column) -> Column:
+    shortened = F.regexp_replace(text, _STRING_WITH_SPARE_KEY_END, "$1$2$3")
+    return F.when(F.octet_length(text) <= _HARMLESS_BYTES, text).otherwise(shortened)
+
+
+def json_members(text: ColumnOrName, schema: StructType) -> Column:
+    """Parse the keys of `schema` out of a `top_level_text`, for `typed_member`; all other keys are skipped over.
 
     Numbers are taken as variants, which remember their JSON type, and everything else as text. No value can
     then fail to convert, so the struct is marked as unparsed only if the payload itself is broken.
@@ -52,7 +81,7 @@ def json_members(payload: ColumnOrName, schema: StructType) -> Column:
         field.name: VariantType() if isinstance(field.dataType, NumericType | VariantType) else StringType()
         for field in schema
     }
-    return F.from_json(payload_text(payload), record(**raw, **{_UNPARSED: StringType()}), _STANDARD_JSON)
+    return F.from_json(text, record(**raw, **{_UNPARSED: StringType()}), _STANDARD_JSON)
 
 
 def is_object(members: Column) -> Column:
@@ -60,9 +89,9 @@ def is_object(members: Column) -> Column:
     return members.isNotNull() & members[_UNPARSED].isNull()
 
 
-def json_member(payload: ColumnOrName, key: str) -> Column:
-    """The value under a top-level key, as a variant."""
-    return json_members(payload, record(**{key: VariantType()}))[key]
+def json_member(text: ColumnOrName, key: str) -> Column:
+    """The value under a key of a `top_level_text`, as a variant."""
+    return json_members(text, record(**{key: VariantType()}))[key]
 
 
 def is_json_string(value: ColumnOrName) -> Column:
@@ -70,16 +99,16 @@ def is_json_string(value: ColumnOrName) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
-def typed_member(payload: ColumnOrName, members: Column, field: StructField) -> Column:
-    """One of a payload's `json_members` as its declared type, without coercion: a quoted number is null.
+def typed_member(text: ColumnOrName, members: Column, field: StructField) -> Column:
+    """One of a text's `json_members` as its declared type, without coercion: a quoted number is null.
 
     Text is a string or an integer's digits. Only where it might have been something else, like "true" or
-    "1.5", is the payload parsed again to find out.
+    "1.5", is the text parsed again to find out.
     """
     value, data_type = members[field.name], field.dataType
     if isinstance(data_type, StringType):
         beyond_doubt = value.isNull() | ~value.rlike(_OTHER_JSON)
-        return F.when(beyond_doubt | is_json_string(json_member(payload, field.name)), value)
+        return F.when(beyond_doubt | is_json_string(json_member(text, field.name)), value)
     if isinstance(data_type, TimestampType):
         return parse_iso_timestamp(value)
     if isinstance(data_type, DateType):
@@ -94,12 +123,14 @@ def typed_member(payload: ColumnOrName, members: Column, field: StructField) ->
 def json_kind(text: Column) -> Column:
     """The type of a JSON text's value: object, array, string, number, boolean or null; else "invalid".
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as
-    the first element of an array whose second is a mark that the text can't contain: its own hash.
+    Spark's parser stops after the first value and ignores what follows. The text is therefore followed by a mark
+    that it can't contain, its own hash. Only a single value can stand both as an element and as a member, and in
+    both places it is skipped, which the parser does without recursion.
     """
-    mark = F.xxhash64(text).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", _STANDARD_JSON)
-    kind = F.when(~F.slice(elements, 2, 2).eqNullSafe(F.array(mark)), "invalid")
+    mark = F.xxhash64(text)
+    wrapped = F.format_string('{"element":[%1$s],"member":%1$s,"mark":%2$s}', _with_short_keys(text), mark)
+    is_valid = F.from_json(wrapped, "mark bigint", _STANDARD_JSON)["mark"].eqNullSafe(mark)
+    kind = F.when(text.isNull() | ~is_valid, "invalid")
     opening = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
     for character, name in _KIND_BY_OPENING.items():
         kind = kind.when(opening == character, name)

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from spokeline.errors import SchemaConflictError
 from spokeline.functions import ColumnOrName, as_column
 from spokeline.functions.numbers import finite
-from spokeline.functions.payloads import is_object, json_members, json_payload, typed_member
+from spokeline.functions.payloads import is_object, json_members, json_payload, top_level_text, typed_member
 from spokeline.schemas import Schema, as_struct
 
 
@@ -59,6 +59,7 @@ def decode_messages(messages: DataFrame, schema: Schema) -> DataFrame:
     """
     schema, members = as_struct(schema), F.col("_members")
     complete = is_object(members)
-    fields = (F.when(complete, typed_member("payload", members, field)).alias(field.name) for field in schema)
-    parsed = evaluate_once(messages, "_members", json_members("payload", schema))
+    fields = (F.when(complete, typed_member("_json", members, field)).alias(field.name) for field in schema)
+    readable = evaluate_once(messages, "_json", top_level_text("payload"))
+    parsed = evaluate_once(readable, "_members", json_members("_json", schema))
     return parsed.select(*messages.columns, complete.alias("is_object"), *fields)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from spokeline.functions.payloads import payload_text
 
 _KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_BRACKET_OR_BETWEEN = re.compile(r"""[\[\]{}]|(?:"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++)++""", re.DOTALL)
 
 
 def _shapes(text: Column) -> Column:
@@ -23,10 +25,36 @@ def _shapes(text: Column) -> Column:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not standard JSON")
 
+    def parse_flat(pieces: list[str], nested: list[object]) -> object:
+        """Parse text in which NaN stands for each of the `nested` values. Any further NaN is the text's own."""
+        nested.reverse()
+        return json.loads(
+            "".join(pieces), parse_int=float, parse_constant=lambda found: nested.pop() if nested else refuse(found)
+        )
+
+    def parse_inside_out(document: str) -> object:
+        """Parse each container as it closes, so that depth costs no recursion."""
+        unclosed = [([], [])]
+        for piece in _BRACKET_OR_BETWEEN.findall(document):
+            if piece in ("[", "{"):
+                unclosed.append(([], []))
+            unclosed[-1][0].append(piece)
+            if piece in ("]", "}") and len(unclosed) > 1:
+                value = parse_flat(*unclosed.pop())
+                unclosed[-1][0].append(" NaN ")
+                unclosed[-1][1].append(value)
+        return parse_flat(*unclosed[-1])
+
+    def parse(document: str) -> object:
+        try:
+            return parse_flat([document], [])
+        except RecursionError:
+            return parse_inside_out(document)
+
     def count_values(document: str | None) -> list[tuple[bytes, str, int]]:
         try:
-            pending = [("$", json.loads(document or "", parse_int=float, parse_constant=refuse))]
-        except (ValueError, RecursionError):
+            pending = [("$", parse(document or ""))]
+        except ValueError:
             return [(b"$", "invalid", 1)]
         counts = Counter()
         while pending:

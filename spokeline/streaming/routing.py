@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
-from spokeline.functions.payloads import is_object, json_members
+from spokeline.functions.payloads import is_object, json_members, top_level_text
 from spokeline.functions.times import utc_day
 from spokeline.operators.records import decode_messages, evaluate_once
 from spokeline.schemas import (
@@ -68,7 +68,7 @@ def route_messages(topic: Topic, routes: Routes, run: StreamRun) -> bool:
             routes.winners.append(decode_messages(routed.where(route == "winner"), WINNER_MESSAGE), batch)
             routes.rejects.append(routed.where(~route.isin("trip", "winner")).withColumn("reason", route), batch)
 
-    parsed = evaluate_once(run.messages(topic), "members", json_members("payload", telling_keys))
+    parsed = evaluate_once(run.messages(topic), "members", json_members(top_level_text("payload"), telling_keys))
     return run.for_each_batch(parsed.select(*MESSAGE.names, chosen.alias("route")), write)
 
 

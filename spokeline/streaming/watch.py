@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.payloads import compact_json, is_json_string, json_kind, json_member, payload_text
+from spokeline.functions.payloads import (
+    compact_json,
+    is_json_string,
+    json_kind,
+    json_member,
+    payload_text,
+    top_level_text,
+)
 from spokeline.operators.records import evaluate_once
 from spokeline.schemas import MESSAGE_POSITION
 from spokeline.session import cached
@@ -41,7 +48,7 @@ def inspect_json(messages: DataFrame) -> DataFrame:
     """Per message: the `kind` of JSON it holds or "invalid", that JSON on one line, and its "text" member."""
     text, kind = F.col("_text"), F.col("kind")
     typed = evaluate_once(evaluate_once(messages, "_text", payload_text("payload")), "kind", json_kind(text))
-    noted = evaluate_once(typed, "_note", F.when(kind == "object", json_member("payload", "text")))
+    noted = evaluate_once(typed, "_note", F.when(kind == "object", json_member(top_level_text("payload"), "text")))
     return noted.select(
         *MESSAGE_POSITION,
         kind,
