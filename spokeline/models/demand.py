@@ -8,42 +8,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import present
-from spokeline.functions.times import HOUR, micros, utc_hour
+from spokeline.functions.times import HOUR, micros, seconds_between, utc_hour
 from spokeline.models.features import time_slot
 from spokeline.session import materialize
 
 WEEK = timedelta(weeks=1)
 
 _LEVEL_WEEKS = 4
-_RHYTHM_WEEKS = 16
 # A station's rhythm starts from that of the whole service, with the weight of this many departures.
 _PRIOR_DEPARTURES = 100
 
 
-def hourly_departures(trips: DataFrame, since: datetime, until: datetime) -> DataFrame:
-    """The `departures` per station and hour from `since` up to, but not including, `until`."""
+def hourly_departures(trips: DataFrame, until: datetime) -> DataFrame:
+    """The `departures` per station and hour up to, but not including, `until`."""
     start = F.col("start_date")
-    within = trips.where(present("start_station_id") & (start >= since) & (start < until))
+    within = trips.where(present("start_station_id") & (start < until))
     return within.groupBy("start_station_id", utc_hour(start).alias("hour_start")).agg(F.count("*").alias("departures"))
 
 
-def forecast_week(trips: DataFrame, cutoff: datetime) -> DataFrame:
+def forecast_week(trips: DataFrame, cutoff: datetime, half_life: timedelta = 26 * WEEK) -> DataFrame:
     """A `forecast` for each of the 168 hours from `cutoff`, for the stations used in the four weeks before.
 
     It is the station's recent weekly level times its rhythm, the share of its departures in that hour of a
-    working or weekend day. Only trips before `cutoff`, which must be a full hour, are read.
+    working or weekend day. All trips before `cutoff`, which must be a full hour, shape the rhythm; a trip
+    counts half as much with every `half_life` of age.
     """
     departures = F.col("departures")
     recent = F.when(F.col("hour_start") >= cutoff - _LEVEL_WEEKS * WEEK, departures)
-    history = hourly_departures(trips, cutoff - _RHYTHM_WEEKS * WEEK, cutoff)
-    by_slot = history.groupBy("start_station_id", time_slot("hour_start").alias("slot"))
-    slots = materialize(by_slot.agg(F.sum(departures).alias("departures"), F.sum(recent).alias("recent")), "slots")
+    faded = departures * F.pow(0.5, seconds_between("hour_start", F.lit(cutoff)) / half_life.total_seconds())
+    by_slot = hourly_departures(trips, cutoff).groupBy("start_station_id", time_slot("hour_start").alias("slot"))
+    slots = materialize(by_slot.agg(F.sum(faded).alias("departures"), F.sum(recent).alias("recent")), "slots")
 
     stations = slots.groupBy("start_station_id").agg(
         F.sum(departures).alias("all_departures"), (F.sum("recent") / _LEVEL_WEEKS).alias("level")
     )
     service = slots.groupBy("slot").agg(F.sum(departures).alias("in_slot"))
-    service = service.select("slot", (F.col("in_slot") / slots.agg(F.sum(departures)).scalar()).alias("usual_share"))
+    service = service.withColumn("usual_share", F.try_divide("in_slot", slots.agg(F.sum(departures)).scalar()))
 
     hour_no = F.explode(F.sequence(F.lit(0), F.lit(WEEK // HOUR - 1)))
     hours = (
@@ -62,7 +62,7 @@ def forecast_week(trips: DataFrame, cutoff: datetime) -> DataFrame:
 
 def backtest_week(trips: DataFrame, cutoff: datetime) -> DataFrame:
     """The forecast made at `cutoff` beside the `actual` departures of that week."""
-    actual = hourly_departures(trips, cutoff, cutoff + WEEK)
+    actual = hourly_departures(trips.where(F.col("start_date") >= cutoff), cutoff + WEEK)
     compared = forecast_week(trips, cutoff).join(actual, ["start_station_id", "hour_start"], "left")
     counted = F.coalesce("departures", F.lit(0))
     return compared.select("start_station_id", "hour_start", counted.alias("actual"), "forecast")

@@ -20,7 +20,7 @@ from spokeline.sources.files import replace_parquet
 # Each effect explains what the earlier ones left: its features, and how many trips' worth of evidence it
 # takes to get halfway from no effect to the observed one.
 _EFFECTS = {
-    "overall": (["_all"], 0),
+    "overall": ([], 0),
     "rider": (["_rider", "_round_trip"], 5),
     "origin": (["start_station_id"], 20),
     "distance": (["_one_station", "_other_station"], 1),
@@ -36,7 +36,6 @@ def usable_trips(trips: DataFrame) -> DataFrame:
 def _with_features(trips: DataFrame) -> DataFrame:
     return trips.withColumns(
         {
-            "_all": F.lit(True),
             "_rider": folded("subscription_type"),
             "_round_trip": is_round_trip(),
             "_one_station": F.least(*ROUTE),
@@ -50,7 +49,8 @@ def _add_effect(rows: DataFrame, model: str, name: str) -> DataFrame:
     """Add a saved effect to the column `_fitted`. Values that training never saw have none."""
     features, _ = _EFFECTS[name]
     schema = rows.select(*features, F.lit(0.0).alias("effect")).schema
-    matched = lookup(rows, rows.sparkSession.read.schema(schema).parquet(f"{model}/{name}"), features, "left")
+    effects = rows.sparkSession.read.schema(schema).parquet(f"{model}/{name}")
+    matched = lookup(rows, effects, features, "left") if features else rows.withColumn("effect", effects.scalar())
     return matched.withColumn("_fitted", F.col("_fitted") + F.coalesce("effect", F.lit(0.0))).drop("effect")
 
 
