@@ -13,6 +13,7 @@ from spokeline.functions.numbers import finite, is_finite
 from spokeline.functions.times import DAY, day_start, seconds_between, utc_day
 from spokeline.operators.joins import lookup
 from spokeline.operators.leaders import leaders, top_places
+from spokeline.session import materialize
 
 PERIOD_TYPES = ("week", "month", "year")
 ENTITY_TYPES = ("start_station_id", "end_station_id", "zip_code")
@@ -36,6 +37,7 @@ def bike_day_totals(trips: DataFrame) -> DataFrame:
     totals = trips.groupBy(utc_day("start_date").alias("trip_date"), "bike_id").agg(
         F.count("*").alias("trips"), F.sum(finite("duration")).alias("total_duration")
     )
+    totals = materialize(totals, "totals")
     return lookup(totals, totals.groupBy("trip_date").agg(F.max("total_duration").alias("day_max")), ["trip_date"])
 
 
@@ -120,7 +122,7 @@ def winners_by_time_spent(trips: DataFrame, longest: timedelta = LONGEST_RIDE) -
 
 def rolling_winners(trips: DataFrame, days: int = 7) -> DataFrame:
     """For each day with a trip, the bikes ridden most over the `days` calendar days that end with it."""
-    totals = _bike_days(trips)
+    totals = materialize(_bike_days(trips), "totals")
     windows = (
         totals.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("trip_date", "age").alias("as_of_date"), "bike_id")

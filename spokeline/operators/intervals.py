@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spokeline.functions.times import DAY, HOUR, period_number, seconds_between, shifted
 from spokeline.operators.joins import lookup
 from spokeline.operators.running import largest, running, smallest, total
+from spokeline.session import materialize
 
 
 def merge_spans(spans: DataFrame, key: str, first: str, last: str, gap: timedelta, sums: Sequence[str]) -> DataFrame:
@@ -34,6 +35,7 @@ def coverage(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
     between periods and the `extent` from the first start to the last end.
     """
     starts = spans.groupBy(key, start).agg(F.max(end).alias(end), F.sum(seconds_between(start, end)).alias("summed"))
+    starts = materialize(starts, "starts")
     reached = running(starts, [key], [start], period_number(start, DAY), before={"reach": largest(end)})
     gap = F.when(F.col(start) > F.col("reach"), seconds_between("reach", start))
     extent = seconds_between(F.min(start), F.max(end))

@@ -36,14 +36,16 @@ def matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     (key,) = keys.columns
     # Joining on a generated column keeps the optimizer from moving the join below the filter.
     probed = rows.withColumn("_probe", F.explode(F.array(key)))
-    wanted = keys.select(F.col(key).cast(rows.schema[key].dataType).alias("_probe"))
-    words = min(key_count // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
-    if key_count <= words * _MOST_KEYS_PER_FILTER_WORD:
-        probed = probed.where(_might_be_among(wanted, "_probe", words))
-    return probed.join(wanted, "_probe", "left_semi").drop("_probe")
+    wanted = keys.select(F.col(key).cast(dict(rows.dtypes)[key]).alias("_probe"))
+    return probed.where(might_be_among(wanted, key_count)).join(wanted, "_probe", "left_semi").drop("_probe")
 
 
-def _might_be_among(keys: DataFrame, key: str, words: int) -> Column:
+def might_be_among(keys: DataFrame, key_count: int) -> Column:
+    """A condition on the column that `keys` has, under the same type: true for all those keys, and for few others."""
+    (key,) = keys.columns
+    words = min(key_count // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
+    if key_count > words * _MOST_KEYS_PER_FILTER_WORD:
+        return F.lit(True)
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
     first, second, third = (

@@ -7,26 +7,24 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeline.operators.joins import lookup
-from spokeline.session import materialize
+from spokeline.operators.joins import lookup, matching
+from spokeline.session import materialize, materialize_and_measure
 
 _COPIES_PER_BLOCK = 2**16
 _BUCKET_BITS = 12
 
 
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """The rows with a `copy_no` that tells equal ones apart, whatever order they came in.
+def _numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row as many times as it has `copies`, with a `copy_no` that tells them apart.
 
-    Equal rows are counted and then generated again. A row with very many copies is first cut into blocks,
-    which are spread over the cluster.
+    A row with very many copies is first cut into blocks, which are spread over the cluster.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     many = F.col("copies") > _COPIES_PER_BLOCK
     block_starts = F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1, F.lit(_COPIES_PER_BLOCK))
     spread = counted.where(many).withColumn("first_copy", F.explode(block_starts)).repartition("first_copy")
     blocks = counted.where(~many).withColumn("first_copy", F.lit(0)).unionByName(spread)
     last_copy = F.least("copies", F.col("first_copy") + _COPIES_PER_BLOCK) - 1
-    return blocks.select(*rows.columns, F.explode(F.sequence("first_copy", last_copy)).alias("copy_no"))
+    return blocks.withColumn("copy_no", F.explode(F.sequence("first_copy", last_copy))).drop("copies", "first_copy")
 
 
 def stratified_sample(rows: DataFrame, stratum: str, share: float, seed: int) -> DataFrame:
@@ -35,13 +33,17 @@ def stratified_sample(rows: DataFrame, stratum: str, share: float, seed: int) ->
     Every row gets a lot, hashed from the seed, its values and its number among its copies, and the lowest
     lots are drawn. The sample therefore doesn't depend on how the input is ordered or split. A histogram
     of the lots finds the buckets that hold the lowest, so only those are sorted, each on its own.
+
+    The draw is made on 128-bit hashes of the rows. A second pass over `rows` then picks up the drawn ones.
     """
     if not 0 < share <= 1:
         raise ValueError(f"The share must be above 0 and at most 1, not {share}")
     exact_share = Fraction(share).limit_denominator(10**9)
     # The hash passes over nulls, so without the flags (a, null) and (null, a) would share their lot.
-    null_flags = (F.col(name).isNull() for name in rows.columns)
-    lots = _numbered_copies(rows).withColumn("lot", F.xxhash64(F.lit(seed), *rows.columns, *null_flags, "copy_no"))
+    values = [*rows.columns, *(F.col(name).isNull() for name in rows.columns)]
+    hashed = rows.withColumn("row_hash", F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in "ab")))
+    counted = materialize(hashed.groupBy(stratum, "row_hash").agg(F.count("*").alias("copies")), "hashes")
+    lots = _numbered_copies(counted).withColumn("lot", F.xxhash64(F.lit(seed), "row_hash", "copy_no"))
     lots = lots.withColumn("bucket", F.shiftright("lot", 64 - _BUCKET_BITS))
 
     buckets = Window.partitionBy(stratum).orderBy("bucket")
@@ -55,6 +57,9 @@ def stratified_sample(rows: DataFrame, stratum: str, share: float, seed: int) ->
         .select(stratum, "bucket", still_wanted.alias("quota"), (size / drawn).alias("weight"))
         .where(F.col("quota") > 0)
     )
-    place = F.row_number().over(Window.partitionBy(stratum, "bucket").orderBy("lot", *rows.columns))
+    place = F.row_number().over(Window.partitionBy(stratum, "bucket").orderBy("lot", "row_hash"))
     candidates = lookup(lots, materialize(quotas, "quotas"), [stratum, "bucket"]).withColumn("place", place)
-    return candidates.where(F.col("place") <= F.col("quota")).select(*rows.columns, "weight")
+    winning = candidates.where(F.col("place") <= F.col("quota")).select("row_hash", "weight")
+    winning, measured = materialize_and_measure(winning, "lots")
+    fetched = matching(hashed, winning.select("row_hash").distinct(), measured["rows"]).distinct()
+    return fetched.join(winning, "row_hash").select(*rows.columns, "weight")
