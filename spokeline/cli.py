@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 from itertools import permutations
 from typing import Any, Literal, get_args, get_origin
@@ -37,6 +38,7 @@ def _add_run_options(parser: argparse.ArgumentParser, time_limit: float | None)
     options.add_argument("--start", type=Start, choices=list(Start), default=Start.EARLIEST, help="first run only")
     options.add_argument("--follow", action="store_true", help="keep running instead of stopping when drained")
     options.add_argument("--time-limit", type=_time_limit, default=time_limit, help="seconds or 'none' (%(default)s)")
+    options.add_argument("--batch-bytes", type=int, help="input per micro-batch (16 MiB for each core)")
 
 
 def _settings(annotation: Any) -> dict[str, Any]:
@@ -99,7 +101,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = vars(build_parser().parse_args(arguments))
     command = given.pop("command")
     if "checkpoint" in given:
-        given["run"] = StreamRun(*(given.pop(name) for name in ("checkpoint", "start", "follow", "time_limit")))
+        given["run"] = StreamRun(*(given.pop(option.name) for option in fields(StreamRun)))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session()

@@ -9,11 +9,11 @@ from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 from spokeline.functions import absent, present
 from spokeline.functions.times import utc_day
 from spokeline.operators.days import distinct_days, on_days
-from spokeline.operators.joins import lookup
+from spokeline.operators.joins import lookup, might_be_among
 from spokeline.operators.leaders import daily_winners
 from spokeline.operators.lines import parse_csv_lines
 from spokeline.schemas import LINE_POSITION, TRIP, TRIP_COLUMNS, WINNER, WINNER_KEY, with_fields
-from spokeline.session import cached
+from spokeline.session import cached, materialize_and_measure
 from spokeline.sources.batches import BatchId
 from spokeline.sources.drops import LineSource
 from spokeline.sources.files import read_parquet
@@ -78,11 +78,22 @@ def merge_files(source: LineSource, ledger: KeyedTable, quarantine: KeyedTable)
         ledger.upsert(_amendments(parsed))
 
 
-def _days_touched(ledger: KeyedTable, new: DataFrame) -> DataFrame:
-    """The days that gain one of the new trips, or lose a trip that these replace."""
+def days_touched(ledger: KeyedTable, new: DataFrame) -> DataFrame:
+    """The days that gain one of the new trips, or lose a trip that these replace.
+
+    The ledger's ids are scanned, but only those that pass a Bloom filter of the new ones go any further.
+    """
+    ids, measured = materialize_and_measure(new.select("id").distinct(), "ids")
+    suspects = ledger.distinct("trip_date", key_filter=might_be_among(ids, measured["rows"]))
     # Catalyst would push a semi-join below the distinct, which is what shrinks a much repeated id.
-    replaced = lookup(ledger.distinct("trip_date"), new.select("id").distinct(), ["id"])
-    return new.select("trip_date").union(replaced.select("trip_date")).distinct()
+    return new.select("trip_date").union(lookup(suspects, ids, ["id"]).select("trip_date")).distinct()
+
+
+def trips_on_days(ledger: KeyedTable, days: list[int]) -> DataFrame:
+    """The ledger's trips on some days. Amendments are merged only for ids that have ever been on one of them."""
+    chosen = on_days("trip_date", days)
+    ids, measured = materialize_and_measure(ledger.stored_keys(chosen), "ids")
+    return ledger.read(might_be_among(ids, measured["rows"])).where(chosen)
 
 
 def refresh_winners(source: LineSource, ledger: KeyedTable, winners: KeyedTable, run: StreamRun) -> bool:
@@ -93,10 +104,10 @@ def refresh_winners(source: LineSource, ledger: KeyedTable, winners: KeyedTable,
         # Once the ledger has the batch it no longer shows which days lost a trip, so they are saved first.
         if not ledger.holds(batch):
             with cached(_amendments(parse_csv_lines(source.batch_lines(files), TRIP))) as new:
-                touched.save(_days_touched(ledger, new), batch)
+                touched.save(days_touched(ledger, new), batch)
                 ledger.upsert(new, batch)
         days = distinct_days(touched.after(batch), "trip_date")
-        recomputed = daily_winners(ledger.read().where(on_days("trip_date", days)))
+        recomputed = daily_winners(trips_on_days(ledger, days))
         winners.replace(winners.read(on_days("max_date", days)), recomputed, batch)
 
-    return run.for_each_batch(source.stream(), refresh)
+    return run.for_each_batch(source.stream(run.bytes_per_batch(ledger.spark)), refresh)

@@ -21,6 +21,7 @@ from spokeline.sources.files import (
     replace_parquet,
     require_no_conflict,
     schema_differences,
+    stored_parts,
     write_csv,
     write_parquet,
 )
@@ -90,16 +91,18 @@ def unify_archives(
 ) -> dict[str, list[Difference]]:
     """Write archives whose types have drifted as one table of the declared types; return how each differed.
 
-    `stored_as` says whether a row's folder held bike_id as "text" or "integer". Values that can't be
+    `stored_as` says whether a row's file held bike_id as "text" or "integer". Values that can't be
     converted become null; in strict mode any conflict of types fails the job before it writes.
     """
-    report = {folder: schema_differences(spark, folder, TRIP) for folder in folders}
+    parts = {folder: stored_parts(spark, folder) for folder in folders}
+    report = {folder: schema_differences(parts[folder], TRIP) for folder in folders}
     for folder, differences in report.items():
         for difference in differences:
             log.info("%s: %s", folder, difference)
         if strict:
             require_no_conflict(folder, differences)
-    write_parquet(reduce(DataFrame.unionByName, (_as_trips(spark.read.parquet(folder)) for folder in folders)), target)
+    converted = (_as_trips(part) for folder in folders for part in parts[folder])
+    write_parquet(reduce(DataFrame.unionByName, converted), target)
     return report
 
 

@@ -11,7 +11,6 @@ from spokeline.functions.text import join_fields, split_fields
 from spokeline.operators.leaders import daily_sole_winners, daily_winners, daily_winners_by_sql
 from spokeline.operators.lines import check_trip_lines, require_good_lines
 from spokeline.schemas import LINE_POSITION, TEXT_BIKE_TRIP, WINNER, WINNER_COLUMNS, with_fields
-from spokeline.session import cached
 from spokeline.sources import filesystem
 from spokeline.sources.drops import LineSource
 from spokeline.sources.files import read_csv, read_text, replace_parquet, write_csv, write_text
@@ -49,15 +48,19 @@ def write_sole_winners(spark: SparkSession, source: LineSource, report: str, qua
     go there with their file, number and fault. Either way an existing `report` fails it without changes.
     """
     filesystem.require_free(spark, report)
-    lines = check_trip_lines(source.lines())
-    bad_text = F.when(present("fault"), F.col("line_text")).alias("line_text")
-    with cached(lines.select(*LINE_POSITION, bad_text, "fault", "start_date", "bike_id", "duration")) as checked:
-        if quarantine is None:
-            require_good_lines(checked)
-        else:
-            replace_parquet(checked.where(present("fault")).select(*LINE_POSITION, "line_text", "fault"), quarantine)
-        winners = daily_sole_winners(checked.where(absent("fault")))
-        write_text(winners.select(join_fields(*WINNER_COLUMNS)), report)
+
+    def digest(lines: DataFrame) -> DataFrame:
+        checked = check_trip_lines(lines.withColumn("is_header", F.col("line_text") == source.first_line()))
+        bad_text = F.when(present("fault"), F.col("line_text"))
+        return checked.withColumn("line_text", bad_text).drop("field_count", "end_date")
+
+    checked = source.lines(digest).where("NOT is_header")
+    if quarantine is None:
+        require_good_lines(checked)
+    else:
+        replace_parquet(checked.where(present("fault")).select(*LINE_POSITION, "line_text", "fault"), quarantine)
+    winners = daily_sole_winners(checked.where(absent("fault")))
+    write_text(winners.select(join_fields(*WINNER_COLUMNS)), report)
 
 
 def read_sole_winners(spark: SparkSession, report: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from spokeline.errors import BadInputError
 from spokeline.functions import present
 from spokeline.functions.numbers import parse_number
-from spokeline.functions.text import is_blank, parse_field, split_fields
-from spokeline.functions.times import parse_timestamp
+from spokeline.functions.text import is_blank, non_empty, parse_field, split_fields
+from spokeline.functions.times import DROP_TIME_FORMAT, parse_timestamp
 from spokeline.operators.records import evaluate_once, flatten_struct
 from spokeline.schemas import LINE_POSITION, TRIP_COLUMNS, record
 from spokeline.session import materialize
@@ -20,14 +20,28 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # Extra fields are ignored, but the parser fails on a line that has more. Each file allocates this many.
-    "maxColumns": "100000",
 }
 
+_CSV_FIELD = r"""(?:"(?:[^"]++|"")*+")?[^,]*+,?"""
 
-def as_text_fields(schema: StructType) -> StructType:
-    """`schema` with every field as text: the form in which CSV is split before its fields are typed."""
-    return record(**dict.fromkeys(schema.names, StringType()))
+
+def with_csv_fields(lines: DataFrame, schema: StructType, time_format: str = DROP_TIME_FORMAT) -> DataFrame:
+    """Add the fields of `schema`, read by position from `line_text`. Empty, missing and unreadable ones are null.
+
+    Only lines with a quote need the CSV parser. It fails on very many fields, so it isn't shown the extra ones.
+    """
+    has_quotes, count = F.col("line_text").contains('"'), len(schema)
+    as_text = record(**{f"field{position}": StringType() for position in range(count)})
+    wanted = F.regexp_extract("line_text", f"^(?:{_CSV_FIELD}){{{count}}}", 0)
+    unquoted = F.when(has_quotes, F.from_csv(wanted, as_text.simpleString(), CSV_DIALECT))
+    parsed = evaluate_once(lines, "_quoted", unquoted)
+    quoted = F.array(*(f"_quoted.{name}" for name in as_text.names))
+    split = evaluate_once(parsed, "_fields", F.when(has_quotes, quoted).otherwise(F.split("line_text", ",", count + 1)))
+    typed = (
+        parse_field(non_empty(F.get("_fields", position)), field.dataType, time_format).alias(field.name)
+        for position, field in enumerate(schema)
+    )
+    return split.select(*lines.columns, *typed)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -42,16 +56,17 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """The data lines with the fields of `schema` added, typed exactly as the CSV file reader types them."""
-    fields = F.from_csv("line_text", as_text_fields(schema).simpleString(), CSV_DIALECT)
-    split = evaluate_once(data_lines(lines), "_fields", fields)
-    typed = (parse_field(F.col("_fields")[field.name], field.dataType).alias(field.name) for field in schema)
-    return split.select(*lines.columns, *typed)
+    return with_csv_fields(data_lines(lines), schema)
+
+
+def first_line(lines: DataFrame) -> Column:
+    """The text of the very first line of the first file."""
+    return lines.orderBy(*LINE_POSITION).select("line_text").limit(1).scalar()
 
 
 def drop_header_lines(lines: DataFrame) -> DataFrame:
     """Drop every line that equals the very first line of the first file."""
-    first = lines.orderBy(*LINE_POSITION).select("line_text").limit(1)
-    return lines.where(F.col("line_text") != first.scalar())
+    return lines.where(F.col("line_text") != first_line(lines))
 
 
 def check_trip_lines(lines: DataFrame) -> DataFrame:
@@ -60,7 +75,7 @@ def check_trip_lines(lines: DataFrame) -> DataFrame:
     Lines are split at every comma, so a quoted comma shifts the fields after it. A fault is "short" (too
     few fields) or the name of a field that can't be read; it is null for a good line.
     """
-    split = evaluate_once(drop_header_lines(lines), "_fields", split_fields("line_text"))
+    split = evaluate_once(lines, "_fields", split_fields("line_text"))
     field = {name: F.get("_fields", position) for position, name in enumerate(TRIP_COLUMNS)}
     values = F.struct(
         F.size("_fields").alias("field_count"),

@@ -92,7 +92,7 @@ def relay_trip_files(spark: SparkSession, folder: str, topic: Topic, write: Batc
     """
     producer, consumer = run.branch("producer"), run.branch("consumer")
     documents = trip_documents(topic, consumer)
-    publishing = producer.launch_batches(trip_file_payloads(spark, folder), topic.publish)
+    publishing = producer.launch_batches(trip_file_payloads(spark, folder, run), topic.publish)
     if run.follow:
         return run.finish(publishing, consumer.launch_batches(documents, write))
     published = producer.finish(publishing)

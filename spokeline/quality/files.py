@@ -9,9 +9,10 @@ from spokeline.functions import absent
 from spokeline.functions.text import is_blank
 from spokeline.functions.times import utc_day
 from spokeline.operators.joins import lookup
-from spokeline.operators.lines import check_trip_lines, parse_csv_lines, require_good_lines
+from spokeline.operators.lines import check_trip_lines, drop_header_lines, require_good_lines, with_csv_fields
 from spokeline.operators.running import running, total
 from spokeline.schemas import LINE_POSITION, TRIP, TRIP_COLUMNS
+from spokeline.session import materialize
 from spokeline.sources.drops import LineSource
 
 _LINES_PER_SLICE_BITS = 16
@@ -19,63 +20,48 @@ _LINES_PER_SLICE_BITS = 16
 
 def check_lines(source: LineSource, strict: bool = False) -> DataFrame:
     """Try a strict load without writing: each line's typed values and `fault`. Strict mode fails on the first."""
-    checked = check_trip_lines(source.lines())
+    checked = check_trip_lines(drop_header_lines(source.lines()))
     if strict:
         require_good_lines(checked)
     return checked.drop("arrived_at", "line_text")
 
 
 def _contents(lines: DataFrame) -> DataFrame:
-    """Per file: its `line_count`, its arrival, `header_ok` and a `fingerprint` of its lines in their order.
+    """Per file, from one pass: its lines and trips, its arrival, `header_ok` and a `fingerprint` of its lines in order.
 
     The fingerprint is 128 bits of hashes of (position, line), combined in any order, so no task has to see
     a whole file and no text is shuffled.
     """
     halves = ("high", "low")
-    hashed = lines.select(
+    facts = with_csv_fields(lines, TRIP).select(
         *LINE_POSITION,
         "arrived_at",
-        F.when(~is_blank("line_text"), F.col("line_no")).alias("filled_line_no"),
-        (F.col("line_text") == ",".join(TRIP_COLUMNS)).alias("is_header"),
+        (~is_blank("line_text")).alias("is_filled"),
+        (F.col("line_text") == ",".join(TRIP_COLUMNS)).alias("names_columns"),
+        (absent("duration") | absent("start_date") | absent("bike_id")).alias("is_unusable"),
+        utc_day("start_date").alias("day"),
         *(F.xxhash64(F.lit(half), "line_text").alias(half) for half in halves),
     )
+    counts = {"position": total(F.lit(1)), "filled": total(F.col("is_filled").cast("int"))}
     slices = F.shiftright("line_no", _LINES_PER_SLICE_BITS)
-    numbered = running(hashed, ["file_name"], ["line_no"], slices, through={"position": total(F.lit(1))})
+    numbered = running(materialize(facts, "lines"), ["file_name"], ["line_no"], slices, through=counts)
+    is_trip = F.col("is_filled") & (F.col("filled") > 1)
     return numbered.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
+        F.bool_or(F.col("names_columns") & (F.col("filled") == 1)).alias("header_ok"),
+        F.count_if(is_trip).alias("trips"),
+        F.count_if(is_trip & F.col("is_unusable")).alias("unusable"),
+        F.min(F.when(is_trip, F.col("day"))).alias("first_day"),
+        F.max(F.when(is_trip, F.col("day"))).alias("last_day"),
         F.min("arrived_at").alias("arrived_at"),
-        F.min_by("is_header", "filled_line_no").eqNullSafe(True).alias("header_ok"),
         F.struct(*(F.bit_xor(F.xxhash64("position", half)).alias(half) for half in halves)).alias("fingerprint"),
     )
 
 
 def file_report(lines: DataFrame) -> DataFrame:
     """Per file: whether its header is right, its trips, how many are unusable, their days and what it copies."""
-    contents = _contents(lines)
+    contents = materialize(_contents(lines), "files")
     originals = contents.groupBy("fingerprint").agg(F.min(F.struct("arrived_at", "file_name")).alias("original"))
-    unusable = absent("duration") | absent("start_date") | absent("bike_id")
-    trips = (
-        parse_csv_lines(lines, TRIP)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("trips"),
-            F.count_if(unusable).alias("unusable"),
-            utc_day(F.min("start_date")).alias("first_day"),
-            utc_day(F.max("start_date")).alias("last_day"),
-        )
-    )
-    return (
-        lookup(contents, originals, ["fingerprint"])
-        .join(trips, "file_name", "left")
-        .fillna(0, ["trips", "unusable"])
-        .select(
-            "file_name",
-            "line_count",
-            "header_ok",
-            "trips",
-            "unusable",
-            "first_day",
-            "last_day",
-            F.nullif(F.col("original.file_name"), F.col("file_name")).alias("copy_of"),
-        )
-    )
+    copy_of = F.nullif(F.col("original.file_name"), F.col("file_name"))
+    compared = lookup(contents, originals, ["fingerprint"]).withColumn("copy_of", copy_of)
+    return compared.drop("arrived_at", "fingerprint", "original")

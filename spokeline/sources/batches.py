@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -21,6 +21,9 @@ FORMAT_OPTIONS = {
 
 NUMBER_WIDTH = 10
 
+# Lets one scan read several folders that are each partitioned on their own.
+ACROSS_FOLDERS = {"ignoreInvalidPartitionPaths": "true"}
+
 
 @dataclass(frozen=True)
 class BatchId:
@@ -61,12 +64,31 @@ class BatchFolders:
         """Whether this batch has been added before."""
         return batch is not None and any(filesystem.names_descending(self.spark, self.path, f"*-{batch}"))
 
-    def add(self, writer: DataFrameWriter, batch: BatchId | None = None, kind: str = "rows") -> None:
-        """Save `writer` as the next subfolder."""
+    def add(
+        self, writer: DataFrameWriter, batch: BatchId | None = None, kind: str = "rows", parts: Iterable[str] = ()
+    ) -> None:
+        """Save `writer` as the next subfolder, in which the folders `parts` exist even if they get no rows."""
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
         writer.save(draft)
+        for part in parts:
+            filesystem.make_folder(self.spark, f"{draft}/{part}")
         name = f"{self.last_number() + 1:0{NUMBER_WIDTH}d}-{kind}" + (f"-{batch}" if batch else "")
         filesystem.move_into_place(self.spark, draft, f"{self.path}/{name}")
+        filesystem.claim(f"{self.path}/{name}")
+
+    def expire(self, needed: Iterable[str]) -> None:
+        """Remove this run's subfolders that aren't `needed`, except each stream's last, which may come again."""
+        needed, streams = set(needed), set()
+        for name in list(self.newest_first()):
+            stream = tuple(name.split("-")[2:-1])
+            if name not in needed and (not stream or stream in streams):
+                filesystem.discard_if_own(self.spark, f"{self.path}/{name}")
+            streams.add(stream)
+
+
+def kind_of(name: str) -> str:
+    """The kind in the name of one of the `BatchFolders`."""
+    return name.split("-")[1]
 
 
 @dataclass(frozen=True)

@@ -11,12 +11,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from spokeline.operators.versions import latest_per_key
-from spokeline.schemas import Schema, as_struct
+from spokeline.schemas import Schema, as_struct, with_fields
 from spokeline.sources.batches import BatchId
 from spokeline.sources.index import DOCUMENT_ID, with_document_id
-from spokeline.sources.topics import Start
+from spokeline.sources.topics import Start, messages_in
 
 _CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
@@ -28,7 +29,7 @@ def _as_declared(rows: DataFrame, schema: Schema) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. The option `maxOffsetsPerTrigger` bounds a micro-batch."""
+    """A Kafka topic. Its batches are bounded in messages, which the option `maxOffsetsPerTrigger` sets directly."""
 
     spark: SparkSession
     servers: str
@@ -42,9 +43,11 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return self._as_messages(self.spark.read.load(format="kafka", subscribe=self.name, **self._options))
 
-    def stream(self, checkpoint: str, start: Start = Start.EARLIEST) -> DataFrame:
+    def stream(self, checkpoint: str, start: Start = Start.EARLIEST, bytes_per_batch: int | None = None) -> DataFrame:
         subscription = {"subscribe": self.name, "startingOffsets": Start(start).value}
-        return self._as_messages(self.spark.readStream.load(format="kafka", **subscription, **self._options))
+        if bytes_per_batch:
+            subscription["maxOffsetsPerTrigger"] = str(messages_in(bytes_per_batch))
+        return self._as_messages(self.spark.readStream.load(format="kafka", **subscription | self._options))
 
     @property
     def _options(self) -> dict[str, str]:
@@ -62,7 +65,11 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class CassandraTable:
-    """A Cassandra table whose primary key is `keys`. `version` decides within a write, and then the last write."""
+    """A Cassandra table whose primary key is `keys`.
+
+    `version` decides within a write. Its first column, a time, is sent as each row's write time and so decides
+    between writes; of two writes with the same time, Cassandra keeps the greater value.
+    """
 
     spark: SparkSession
     keyspace: str
@@ -73,8 +80,9 @@ class CassandraTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        latest = _as_declared(latest_per_key(rows, self.keys, self.version), self.schema)
-        latest.write.save(format=_CASSANDRA_FORMAT, mode="append", **self._options)
+        latest = latest_per_key(rows, self.keys, self.version).withColumn("written_at", F.unix_micros(self.version[0]))
+        timed = _as_declared(latest, with_fields(as_struct(self.schema), written_at=LongType()))
+        timed.write.save(format=_CASSANDRA_FORMAT, mode="append", writetime="written_at", **self._options)
 
     def read(self) -> DataFrame:
         return _as_declared(self.spark.read.load(format=_CASSANDRA_FORMAT, **self._options), self.schema)

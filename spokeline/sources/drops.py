@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokeline.operators.lines import first_line
 from spokeline.schemas import LINE
 from spokeline.session import materialize
-from spokeline.sources.files import DROP_STREAM_OPTIONS, relative_file_name
+from spokeline.sources.files import file_stream_options, relative_file_name
+
+# Replaces each row's `line_text` by what a job needs of it, keeping all rows and all other columns.
+Digest = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(lines: DataFrame) -> DataFrame:
+    return lines
 
 
 class LineSource(Protocol):
     """Supplies rows of (file_name, line_no, arrived_at, line_text)."""
 
-    def lines(self) -> DataFrame:
-        """Every line that is there now."""
+    def lines(self, digest: Digest = _unchanged) -> DataFrame:
+        """Every line that is there now. Numbering lines may cost a copy of them, which a `digest` keeps small."""
 
-    def stream(self) -> DataFrame:
+    def first_line(self) -> Column:
+        """The text of the very first line of the first file."""
+
+    def stream(self, bytes_per_batch: int | None = None) -> DataFrame:
         """A stream of whole files, whose batches `batch_lines` turns into lines."""
 
     def batch_lines(self, batch: DataFrame) -> DataFrame:
@@ -33,11 +45,17 @@ class DropFolder:
     spark: SparkSession
     path: str
 
-    def lines(self) -> DataFrame:
-        return self.batch_lines(self._located(self.spark.read.text(self.path, recursiveFileLookup=True)))
+    def lines(self, digest: Digest = _unchanged) -> DataFrame:
+        return self.batch_lines(digest(self._located(self.spark.read.text(self.path, recursiveFileLookup=True))))
+
+    def first_line(self) -> Column:
+        openings = self._located(self.spark.read.text(self.path, recursiveFileLookup=True)).where("split_start = 0")
+        counted = openings.withColumn("line_no", F.monotonically_increasing_id())
+        firsts = counted.groupBy("uri").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
+        return first_line(firsts.select(relative_file_name(self.spark, self.path, "uri").alias("file_name"), "first.*"))
 
-    def stream(self) -> DataFrame:
-        return self._located(self.spark.readStream.load(self.path, "text", **DROP_STREAM_OPTIONS))
+    def stream(self, bytes_per_batch: int | None = None) -> DataFrame:
+        return self._located(self.spark.readStream.load(self.path, "text", **file_stream_options(bytes_per_batch)))
 
     def batch_lines(self, batch: DataFrame) -> DataFrame:
         """Number the lines without bringing a file together in one task.
@@ -56,7 +74,7 @@ class DropFolder:
         )
         line_no = (F.col("counter") + F.col("shift")).alias("line_no")
         placed = counted.join(materialize(shifts, "splits"), ["uri", "split_start"])
-        return placed.select("file_name", line_no, "arrived_at", "line_text")
+        return placed.select("file_name", line_no, *batch.drop("uri", "split_start").columns)
 
     @staticmethod
     def _located(text: DataFrame) -> DataFrame:
@@ -75,11 +93,15 @@ class LineArchive:
     spark: SparkSession
     path: str
 
-    def lines(self) -> DataFrame:
-        return self.spark.read.schema(LINE).parquet(self.path, recursiveFileLookup=True)
+    def lines(self, digest: Digest = _unchanged) -> DataFrame:
+        return digest(self.spark.read.schema(LINE).parquet(self.path, recursiveFileLookup=True))
+
+    def first_line(self) -> Column:
+        return first_line(self.lines())
 
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.load(self.path, "parquet", LINE, **DROP_STREAM_OPTIONS)
+    def stream(self, bytes_per_batch: int | None = None) -> DataFrame:
+        """A file's lines may lie in any of the table's files, so a batch takes all new ones, however large."""
+        return self.spark.readStream.load(self.path, "parquet", LINE, **file_stream_options())
 
     def batch_lines(self, batch: DataFrame) -> DataFrame:
         return batch.select(*LINE.names)

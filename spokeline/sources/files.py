@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spokeline.errors import SchemaConflictError
 from spokeline.functions import ColumnOrName
-from spokeline.functions.text import non_empty, on_one_line, parse_field
+from spokeline.functions.text import non_empty, on_one_line
 from spokeline.functions.times import DROP_TIME_FORMAT
-from spokeline.operators.lines import CSV_DIALECT, as_text_fields
+from spokeline.operators.lines import CSV_DIALECT, with_csv_fields
 from spokeline.schemas import Schema, as_struct
 from spokeline.sources import filesystem
 
-_CSV_INPUT = CSV_DIALECT | {"header": "true", "recursiveFileLookup": "true"}
-
-# By default a file stream passes over a file dated a week before the newest, as a late copy may well be.
-DROP_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# The CSV reader is there to skip headers and blank lines in files that it splits. It is given a separator and a
+# quote that no line can hold, and so hands over whole lines.
+_WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "\n", "recursiveFileLookup": "true"}
 
 # Stored types that the Parquet reader widens to a declared one without loss.
 _WIDENS_TO = {"bigint": {"int", "smallint", "tinyint"}, "int": {"smallint", "tinyint"}, "double": {"float"}}
@@ -48,15 +48,20 @@ def relative_file_name(spark: SparkSession, folder: str, uri: ColumnOrName = "_m
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
+def file_stream_options(bytes_per_batch: int | None = None, files_per_batch: int | None = None) -> dict[str, str]:
+    """Options for a stream of files. A batch has one file at least; a limit on files replaces that on bytes."""
+    # By default a file stream passes over a file dated a week before the newest, as a late copy may well be.
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    if files_per_batch:
+        return options | {"maxFilesPerTrigger": str(files_per_batch)}
+    return options | {"maxBytesPerTrigger": str(bytes_per_batch)} if bytes_per_batch else options
+
+
 def with_file_count(rows: DataFrame, files: int | None) -> DataFrame:
     """Spread rows evenly over `files` output files. None keeps their partitioning and saves the shuffle."""
     return rows if files is None else rows.repartition(files)
 
 
-def _typed_fields(schema: StructType, time_format: str) -> list[Column]:
-    return [parse_field(field.name, field.dataType, time_format).alias(field.name) for field in schema]
-
-
 def read_csv(spark: SparkSession, path: str, schema: Schema, time_format: str = DROP_TIME_FORMAT) -> DataFrame:
     """Read CSV files by position under `schema`. Large files are split between tasks.
 
@@ -64,7 +69,8 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, time_format: str =
     null, extra ones are ignored, and no row is dropped for its content. Times are UTC.
     """
     schema = as_struct(schema)
-    return spark.read.load(path, "csv", as_text_fields(schema), **_CSV_INPUT).select(_typed_fields(schema, time_format))
+    lines = spark.read.load(path, "csv", "line_text string", **_WHOLE_LINES)
+    return with_csv_fields(lines, schema, time_format).drop("line_text")
 
 
 def stream_csv(
@@ -72,13 +78,14 @@ def stream_csv(
     folder: str,
     schema: Schema,
     time_format: str = DROP_TIME_FORMAT,
-    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Read each CSV file that appears in `folder` once, as `read_csv` does, adding its `file_name`."""
     schema = as_struct(schema)
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    fields = spark.readStream.load(folder, "csv", as_text_fields(schema), **_CSV_INPUT | DROP_STREAM_OPTIONS | limit)
-    return fields.select(*_typed_fields(schema, time_format), relative_file_name(spark, folder).alias("file_name"))
+    options = _WHOLE_LINES | file_stream_options(bytes_per_batch)
+    lines = spark.readStream.load(folder, "csv", "line_text string", **options)
+    named = lines.withColumn("file_name", relative_file_name(spark, folder))
+    return with_csv_fields(named, schema, time_format).select(*schema.names, "file_name")
 
 
 def write_csv(rows: DataFrame, path: str, files: int | None = None, time_format: str = DROP_TIME_FORMAT) -> None:
@@ -102,12 +109,30 @@ def write_text(lines: DataFrame, path: str, files: int | None = None) -> None:
         with_file_count(lines, files).write.text(draft)
 
 
-def schema_differences(spark: SparkSession, path: str, schema: Schema) -> list[Difference]:
-    """How the Parquet files at `path` differ from `schema`, going by one file's footer."""
-    stored = dict(spark.read.parquet(path).dtypes)
+def stored_parts(spark: SparkSession, *paths: str) -> list[DataFrame]:
+    """Parquet files under the schemas of all their footers: as one part, or as several if their types disagree.
+
+    A Spark job merges the footers. Where it can't, the files are halved until it can, keeping each write's together.
+    """
+    try:
+        return [spark.read.parquet(*paths, mergeSchema=True)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    files = paths if len(paths) > 1 else spark.read.parquet(*paths).inputFiles()
+    files = sorted(files, key=lambda file: re.sub(r"part-\d+", "", file))
+    return stored_parts(spark, *files[: len(files) // 2]) + stored_parts(spark, *files[len(files) // 2 :])
+
+
+def schema_differences(parts: list[DataFrame], schema: Schema) -> list[Difference]:
+    """Every way in which any of the `stored_parts` differs from `schema`."""
     declared = {field.name: field.dataType.simpleString() for field in as_struct(schema)}
-    columns = (Difference(name, stored.get(name), declared.get(name)) for name in declared | stored)
-    return [column for column in columns if column.stored != column.declared]
+    columns = (
+        Difference(name, stored.get(name), declared.get(name))
+        for stored in (dict(part.dtypes) for part in parts)
+        for name in declared | stored
+    )
+    return [column for column in dict.fromkeys(columns) if column.stored != column.declared]
 
 
 def require_no_conflict(path: str, differences: list[Difference]) -> None:
@@ -118,8 +143,8 @@ def require_no_conflict(path: str, differences: list[Difference]) -> None:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read Parquet under `schema`. A conflicting type fails at once, even in a column that the job won't read."""
-    require_no_conflict(path, schema_differences(spark, path, schema))
+    """Read Parquet under `schema`. A conflicting type in any file fails at once, even in an unused column."""
+    require_no_conflict(path, schema_differences(stored_parts(spark, path), schema))
     return spark.read.schema(schema).parquet(path).select(*as_struct(schema).names)
 
 

@@ -1,4 +1,7 @@
-"""The few file operations that jobs need, on any file system that Hadoop can reach. None of them deletes."""
+"""The few file operations that jobs need, on any file system that Hadoop can reach.
+
+Nothing here deletes a file or folder unless this very run has made it.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,8 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 class Usage(NamedTuple):
     """How much a folder holds."""
@@ -85,6 +90,19 @@ def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"Could not move {draft} to {path}; is another job writing there?")
 
 
+def claim(path: str) -> None:
+    """Note that this run has just made what lies at `path`."""
+    _made_in_this_run.add(path)
+
+
+def discard_if_own(spark: SparkSession, path: str) -> None:
+    """Remove what lies at `path` if this run has made it. What earlier runs left is for their owner to expire."""
+    if path in _made_in_this_run:
+        _made_in_this_run.remove(path)
+        file_system, target = resolve(spark, path)
+        file_system.delete(target, True)
+
+
 @contextmanager
 def drafting(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden path to write to, which becomes `path` if the block succeeds. Fails if `path` exists.

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Callable, Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from spokeline.errors import BadInputError
 from spokeline.operators.joins import lookup
 from spokeline.operators.records import conform
 from spokeline.operators.versions import latest_per_key
 from spokeline.schemas import Schema, as_struct, with_fields
 from spokeline.sources import filesystem
-from spokeline.sources.batches import FORMAT_OPTIONS, BatchFolders, BatchId, no_rows
+from spokeline.sources.batches import ACROSS_FOLDERS, FORMAT_OPTIONS, BatchFolders, BatchId, kind_of, no_rows
 
-_SNAPSHOT = "snapshot"
+# Kinds of folder that hold current rows rather than changes: of the whole table, or of some of its partitions.
+_SNAPSHOT, _PARTITIONS = "snapshot", "partitions"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITES_BETWEEN_COMPACTIONS = 16
 _CHANGED_SHARE_WORTH_COMPACTING = 0.2
-_MOST_CHANGE_FOLDERS = 1024
+_MOST_CHANGE_FOLDERS = 256
 
 
 class KeyedStore(Protocol):
@@ -33,13 +37,22 @@ class KeyedStore(Protocol):
         """The current rows."""
 
 
+class _Layout(NamedTuple):
+    """The folders that make up a table now: its `base` and, newest first, the `changes` made since."""
+
+    base: list[str]
+    changes: list[str]
+
+
 @dataclasses.dataclass(frozen=True)
 class KeyedTable:
     """A keyed table on files, in which a write costs as much as its own rows and not as much as the table.
 
     The files directly in `path` are the rows that the table starts with, so an existing folder can be adopted
     as it is. Each write adds a folder under `_changes`, and `read` lays those over the base. Once they are
-    a sizeable share of it they are folded into a new base. Earlier folders are then ignored, never deleted.
+    a sizeable share of it they are folded into a new base. If the table is partitioned by one of its keys, the
+    changed partitions are instead folded on their own every few writes. A run removes the folders that it made and
+    has superseded twice, which leaves readers time to finish; those of earlier runs are ignored.
 
     Among the rows of a key the greatest `version` wins, whenever it was written, and then the latest write.
     Columns named in `counters` are added up instead. Null is a key like any other.
@@ -58,20 +71,42 @@ class KeyedTable:
         """The current rows, or those whose keys pass a filter. Rows that no change touches are not regrouped."""
         return self._overlay(F.lit(True) if key_filter is None else key_filter, lambda rows: rows)
 
-    def distinct(self, *columns: str) -> DataFrame:
+    def distinct(self, *columns: str, key_filter: Column) -> DataFrame:
         """The distinct keys and values of `columns`. A key that an adopted base repeats shrinks before any join."""
-        return self._overlay(F.lit(True), lambda rows: rows.select(*self.keys, *columns).distinct())
+        return self._overlay(key_filter, lambda rows: rows.select(*self.keys, *columns).distinct())
+
+    def stored_keys(self, condition: Column) -> DataFrame:
+        """The key of every stored row that meets a condition, superseded or not. This is a plain scan."""
+        base, changes = (self._load(paths, as_struct(self.schema)) for paths in self._layout())
+        return base.union(changes).where(condition).select(*self.keys)
 
     def as_stored(self) -> KeyedTable:
         """This table under the schema of its newest files. Unlike `read`, it fails if there is no table."""
-        base_path, change_paths = self._current_folders()
-        newest = change_paths[0] if change_paths else base_path or self.path
-        schema = self.spark.read.load(newest, self.file_format).drop("_write", "_live").schema
+        if not filesystem.exists(self.spark, self.path):
+            raise BadInputError(f"There is no table at {self.path}")
+        base, changes = self._layout()
+        newest = next((path for path in [*changes, *base] if path == self.path or self._visible_names(path)), None)
+        if newest is None:
+            return self
+        schema = self._load([newest], None).drop("_write", "_live").schema
         return dataclasses.replace(self, schema=schema, version=[name for name in self.version if name in schema.names])
 
+    def existing(self) -> KeyedTable:
+        """This table, after making sure that one with its columns is there: a wrong path is no empty table."""
+        self._conformed(no_rows(self.spark, self.as_stored().schema))
+        return self
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Start the table afresh as exactly `rows`, which must not be read from it."""
-        self._base_writer(self._conformed(rows)).save(self.path, mode="overwrite", partitionOverwriteMode="static")
+        """In one step, start the table afresh as exactly `rows`. If that fails, the table stays as it was."""
+        writer = self._writer(self._conformed(rows))
+        if filesystem.exists(self.spark, self.path):
+            self._changes.add(writer, kind=_SNAPSHOT)
+            self._expire(self._layout())
+            return
+        with filesystem.drafting(self.spark, self.path) as draft:
+            writer.save(draft)
+        for name in self._visible_names(self.path):
+            filesystem.claim(f"{self.path}/{name}")
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Write `rows`, unless `batch` was written before. Without a version or counters, keys must not repeat."""
@@ -94,8 +129,16 @@ class KeyedTable:
         return self._changes.holds(batch)
 
     def compact(self) -> None:
-        """Fold all changes into a new base, after which a read is a plain scan."""
-        self._changes.add(self._base_writer(self.read()), kind=_SNAPSHOT)
+        """Fold all changes into the base, after which a read is a plain scan."""
+        before = self._layout()
+        if self.partition_by in self.keys and self._is_partitioned(before.base):
+            parts = {name for path in before.changes for name in self._visible_names(path)}
+            value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+            changed = value.isin([unquote(name.partition("=")[2]) for name in parts])
+            self._changes.add(self._writer(self.read(changed)), kind=_PARTITIONS, parts=parts)
+        else:
+            self._changes.add(self._writer(self.read()), kind=_SNAPSHOT)
+        self._expire(before, self._layout())
 
     @property
     def _changes(self) -> BatchFolders:
@@ -104,13 +147,13 @@ class KeyedTable:
     def _overlay(self, wanted: Column, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Lay the changes over the base, after `reduce` has been applied to each."""
         schema = as_struct(self.schema)
-        base_path, change_paths = self._current_folders()
-        base = self._load([base_path], schema).where(wanted) if base_path else no_rows(self.spark, schema)
+        base_paths, change_paths = self._layout()
+        base = self._load(base_paths, schema).where(wanted)
         if not change_paths:
             return reduce(base)
         changes = self._load(change_paths, with_fields(schema, _write=LongType(), _live=BooleanType())).where(wanted)
         changed_keys = changes.select(*self.keys)
-        if base_path and (self.version or self.counters):
+        if base_paths and (self.version or self.counters):
             # A base row without a version can't win, so an adopted table is not searched for rivals.
             contenders = base if self.counters else base.where(F.col(self.version[-1]).isNotNull())
             rivals = lookup(contenders, changed_keys, self.keys, "left_semi")
@@ -119,19 +162,24 @@ class KeyedTable:
         untouched = lookup(reduce(base), changed_keys, self.keys, "left_anti")
         return untouched.unionByName(reduce(latest.where("_live").drop("_write", "_live")))
 
-    def _current_folders(self) -> tuple[str | None, list[str]]:
-        """The base, if there is one, and the changes made since."""
-        changes = []
+    def _layout(self) -> _Layout:
+        if not filesystem.exists(self.spark, self._changes.path):
+            return _Layout([self.path] if filesystem.exists(self.spark, self.path) else [], [])
+        changes, patches, whole = [], [], self.path
         for name in self._changes.newest_first():
             folder = f"{self._changes.path}/{name}"
-            if name.split("-")[1] == _SNAPSHOT:
-                return folder, changes
-            changes.append(folder)
-        if changes:
-            has_base = any(filesystem.names_descending(self.spark, self.path, "[!_.]*"))
-        else:
-            has_base = filesystem.exists(self.spark, self.path)
-        return self.path if has_base else None, changes
+            if kind_of(name) == _SNAPSHOT:
+                whole = folder
+                break
+            if kind_of(name) == _PARTITIONS:
+                patches.append(folder)
+            elif not patches:
+                changes.append(folder)
+        if not patches:
+            has_rows = any(filesystem.names_descending(self.spark, whole, "[!_.]*"))
+            return _Layout([whole] if has_rows else [], changes)
+        newest = {name: folder for folder in [whole, *reversed(patches)] for name in self._visible_names(folder)}
+        return _Layout([f"{folder}/{name}" for name, folder in newest.items()], changes)
 
     def _add(self, changes: DataFrame, batch: BatchId | None) -> None:
         if self._changes.holds(batch):
@@ -145,25 +193,47 @@ class KeyedTable:
             self.compact()
 
     def _is_worth_compacting(self) -> bool:
-        """Whether the base is not partitioned yet, or the changes have grown large or many."""
-        base_path, change_paths = self._current_folders()
-        if self.partition_by and not any(filesystem.names_descending(self.spark, base_path or self.path, "*=*")):
+        """Whether only changed partitions are rewritten, the base has none yet, or the changes are large or many."""
+        layout = self._layout()
+        if self.partition_by and (self.partition_by in self.keys or not self._is_partitioned(layout.base)):
             return True
-        base_size = filesystem.usage(self.spark, base_path).bytes if base_path else 0
-        changed_size = sum(filesystem.usage(self.spark, path).bytes for path in change_paths)
-        return changed_size >= base_size * _CHANGED_SHARE_WORTH_COMPACTING or len(change_paths) >= _MOST_CHANGE_FOLDERS
+        base_size, changed_size = (sum(filesystem.usage(self.spark, path).bytes for path in paths) for paths in layout)
+        are_many = len(layout.changes) >= _MOST_CHANGE_FOLDERS
+        return are_many or changed_size >= base_size * _CHANGED_SHARE_WORTH_COMPACTING
+
+    def _expire(self, *layouts: _Layout) -> None:
+        """Remove what this run has written and none of the `layouts` reads."""
+        paths = [path for layout in layouts for paths in layout for path in paths]
+        inside = f"{self._changes.path}/"
+        needed = [path.removeprefix(inside).partition("/")[0] for path in paths if path.startswith(inside)]
+        self._changes.expire([*needed, next(self._changes.newest_first()), *self._newest_snapshot()])
+        if len(needed) == len(paths):
+            for name in self._visible_names(self.path):
+                filesystem.discard_if_own(self.spark, f"{self.path}/{name}")
+
+    def _newest_snapshot(self) -> list[str]:
+        """Even when nothing in it is current any more, it hides the older folders."""
+        return [name for name in self._changes.newest_first() if kind_of(name) == _SNAPSHOT][:1]
+
+    def _is_partitioned(self, base: list[str]) -> bool:
+        return base != [self.path] or any(filesystem.names_descending(self.spark, self.path, "*=*"))
+
+    def _visible_names(self, folder: str) -> list[str]:
+        return list(filesystem.names_descending(self.spark, folder, "[!_.]*"))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """`rows` in the table's columns and types. Rows without a version lose to any row that has one."""
         return conform(rows, self.schema, optional=self.version)
 
-    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.load(paths, self.file_format, schema, **FORMAT_OPTIONS[self.file_format]).to(schema)
+    def _load(self, paths: list[str], schema: StructType | None) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, schema)
+        partitioned = ACROSS_FOLDERS | {"basePath": self.path} if self.partition_by else {}
+        rows = self.spark.read.load(paths, self.file_format, schema, **FORMAT_OPTIONS[self.file_format], **partitioned)
+        return rows.to(schema) if schema else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-
-    def _base_writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.partition_by is None:
-            return self._writer(rows)
-        return self._writer(rows.hint("rebalance", self.partition_by)).partitionBy(self.partition_by)
+        writer = rows.write
+        if self.partition_by:
+            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        return writer.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])

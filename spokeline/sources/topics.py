@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from enum import StrEnum
 from typing import Protocol
 
@@ -14,16 +13,21 @@ from spokeline.errors import BadInputError
 from spokeline.schemas import MESSAGE, MESSAGE_POSITION
 from spokeline.sources import filesystem
 from spokeline.sources.batches import NUMBER_WIDTH, AppendTable, BatchFolders, BatchId
+from spokeline.sources.files import file_stream_options
 
 # monotonically_increasing_id() counts a task's rows in its low 33 bits.
 _OFFSETS_PER_PUBLICATION = 2**33
 
-# A smaller topic is decoded sooner than it is shuffled to idle cores, and a larger one is split as it is read.
-_BYTES_WORTH_SPREADING = range(2**20, 2**28)
+_STORED_BYTES_PER_MESSAGE = 64
 
 _PUBLICATION_IN_PATH = rf"/(\d{{{NUMBER_WIDTH}}})-[^/]*/[^/]*$"
 
 
+def messages_in(stored_bytes: int) -> int:
+    """About how many messages take up so many bytes in compressed files; one at least."""
+    return stored_bytes // _STORED_BYTES_PER_MESSAGE + 1
+
+
 class Start(StrEnum):
     """Where a consumer without a checkpoint begins: before the backlog or after it."""
 
@@ -34,13 +38,15 @@ class Start(StrEnum):
 class Topic(Protocol):
     """Holds messages of (partition_no, offset_no, sent_at, payload)."""
 
+    spark: SparkSession
+
     def publish(self, payloads: DataFrame, batch: BatchId | None = None) -> None:
         """Append one message per `payload`, at least once."""
 
     def read(self) -> DataFrame:
         """Every message that is there now."""
 
-    def stream(self, checkpoint: str, start: Start = Start.EARLIEST) -> DataFrame:
+    def stream(self, checkpoint: str, start: Start = Start.EARLIEST, bytes_per_batch: int | None = None) -> DataFrame:
         """The messages for the consumer that owns `checkpoint`. `start` counts only on its first start."""
 
 
@@ -75,23 +81,17 @@ class FileTopic:
     def read(self) -> DataFrame:
         return self._spread(AppendTable(self.spark, self.path, MESSAGE).read())
 
-    def stream(self, checkpoint: str, start: Start = Start.EARLIEST) -> DataFrame:
+    def stream(self, checkpoint: str, start: Start = Start.EARLIEST, bytes_per_batch: int | None = None) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):
             filesystem.make_folder(self.spark, self.path)
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        messages = self.spark.readStream.load(self.path, "parquet", MESSAGE, recursiveFileLookup=True, **limit)
+        options = file_stream_options(bytes_per_batch, self.files_per_batch)
+        messages = self.spark.readStream.load(self.path, "parquet", MESSAGE, **options)
         if skipped := self._skipped_publications(checkpoint, Start(start)):
             # A condition on the path alone is applied to the file listing, so the backlog is never opened.
             publication = F.regexp_extract("_metadata.file_path", _PUBLICATION_IN_PATH, 1)
             messages = messages.where(publication.try_cast("bigint") > skipped).select(*MESSAGE.names)
         return self._spread(messages)
 
-    def fitted_to_cores(self) -> FileTopic:
-        """This topic with `tasks` set, if the files that it has now would leave cores idle."""
-        files, size = filesystem.usage(self.spark, self.path)
-        cores = self.spark.sparkContext.defaultParallelism
-        return replace(self, tasks=cores) if files < cores and size in _BYTES_WORTH_SPREADING else self
-
     def _spread(self, messages: DataFrame) -> DataFrame:
         return messages.repartition(self.tasks, *MESSAGE_POSITION) if self.tasks else messages
 
@@ -107,4 +107,5 @@ class FileTopic:
         return int(mark)
 
     def _has_only_publications(self) -> bool:
-        return all(re.search(_PUBLICATION_IN_PATH, file) for file in self.read().inputFiles())
+        stray = ~F.col("_metadata.file_path").rlike(_PUBLICATION_IN_PATH)
+        return AppendTable(self.spark, self.path, MESSAGE).read().where(stray).isEmpty()

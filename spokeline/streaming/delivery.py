@@ -79,4 +79,5 @@ def match_deliveries(files: LineSource, topic: Topic, matches: KeyedTable, run:
                 matches.upsert(counted.withColumns(stored), batch)
 
     messages = run.trips(topic, "id").where(present("id")).select("id", "sent_at")
-    return run.for_each_batch(files.stream().unionByName(messages, allowMissingColumns=True), update)
+    lines = files.stream(run.bytes_per_batch(matches.spark))
+    return run.for_each_batch(lines.unionByName(messages, allowMissingColumns=True), update)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from spokeline.functions import absent, present
-from spokeline.functions.times import period_number, shifted
+from spokeline.functions.times import micros, period_number, shifted
+from spokeline.operators.joins import might_be_among
 from spokeline.operators.records import decode_messages
 from spokeline.schemas import (
     MESSAGE,
@@ -24,7 +25,8 @@ from spokeline.session import cached
 from spokeline.sources.batches import AppendTable, BatchId
 from spokeline.sources.keyed import KeyedTable
 from spokeline.sources.topics import Topic
-from spokeline.streaming.runs import BatchWriter, CarriedState, StreamRun
+from spokeline.streaming.ordering import TimedLog, for_each_in_order
+from spokeline.streaming.runs import BatchWriter, StreamRun
 
 REDELIVERY_HORIZON = timedelta(hours=24)
 
@@ -47,23 +49,25 @@ def store_trips(topic: Topic, write: BatchWriter, run: StreamRun) -> bool:
     return run.for_each_batch(trip_documents(topic, run), write)
 
 
-def _sightings(messages: DataFrame, remembered: DataFrame, horizon: timedelta) -> DataFrame:
-    """Per payload and period of length `horizon`: its `first` message, and whether that one `is_new`.
+def _sightings(messages: DataFrame, horizon: timedelta) -> DataFrame:
+    """Per payload and period of length `horizon`: its `first` message, and the `sent_at` of its last.
 
     Any later message in the same period is a redelivery, so even a payload that floods the topic is down
     to one row per period before the shuffle.
     """
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-    periods = (
+    return (
         messages.where(present("payload"))
         .groupBy(digest, period_number("sent_at", horizon).alias("period"))
-        .agg(F.min(F.struct(*MESSAGE_ORDER, "payload")).alias("first"), F.max("sent_at").alias("last_sent_at"))
+        .agg(F.min(F.struct(*MESSAGE_ORDER, "payload")).alias("first"), F.max("sent_at").alias("sent_at"))
     )
+
+
+def _first_deliveries(sightings: DataFrame, remembered: DataFrame, horizon: timedelta) -> DataFrame:
     earlier = Window.partitionBy("digest").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    repeats = F.col("first.sent_at") <= shifted(F.max("last_sent_at").over(earlier), horizon)
-    return periods.unionByName(remembered, allowMissingColumns=True).withColumn(
-        "is_new", present("first") & ~F.coalesce(repeats, F.lit(False))
-    )
+    repeats = F.col("first.sent_at") <= shifted(F.max("sent_at").over(earlier), horizon)
+    judged = sightings.unionByName(remembered, allowMissingColumns=True).withColumn("repeats", repeats)
+    return judged.where(present("first") & ~F.col("repeats").eqNullSafe(True)).select("first.*")
 
 
 def store_trips_once(
@@ -72,19 +76,27 @@ def store_trips_once(
     """Like `store_trips`, without redeliveries and without messages that are no trips.
 
     A redelivery has the same bytes as a message, kept or not, sent at most `horizon` before it. Every
-    repeat thus extends the horizon, which `dropDuplicatesWithinWatermark` would not do. Only digests are
-    remembered, and only while they can still match. Batches must come in the order of sending.
+    repeat thus extends the horizon, which `dropDuplicatesWithinWatermark` would not do. Messages count in the
+    order of sending, however they are read. Each batch logs its own digests once; earlier ones are scanned while
+    they can still match, and shuffled only if they pass a Bloom filter of the batch's.
     """
-    recent = CarriedState(spark, f"{run.checkpoint}/recent-payloads", "digest binary, last_sent_at timestamp")
+    digests = TimedLog(spark, f"{run.checkpoint}/recent-payloads", "digest binary, sent_at timestamp")
 
     def store(messages: DataFrame, batch: BatchId) -> None:
-        with cached(_sightings(messages, recent.before(batch), horizon)) as sightings:
-            trips = decode_messages(sightings.where("is_new").select("first.*"), TEXT_BIKE_TRIP)
+        if digests.holds(batch):
+            return
+        with cached(_sightings(messages, horizon)) as sightings:
+            count, earliest = sightings.agg(F.count("*"), F.unix_micros(F.min("first.sent_at"))).first()
+            if not count:
+                return
+            oldest_useful = earliest - micros(horizon)
+            remembered = digests.since(oldest_useful).where(might_be_among(sightings.select("digest"), count))
+            trips = decode_messages(_first_deliveries(sightings, remembered, horizon), TEXT_BIKE_TRIP)
             write(trips.where(~is_undecodable()), batch)
-            oldest_useful = sightings.agg(shifted(F.max("last_sent_at"), -horizon)).scalar()
-            recent.save(sightings.where(F.col("last_sent_at") >= oldest_useful).select("digest", "last_sent_at"), batch)
+            digests.append(sightings, batch)
+        digests.forget_before(oldest_useful)
 
-    return run.for_each_batch(run.messages(topic), store)
+    return for_each_in_order(topic, run, store)
 
 
 def newest_trips_collection(spark: SparkSession, path: str) -> KeyedTable:

@@ -16,22 +16,21 @@ from spokeline.streaming.runs import StreamRun
 LOADED_TRIP = with_fields(TRIP, file_name=StringType(), run_no=IntegerType())
 
 
-def trip_file_payloads(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def trip_file_payloads(spark: SparkSession, folder: str, run: StreamRun) -> DataFrame:
     """A stream of one JSON payload per row of every CSV file that appears in `folder`."""
-    trips = stream_csv(spark, folder, TEXT_BIKE_TRIP, files_per_batch=files_per_batch)
+    trips = stream_csv(spark, folder, TEXT_BIKE_TRIP, bytes_per_batch=run.bytes_per_batch(spark))
     return encode_messages(trips.select(*TRIP_COLUMNS))
 
 
-def publish_trip_files(
-    spark: SparkSession, folder: str, topic: Topic, run: StreamRun, files_per_batch: int | None = None
-) -> bool:
+def publish_trip_files(spark: SparkSession, folder: str, topic: Topic, run: StreamRun) -> bool:
     """Publish the rows of arriving CSV files, at least once. A finished file is not read again."""
-    return run.for_each_batch(trip_file_payloads(spark, folder, files_per_batch), topic.publish)
+    return run.for_each_batch(trip_file_payloads(spark, folder, run), topic.publish)
 
 
 def load_trip_files(spark: SparkSession, folder: str, table: str, run: StreamRun, run_no: int) -> bool:
     """Append the trips of the files that no earlier run has read to a Parquet table, with file and run."""
-    return run.to_parquet(stream_csv(spark, folder, TRIP).withColumn("run_no", F.lit(run_no)), table)
+    trips = stream_csv(spark, folder, TRIP, bytes_per_batch=run.bytes_per_batch(spark))
+    return run.to_parquet(trips.withColumn("run_no", F.lit(run_no)), table)
 
 
 def loaded_files(spark: SparkSession, table: str) -> DataFrame:

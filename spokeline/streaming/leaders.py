@@ -15,12 +15,14 @@ from spokeline.functions.times import HOUR, period_number, utc_day
 from spokeline.operators.days import distinct_days, on_days
 from spokeline.operators.joins import lookup
 from spokeline.operators.leaders import as_winners, daily_ride_totals, leaders
+from spokeline.operators.records import decode_messages
 from spokeline.operators.running import running, total
-from spokeline.schemas import MESSAGE_ORDER, WINNER, WINNER_KEY, with_fields
+from spokeline.schemas import MESSAGE_ORDER, TEXT_BIKE_TRIP, WINNER, WINNER_KEY, only_fields, with_fields
 from spokeline.session import cached
 from spokeline.sources.batches import AppendTable, BatchId
 from spokeline.sources.keyed import KeyedStore, KeyedTable
 from spokeline.sources.topics import Topic
+from spokeline.streaming.ordering import for_each_in_order
 from spokeline.streaming.runs import StreamRun
 
 _RIDE_FIELDS = ("start_date", "bike_id", "duration")
@@ -79,7 +81,7 @@ def _progress(rides: DataFrame, earlier: DataFrame, records: DataFrame) -> DataF
 def alert_on_records(topic: Topic, stored_winners: KeyedStore, alerts: AppendTable, run: StreamRun) -> bool:
     """Append an alert for the first message that takes a bike's daily total above the day's stored record.
 
-    An alert is never repeated or withdrawn. Batches must come in the order of sending.
+    An alert is never repeated or withdrawn. Messages count in the order of sending, however they are read.
     """
     totals = KeyedTable(
         alerts.spark,
@@ -90,7 +92,9 @@ def alert_on_records(topic: Topic, stored_winners: KeyedStore, alerts: AppendTab
         partition_by="trip_date",
     )
 
-    def update(rides: DataFrame, batch: BatchId) -> None:
+    def update(messages: DataFrame, batch: BatchId) -> None:
+        trips = decode_messages(messages, only_fields(TEXT_BIKE_TRIP, *_RIDE_FIELDS)).where(present(*_RIDE_FIELDS))
+        rides = trips.select(utc_day("start_date").alias("trip_date"), "bike_id", "duration", *MESSAGE_ORDER)
         with cached(rides):
             earlier = totals.read(on_days("trip_date", distinct_days(rides, "trip_date")))
             with cached(_progress(rides, earlier, _daily_records(stored_winners.read()))) as progress:
@@ -99,6 +103,4 @@ def alert_on_records(topic: Topic, stored_winners: KeyedStore, alerts: AppendTab
                 alerts.append(raised.withColumnRenamed("sent_at", "alerted_at"), batch)
                 totals.upsert(progress.withColumn("alerts", present("alert").cast("int")), batch)
 
-    trips = run.trips(topic, *_RIDE_FIELDS).where(present(*_RIDE_FIELDS))
-    rides = trips.select(utc_day("start_date").alias("trip_date"), "bike_id", "duration", *MESSAGE_ORDER)
-    return run.for_each_batch(rides, update)
+    return for_each_in_order(topic, run, update)

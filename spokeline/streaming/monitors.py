@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.errors import BadInputError
 from spokeline.functions import present
-from spokeline.functions.times import HOUR, seconds_between, shifted, utc_hour
-from spokeline.schemas import MESSAGE
+from spokeline.functions.times import HOUR, seconds_between, shifted, utc_day, utc_hour
 from spokeline.session import cached
 from spokeline.sources.batches import AppendTable, BatchId
 from spokeline.sources.keyed import KeyedTable
@@ -29,41 +26,38 @@ def is_on_time() -> Column:
 
 
 def station_windows_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Departures and ride time per station in one-hour windows that begin every quarter hour."""
-    columns = "window_start timestamp, start_station_id string, trips bigint, total_duration double"
-    return KeyedTable(spark, path, columns, ["window_start", "start_station_id"])
+    """Departures and ride time per station in one-hour windows that begin every quarter hour, laid out by day."""
+    columns = "window_start timestamp, start_station_id string, trips bigint, total_duration double, day date"
+    keys = ["window_start", "start_station_id", "day"]
+    return KeyedTable(spark, path, columns, keys, counters=["trips", "total_duration"], partition_by="day")
 
 
-def track_station_windows(
-    topic: Topic, windows: KeyedTable, untimely: AppendTable, run: StreamRun, disorder: timedelta = HOUR
-) -> bool:
+def current_windows(windows: KeyedTable) -> DataFrame:
+    """One row per window and station of `station_windows_table`."""
+    return windows.read().drop("day")
+
+
+def track_station_windows(topic: Topic, windows: KeyedTable, untimely: AppendTable, run: StreamRun) -> bool:
     """Keep `station_windows_table` current, open windows included; trips not on time go to `untimely`.
 
-    The watermark trails by the reporting deadline plus `disorder`, the most by which messages may be read
-    out of the order of sending. It thus frees old windows without dropping a trip that is on time. If the
-    topic breaks that bound the run fails, and the table must be rebuilt with a larger one.
+    Each batch adds its own counts to the table. No window is ever closed, so messages may be read in any order;
+    a watermark would drop the trips of a partition that lags behind.
     """
-    trips = run.trips(topic, "start_date", "start_station_id", "duration")
-    departures = trips.where(present("start_date", "start_station_id"))
-    counts = (
-        departures.where(is_on_time())
-        .withWatermark("start_date", f"{math.ceil((REPORTING_DEADLINE + disorder).total_seconds())} seconds")
-        .groupBy(F.window("start_date", "1 hour", "15 minutes"), "start_station_id")
-        .agg(F.count("*").alias("trips"), F.sum("duration").alias("total_duration"))
-        .withColumn("window_start", F.col("window.start"))
-    )
-    reason = F.when(F.col("sent_at") < F.col("start_date"), "early").otherwise("late").alias("reason")
-    counting = run.branch("windows").launch_updates(counts, windows)
-    setting_aside = run.branch("untimely").launch_batches(
-        departures.where(~is_on_time()).select(*MESSAGE.names, reason), untimely.append
-    )
+    reason = F.when(F.col("sent_at") < F.col("start_date"), "early").otherwise("late")
 
-    def require_nothing_dropped() -> None:
-        batches = filter(None, [counting.lastProgress]) if counting.isActive else counting.recentProgress
-        if any(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
-            raise BadInputError(f"Messages were more than {disorder} out of order, so closed windows miss trips")
+    def update(departures: DataFrame, batch: BatchId) -> None:
+        with cached(departures):
+            counts = (
+                departures.where(is_on_time())
+                .groupBy(F.window("start_date", "1 hour", "15 minutes"), "start_station_id")
+                .agg(F.count("*").alias("trips"), F.sum("duration").alias("total_duration"))
+                .withColumns({"window_start": F.col("window.start"), "day": utc_day("window.start")})
+            )
+            windows.upsert(counts, batch)
+            untimely.append(departures.where(~is_on_time()).withColumn("reason", reason), batch)
 
-    return run.finish(counting, setting_aside, check=require_nothing_dropped)
+    trips = run.trips(topic, "start_date", "start_station_id", "duration")
+    return run.for_each_batch(trips.where(present("start_date", "start_station_id")), update)
 
 
 def topic_health_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -4,8 +4,6 @@ Each replays an archived topic from its beginning into new outputs in the shared
 once the topic is drained.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,6 @@ from spokeline.sources.winners import rejects_table, winners_table
 from spokeline.streaming import bikes, delivery, documents, ingest, leaders, monitors, routing, watch, winners
 from spokeline.streaming.runs import SCHEDULED_RUN_SECONDS, replay
 
-_FILES_PER_BOUNDED_BATCH = 1000
-
 
 def _new_rejects(spark: SparkSession) -> AppendTable:
     return rejects_table(spark, scratch_path(spark, "rejects"))
@@ -72,7 +68,7 @@ def json_stream_inspect(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def stream_bounded_run(spark: SparkSession, warehouse: str) -> DataFrame:
     """The offsets of the trip topic, accounted for from an archive that was filled in time-limited runs."""
-    topic = replace(archived_topic(spark, warehouse, "trip_messages"), files_per_batch=_FILES_PER_BOUNDED_BATCH)
+    topic = archived_topic(spark, warehouse, "trip_messages")
     archive, run = scratch_path(spark, "archive"), replay(spark, SCHEDULED_RUN_SECONDS)
     while not ingest.archive_topic(topic, archive, run):
         continue
@@ -134,7 +130,7 @@ def stream_station_windows(spark: SparkSession, warehouse: str) -> DataFrame:
     topic = archived_topic(spark, warehouse, "trip_messages")
     windows = monitors.station_windows_table(spark, scratch_path(spark, "windows"))
     monitors.track_station_windows(topic, windows, _new_rejects(spark), replay(spark))
-    return windows.read()
+    return monitors.current_windows(windows)
 
 
 def stream_topic_health(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -24,6 +24,7 @@ BatchWriter = Callable[[DataFrame, BatchId], None]
 # How long a scheduled consumer runs before it stops and reports its topic as undrained.
 SCHEDULED_RUN_SECONDS = 60.0
 
+_BATCH_BYTES_PER_CORE = 16 << 20
 _POLL_SECONDS = 0.2
 
 
@@ -34,20 +35,32 @@ class StreamRun:
     A run ends when it has read what was there at its start, or never if it is to `follow` its input. It
     also ends after `time_limit` seconds, though a draining run first completes one batch, so that repeated
     runs always get through. A batch that was cut short is repeated by the next run.
+
+    A backlog is read in batches of about `batch_bytes`, by default a few seconds' work for each core, so that the
+    time limit can take effect and a failure loses little.
     """
 
     checkpoint: str
     start: Start = Start.EARLIEST
     follow: bool = False
     time_limit: float | None = None
+    batch_bytes: int | None = None
 
     def branch(self, name: str) -> StreamRun:
         """The same run for one of several streams, each of which needs a checkpoint of its own."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def bytes_per_batch(self, spark: SparkSession) -> int:
+        """How much input a batch is to take."""
+        return self.batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+    def deadline(self) -> float:
+        """The reading of the monotonic clock at which a run that starts now is to end."""
+        return time.monotonic() + (math.inf if self.time_limit is None else self.time_limit)
+
     def messages(self, topic: Topic) -> DataFrame:
         """The topic's raw messages."""
-        return topic.stream(self.checkpoint, self.start)
+        return topic.stream(self.checkpoint, self.start, self.bytes_per_batch(topic.spark))
 
     def trips(self, topic: Topic, *fields: str) -> DataFrame:
         """The topic's messages decoded as trips. Naming the `fields` needed spares decoding the others."""
@@ -78,16 +91,12 @@ class StreamRun:
         """
         return self.launch(aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)))
 
-    def finish(self, *queries: StreamingQuery, check: Callable[[], None] = lambda: None) -> bool:
-        """Wait for the end of the run and say whether the input was drained.
-
-        If one query fails, all stop. So they do if `check` fails, which is called several times a second.
-        """
-        deadline = time.monotonic() + (math.inf if self.time_limit is None else self.time_limit)
+    def finish(self, *queries: StreamingQuery) -> bool:
+        """Wait for the end of the run and say whether the input was drained. If one query fails, all stop."""
+        deadline = self.deadline()
         try:
             while True:
                 active = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
-                check()
                 if not active:
                     return True
                 if time.monotonic() >= deadline and (self.follow or all(query.lastProgress for query in active)):
