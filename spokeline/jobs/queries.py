@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.functions.payloads import payload_text
-from spokeline.jobs import amendments, convert, serving
+from spokeline.jobs import amendments, convert, dead_letters, serving
 from spokeline.operators.records import decode_messages
-from spokeline.operators.winner_messages import accepted, screen_winners
+from spokeline.operators.winner_messages import accepted, rejected, screen_winners
 from spokeline.schemas import TEXT_BIKE_TRIP, TRIP, TRIP_COLUMNS, WINNER_COLUMNS
-from spokeline.session import scratch_path
+from spokeline.session import cached, scratch_path
 from spokeline.sources.files import read_csv
 from spokeline.sources.topics import FileTopic
 from spokeline.sources.warehouse import archived_lines, archived_topic, copy_of_winners, read_table, table_path
-from spokeline.sources.winners import winners_index
+from spokeline.sources.winners import rejects_table, winners_index
 
 
 def publish_daily_top(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -38,7 +38,7 @@ def trips_to_topic(spark: SparkSession, warehouse: str) -> DataFrame:
     topic = FileTopic(spark, scratch_path(spark, "trips-topic"))
     convert.publish_archive(spark, table_path(warehouse, "trips"), topic)
     key_count = F.size(F.json_object_keys(F.col("payload").cast("string")))
-    decoded = decode_messages(topic.fitted_to_cores().read(), TEXT_BIKE_TRIP)
+    decoded = decode_messages(topic.read(), TEXT_BIKE_TRIP)
     return decoded.select(*TRIP_COLUMNS, key_count.alias("key_count"))
 
 
@@ -78,3 +78,12 @@ def winner_history(spark: SparkSession, warehouse: str) -> DataFrame:
     history = scratch_path(spark, "winner-history")
     serving.write_history(archived_topic(spark, warehouse, "winner_messages"), history)
     return spark.read.parquet(history)
+
+
+def replay_dead_letters(spark: SparkSession, warehouse: str) -> DataFrame:
+    """What becomes of each rejected winner message when it is repaired and replayed after all the others."""
+    table, rejects = copy_of_winners(spark, warehouse), rejects_table(spark, scratch_path(spark, "rejects"))
+    with cached(screen_winners(read_table(spark, warehouse, "winner_messages"))) as screened:
+        table.upsert(accepted(screened))
+        rejects.append(rejected(screened))
+    return dead_letters.replay(rejects, table, scratch_path(spark, "still-dead"))

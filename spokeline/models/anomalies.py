@@ -71,3 +71,10 @@ def score_anomalies(trips: DataFrame, model: str) -> DataFrame:
     worst = F.greatest(*scores)
     sign = F.coalesce(*(F.when(F.col(f"{name}_score") == worst, name) for name in evidence))
     return scored.withColumns({"anomaly_score": worst, "sign": F.when(worst >= ALARM_SCORE, sign)})
+
+
+def agreement_with_findings(inspections: DataFrame, model: str) -> DataFrame:
+    """Per `finding` of the staff: the closed `inspections`, how many the model `flagged`, and with which sign."""
+    signs = (F.count_if(F.col("sign") == sign).alias(f"as_{sign}") for sign in ("theft", "dock", "clock"))
+    scored = score_anomalies(inspections.where(~absent("finding")), model)
+    return scored.groupBy("finding").agg(F.count("*").alias("inspections"), F.count("sign").alias("flagged"), *signs)

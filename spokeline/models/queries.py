@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeline.analytics.stations import ROUTE
 from spokeline.functions import present
-from spokeline.models.anomalies import score_anomalies, train_anomaly_model
+from spokeline.models.anomalies import agreement_with_findings, score_anomalies, train_anomaly_model
 from spokeline.models.demand import backtest_week
 from spokeline.models.duration import predict_durations, train_duration_model, usable_trips
 from spokeline.models.station_kinds import station_kinds
@@ -51,3 +51,10 @@ def trip_anomaly_scores(spark: SparkSession, warehouse: str) -> DataFrame:
     trips, model = read_table(spark, warehouse, "trips"), scratch_path(spark, "anomaly-model")
     train_anomaly_model(trips, model)
     return score_anomalies(trips, model).drop("start_station_name", "end_station_name", "zip_code")
+
+
+def anomaly_findings(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How the anomaly signs, learnt from the archive alone, agree with what staff found on `inspected_trips`."""
+    model = scratch_path(spark, "anomaly-model")
+    train_anomaly_model(read_table(spark, warehouse, "trips"), model)
+    return agreement_with_findings(read_table(spark, warehouse, "inspected_trips"), model)

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from spokeline.operators.lines import parse_csv_lines
 from spokeline.operators.records import decode_messages
 from spokeline.quality.audits import audit_delivery, audit_winners
+from spokeline.quality.drift import feed_drift
 from spokeline.quality.files import check_lines, file_report
 from spokeline.quality.json_shapes import discover_fields
+from spokeline.quality.repairs import write_repaired
 from spokeline.quality.trips import profile, split_by_validity, write_deduplicated
-from spokeline.schemas import TEXT_BIKE_TRIP
+from spokeline.schemas import TEXT_BIKE_TRIP, TRIP
 from spokeline.session import scratch_path
 from spokeline.sources.warehouse import archived_lines, read_table
 
@@ -58,3 +60,16 @@ def audit_topic_delivery(spark: SparkSession, warehouse: str) -> DataFrame:
 def json_schema_discovery(spark: SparkSession, warehouse: str) -> DataFrame:
     """The fields and types that the schemaless topic carries, and since when."""
     return discover_fields(read_table(spark, warehouse, "text_messages"))
+
+
+def repair_trips(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The archive with missing times and stations and impossible durations mended, as written."""
+    table = scratch_path(spark, "repaired-trips")
+    write_repaired(read_table(spark, warehouse, "trips"), table)
+    return spark.read.parquet(table)
+
+
+def trip_feed_drift(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How far each day of the dropped files departs from the archive, feature by feature."""
+    feed = parse_csv_lines(read_table(spark, warehouse, "trip_lines"), TRIP)
+    return feed_drift(feed, read_table(spark, warehouse, "trips"))
