@@ -116,7 +116,8 @@ class _Maker(random.Random):
 
     def winner_messages(self) -> list[tuple]:
         dates = [*(f"2024-03-0{number}" for number in [1, 1, 1, 1, 2, 2, 3, 4, 5, 6, 7]), "2024-02-30", "2024-3-1", 5]
-        bikes = [7, 7, 7, 7, 1, 2, 3, 10, 2**40, "7", 7.0, 2**64]
+        dates += ["3/1/2024", "03/09/2024", "2/30/2024", " 3/1/2024"]
+        bikes = [7, 7, 7, 7, 1, 2, 3, 10, 2**40, "7", "007", "-7", "1" * 19, 7.0, 2**64]
         totals = [100, 100, 100, 200, 200, -5, 2**31 - 1, 2**31, -(2**31) - 1, 2**64, "100", 1.5]
         winners = [winner(*map(self.often, (dates, bikes, totals))) for _ in range(300)]
         return self.messages([(self.time(at("2024-07-14"), 4, 480), content) for content in winners + _JUNK * 2])

@@ -7,9 +7,9 @@ import pytest
 
 from spokeline.cli import EXIT_REFUSED, EXIT_UNDRAINED, build_parser, main
 from spokeline.commands import COMMANDS
-from spokeline.sources.topics import Start
-from spokeline.sources.winners import winners_index
-from tests.samples import HEADER, bag, csv_line, day, write_lines
+from spokeline.sources.topics import FileTopic, Start
+from spokeline.sources.winners import winners_index, winners_table
+from tests.samples import HEADER, bag, csv_line, day, messages_frame, winner, write_lines
 from tests.side_by_side import run_cases
 
 # Each scenario is a list of command lines whose last one leaves its result in {out}/result.
@@ -32,6 +32,10 @@ SCENARIOS = [
         "purge-winners {out}/table",
         "sync-index {out}/table {out}/result",
     ],
+    [
+        "upsert-winners {winners} {out}/table {out}/rejects {run}",
+        "replay-dead-letters {out}/rejects {out}/table {out}/result",
+    ],
     ["log-winners {winners} {out}/result {run}"],
     ["dead-letters {winners} {out}/result {run}"],
     ["winner-history {winners} {out}/result"],
@@ -44,6 +48,8 @@ SCENARIOS = [
     ],
     ["deduplicate {trips} {out}/result"],
     ["validate {trips} {out}/result {out}/quarantine"],
+    ["repair {trips} {out}/result"],
+    ["check-drift {drop} {trips} {out}/result"],
     ["check-lines {drop} {out}/result --strict"],
     ["check-files {drop} {out}/result"],
     ["publish-trips {trips} {out}/result"],
@@ -144,3 +150,30 @@ def test_an_output_may_not_replace_its_own_input(arguments, folder, caplog, outp
 def test_the_winners_consumer_replays_for_a_minute_by_default(arguments):
     parsed = build_parser().parse_args(arguments("upsert-winners topic table rejects {run}"))
     assert (parsed.start, parsed.time_limit, parsed.follow) == (Start.EARLIEST, 60, False)
+
+
+@pytest.mark.parametrize(
+    "job", ["upsert-winners {out}/topic {out}/result {out}/rejects", "archive-topic {out}/topic {out}/result"]
+)
+def test_a_backlog_is_left_at_the_time_limit_and_finished_by_reruns(spark, arguments, folder, job):
+    backlog = messages_frame(spark, [winner("2024-03-01", bike, 60) for bike in range(40)])
+    FileTopic(spark, f"{folder}/topic").append(backlog.repartition(20))
+    assert main(arguments(f"{job} {{run}} --time-limit 0 --batch-bytes 1")) == EXIT_UNDRAINED
+    assert main(arguments(f"{job} {{run}}")) == 0
+    path = f"{folder}/result"
+    result = winners_table(spark, path).read() if "upsert" in job else spark.read.parquet(path)
+    assert bag(result.select("offset_no")) == bag(backlog.select("offset_no"))
+
+
+def test_a_mistyped_ledger_or_table_is_refused_and_nothing_changes(arguments, tmp_path):
+    assert main(arguments("csv-to-parquet {drop} {out}/archive")) == 0
+    assert main(arguments("open-ledger {out}/archive {out}/ledger --winners {out}/won")) == 0
+    before = set(tmp_path.rglob("*"))
+    for line in (
+        "refresh-winners {drop} {out}/ledgr {out}/won {run}",
+        "refresh-winners {drop} {out}/won {out}/ledger {run}",
+        "merge-files {drop} {out}/ledgr {out}/quarantine",
+        "purge-winners {out}/wno",
+    ):
+        assert main(arguments(line)) == EXIT_REFUSED
+    assert set(tmp_path.rglob("*")) == before

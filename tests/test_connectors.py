@@ -46,6 +46,9 @@ def test_kafka_gets_keyless_values_and_gives_messages(spark, connector):
     connector.stored = frame(spark, columns, [(None, b"{}", 2, 9, at("2024-06-01"))])
     messages = topic.stream("unused", Start.LATEST)
     assert connector.loaded == [("kafka", {"subscribe": "trips", "startingOffsets": "latest", **connection})]
+    topic.stream("unused", bytes_per_batch=2**20)
+    open_topic(spark, "kafka://a.example/trips").stream("unused", bytes_per_batch=2**20)
+    assert [options["maxOffsetsPerTrigger"] for _, options in connector.loaded[1:]] == ["5", "16385"]
     assert (messages.schema, tuples(messages)) == (MESSAGE, [(2, 9, at("2024-06-01"), b"{}")])
 
 
@@ -54,8 +57,9 @@ def test_cassandra_gets_the_latest_row_of_each_key(spark, connector):
     table.upsert(accepted(screen_winners(messages_frame(spark, [winner("2024-03-01", 1, total) for total in (9, 5)]))))
     (saved,) = connector.saved
     assert saved.target == ("org.apache.spark.sql.cassandra", None, "append")
-    assert saved.options == {"keyspace": "fleet", "table": "winners", "spark.cassandra.connection.host": "db.example"}
-    assert saved.rows == [winner(day("2024-03-01"), 1, 5)]
+    place = {"keyspace": "fleet", "table": "winners", "spark.cassandra.connection.host": "db.example"}
+    assert saved.options == place | {"writetime": "written_at"}
+    assert saved.rows == [winner(day("2024-03-01"), 1, 5) | {"written_at": at("2024-07-01").timestamp() * 10**6}]
 
     connector.stored = frame(spark, "bike_id int, max_date date, max_duration int", [])
     assert table.read().schema == WINNER

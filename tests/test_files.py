@@ -4,6 +4,7 @@ import gzip
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from spokeline.operators.lines import parse_csv_lines
 from spokeline.schemas import TEXT_BIKE_TRIP, TRIP, TRIP_COLUMNS
 from spokeline.sources import files
 from spokeline.sources.drops import DropFolder
-from tests.samples import HEADER, at, bag, csv_line, frame, write_lines
+from tests.samples import HEADER, arrow_table, at, bag, csv_line, frame, write_lines
 
 
 @pytest.fixture
@@ -52,13 +53,14 @@ def test_csv_rows_survive_bad_fields(spark, drop):
 
 
 def test_no_line_is_too_odd_to_be_a_row(spark, tmp_path):
-    lines = [csv_line("wide") + "," * 50_000, "x" * 2_000_000, '"unclosed,5', "#comment,5", "\0,5", "ends\\", '"a"b,5']
+    wide = [csv_line(trip_id) + "," * 200_000 for trip_id in ("wide", '"wide"')]
+    lines = [*wide, f'"{"," * 200_000}",5', "x" * 2_000_000, '"unclosed,5', "#comment,5", "\0,5", "ends\\", '"a"b,5']
     write_lines(tmp_path / "odd.csv", HEADER, *lines)
     from_files = files.read_csv(spark, str(tmp_path), TRIP)
     from_lines = parse_csv_lines(DropFolder(spark, str(tmp_path)).lines(), TRIP).select(*TRIP_COLUMNS)
     assert bag(from_files).total() == len(lines)
     assert bag(from_files) == bag(from_lines)
-    assert [row.zip_code for row in from_files.collect() if row.id == "wide"] == ["01234"]
+    assert [row.zip_code for row in from_files.collect() if row.id == "wide"] == ["01234"] * 2
 
 
 def test_numbered_lines_are_typed_like_files(spark, drop):
@@ -115,3 +117,12 @@ def test_a_new_output_appears_whole_and_is_never_overwritten(spark, tmp_path, wr
     with pytest.raises(FileExistsError):
         write(rows.limit(1), str(target))
     assert {part: part.read_bytes() for part in target.iterdir()} == written
+
+
+def test_every_footer_is_checked_and_narrower_types_may_lie_beside_wider_ones(spark, folder):
+    for bike_type in ("int", "bigint"):
+        frame(spark, f"bike_id {bike_type}", [(1,), (2,)]).repartition(2).write.parquet(folder, mode="append")
+    assert bag(files.read_parquet(spark, folder, TRIP).select("bike_id")) == bag([(1,), (2,)] * 2)
+    pq.write_table(arrow_table("zip_code bigint", [(1234,)]), f"{folder}/zz-last.parquet")
+    with pytest.raises(SchemaConflictError, match="zip_code is stored as bigint"):
+        files.read_parquet(spark, folder, TRIP)

@@ -161,3 +161,23 @@ def test_planted_anomalies_get_their_sign_and_normal_trips_none(spark, folder):
     scored = anomalies.score_anomalies(trips, folder).collect()
     assert len(scored) == len(normal + planted)
     assert all(row.sign == row.id and row.anomaly_score >= 0 for row in scored)
+
+
+def test_a_departure_of_twenty_weeks_ago_moves_the_forecast(spark):
+    cutoff = queries.FORECAST_CUTOFF
+    starts = (cutoff - timedelta(weeks=1), cutoff - timedelta(weeks=20, hours=-5))
+    trips = trips_frame(spark, [{"start_station_id": "1", "start_date": start} for start in starts])
+    forecast = [row.forecast for row in demand.forecast_week(trips, cutoff).orderBy("hour_start").take(6)]
+    assert forecast[0] > forecast[5] > forecast[1] == 0
+
+
+def test_every_archived_trip_is_scored_and_few_are_alarming(spark, small_warehouse):
+    scored = as_pandas(queries.trip_anomaly_scores(spark, small_warehouse))
+    assert len(scored) == read_table(spark, small_warehouse, "trips").count()
+    assert (scored.anomaly_score >= 0).all() and 0 < scored.sign.notna().mean() < 0.15
+
+
+def test_incidents_that_staff_confirmed_are_flagged_far_more_often_than_sound_trips(spark, warehouse):
+    found = as_pandas(queries.anomaly_findings(spark, warehouse)).set_index("finding")
+    shares = found.flagged / found.inspections
+    assert (shares.drop("sound") > 2 * shares["sound"]).all()

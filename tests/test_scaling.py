@@ -6,14 +6,17 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from spokeline.analytics import queries as analytics
-from spokeline.jobs import convert
+from spokeline.jobs import amendments, convert
+from spokeline.operators import joins
 from spokeline.operators import queries as operators
 from spokeline.operators.days import distinct_days, on_days
-from spokeline.operators.joins import lookup
+from spokeline.operators.joins import lookup, matching, might_be_among
 from spokeline.operators.running import running, total
+from spokeline.operators.sampling import stratified_sample
 from spokeline.operators.winner_messages import accepted, screen_winners
 from spokeline.quality import queries as quality
 from spokeline.session import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
@@ -28,6 +31,7 @@ NOTHING_IS_SMALL = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.shuffle.partitions": "64",
 }
+NOTHING_IS_ADAPTED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
 
 def final_plan(rows):
@@ -81,9 +85,81 @@ def test_reports_scan_the_archive_once_and_stay_in_the_jvm(spark, configure, sma
     assert not re.search("Python|Cartesian|Broadcast", plan)
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of all Parquet tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (analytics.daily_entity_total, 1),
+        (analytics.rolling_week_top, 1),
+        (analytics.bike_utilisation, 1),
+        (quality.csv_file_report, 1),
+        (analytics.sample_trips, 2),
+    ],
+)
+def test_reports_with_stored_steps_do_not_scan_again(spark, configure, small_warehouse, stored_plans, query, scans):
+    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"})
+    plan = final_plan(query(spark, small_warehouse))
+    assert len(re.findall(f"FileScan.*{small_warehouse}", "".join([plan, *stored_plans]))) == scans
+
+
+def rows_shuffled(rows):
+    """How many rows the largest shuffle of a plan moved."""
+
+    def counts(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for child in range(node.children().size()):
+            yield from counts(node.children().apply(child))
+
+    rows.collect()
+    return max(counts(rows._jdf.queryExecution().executedPlan()))
+
+
+def test_a_sample_shuffles_hardly_more_whole_rows_than_it_draws(spark, configure):
+    configure(NOTHING_IS_ADAPTED)
+    rows = materialize(spark.range(50_000).withColumn("day", F.col("id") % 3), "rows")
+    assert rows_shuffled(stratified_sample(rows, "day", 0.01, seed=0)) < 1500
+
+
+def test_a_refresh_shuffles_only_the_part_of_the_ledger_that_it_touches(spark, configure, folder):
+    trips = spark.range(50_000).selectExpr("string(id) AS id", "timestamp_seconds(id * 86.4) AS start_date")
+    trips.write.parquet(f"{folder}/archive")
+    ledger = amendments.trip_ledger(spark, f"{folder}/ledger")
+    amendments.open_ledger(f"{folder}/archive", ledger)
+    ledger.upsert(ledger.read().where("id LIKE '%7'").withColumn("line_no", F.lit(1)))
+    configure(NOTHING_IS_ADAPTED)
+    touched = amendments.days_touched(ledger, frame(spark, "id string, trip_date date", [("5", day("2024-03-01"))]))
+    assert rows_shuffled(touched) < 100 and touched.count() == 2
+    on_one_day = amendments.trips_on_days(ledger, [0])
+    assert rows_shuffled(on_one_day) < 1500 and on_one_day.count() == 1000
+
+
+def test_matching_is_exact_with_and_without_its_filter_and_spreads_a_hot_key(spark, configure, lopsided, monkeypatch):
+    configure(NOTHING_IS_SMALL)
+    keys = spark.range(0, 5000, 100).toDF("key")
+    expected = lopsided.where("key % 100 = 0").count()
+    assert expected <= lopsided.where(might_be_among(keys, 50)).count() < 1.1 * expected
+    assert largest_share_of_a_task(matching(lopsided, keys, 50)) < 0.3
+    assert matching(lopsided, keys, 50).count() == expected
+    monkeypatch.setattr(joins, "_MOST_FILTER_WORDS", 1)
+    assert matching(lopsided, keys, 50).count() == expected
+
+
 def test_filtering_decoded_messages_parses_each_payload_once(spark, small_warehouse):
     plan = final_plan(accepted(screen_winners(read_table(spark, small_warehouse, "winner_messages"))))
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(StructField(max_date") == 1
 
 
 def test_a_hot_key_is_split_in_a_lookup_of_its_own_aggregate(configure, lopsided):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeline.errors import SchemaConflictError
 from spokeline.schemas import TRIP
+from spokeline.sources import filesystem, keyed
 from spokeline.sources.batches import AppendTable, BatchId, json_collection
 from spokeline.sources.index import FileIndex
 from spokeline.sources.keyed import KeyedTable
@@ -104,3 +105,35 @@ def test_overwriting_an_index_removes_every_earlier_document(spark, folder):
     index.overwrite(frame(spark, PAIR, [(4, None)]))
     assert bag(index.read()) == bag([(4, None)])
     assert not any(b"stale" in file.read_bytes() for file in Path(folder).rglob("*.json"))
+
+
+def test_a_failed_overwrite_leaves_the_index_as_it_was(spark, folder):
+    index = FileIndex(spark, f"{folder}/index", PAIR, ["key"])
+    index.overwrite(frame(spark, PAIR, [(1, "kept")]))
+    with pytest.raises(SparkRuntimeException):
+        index.overwrite(frame(spark, PAIR, [(2, "")]).withColumn("value", F.raise_error("value").cast("string")))
+    assert bag(index.read()) == bag([(1, "kept")])
+
+
+def test_only_changed_days_are_folded_and_folders_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "_WRITES_BETWEEN_COMPACTIONS", 3)
+    schema, root = "day int, n bigint", tmp_path / "table"
+    table = KeyedTable(spark, str(root), schema, ["day"], counters=["n"], partition_by="day")
+    table.upsert(frame(spark, schema, [(day, 1) for day in (1, 2, 3, None)]), BatchId("s", 0))
+    quiet_day = set(root.rglob("day=1/part-*"))
+    table.delete(table.read(F.col("day") == 3))
+    for number in (*range(1, 14), 13):
+        table.upsert(frame(spark, schema, [(2, 1), (None, 2)]), BatchId("s", number))
+        assert len(list(root.glob("_changes/0*"))) <= 8
+    assert bag(table.read()) == bag([(1, 1), (2, 14), (None, 27)])
+    assert quiet_day and set(root.rglob("day=1/part-*")) == quiet_day
+
+
+def test_folders_that_another_run_made_are_superseded_but_never_removed(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path / "table"), PAIR, ["key"])
+    table.overwrite(frame(spark, PAIR, [(1, "base")]))
+    table.upsert(frame(spark, PAIR, [(2, "change")]))
+    earlier = set(tmp_path.rglob("part-*"))
+    monkeypatch.setattr(filesystem, "_made_in_this_run", set())
+    table.overwrite(frame(spark, PAIR, [(3, "new")]))
+    assert bag(table.read()) == bag([(3, "new")]) and earlier < set(tmp_path.rglob("part-*"))

@@ -1,10 +1,14 @@
 """A stream's result doesn't depend on how its input is cut into batches, nor on restarts and repeated batches."""
 
+from dataclasses import replace
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from spokeline.schemas import MESSAGE, MESSAGE_ORDER
+from spokeline.sources.batches import AppendTable
 from spokeline.sources.drops import LineArchive
 from spokeline.sources.topics import FileTopic
 from spokeline.specs import specification
@@ -27,7 +31,7 @@ STREAMS = [
     (queries.route_mixed_topic, routing.route_messages, OUT_OF_ORDER),
     (queries.stream_daily_top, leaders.track_daily_winners, OUT_OF_ORDER),
     (queries.stream_record_alerts, leaders.alert_on_records, IN_ORDER),
-    (queries.stream_station_windows, monitors.track_station_windows, IN_ORDER),
+    (queries.stream_station_windows, monitors.track_station_windows, OUT_OF_ORDER),
     (queries.stream_topic_health, monitors.track_topic_health, OUT_OF_ORDER),
     (queries.stream_bike_sessions, bikes.track_sessions, OUT_OF_ORDER),
     (queries.stream_bike_positions, bikes.track_positions, OUT_OF_ORDER),
@@ -64,3 +68,39 @@ def test_three_runs_with_a_crash_equal_one(spark, rough_warehouse, tmp_path, mon
     monkeypatch.setattr(queries, "archived_lines", lambda spark, warehouse: LineArchive(spark, str(files)))
     monkeypatch.setattr(f"{job.__module__}.{job.__name__}", in_three_runs)
     assert_matches_sql(query(spark, rough_warehouse), rough_warehouse, specification(query))
+
+
+@pytest.mark.parametrize(
+    ("query", "job"),
+    [
+        (queries.stream_station_windows, monitors.track_station_windows),
+        (queries.stream_record_alerts, leaders.alert_on_records),
+        (queries.stream_dedupe_trips, documents.store_trips_once),
+    ],
+)
+def test_one_partition_after_another_with_a_crash_equals_one_batch(
+    spark, rough_warehouse, tmp_path, monkeypatch, query, job
+):
+    messages, topic = pq.read_table(f"{rough_warehouse}/trip_messages.parquet"), tmp_path / "topic"
+    topic.mkdir()
+    for partition in messages["partition_no"].unique():
+        pq.write_table(messages.filter(pc.field("partition_no") == partition), topic / f"{partition}.parquet")
+    append, batches = AppendTable.append, []
+
+    def crash_after_the_second_batch(table, rows, batch):
+        append(table, rows, batch)
+        batches.append(batch.number)
+        if len(batches) == 2:
+            raise OSError("the machine is gone")
+
+    def in_small_batches(*arguments):
+        arguments = (*arguments[:-1], replace(arguments[-1], batch_bytes=40_000))
+        with pytest.raises((OSError, StreamingQueryException)):
+            job(*arguments)
+        return job(*arguments)
+
+    monkeypatch.setattr(AppendTable, "append", crash_after_the_second_batch)
+    monkeypatch.setattr(queries, "archived_topic", lambda *_: FileTopic(spark, str(topic), files_per_batch=1))
+    monkeypatch.setattr(f"{job.__module__}.{job.__name__}", in_small_batches)
+    assert_matches_sql(query(spark, rough_warehouse), rough_warehouse, specification(query))
+    assert batches[:4] == [0, 1, 1, 2]

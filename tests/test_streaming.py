@@ -7,21 +7,24 @@ import time
 from collections import Counter
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from spokeline.errors import BadInputError
+from spokeline.operators.records import decode_messages
 from spokeline.quality.json_shapes import discover_fields
 from spokeline.schemas import MESSAGE, TEXT_BIKE_TRIP
 from spokeline.sources.batches import AppendTable, json_collection
 from spokeline.sources.drops import DropFolder
 from spokeline.sources.topics import FileTopic, Start
-from spokeline.sources.winners import rejects_table
+from spokeline.sources.winners import rejects_table, winners_table
 from spokeline.streaming import delivery, documents, ingest, monitors, queries, routing, watch, winners
+from spokeline.streaming.ordering import for_each_in_order
 from spokeline.streaming.runs import StreamRun
 from tests.faults import fail_once, forget_last_commit
-from tests.samples import HEADER, at, bag, csv_line, messages_frame, records, winner, write_lines
+from tests.samples import HEADER, at, bag, csv_line, messages_frame, records, tuples, winner, write_lines
 
 
 @pytest.fixture
@@ -145,12 +148,58 @@ def test_redeliveries_extend_the_horizon_and_old_payloads_are_forgotten(spark, t
     send({"id": "again"}, {"id": "once"}, sent_at="2024-07-01")
     for sent_at in ("2024-07-02", "2024-07-03", "2024-07-04 00:00:00.000001"):
         send({"id": "again"}, sent_at=sent_at)
-    documents.store_trips_once(spark, replace(topic, files_per_batch=1), collection.append, run)
+    documents.store_trips_once(spark, replace(topic, files_per_batch=1), collection.append, replace(run, batch_bytes=1))
     assert Counter(row.id for row in collection.read().collect()) == {"again": 2, "once": 1}
-    assert spark.read.parquet(f"{run.checkpoint}/recent-payloads/odd").count() == 1
-
-
-def test_untimely_trips_are_set_aside_and_disorder_is_never_silent(spark, topic, run, send, folder):
+    assert spark.read.parquet(f"{run.checkpoint}/recent-payloads", recursiveFileLookup=True).count() == 1
+
+
+def test_earlier_digests_are_not_rewritten_and_a_message_behind_them_is_refused(spark, topic, run, send, folder):
+    collection, digests = json_collection(spark, f"{folder}/collection", TEXT_BIKE_TRIP), []
+    for hour in (10, 11):
+        send({"id": "again"}, {"id": hour}, sent_at=f"2024-07-01 {hour}:00")
+        documents.store_trips_once(spark, topic, collection.append, run)
+        digests.append(set(Path(run.checkpoint, "recent-payloads").rglob("part-*")))
+    assert digests[0] < digests[1] and spark.read.parquet(*map(str, digests[1] - digests[0])).count() == 2
+
+    send({"id": "behind"}, sent_at="2024-07-01 09:00")
+    send({"id": "ahead"}, sent_at="2024-07-01 12:00")
+    for _ in range(2):
+        with pytest.raises(BadInputError, match="out of order"):
+            documents.store_trips_once(spark, topic, collection.append, run)
+    assert sorted(row.id for row in collection.read().collect()) == ["10", "11", "again"]
+
+
+def test_a_following_consumer_gets_messages_in_order_once_they_have_settled(topic, run, send):
+    for content, sent_at in ((3, "2999-01-01"), (2, "2024-07-02"), (1, "1969-07-01")):
+        send(content, sent_at=sent_at)
+    seen, whole, hurried = [], replace(topic, files_per_batch=9), replace(run, follow=True, time_limit=0, batch_bytes=1)
+    for _ in range(3):
+        assert not for_each_in_order(whole, hurried, lambda rows, _: seen.extend(rows.collect()))
+    assert [bytes(row.payload) for row in seen] == [b"1", b"2"]
+
+
+def test_a_topic_file_that_arrives_with_an_old_date_is_still_read(spark, topic, run, send, folder):
+    send("fresh")
+    ingest.archive_topic(topic, f"{folder}/archive", run)
+    send("restored")
+    for file in Path(topic.path).glob("*2-rows/part-*"):
+        os.utime(file, (time.time() - 90 * 86_400,) * 2)
+    assert ingest.archive_topic(topic, f"{folder}/archive", run)
+    assert spark.read.parquet(f"{folder}/archive").count() == 2
+
+
+def test_what_an_upserting_consumer_cannot_store_is_rejected_byte_for_byte(spark, topic, run, send, folder):
+    send({"id": "1"}, winner("2024-03-01", 1, 60), b"junk")
+    of_trips, of_winners = (rejects_table(spark, f"{folder}/{name}") for name in ("no-trips", "no-winners"))
+    collection = documents.newest_trips_collection(spark, f"{folder}/trips")
+    documents.upsert_trips(topic, collection, of_trips, run.branch("a"))
+    winners.replace_winners(topic, winners_table(spark, f"{folder}/winners"), of_winners, run.branch("b"))
+    assert bag(of_trips.read().select("offset_no", "reason")) == bag([(1, "no_id"), (2, "no_id")])
+    unusable = [(b'{"id": "1"}', "no_date"), (b"junk", "not_object")]
+    assert bag(of_winners.read().select("payload", "reason")) == bag(unusable)
+
+
+def test_untimely_trips_are_set_aside_and_a_lagging_partition_still_counts(spark, topic, run, send, folder):
     windows = monitors.station_windows_table(spark, f"{folder}/windows")
     untimely = rejects_table(spark, f"{folder}/untimely")
 
@@ -163,8 +212,8 @@ def test_untimely_trips_are_set_aside_and_disorder_is_never_silent(spark, topic,
     assert bag(untimely.read().select("offset_no", "reason")) == bag([(1, "late"), (2, "early")])
 
     send(departure("2024-07-01"), sent_at="2024-07-01")
-    with pytest.raises(BadInputError, match="out of order"):
-        monitors.track_station_windows(topic, windows, untimely, run)
+    monitors.track_station_windows(topic, windows, untimely, run)
+    assert [row.trips for row in windows.read().collect()] == [1] * 8
 
 
 def test_dropped_files_are_matched_with_reports_that_come_later(spark, topic, run, tmp_path):
@@ -210,6 +259,7 @@ VALID_JSON = [
     b"123456789012345678901234567890123456789012345",
 ]
 INVALID_JSON = [None, b"", b" ", b"1 2", b"1,2", b"1]", b"{}x", b"[1,]", b"NaN", b"'a'", b"01", b'"\xff"', b'{"text":']
+INVALID_JSON += [b'1,"other":2', b'1],"other":[2', b'"', b'"tab\there"', b'"\\x"']
 
 
 def test_inspection_rewrites_standard_json_and_marks_the_rest(spark, tmp_path):
@@ -236,3 +286,27 @@ def test_discovery_reaches_any_depth_and_counts_what_is_not_json(spark):
     assert counts["$" + "[]" * 300, "number"] == (2, 1)
     assert counts["$", "invalid"] == (len(INVALID_JSON), len(INVALID_JSON))
     assert len(counts) == 302
+
+
+def test_no_limit_of_the_parser_makes_valid_json_invalid(spark):
+    extremes = {
+        "array": '[{"a":' * 6000 + '"]"' + "}]" * 6000,
+        "number": "1" * 1001 + ".5",
+        "object": json.dumps({'é"' * 30_000: "k" * 60_000}),
+    }
+    members = f'{{"{"k" * 50_001}":VALUE,"text":"[a]","duration":VALUE,"zip_code":VALUE,"id":7}}'
+    inside = [members.replace("VALUE", value) for value in extremes.values()]
+    broken = [extremes["array"][:-2] + "]}", extremes["number"] + ".", extremes["object"][:-2], inside[0] + "x"]
+    messages = messages_frame(spark, [text.encode() for text in (*extremes.values(), *inside, *broken)])
+
+    inspected = tuples(watch.inspect_json(messages).select("kind", "text_value"))
+    assert inspected == [*((kind, None) for kind in extremes), *[("object", "[a]")] * 3, *[("invalid", None)] * 4]
+    decoded = tuples(decode_messages(messages, TEXT_BIKE_TRIP).select("id", "duration", "zip_code"))
+    assert decoded[3:] == [("7", None, None)] * 3 + [(None, None, None)] * 4
+
+
+def test_discovery_needs_no_recursion(spark):
+    deep = b"[" * 12_000 + b'{"]": true}' + b"]" * 12_000
+    found = discover_fields(messages_frame(spark, [deep, deep[:-1], deep + b"]", deep.replace(b"true", b"NaN")]))
+    expected = [("array", 12_000), ("object", 1), ("boolean", 1), ("invalid", 3)]
+    assert bag(found.groupBy("kind").sum("occurrences")) == bag(expected)
