@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.llm.arrays import bounds_of, listed, packed, structs
-from spokeline.llm.corpus import id_order, stored, storing, texts
+from spokeline.llm.corpus import id_order, storing, texts
 from spokeline.llm.rans import WORD_TYPE, Checkpoint, CorruptBlockError, FrequencyTable
 from spokeline.llm.tasks import Batches, map_portions, ship_library
 from spokeline.llm.tokens import PORTION_BYTES, Vocabulary
-from spokeline.session import scratch_scope
+from spokeline.session import scratch_path, scratch_scope
 from spokeline.sources.filesystem import require_free
 
 _DOCS = "docs array<struct<doc_id long, n_tokens long>>"
@@ -33,13 +33,8 @@ _CHECKPOINTS = "checkpoints array<struct<states binary, words_before long, n_tok
 _CODED_BLOCKS = f"part int, start long, {_DOCS}, {_CHECKPOINTS}, words binary"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
-# Rows are megabytes long, so the writer must look at its row group's size after each. Coded words don't compress.
-_BLOCK_FILE_OPTIONS = {
-    "compression": "none",
-    "parquet.block.size": str(16 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.enable.dictionary": "false",
-}
+# Rows are megabytes long, so the Parquet writer must look at its row group's size after each.
+_LONG_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, block_bytes: int = PORTION_BYTES) -> None:
@@ -51,8 +46,10 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, block_
     """
     spark = docs.sparkSession
     require_free(spark, path)
-    with scratch_scope(spark):
-        plain = stored(_plain_blocks(docs, vocabulary, block_bytes), "ids")
+    with scratch_scope(spark), storing(spark):
+        tokenised = scratch_path(spark, "ids")
+        _plain_blocks(docs, vocabulary, block_bytes).write.options(**_LONG_ROWS).parquet(tokenised)
+        plain = spark.read.parquet(tokenised)
         counts = plain.select(F.inline("counts")).groupBy("token_id").agg(F.sum("count"))
         table = FrequencyTable.from_counts(_dense(counts))
         sizes = plain.select("part", F.inline("docs")).groupBy("part").agg(F.sum("n_tokens"))
@@ -64,8 +61,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, block_
         coded = plain.drop("counts").mapInArrow(encode, _CODED_BLOCKS)
         blocks = coded.repartitionById(len(part_starts), "part").sortWithinPartitions("start")
         doc_range = {"first_doc_id": F.array_min("docs.doc_id"), "last_doc_id": F.array_max("docs.doc_id")}
-        with storing(spark):
-            blocks.drop("part").withColumns(doc_range).write.options(**_BLOCK_FILE_OPTIONS).parquet(f"{path}/blocks")
+        writer = blocks.drop("part").withColumns(doc_range).write.options(**_LONG_ROWS)
+        writer.parquet(f"{path}/blocks", compression="none")
     (seen,) = table.frequencies.nonzero()
     frequencies = pa.table({"token_id": seen, "frequency": table.frequencies[seen].astype(np.int64)})
     spark.createDataFrame(frequencies).coalesce(1).write.parquet(f"{path}/frequencies")
