@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from spokeline.llm.arrays import bounds_of, changes, listed, ranges, row_sums, span_names
 from spokeline.llm.census import QUESTIONS, SHARD_BYTES, Census, Shards
 from spokeline.llm.corpus import Carrier, id_order, row_key, stored, texts
-from spokeline.llm.linking import with_both_ends, with_classes
+from spokeline.llm.linking import all_candidates, with_both_ends, with_classes
 from spokeline.llm.words import Words
 from spokeline.operators.joins import lookup
+from spokeline.operators.records import evaluate_once
 
 _RANKED = (
     "doc_id long, row_key binary, set_key binary, n_shingles long, matches long, prefix array<long>, rest array<long>"
@@ -73,24 +74,29 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), shard
     and is linked with nothing. Repeated rows link like any copies. A null id names a component only if that has no
     other, so `group` is there to tell all components apart. Other columns are ignored. `docs` is read twice.
     """
-    shards = Shards(texts(docs).withColumn("row_key", row_key()), shard_bytes)
-    # Frequencies only order the shingles, so short tags do no harm: a confused shingle just seems more frequent.
-    census = Census("shingles", shards.count, np.add, np.uint32, np.uint32)
-    frequencies = census.answers(shards.apply(partial(_count_shingles, census, similarity), QUESTIONS))
-    ranked = stored(shards.apply_with(frequencies, partial(_rank_shingles, census, similarity), _RANKED), "shingles")
-
-    sets = ranked.where("matches > 0").select("set_key", F.col("n_shingles").alias("size"), "matches", "prefix", "rest")
-    sets = stored(sets.dropDuplicates(["set_key"]).withColumn("node", F.monotonically_increasing_id()), "sets")
-    nodes = sets.select("set_key", "node", "size", _entries(similarity).alias("entries"))
-    classes = with_classes(nodes, partial(_verified, sets, similarity)).select("set_key", "class")
+    members, sets = _ranked_sets(docs, similarity, shard_bytes)
+    classes = with_classes(sets, partial(_verified, sets, similarity)).select("set_key", "class")
 
     own_group = F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(F.col("row_key"))
     group = F.coalesce(F.unhex(F.hex("class")), own_group).alias("group")
-    grouped = ranked.join(classes, "set_key", "left").select("doc_id", "n_shingles", group, "row_key")
+    grouped = members.join(classes, "set_key", "left").select("doc_id", "n_shingles", group, "row_key")
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return lookup(grouped, smallest, ["group"]).select("doc_id", "n_shingles", "component_id", "group", "row_key")
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), shard_bytes: int = SHARD_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's (doc_id, set_key), and every link between two distinct sets as (set_key, other_key, jaccard).
+
+    Odd rows are treated as in `similar_groups`. Copies add no links, but the links of a group of near copies can be
+    as many as its pairs; `similar_groups` finds the same components without them.
+    """
+    members, sets = _ranked_sets(docs, similarity, shard_bytes)
+    links = with_both_ends(_verified(sets, similarity, all_candidates(sets)), sets.select("node", "set_key"))
+    return members.select("doc_id", "set_key"), links.selectExpr("a.set_key", "b.set_key AS other_key", "jaccard")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the `similar_groups`, that with the smallest id, with exactly the columns of `docs`.
 
@@ -103,6 +109,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return carrier.restore(keyed.dropDuplicates(["row_key"]).join(staying, "row_key"))
 
 
+def _ranked_sets(docs: DataFrame, similarity: Similarity, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Every row with the key of its set, and the distinct sets that could be linked, as nodes for `linking`."""
+    shards = Shards(texts(docs).withColumn("row_key", row_key()), shard_bytes)
+    # Frequencies only order the shingles, so short tags do no harm: a confused shingle just seems more frequent.
+    census = Census("shingles", shards.count, np.add, np.uint32, np.uint32)
+    frequencies = census.answers(shards.apply(partial(_count_shingles, census, similarity), QUESTIONS))
+    ranked = stored(shards.apply_with(frequencies, partial(_rank_shingles, census, similarity), _RANKED), "shingles")
+
+    sets = ranked.where("matches > 0").select("set_key", F.col("n_shingles").alias("size"), "matches", "prefix", "rest")
+    sets = stored(sets.dropDuplicates(["set_key"]).withColumn("node", F.monotonically_increasing_id()), "sets")
+    return ranked, sets.withColumn("entries", _entries(similarity))
+
+
 def _shingle_sets(shard: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text in ascending order, as a ragged array."""
     words = Words(pc.ascii_lower(shard["text"]))
@@ -176,5 +195,7 @@ def _verified(sets: DataFrame, similarity: Similarity, pairs: DataFrame) -> Data
     prefixes = with_both_ends(pairs, sets.select("node", "matches", "prefix"))
     promising = prefixes.where(overlap("prefix") >= F.least("a.matches", "b.matches")).select(pairs.columns)
     whole = with_both_ends(promising, sets.select("node", "size", F.concat("prefix", "rest").alias("shared")))
-    similar = (100 + similarity.percent) * overlap("shared") >= similarity.percent * (F.col("a.size") + F.col("b.size"))
-    return whole.where(similar).select(pairs.columns)
+    common = F.col("common")
+    union = F.col("a.size") + F.col("b.size") - common
+    similar = evaluate_once(whole, "common", overlap("shared")).where(100 * common >= similarity.percent * union)
+    return similar.select(*pairs.columns, (common / union).alias("jaccard"))

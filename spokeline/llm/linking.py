@@ -28,11 +28,15 @@ def with_classes(nodes: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
     """
     nodes = nodes.withColumn("class", F.col("node"))
     for candidates in (_pairs_with_pivots, _pairs_across_classes):
-        members = nodes.select("node", "size", "class", F.inline("entries"))
-        nodes = _united(nodes, verify(candidates(members)))
+        nodes = _united(nodes, verify(candidates(_members(nodes))))
     return nodes
 
 
+def all_candidates(nodes: DataFrame) -> DataFrame:
+    """Every pair (source, target) of candidates among such `nodes`, for callers that need the links themselves."""
+    return _pairs_across_classes(_members(nodes.withColumn("class", F.col("node"))))
+
+
 def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Give each pair the columns of its source as the struct `a`, and those of its target as `b`."""
     for end, name in (("source", "a"), ("target", "b")):
@@ -41,6 +45,10 @@ def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs
 
 
+def _members(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", "size", "class", F.inline("entries"))
+
+
 def _member() -> Column:
     return F.struct("node", "size", "class", "reach")
 

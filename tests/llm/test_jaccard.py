@@ -1,25 +1,26 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokeline.llm.jaccard import Similarity, drop_near_duplicates, similar_groups
+from spokeline.llm.jaccard import Similarity, drop_near_duplicates, similar_groups, similar_pairs
 from spokeline.llm.linking import with_classes
 from tests.llm.corpora import ascii_lower, bag, odd_docs, prose, smallest_reachable, table, with_clashes, words_of
 
 
-def brute_force(docs, similarity):
-    def shingles(text):
-        words = words_of(ascii_lower(text))
-        places = range(max(len(words) - similarity.words, 0) + 1) if words else ()
-        return {tuple(words[place : place + similarity.words]) for place in places}
+def shingles(text, width):
+    words = words_of(ascii_lower(text))
+    return {tuple(words[place : place + width]) for place in range(max(len(words) - width, 0) + 1) if words}
+
 
+def brute_force(docs, similarity):
     def linked(one, other):
         return sets[one] and 100 * len(sets[one] & sets[other]) >= similarity.percent * len(sets[one] | sets[other])
 
-    sets = [shingles(text) for _, text in docs]
+    sets = [shingles(text, similarity.words) for _, text in docs]
     return Counter(zip([doc_id for doc_id, _ in docs], map(len, sets), smallest_reachable(docs, linked)))
 
 
@@ -49,6 +50,15 @@ def test_components_equal_those_of_all_pairs(spark, similarity, vocabulary):
     assert bag(groups, "doc_id", "n_shingles", "component_id") == brute_force(docs, similarity)
 
 
+def test_every_link_between_different_sets_is_listed_once_with_its_similarity(spark):
+    docs = dict(drifting_copies(3, 60, 40))
+    members, links = similar_pairs(table(spark, docs.items()), Similarity(words=2, percent=60), shard_bytes=20_000)
+    sets = {row.set_key: shingles(docs[row.doc_id], 2) for row in members.collect()}
+    jaccard = {frozenset((a, b)): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
+    found = Counter((frozenset((row.set_key, row.other_key)), row.jaccard) for row in links.collect())
+    assert len(found) > 300 and found == Counter(link for link in jaccard.items() if link[1] >= 0.6)
+
+
 def test_a_prefix_is_lengthened_only_while_its_next_shingles_are_cheap():
     def matches(*runs):
         return Similarity().cheapest_matches(np.repeat(*zip(*runs)))
