@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     FractionalType,
-    IntegralType,
     NumericType,
     StringType,
     StructField,
@@ -34,9 +33,6 @@ _IN_STRING = r"""(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
 _STRING_WITH_SPARE_KEY_END = rf"""("{_IN_STRING}{{0,1000}}+)(?:{_IN_STRING}*+(?="\s*+:)|({_IN_STRING}*+))("?)"""
 _FROM_BRACKET_TO_BRACKET = r"""[\[\]{}](?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)*+"""
 
-# How a value that is neither a string nor an integer begins when Spark's parser hands it over as text.
-_OTHER_JSON = r"""^(?:true|false|["\[{]|-?\d+[.eE])"""
-
 _KIND_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
@@ -74,13 +70,10 @@ def _with_short_keys(text: Column) -> Column:
 def json_members(text: ColumnOrName, schema: StructType) -> Column:
     """Parse the keys of `schema` out of a `top_level_text`, for `typed_member`; all other keys are skipped over.
 
-    Numbers are taken as variants, which remember their JSON type, and everything else as text. No value can
-    then fail to convert, so the struct is marked as unparsed only if the payload itself is broken.
+    All values are taken as text, or as variants where `schema` asks for those. No value can then fail to convert,
+    so the struct is marked as unparsed only if the payload itself is broken.
     """
-    raw = {
-        field.name: VariantType() if isinstance(field.dataType, NumericType | VariantType) else StringType()
-        for field in schema
-    }
+    raw = {field.name: field.dataType if isinstance(field.dataType, VariantType) else StringType() for field in schema}
     return F.from_json(text, record(**raw, **{_UNPARSED: StringType()}), _STANDARD_JSON)
 
 
@@ -102,24 +95,32 @@ def is_json_string(value: ColumnOrName) -> Column:
 def typed_member(text: ColumnOrName, members: Column, field: StructField) -> Column:
     """One of a text's `json_members` as its declared type, without coercion: a quoted number is null.
 
-    Text is a string or an integer's digits. Only where it might have been something else, like "true" or
-    "1.5", is the text parsed again to find out.
+    Text is a string or an integer's digits. Only where a value's JSON type is in doubt, as with "true" or with a
+    number that also stands in quotes somewhere, is the text parsed again to find out.
     """
-    value, data_type = members[field.name], field.dataType
-    if isinstance(data_type, StringType):
-        beyond_doubt = value.isNull() | ~value.rlike(_OTHER_JSON)
-        return F.when(beyond_doubt | is_json_string(json_member(text, field.name)), value)
+    text, value, data_type = as_column(text), members[field.name], field.dataType
     if isinstance(data_type, TimestampType):
         return parse_iso_timestamp(value)
     if isinstance(data_type, DateType):
         return parse_iso_date(value)
-    if isinstance(data_type, IntegralType):
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
-    if isinstance(data_type, FractionalType):
-        return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), finite(value.try_cast(data_type)))
+    was_string = is_json_string(json_member(text, field.name))
+    if isinstance(data_type, StringType):
+        return F.when(value.isNull() | ~_might_be_other_json(value) | was_string, value)
+    if isinstance(data_type, NumericType):
+        might_be_quoted = text.contains(F.concat(F.lit('"'), value, F.lit('"'))) | text.contains(r"\u")
+        number = value.try_cast(data_type)
+        number = finite(number) if isinstance(data_type, FractionalType) else number
+        return F.when(value.isNull() | ~might_be_quoted | ~was_string, number)
     raise TypeError(f"Messages have no fields of type {data_type.simpleString()}")
 
 
+def _might_be_other_json(value: Column) -> Column:
+    """Whether text from Spark's parser could stem from a boolean, a container or a number with fraction or exponent."""
+    first = F.substring(value, 1, 1)
+    is_fraction = first.between("-", "9") & (value.contains(".") | value.contains("e") | value.contains("E"))
+    return value.isin("true", "false") | first.isin('"', "[", "{") | is_fraction
+
+
 def json_kind(text: Column) -> Column:
     """The type of a JSON text's value: object, array, string, number, boolean or null; else "invalid".
 

@@ -75,7 +75,9 @@ def parse_timestamp(text: ColumnOrName, time_format: str = DROP_TIME_FORMAT) ->
 def parse_iso_timestamp(text: ColumnOrName) -> Column:
     """Read an ISO 8601 time that ends in Z or an offset; null for anything else."""
     text = as_column(text)
-    return F.when(text.rlike(_ISO_TIME), F.try_to_timestamp(text, F.lit(_ISO_TIME_FORMAT)))
+    # The cast is several times faster than the formatter, but doesn't know times without seconds.
+    parsed = F.coalesce(text.try_cast("timestamp"), F.try_to_timestamp(text, F.lit(_ISO_TIME_FORMAT)))
+    return F.when(text.rlike(_ISO_TIME), parsed)
 
 
 def parse_iso_date(text: ColumnOrName) -> Column:
