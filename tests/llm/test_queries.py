@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from spokeline.catalog import queries_in
 from spokeline.llm import queries, settings
+from spokeline.llm.__main__ import main
 from spokeline.session import materialize
 from spokeline.sources.warehouse import read_table
 from spokeline.specs import specification
@@ -92,8 +93,9 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, warehouse, fold
     assert all(outcomes[label, label] > 20 * outcomes[label, 1 - label] for label in (0, 1))
 
 
-def test_exact_copies_are_among_the_edit_near_copies(spark, small_warehouse, texts):
-    classes = dict(queries.edit_near_copies(spark, small_warehouse).collect())
+def test_the_command_line_writes_classes_that_hold_all_exact_copies(spark, small_warehouse, texts, folder):
+    main(["edit_near_copies", small_warehouse, f"{folder}/classes"])
+    classes = dict(spark.read.parquet(f"{folder}/classes").collect())
     assert len({(text, classes[doc_id]) for doc_id, text in texts.items()}) == len(set(texts.values()))
 
 
