@@ -2,36 +2,47 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.llm.corpus import Carrier, texts, whole_text
+from spokeline.llm.corpus import Carrier, row_key, stored, texts, whole_text
 from spokeline.llm.subwords import SubwordModel, Training
 from spokeline.llm.tasks import portions, ship_library
 
 _PORTION_BYTES = 1 << 20
 
 
+@dataclass(frozen=True)
+class SampleBounds:
+    """At most `rows` whole texts with `total_bytes` together, none of which is longer than `text_bytes`."""
+
+    rows: int = 4000
+    total_bytes: int = 24 << 20
+    text_bytes: int = 1 << 20
+
+
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_bytes: int = 24 << 20, training: Training = Training()
+    docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds(), training: Training = Training()
 ) -> SubwordModel:
     """Learn from the texts alone what `labels` (doc_id, quality) marks as good (1) or bad (0).
 
-    The sample is drawn by a hash of the id. It has `max_rows` whole texts at most, and ends with the one that
-    reaches `max_bytes`; only it is broadcast or brought to one machine. Rows without an id or a valid label teach
-    nothing, nor does an id with conflicting labels. Repeated rows count once. Without examples, all scores are 0.5.
+    The sample is drawn by a hash of the id, and only it is broadcast or brought to one machine. Rows without an id
+    or a valid label teach nothing, nor does an id with conflicting labels. Repeated rows count once. Without
+    examples, all scores are 0.5.
     """
     valid = labels.where(F.col("quality").cast("int").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
     agreed = valid.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("label")).where("label IN (0, 1)")
-    drawn = agreed.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    drawn = agreed.orderBy(F.xxhash64("doc_id")).limit(bounds.rows)
 
-    order = [F.xxhash64("doc_id"), F.xxhash64("text")]
-    examples = texts(docs).join(F.broadcast(drawn), "doc_id").distinct().orderBy(*order).limit(max_rows)
-    size = F.octet_length("text")
-    bytes_before = F.sum(size).over(Window.orderBy(*order)) - size
-    sample = examples.withColumn("before", bytes_before).where(F.col("before") < max_bytes).toArrow()
+    sized = texts(docs).join(F.broadcast(drawn), "doc_id").withColumn("size", F.octet_length("text"))
+    examples = stored(sized.where(F.col("size") <= bounds.text_bytes).distinct().withColumn("key", row_key()), "sample")
+    first = examples.select("key", "size").orderBy("key").limit(bounds.rows).toArrow()
+    fitting = first["key"].filter(np.cumsum(first["size"].to_numpy()) <= bounds.total_bytes).to_pylist()
+    sample = examples.where(F.col("key") <= F.lit(max(fitting, default=b""))).toArrow().sort_by("key")
     return SubwordModel.fit(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.intp), 2, training)
 
 
