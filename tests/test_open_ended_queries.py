@@ -3,6 +3,7 @@
 import pytest
 
 from spokeline.analytics import queries
+from spokeline.streaming.queries import approx_busy_stations
 from tests.comparison import ask_duckdb, assert_matches_sql
 from tests.samples import records
 
@@ -26,7 +27,8 @@ def test_every_station_has_one_zone_that_is_named_after_its_smallest(spark, smal
 
 def test_only_the_hub_is_no_time_away_from_the_hub(spark, small_warehouse):
     reached = records(queries.hub_travel_times(spark, small_warehouse).dropna())
-    assert [row["station_id"] for row in reached if row["fewest_legs"] == 0] == ["1"]
+    hub = ask_duckdb(small_warehouse, f"SELECT mode(start_station_id) AS id {ROUTED} AND duration > 0")["id"]
+    assert [row["station_id"] for row in reached if row["fewest_legs"] == 0] == hub.to_pylist()
     assert len(reached) > 1 and all((row["travel_seconds"] > 0) == (row["fewest_legs"] > 0) for row in reached)
 
 
@@ -35,3 +37,11 @@ def test_the_active_bikes_of_each_day_are_close_to_the_true_number(spark, small_
     exact = {row["day"]: row["bikes"] for row in ask_duckdb(small_warehouse, daily).to_pylist()}
     estimated = records(queries.approx_active_bikes(spark, small_warehouse))
     assert estimated and all(row["bikes_1d"] == pytest.approx(exact[row["trip_date"]], rel=0.03) for row in estimated)
+
+
+def test_with_few_stations_the_busy_ones_are_counted_exactly(spark, rough_warehouse):
+    exact = """
+        SELECT start_station_id, count(*) AS trips_estimate, (sum(count(*)) OVER ())::BIGINT AS all_trips
+        FROM {{sent_trips}} WHERE start_station_id IS NOT NULL GROUP BY start_station_id
+    """
+    assert_matches_sql(approx_busy_stations(spark, rough_warehouse), rough_warehouse, exact)
