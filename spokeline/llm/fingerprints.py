@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName
@@ -21,15 +21,20 @@ from spokeline.llm.tasks import ship_library
 from spokeline.operators.joins import lookup, matching
 
 
-def fingerprint(spark: SparkSession, text: ColumnOrName, embedding: EditEmbedding = EditEmbedding()) -> Column:
-    """The fingerprint of a whole text, as `walks` times `samples` bytes. That of null is that of the empty text."""
+def with_fingerprints(rows: DataFrame, embedding: EditEmbedding = EditEmbedding(), **columns: str) -> DataFrame:
+    """All rows and columns, with the `fingerprint` of each whole `text` as `walks` times `samples` bytes.
+
+    Keyword arguments name other results and the texts that they are made from; they replace columns of those names.
+    A fingerprint depends on nothing but its text, and that of null is that of the empty text.
+    """
 
     def embed(batch: pa.Array) -> pa.Array:
         width = embedding.walks * embedding.samples
         return packed(embedding.fingerprints(batch).ravel(), width * np.arange(len(batch) + 1))
 
-    ship_library(spark)
-    return F.arrow_udf(embed, "binary")(F.coalesce(text, F.lit("")))
+    ship_library(rows.sparkSession)
+    fingerprint, columns = F.arrow_udf(embed, "binary"), columns or {"fingerprint": "text"}
+    return rows.withColumns({name: fingerprint(F.coalesce(text, F.lit(""))) for name, text in columns.items()})
 
 
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
@@ -58,8 +63,7 @@ def edit_classes(
     columns are ignored. `docs` is read again for the texts of the candidates.
     """
     keyed = texts(docs).withColumn("text_key", content_hash(F.col("text")))
-    prints = fingerprint(docs.sparkSession, "text", embedding)
-    printed = keyed.withColumns({"size": F.length("text"), "fingerprint": prints})
+    printed = with_fingerprints(keyed, embedding).withColumn("size", F.length("text"))
     printed = stored(printed.drop("text"), "fingerprints")
     distinct = stored(printed.drop("doc_id").distinct().withColumn("node", F.monotonically_increasing_id()), "texts")
 

@@ -1,19 +1,16 @@
-"""Work that follows one order through a whole table, without putting the table or a key of it into one task."""
+"""Sums that follow one order through a whole table, without putting the table or a key of it into one task."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName
-from spokeline.llm.corpus import stored, texts
+from spokeline.llm.corpus import stored
 from spokeline.operators.running import running, total
 
-_ARCS_PER_PARTITION = 16
-
 
 def prefix_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **sums: ColumnOrName) -> DataFrame:
     """Add, under each name in `sums`, the sum of its values over the key's earlier rows; 0 for the first row.
@@ -24,47 +21,3 @@ def prefix_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **su
     ranged = stored(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
     summed = running(ranged, keys, order, F.col("_range"), before={name: total(value) for name, value in sums.items()})
     return summed.select(*rows.columns, *(F.coalesce(name, F.lit(0)).alias(name) for name in sums))
-
-
-class Ring:
-    """Documents by descending id, null ids last, with the first following the last.
-
-    `rows` has `doc_id`, `text` and the ring's own columns. Add columns with `following`, then call `finish`.
-    The ring is cut into arcs at a few documents per shuffle partition. Each of those also visits the end of the
-    arc before it as a guest, so the texts are shuffled once. Rows with the same id go by a hash of their text.
-    """
-
-    def __init__(self, docs: DataFrame) -> None:
-        keyed = texts(docs).withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("tie")))
-        arcs = _ARCS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        drawn = {row["_key"] for row in keyed.select("_key").orderBy(F.xxhash64("_key")).take(arcs)}
-        cuts = F.from_json(F.lit(json.dumps([key.asDict() for key in drawn])), "array<struct<doc_id long, tie long>>")
-        cuts = F.sort_array(cuts)
-
-        def seat(arc: Column, guest: bool) -> Column:
-            return F.struct((arc % max(len(drawn), 1)).alias("_arc"), F.lit(guest).alias("_guest"))
-
-        below = F.col("_cuts_below")
-        own, visited = seat(below, False), seat(below + 1, True)
-        seats = F.when(F.get(cuts, below) == F.col("_key"), F.array(own, visited)).otherwise(F.array(own))
-        self.rows = keyed.withColumn("_cuts_below", _count_below(F.col("_key"), cuts, len(drawn))).select(
-            "doc_id", "text", "_key", (below == len(drawn)).alias("_wrapped"), F.inline(seats)
-        )
-
-    @staticmethod
-    def following(value: ColumnOrName) -> Column:
-        """The next document's `value`."""
-        return F.lead(value).over(Window.partitionBy("_arc").orderBy("_guest", "_wrapped", F.desc("_key")))
-
-    @staticmethod
-    def finish(rows: DataFrame) -> DataFrame:
-        """One row per document again, without the ring's columns."""
-        return rows.where(~F.col("_guest")).drop("_key", "_wrapped", "_arc", "_guest")
-
-
-def _count_below(value: Column, ascending: Column, length: int) -> Column:
-    """How many elements of a sorted array are less than `value`, by binary search."""
-    strides = F.array(*(F.lit(1 << bit) for bit in range(length.bit_length(), -1, -1)))
-    return F.aggregate(
-        strides, F.lit(0), lambda n, stride: F.when(F.get(ascending, n + stride - 1) < value, n + stride).otherwise(n)
-    )

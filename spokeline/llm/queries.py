@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from spokeline.llm import settings
 from spokeline.llm.corpus import SPACE, texts
 from spokeline.llm.exact_dedup import mark_copies, without_spaces
-from spokeline.llm.fingerprints import edit_classes, fingerprint, likeness
+from spokeline.llm.fingerprints import edit_classes
 from spokeline.llm.jaccard import similar_groups
 from spokeline.llm.licenses import scan_licenses
 from spokeline.llm.mixing import plan_mix
-from spokeline.llm.ordering import Ring
 from spokeline.llm.packing import pack_sequences, pieces_of
 from spokeline.llm.quality import score_quality
 from spokeline.llm.substrings import remove_repeats
@@ -26,38 +25,9 @@ def _documents(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, warehouse, "documents")
 
 
-def fingerprint_likeness(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Each document's fingerprint, with two figures by which to choose a threshold of likeness.
-
-    `near_next` is its likeness to the document with the next smaller id, where the largest follows the smallest.
-    `near_edited` is its likeness to itself with the second half replaced by the beginning of that document.
-    """
-    ring = Ring(_documents(spark, warehouse))
-    n_chars = F.length("text")
-    half = F.shiftright(n_chars, 1)
-    edited = F.concat(F.left("text", n_chars - half), F.left(ring.following("text"), half))
-    printed = ring.rows.withColumn("edited", edited).withColumns(
-        {
-            "n_chars": n_chars.cast("long"),
-            "edited_sha256": F.sha2("edited", 256),
-            "own_print": fingerprint(spark, "text"),
-            "edited_print": fingerprint(spark, "edited"),
-        }
-    )
-    return ring.finish(printed.withColumn("next_print", ring.following("own_print"))).select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        F.lower(F.hex("own_print")).alias("fingerprint"),
-        F.lower(F.hex("edited_print")).alias("edited_fingerprint"),
-        likeness("own_print", "edited_print").alias("near_edited"),
-        likeness("own_print", "next_print").alias("near_next"),
-    )
-
-
 def edit_near_copies(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Each document's class of copies that are a few typing errors apart, found through its fingerprint's bands."""
-    return edit_classes(_documents(spark, warehouse)).select("doc_id", "class_id")
+    """Each document's fingerprint, and its class of copies that are a few typing errors apart."""
+    return edit_classes(_documents(spark, warehouse)).withColumn("fingerprint", F.lower(F.hex("fingerprint")))
 
 
 def exact_copies(spark: SparkSession, warehouse: str) -> DataFrame:

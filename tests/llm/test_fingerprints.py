@@ -7,8 +7,7 @@ import pytest
 
 from spokeline.llm.arrays import pair_names
 from spokeline.llm.edit_embedding import EditEmbedding
-from spokeline.llm.fingerprints import edit_classes, fingerprint, likeness
-from spokeline.llm.ordering import Ring
+from spokeline.llm.fingerprints import edit_classes, likeness, with_fingerprints
 from tests.llm.corpora import bag, odd_docs, prose, table, with_clashes
 
 
@@ -41,9 +40,7 @@ def test_likeness_falls_with_the_edit_distance_anywhere_in_the_text(spark):
     draw, texts = random.Random(0), [prose(seed, 400) for seed in range(30)]
     pairs = [(edits, text, edited(text, edits, draw)) for edits in (0, 1, 10, 300) for text in texts]
     pairs += [(-1, text, text[: len(text) * 3 // 4].ljust(len(text), "#")) for text in texts]
-    prints = spark.createDataFrame(pairs, "edits int, a string, b string").withColumns(
-        {name: fingerprint(spark, name) for name in "ab"}
-    )
+    prints = with_fingerprints(spark.createDataFrame(pairs, "edits int, a string, b string"), a="a", b="b")
     mean = dict(prints.select("edits", likeness("a", "b").alias("near")).groupBy("edits").avg("near").collect())
     assert 1 == mean[0] > mean[1] > 0.9 > mean[10] > 0.5 > mean[300]
     assert mean[-1] == pytest.approx(0.75, abs=0.1)
@@ -68,9 +65,8 @@ def test_an_empty_table_has_no_classes(spark):
     assert edit_classes(table(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("ids", [[], [7], [3, 3, None, 2**62, 2**62 + 1, -1], list(range(0, 3000, 3))], ids=len)
-def test_each_document_of_a_ring_is_followed_by_the_next_smaller(spark, ids):
-    ring = Ring(with_clashes(table(spark, [(doc_id, "text") for doc_id in ids])))
-    order = sorted(ids, key=lambda doc_id: (doc_id is None, -(doc_id or 0)))
-    followed = ring.finish(ring.rows.withColumn("next", ring.following("doc_id")))
-    assert bag(followed, "doc_id", "next") == Counter(zip(order, order[1:] + order[:1]))
+def test_equal_texts_have_equal_fingerprints_and_other_columns_stay(spark):
+    printed = with_fingerprints(with_clashes(table(spark, odd_docs())))
+    assert bag(printed, "doc_id", "text", "size") == Counter((*doc, "mine") for doc in odd_docs())
+    pairs = {(text or "", bytes(own)) for text, own in bag(printed, "text", "fingerprint")}
+    assert len(pairs) == len(dict(pairs)) == len({own for _, own in pairs})

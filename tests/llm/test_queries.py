@@ -2,7 +2,6 @@
 
 import zlib
 from collections import Counter
-from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -34,19 +33,6 @@ def test_query_matches_its_specification(spark, warehouse, query):
     assert_matches_sql(query(spark, warehouse), warehouse, specification(query))
 
 
-def test_an_edited_text_is_nearer_than_the_next_one(spark, small_warehouse, texts):
-    rows = queries.fingerprint_likeness(spark, small_warehouse).orderBy(F.desc("doc_id")).collect()
-    for row, following in zip(rows, rows[1:] + rows[:1]):
-        text, half = texts[row.doc_id], row.n_chars // 2
-        edited = text[: len(text) - half] + texts[following.doc_id][:half]
-        assert row.edited_sha256 == sha256(edited.encode()).hexdigest()
-        samples = zip(bytes.fromhex(row.fingerprint), bytes.fromhex(following.fingerprint))
-        assert row.near_next == np.mean([one == other for one, other in samples])
-    assert len(rows) == len(texts)
-    assert len({(texts[row.doc_id], row.fingerprint) for row in rows}) == len(set(texts.values()))
-    assert np.mean([row.near_next < 0.3 < row.near_edited < 0.8 for row in rows]) > 0.97
-
-
 def test_license_labels_include_those_of_the_phrases(spark, warehouse):
     labelled = queries.license_labels(spark, warehouse).join(read_table(spark, warehouse, "documents"), "doc_id")
     for row in labelled.collect():
