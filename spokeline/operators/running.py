@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName, absent
+from spokeline.session import materialize
 
 
 class Fold(NamedTuple):
@@ -34,6 +35,14 @@ def smallest(value: ColumnOrName) -> Fold:
     return Fold(value, F.min, F.least)
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Store `rows` with a `_range` for `running` to slice by. Ranges are about equally large, even in a flood.
+
+    `rows` is read twice, first for a sample.
+    """
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],

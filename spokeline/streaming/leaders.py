@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from spokeline.functions import present
-from spokeline.functions.times import HOUR, period_number, utc_day
+from spokeline.functions.times import utc_day
 from spokeline.operators.days import distinct_days, on_days
 from spokeline.operators.joins import lookup
 from spokeline.operators.leaders import as_winners, daily_ride_totals, leaders
 from spokeline.operators.records import decode_messages
-from spokeline.operators.running import running, total
+from spokeline.operators.running import in_ranges, running, total
 from spokeline.schemas import MESSAGE_ORDER, TEXT_BIKE_TRIP, WINNER, WINNER_KEY, only_fields, with_fields
 from spokeline.session import cached
 from spokeline.sources.batches import AppendTable, BatchId
@@ -68,9 +68,8 @@ def _daily_records(stored_winners: DataFrame) -> DataFrame:
 
 def _progress(rides: DataFrame, earlier: DataFrame, records: DataFrame) -> DataFrame:
     """Per day and bike of a batch: the `total` that it adds, and the `alert` that it raises, if any."""
-    summed = running(
-        rides, _BIKE_DAY, MESSAGE_ORDER, period_number("sent_at", HOUR), through={"in_batch": total("duration")}
-    )
+    sliced = in_ranges(rides, _BIKE_DAY, MESSAGE_ORDER)
+    summed = running(sliced, _BIKE_DAY, MESSAGE_ORDER, F.col("_range"), through={"in_batch": total("duration")})
     known = lookup(lookup(summed, earlier, _BIKE_DAY, "left"), records, ["trip_date"], "left")
     running_total = F.coalesce("total", F.lit(0.0)) + F.col("in_batch")
     raises_alert = (running_total > F.col("stored_record")) & (F.coalesce("alerts", F.lit(0)) == 0)

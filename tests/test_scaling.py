@@ -15,7 +15,7 @@ from spokeline.operators import joins
 from spokeline.operators import queries as operators
 from spokeline.operators.days import distinct_days, on_days
 from spokeline.operators.joins import lookup, matching, might_be_among
-from spokeline.operators.running import running, total
+from spokeline.operators.running import in_ranges, running, total
 from spokeline.operators.sampling import stratified_sample
 from spokeline.operators.winner_messages import accepted, screen_winners
 from spokeline.quality import queries as quality
@@ -175,6 +175,14 @@ def test_a_hot_key_is_split_in_a_running_total(configure, lopsided):
     assert largest_share_of_a_task(summed) < 0.1
 
 
+def test_a_key_that_floods_one_instant_is_split_too(configure, lopsided):
+    configure(NOTHING_IS_SMALL)
+    sliced = in_ranges(lopsided.withColumn("time", F.lit(0)), ["key"], ["time", "id"])
+    summed = running(sliced, ["key"], ["time", "id"], F.col("_range"), through={"seen": total(F.lit(1))})
+    assert largest_share_of_a_task(summed) < 0.1
+    assert summed.agg(F.max("seen")).first()[0] == lopsided.where("key = 0").count()
+
+
 def test_one_day_of_the_archive_is_read_without_the_others(spark, small_warehouse, folder):
     convert.partition_by_day(spark, table_path(small_warehouse, "trips"), folder)
     one_day = convert.read_by_day(spark, folder).where(F.col("trip_date") == day("2024-03-01"))
