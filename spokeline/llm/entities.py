@@ -27,8 +27,9 @@ _FORMS = {
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}",
 }
+# After a telling word, a secret is long or holds a digit, so that "key: something" is none.
 _SECRET = (
-    rf"(?={_KEY}{{16}})(?:(?:{KEY_PREFIX}){_KEY}{{16,}}+"
+    rf"(?={_KEY}{{6}})(?={_KEY}{{16}}|[A-Za-z_+/-]*+\d)(?:(?:{KEY_PREFIX}){_KEY}{{16,}}+"
     rf"""|(?<=(?i:token|secret|key|password)["']? ?[:=] ?["']?|Bearer ){_KEY}++)"""
 )
 _GIVEN_NAME = "|".join(name.title() for script in SCRIPTS for name in script.female.names + script.male.names)

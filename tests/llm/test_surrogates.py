@@ -20,12 +20,15 @@ PRIVATE = {
     100: "Write to jo.42@mail.example.com, or JO.42@MAIL.EXAMPLE.COM; not to éva@example.org or иван@пример.рф.",
     101: "Call +1 (017) 555-0113 or 017.555.0113 or +49 30 5550 1234!",
     102: "Cards 4000000000000002 = 4000-0000-0000-0002, id 000-12-3456, account DE00 1234 5678 9012 3456 78",
-    103: 'From 192.0.2.7. token = "0123456789abcdef0123456789abcdef" and ghp_MadeUpMadeUpMadeUp1234',
+    103: 'From 192.0.2.7. token = "0123456789abcdef0123456789abcdef" and ghp_MadeUpMadeUpMadeUp1234, password=madeup1',
     104: "Maria Quillby met John Quillby. Later Mrs. Quillby left, and Maria's friend Dr Vantor stayed with Vantor.",
     105: "Ольга Зорькова и Иван Зорьков; Ελένη Βραδίνου και Νίκος Βραδίνος",
     106: f"{prose(0, 20_000)} jo.42@mail.example.com 192.0.2.7",
 }
-CLEAN = [(200, "Version 1.2.3.4.5 of 2024-06-01 costs 1,299.00; pi is 3.1415926535897932. The Apache License @home")]
+CLEAN = [
+    (200, "Version 1.2.3.4.5 of 2024-06-01 costs 1,299.00; pi is 3.1415926535897932."),
+    (201, "The Apache License @home. The key: something Maria said."),
+]
 
 
 def shape(value):
@@ -72,7 +75,8 @@ def test_surrogates_are_valid_for_their_type(rows):
     card, grouped, _, iban = (re.sub("[ -]", "", value) for value in values(rows[102]))
     assert card == grouped and sum(sum(divmod(int(d) * (1 + n % 2), 10)) for n, d in enumerate(card[::-1])) % 10 == 0
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
-    address, token, prefixed = values(rows[103])
+    address, token, prefixed, password = values(rows[103])
+    assert shape(password) == shape("madeup1")
     assert ipaddress.ip_address(address) and re.fullmatch("[0-9a-f]{32}", token) and prefixed.startswith("ghp_")
 
 
