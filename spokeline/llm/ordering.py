@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName
-from spokeline.llm.corpus import stored
-from spokeline.operators.running import running, total
+from spokeline.llm.corpus import storing
+from spokeline.operators.running import in_ranges, running, total
 
 
 def prefix_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **sums: ColumnOrName) -> DataFrame:
@@ -18,6 +18,7 @@ def prefix_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **su
     The rows are dealt into ranges of about equal size, so a large key spans many tasks. Each range is summed on
     its own and continues from the totals of the ranges before it. Keys must not be null; `rows` is read twice.
     """
-    ranged = stored(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    with storing(rows.sparkSession):
+        ranged = in_ranges(rows, keys, order)
     summed = running(ranged, keys, order, F.col("_range"), before={name: total(value) for name, value in sums.items()})
     return summed.select(*rows.columns, *(F.coalesce(name, F.lit(0)).alias(name) for name in sums))
