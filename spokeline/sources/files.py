@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -119,7 +120,7 @@ def stored_parts(spark: SparkSession, *paths: str) -> list[DataFrame]:
     except Py4JJavaError as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
-    files = paths if len(paths) > 1 else spark.read.parquet(*paths).inputFiles()
+    files = paths if len(paths) > 1 else map(unquote, spark.read.parquet(*paths).inputFiles())
     files = sorted(files, key=lambda file: re.sub(r"part-\d+", "", file))
     return stored_parts(spark, *files[: len(files) // 2]) + stored_parts(spark, *files[len(files) // 2 :])
 

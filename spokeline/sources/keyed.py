@@ -216,7 +216,8 @@ class KeyedTable:
         return [name for name in self._changes.newest_first() if kind_of(name) == _SNAPSHOT][:1]
 
     def _is_partitioned(self, base: list[str]) -> bool:
-        return base != [self.path] or any(filesystem.names_descending(self.spark, self.path, "*=*"))
+        """Whether the base consists of partitions, or of a folder of them."""
+        return not base or any("=" in name for name in [base[0].rpartition("/")[2], *self._visible_names(base[0])])
 
     def _visible_names(self, folder: str) -> list[str]:
         return list(filesystem.names_descending(self.spark, folder, "[!_.]*"))
