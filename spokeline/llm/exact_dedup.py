@@ -43,7 +43,8 @@ def mark_copies(
     has the most code points.
 
     Null and empty texts form one group. A row with a null id stays only if no other ranks as high, and `keep_id` is
-    then null. Of tied or repeated rows, exactly one is kept. The three new columns replace any of the same names.
+    then null. Of tied or repeated rows, exactly one is kept. Texts of any length are compared whole, an empty table
+    stays empty, and the three new columns replace any of the same names.
     """
     carrier = Carrier(docs, "doc_id", "text")
     content = normalise(whole_text()).cast("binary")

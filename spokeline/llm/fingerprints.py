@@ -25,7 +25,8 @@ def with_fingerprints(rows: DataFrame, embedding: EditEmbedding = EditEmbedding(
     """All rows and columns, with the `fingerprint` of each whole `text` as `walks` times `samples` bytes.
 
     Keyword arguments name other results and the texts that they are made from; they replace columns of those names.
-    A fingerprint depends on nothing but its text, and that of null is that of the empty text.
+    A fingerprint depends on nothing but its text, so repeated rows agree, and that of null is that of the empty text.
+    Its samples spread over a text of any length. An empty table stays empty.
     """
 
     def embed(batch: pa.Array) -> pa.Array:
@@ -60,7 +61,7 @@ def edit_classes(
     An edit inserts, deletes or replaces one code point. Equal texts, and so repeated rows, are always in one class;
     a null text is the empty text. Other links are found with a chance that grows with the number of walks and falls
     with `band_samples` and with the edits per character. `class_id` is null only if all ids of the class are. Other
-    columns are ignored. `docs` is read again for the texts of the candidates.
+    columns are ignored, and an empty table gives no rows. `docs` is read again for the texts of the candidates.
     """
     keyed = texts(docs).withColumn("text_key", content_hash(F.col("text")))
     printed = with_fingerprints(keyed, embedding).withColumn("size", F.length("text"))

@@ -72,7 +72,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), shard
 
     A text with fewer words than a shingle has its whole sequence as its one shingle. A null or blank text has none
     and is linked with nothing. Repeated rows link like any copies. A null id names a component only if that has no
-    other, so `group` is there to tell all components apart. Other columns are ignored. `docs` is read twice.
+    other, so `group` is there to tell all components apart. Texts of any length count whole, other columns are
+    ignored, and an empty table gives no rows. `docs` is read twice.
     """
     members, sets = _ranked_sets(docs, similarity, shard_bytes)
     classes = with_classes(sets, partial(_verified, sets, similarity)).select("set_key", "class")

@@ -46,7 +46,7 @@ def scan_licenses(
     ASCII, and A-Z count as a-z.
 
     A null or empty text has no words and two empty arrays. Each row gets its own result, also if it is repeated or
-    its id is null. Other columns are ignored.
+    its id is null. Texts of any length are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")

@@ -55,7 +55,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     source can't supply within `max_epochs` is shared among the others by weight.
 
     A null or blank text has size 0 and is never taken. Null ids and repeated rows count like any others; of equal
-    rows, it is left open which gets which share. Other columns are ignored.
+    rows, it is left open which gets which share. Texts of any length count whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     size = F.regexp_count(whole_text(), F.lit(f"{NOT_SPACE}+")).cast("long")
     sized = docs.select("doc_id", "source", recipe.draw().alias("draw"), size.alias("size"))

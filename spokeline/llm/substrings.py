@@ -47,7 +47,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
     space around a removed span stays.
 
     A null text comes back empty. Repeats within one document stay, as do those between rows with the same id, so
-    repeated rows get equal results. A null id counts as the largest. Other columns are ignored. `docs` is read twice.
+    repeated rows get equal results. A null id counts as the largest. Texts of any length are searched whole, other
+    columns are ignored, and an empty table gives no rows. `docs` is read twice.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")

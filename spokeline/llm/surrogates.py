@@ -36,7 +36,8 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """All rows and columns with surrogates in `text`, and with `entities`: each mention's (kind, surrogate) in order.
 
     See `entities` for what is recognised. A text without entities, also a null or empty one, stays as it is. Ids play
-    no part, and repeated rows get equal results. `entities` replaces any column of that name. `docs` is read twice.
+    no part, and repeated rows get equal results. Texts of any length are searched whole, an empty table stays empty,
+    and `entities` replaces any column of that name. `docs` is read twice.
 
     Spark's plans show values derived from `key`, and the intermediate tables hold the original entities: protect
     event logs like the key, and run the job in a `scratch_scope`.

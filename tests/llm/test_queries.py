@@ -109,3 +109,19 @@ def test_the_pipeline_takes_odd_tables(spark, folder, docs, packed):
     with_clashes(documents).write.parquet(f"{folder}/documents.parquet")
     documents.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{folder}/labels.parquet")
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == packed
+
+
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.drop_exact_copies, {1, 2, 2**63 - 2}),
+        (corpus_pipeline.drop_near_copies, {6, 8, 2**63 - 2}),
+        (corpus_pipeline.mix_sources, {1, 2, 3}),
+        (corpus_pipeline.pack, set()),
+    ],
+)
+def test_each_later_stage_takes_odd_rows_on_its_own(spark, folder, stage, dropped):
+    docs = with_clashes(table(spark, odd_docs()).selectExpr("*", "string(NULL) AS source", "bigint(NULL) AS n_chars"))
+    result = stage(spark, docs, folder)
+    assert stage is corpus_pipeline.pack or result.dtypes == docs.dtypes
+    assert {row.doc_id for row in result.collect()} == {doc_id for doc_id, _ in odd_docs()} - dropped
