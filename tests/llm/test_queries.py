@@ -81,7 +81,7 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, warehouse, fold
 
 def test_the_command_line_writes_classes_that_hold_all_exact_copies(spark, small_warehouse, texts, folder):
     main(["edit_near_copies", small_warehouse, f"{folder}/classes"])
-    classes = dict(spark.read.parquet(f"{folder}/classes").collect())
+    classes = dict(spark.read.parquet(f"{folder}/classes").select("doc_id", "class_id").collect())
     assert len({(text, classes[doc_id]) for doc_id, text in texts.items()}) == len(set(texts.values()))
 
 
