@@ -14,31 +14,34 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spokeline.llm.arrays import changes, packed, unpacked
 from spokeline.llm.tasks import ship_library
 
 SHARD_BYTES = 4 << 20
-QUESTIONS = "shard long, bucket long, tags binary, values binary"
+QUESTIONS = "shard int, bucket long, tags binary, values binary"
 
-_ANSWERS = "census string, shard long, bucket long, values binary"
+_ANSWERS = "census string, shard int, bucket long, values binary"
+_BYTES_PER_ROW = 16
 
 
 class Shards:
-    """Rows with `doc_id` and `text`, dealt by a hash of both into `count` shards of about `shard_bytes` of text.
+    """Rows with `doc_id` and `text`, dealt by a hash into `count` shards of about `shard_bytes` of text.
 
-    Copies of a text spread over all shards. All passes over the shards within one job share a single shuffle.
+    The hash takes in the id and the input partition, so copies and even repeated rows spread over many shards. Each
+    task gets equally many shards, and all passes over them within one job share a single shuffle.
     """
 
     def __init__(self, rows: DataFrame, shard_bytes: int = SHARD_BYTES) -> None:
         spark = rows.sparkSession
         ship_library(spark)
-        text_bytes = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+        text_bytes = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
         self.count = text_bytes // shard_bytes + spark.sparkContext.defaultParallelism
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
-        self._groups = rows.withColumn("shard", shard).groupBy("shard")
+        self._tasks = min(self.count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        shard = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(self.count)).cast("int")
+        self._groups = self._by_shard(rows.withColumn("shard", shard))
 
     def apply(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run `work` on each shard."""
@@ -46,7 +49,10 @@ class Shards:
 
     def apply_with(self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run `work` on each shard and the answers to its questions."""
-        return self._groups.cogroup(answers.groupBy("shard")).applyInArrow(lambda shard, own: work(shard, own), schema)
+        return self._groups.cogroup(self._by_shard(answers)).applyInArrow(lambda shard, own: work(shard, own), schema)
+
+    def _by_shard(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self._tasks, "shard").groupBy("shard")
 
 
 @dataclass(frozen=True)

@@ -2,11 +2,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spokeline.llm.arrays import mixed
+from spokeline.llm.census import Shards
 from spokeline.llm.recompression import window_anchors
 from spokeline.llm.substrings import remove_repeats
 from tests.llm.corpora import final_plan, id_rank, odd_docs, prose, table, with_clashes, words_of
@@ -58,7 +60,8 @@ def test_untouched_text_keeps_its_white_space_and_texts_are_shuffled_once(spark,
     table(spark, [(1, "a\tb c\n"), (2, "x\n\ny a b  c z\n")]).write.parquet(f"{folder}/docs")
     trimmed = remove_repeats(spark.read.parquet(f"{folder}/docs"), window=3)
     assert {row.doc_id: row.text for row in trimmed.collect()} == {1: "a\tb c\n", 2: "x\n\ny  z\n"}
-    assert final_plan(trimmed).count("FileScan") == 1
+    plan = final_plan(trimmed)
+    assert plan.count("FileScan") == 1 and "hashpartitioning(shard" not in plan
 
 
 def test_an_empty_table_stays_empty(spark):
@@ -82,3 +85,9 @@ def test_anchors_are_few_and_long():
     anchors = window_anchors(mixed(np.arange(20_000, dtype=np.uint64)), 50)[:-49]
     assert len(np.unique(anchors)) < len(anchors) / 8
     assert np.median(anchors >> 58) >= 6
+
+
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_the_shards(spark):
+    rows = spark.range(0, 30_000, 1, 30).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "'the same text' AS text")
+    sizes = Shards(rows, 10_000).apply(lambda shard: pa.table({"rows": [shard.num_rows]}), "rows long").collect()
+    assert sum(size.rows for size in sizes) == 30_000 > 10 * max(size.rows for size in sizes)
