@@ -28,11 +28,15 @@ class SampleBounds:
 def fit_quality(
     docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds(), training: Training = Training()
 ) -> SubwordModel:
-    """Learn from the texts alone what `labels` (doc_id, quality) marks as good (1) or bad (0).
+    """Learn from the texts of a `labelled_sample` what is good (1) or bad (0). Without examples, all scores are 0.5."""
+    return _fit_in_a_task(labelled_sample(docs, labels, bounds), training)
 
-    The sample is drawn by a hash of the id, and only it is broadcast or brought to one machine. Rows without an id
-    or a valid label teach nothing, nor does an id with conflicting labels. Repeated rows count once. Without
-    examples, all scores are 0.5.
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> DataFrame:
+    """Some texts with their `label` from `labels` (doc_id, quality) and a random `key`, drawn by a hash of the id.
+
+    Only the sample is ever broadcast or brought to one machine. Rows without an id or a valid label are left out, as
+    is an id with conflicting labels. Repeated rows count once.
     """
     valid = labels.where(F.col("quality").cast("int").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
     agreed = valid.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("label")).where("label IN (0, 1)")
@@ -42,8 +46,23 @@ def fit_quality(
     examples = stored(sized.where(F.col("size") <= bounds.text_bytes).distinct().withColumn("key", row_key()), "sample")
     first = examples.select("key", "size").orderBy("key").limit(bounds.rows).toArrow()
     fitting = first["key"].filter(np.cumsum(first["size"].to_numpy()) <= bounds.total_bytes).to_pylist()
-    sample = examples.where(F.col("key") <= F.lit(max(fitting, default=b""))).toArrow().sort_by("key")
-    return SubwordModel.fit(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.intp), 2, training)
+    return examples.where(F.col("key") <= F.lit(max(fitting, default=b""))).select("key", "text", "label")
+
+
+def _fit_in_a_task(sample: DataFrame, training: Training) -> SubwordModel:
+    """The sample's features take ten times its size, so only the fitted model comes back from the executor."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("key")
+        model = SubwordModel.fit(rows["text"].combine_chunks(), rows["label"].to_numpy().astype(np.intp), 2, training)
+        return pa.table({"logits": [own.tobytes() for own in model.logits], "bias": model.bias})
+
+    ship_library(sample.sparkSession)
+    classes = sample.groupBy().applyInArrow(fit, "logits binary, bias float").collect()
+    if not classes:
+        return SubwordModel(np.zeros((2, 1 << training.bucket_bits), np.float32), np.zeros(2))
+    logits = np.stack([np.frombuffer(row.logits, np.float32) for row in classes])
+    return SubwordModel(logits, np.array([row.bias for row in classes]))
 
 
 def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:

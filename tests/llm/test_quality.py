@@ -1,11 +1,9 @@
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
-from spokeline.llm import quality
-from spokeline.llm.quality import SampleBounds, fit_quality, keep_good, score_quality
+from spokeline.llm.quality import SampleBounds, fit_quality, keep_good, labelled_sample, score_quality
 from tests.llm.corpora import bag, odd_docs, prose, table, with_clashes, words_of
 
 LABELS = "doc_id long, quality int"
@@ -46,11 +44,10 @@ def test_a_score_depends_on_the_whole_text_and_nothing_else(spark, model):
 @pytest.mark.parametrize(
     ("bounds", "examples"), [({}, 9), ({"rows": 4}, 4), ({"total_bytes": 35}, 3), ({"text_bytes": 9}, 0)]
 )
-def test_the_sample_is_bounded_and_has_only_agreed_labels(spark, monkeypatch, bounds, examples):
-    monkeypatch.setattr(quality.SubwordModel, "fit", lambda texts, labels, *_: labels)
+def test_the_sample_is_bounded_and_has_only_agreed_labels(spark, bounds, examples):
     labels = spark.createDataFrame([(0, 0), *((number, 1) for number in range(50))], LABELS)
     docs = table(spark, [(number, "ten bytes.") for number in range(10)] * 2)
-    assert np.array_equal(fit_quality(docs, labels, SampleBounds(**bounds)), np.ones(examples))
+    assert [row.label for row in labelled_sample(docs, labels, SampleBounds(**bounds)).collect()] == [1] * examples
 
 
 def test_without_examples_every_score_is_a_half(spark):
