@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ ID_TYPE = np.dtype("<u4")
 PORTION_BYTES = 6 << 20
 
 _MOST_KNOWN_WORDS = 800_000
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 512
 _PROBE = "It's a  probe,\tof the\n\n 12 ways: in which don't  words meet . \r\nÉcole 世界 end "
 
 
@@ -89,13 +89,14 @@ class _Encoder:
         return coded.indices.to_numpy()[known:]
 
     def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, ID_TYPE)], []
-        for first in range(0, len(pieces), _WORDS_PER_CALL):
-            strings = [piece.decode(errors="replace") for piece in pieces.slice(first, _WORDS_PER_CALL).to_pylist()]
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
-            lengths.extend(map(len, encoded))
-        return np.concatenate(ids), bounds_of(np.array(lengths, np.int64))
+        ids, lengths = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
+        for some in batched(pieces.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            strings = [piece.decode(errors="replace") for piece in some]
+            # Each string is still encoded on its own. A batch call would start a thread for every core of the machine.
+            encoded = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, ID_TYPE))
+            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(strings)))
+        return np.concatenate(ids), bounds_of(np.concatenate(lengths))
 
 
 @lru_cache(maxsize=1)
