@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from spokeline.llm.arrays import bounds_of, packed, ranges, unpacked
 
@@ -64,6 +65,11 @@ class _Encoder:
             and len(splitter.pre_tokenize_str("two words")) > 1
             and np.array_equal(self._encode_each(_cut(probe)[0])[0], self._encode_each(probe)[0])
         )
+        # Where a token is a piece of the unchanged text, its name has one character for each of its bytes.
+        self._token_bytes = None
+        if isinstance(splitter, ByteLevel) and self._tokenizer.normalizer is None:
+            names = map(self._tokenizer.id_to_token, range(max(self._tokenizer.get_vocab().values()) + 1))
+            self._token_bytes = np.array([len(name or "") for name in names])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
@@ -82,17 +88,32 @@ class _Encoder:
             self._ids = self._ids[: self._bounds[-1]]
         known = len(self._known)
         coded = pc.dictionary_encode(pa.concat_arrays([self._known, words]), memory_pool=pa.system_memory_pool())
-        ids, bounds = self._encode_each(coded.dictionary[known:])
+        ids, bounds = self._encode_words(coded.dictionary[known:])
         self._known = coded.dictionary
         self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
         self._ids = np.concatenate([self._ids, ids])
         return coded.indices.to_numpy()[known:]
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_each`. If the tokens' lengths tell the words apart again, many are encoded as one text."""
+        if self._token_bytes is None or not len(words):
+            return self._encode_each(words)
+        data, bounds = unpacked(words, np.uint8)
+        kept_apart = ~_cut_places(data)[bounds]
+        kept_apart[::_WORDS_PER_CALL] = True
+        runs = ([run.decode(errors="replace")] for run in packed(data, bounds[kept_apart]).to_pylist())
+        encoded = (self._tokenizer.encode_batch_fast(run, add_special_tokens=False)[0] for run in runs)
+        ids = np.concatenate([np.array(each.ids, ID_TYPE) for each in encoded])
+        token_bounds = bounds_of(self._token_bytes[ids])
+        if token_bounds[-1] != bounds[-1]:
+            return self._encode_each(words)
+        return ids, np.searchsorted(token_bounds, bounds)
+
     def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
         for some in batched(pieces.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
             strings = [piece.decode(errors="replace") for piece in some]
-            # Each string is still encoded on its own. A batch call would start a thread for every core of the machine.
+            # Each string is still encoded on its own. A batch of them would be spread over all cores of the machine.
             encoded = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, ID_TYPE))
             lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(strings)))
@@ -106,13 +127,19 @@ def _encoder(path: str) -> _Encoder:
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where ASCII white space follows a word; returns the pieces and the bounds of each text's pieces."""
+    """The pieces into which the `_cut_places` divide texts, and the bounds of each text's pieces."""
     data, text_bounds = unpacked(texts, np.uint8)
+    is_cut = _cut_places(data)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return packed(data, cuts), np.searchsorted(cuts, text_bounds)
+
+
+def _cut_places(data: np.ndarray) -> np.ndarray:
+    """For the place before each byte and after the last, whether ASCII white space follows a word there."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] - 0x09 <= 0x0D - 0x09)) & (data[:-1] > 0x20)
     # All other white space starts with the byte C2, E1, E2 or E3. A run of white space must stay in one piece.
     is_cut[2:-1] &= data[:-2] != 0xC2
     is_cut[3:-1] &= data[:-3] - 0xE1 > 0xE3 - 0xE1
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return packed(data, cuts), np.searchsorted(cuts, text_bounds)
+    return is_cut
