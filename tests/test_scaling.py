@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to hold up on large and lopsided data."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -16,6 +17,7 @@ from spokeline.operators import queries as operators
 from spokeline.operators.days import distinct_days, on_days
 from spokeline.operators.joins import lookup, matching, might_be_among
 from spokeline.operators.running import in_ranges, running, total
+from spokeline.operators.salting import salted_lookup
 from spokeline.operators.sampling import stratified_sample
 from spokeline.operators.winner_messages import accepted, screen_winners
 from spokeline.quality import queries as quality
@@ -169,6 +171,32 @@ def test_a_hot_key_is_split_in_a_lookup_of_its_own_aggregate(configure, lopsided
     assert largest_share_of_a_task(lookup(lopsided, counts, ["key"])) < 0.1
 
 
+@pytest.mark.parametrize("counted", [False, True])
+def test_salting_splits_a_hot_key_without_adaptive_execution(configure, lopsided, counted):
+    configure(NOTHING_IS_SMALL | NOTHING_IS_ADAPTED)
+    counts = lopsided.groupBy("key").count()
+    assert largest_share_of_a_task(lookup(lopsided, counts, ["key"])) > 0.33
+    salted = salted_lookup(lopsided, counts, ["key"], ["id"], counts=counts if counted else None)
+    assert largest_share_of_a_task(salted) < 0.05
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_changes_no_row_of_a_lookup(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN id END AS key"
+    rows = spark.range(600).selectExpr("id DIV 2 AS id", key)
+    table = frame(spark, "key int, value string", [(None, "none"), (1, "one"), (1, "again"), (6, "six"), (-1, "spare")])
+    salted, plain = salted_lookup(rows, table, ["key"], ["id"], how), lookup(rows, table, ["key"], how)
+    assert "_salt" in final_plan(salted)
+    assert salted.dtypes == plain.dtypes and Counter(salted.collect()) == Counter(plain.collect())
+
+
+@pytest.mark.parametrize("counted", [False, True])
+def test_salting_no_rows_gives_no_rows(lopsided, counted):
+    rows = lopsided.where("id < 0")
+    counts = rows.groupBy("key").count()
+    assert salted_lookup(rows, counts, ["key"], ["id"], counts=counts if counted else None).isEmpty()
+
+
 def test_a_hot_key_is_split_in_a_running_total(configure, lopsided):
     configure(NOTHING_IS_SMALL)
     summed = running(lopsided, ["key"], ["id"], F.floor(F.col("id") / 3000), through={"sum": total("id")})
