@@ -1,7 +1,8 @@
 """Exact deduplication: group by a 128-bit hash of the content, then compare the bytes inside each group.
 
-Only hashes are shuffled to find out which of them repeat. Texts travel only for the rows that share a hash, and a
-large group of copies is reduced to one row per task before they do. Everything runs in the JVM.
+Only hashes are shuffled to find out which of them repeat. Texts travel only for the rows that share a hash. A large
+group of copies is reduced to one row per task to find the one that stays, and salted to mark its rows. Everything
+runs in the JVM.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.llm.corpus import Carrier, id_order, stored, stored_and_measured, whole_text
-from spokeline.operators.joins import lookup, matching
+from spokeline.operators.joins import matching
+from spokeline.operators.salting import salted_lookup
 
 Transform = Callable[[Column], Column]
 
@@ -60,7 +62,7 @@ def mark_copies(
     shortness = -F.length(whole_text()) if prefer_longest else F.lit(0)
     rank = F.struct(shortness.alias("shortness"), *id_order(), F.xxhash64("text").alias("tie"), "row_no")
     groups = contested.groupBy("hash", "content").agg(F.min(rank).alias("best"), F.count("*").alias("group_size"))
-    grouped = lookup(contested, groups, ["hash", "content"]).withColumns(
+    grouped = salted_lookup(contested, groups, ["hash", "content"], ["row_no"]).withColumns(
         {"keep_id": F.col("best.doc_id"), "kept": F.col("row_no") == F.col("best.row_no")}
     )
 

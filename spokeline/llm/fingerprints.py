@@ -16,9 +16,10 @@ from spokeline.llm.arrays import packed
 from spokeline.llm.corpus import stored, stored_and_measured, texts
 from spokeline.llm.edit_embedding import EditEmbedding
 from spokeline.llm.exact_dedup import content_hash
-from spokeline.llm.linking import with_both_ends, with_classes
+from spokeline.llm.linking import with_both_ends, with_classes, with_smallest_id
 from spokeline.llm.tasks import ship_library
-from spokeline.operators.joins import lookup, matching
+from spokeline.operators.joins import matching
+from spokeline.operators.salting import salted_lookup
 
 
 def with_fingerprints(rows: DataFrame, embedding: EditEmbedding = EditEmbedding(), **columns: str) -> DataFrame:
@@ -80,6 +81,5 @@ def edit_classes(
     buckets = bands("fingerprint", embedding, band_samples)
     entries = F.transform(buckets, lambda bucket: F.struct(bucket.alias("bucket"), reach))
     classes = with_classes(distinct.withColumn("entries", entries), verify).select("text_key", "class")
-    classed = printed.join(classes, "text_key")
-    smallest = classed.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    return lookup(classed, smallest, ["class"]).select("doc_id", "fingerprint", "class_id")
+    classed = salted_lookup(printed, classes, ["text_key"], ["doc_id"]).select("doc_id", "fingerprint", "class")
+    return with_smallest_id(classed, "class", "class_id").drop("class")

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from spokeline.llm.arrays import bounds_of, changes, listed, ranges, row_sums, span_names
 from spokeline.llm.census import QUESTIONS, SHARD_BYTES, Census, Shards
 from spokeline.llm.corpus import Carrier, id_order, row_key, stored, texts
-from spokeline.llm.linking import all_candidates, with_both_ends, with_classes
+from spokeline.llm.linking import all_candidates, with_both_ends, with_classes, with_smallest_id
 from spokeline.llm.words import Words
-from spokeline.operators.joins import lookup
 from spokeline.operators.records import evaluate_once
+from spokeline.operators.salting import salted_lookup
 
 _RANKED = (
     "doc_id long, row_key binary, set_key binary, n_shingles long, matches long, prefix array<long>, rest array<long>"
@@ -80,9 +80,9 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), shard
 
     own_group = F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(F.col("row_key"))
     group = F.coalesce(F.unhex(F.hex("class")), own_group).alias("group")
-    grouped = members.join(classes, "set_key", "left").select("doc_id", "n_shingles", group, "row_key")
-    smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return lookup(grouped, smallest, ["group"]).select("doc_id", "n_shingles", "component_id", "group", "row_key")
+    classed = salted_lookup(members, classes, ["set_key"], ["row_key"], "left")
+    grouped = with_smallest_id(classed.select("doc_id", "n_shingles", group, "row_key"), "group", "component_id")
+    return grouped.select("doc_id", "n_shingles", "component_id", "group", "row_key")
 
 
 def similar_pairs(

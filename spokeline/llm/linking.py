@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokeline.llm.corpus import stored, storing
 from spokeline.operators.graphs import connected_components
-from spokeline.operators.joins import lookup
+from spokeline.operators.salting import salted_lookup
 
 _MEMBERS_PER_BLOCK = 1024
 
@@ -38,13 +38,27 @@ def all_candidates(nodes: DataFrame) -> DataFrame:
 
 
 def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Give each pair the columns of its source as the struct `a`, and those of its target as `b`."""
+    """Give each pair the columns of its source as the struct `a`, and those of its target as `b`.
+
+    A pivot is an end of as many pairs as its group has members, so both joins are salted. `pairs` is stored for that.
+    """
+    pairs = stored(pairs, "pairs")
+    ends = pairs.select(F.explode(F.array("source", "target")).alias("node"))
+    degrees = stored(ends.groupBy("node").count(), "degrees")
     for end, name in (("source", "a"), ("target", "b")):
         columns = F.struct(*nodes.drop("node").columns).alias(name)
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), columns), end)
+        table = nodes.select(F.col("node").alias(end), columns)
+        pairs = salted_lookup(pairs, table, [end], ["source", "target"], counts=degrees.toDF(end, "count"))
     return pairs
 
 
+def with_smallest_id(rows: DataFrame, group: str, name: str) -> DataFrame:
+    """Add, under `name`, the smallest `doc_id` of each row's `group`, however many rows that has."""
+    rows = stored(rows.withColumn("_row_no", F.monotonically_increasing_id()), "groups")
+    smallest = rows.groupBy(group).agg(F.min("doc_id").alias(name))
+    return salted_lookup(rows, smallest, [group], ["_row_no"]).drop("_row_no")
+
+
 def _members(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "size", "class", F.inline("entries"))
 
@@ -69,7 +83,8 @@ def _pairs_with_pivots(members: DataFrame) -> DataFrame:
     """The pivot is the member that reaches furthest for its size, and so the likeliest to match the others."""
     pivot = F.max(F.struct(F.try_divide("reach", "size").alias("slack"), _member().alias("member")))["member"]
     pivots = members.groupBy("bucket").agg(pivot.alias("a"), F.count("*").alias("members")).where("members > 1")
-    return _distinct_pairs(lookup(members.select("bucket", _member().alias("b")), pivots, ["bucket"]))
+    others = members.select("bucket", _member().alias("b"))
+    return _distinct_pairs(salted_lookup(others, pivots, ["bucket"], ["b.node"]))
 
 
 def _pairs_across_classes(members: DataFrame) -> DataFrame:
@@ -84,7 +99,7 @@ def _pairs_across_classes(members: DataFrame) -> DataFrame:
         F.min("smallest").alias("smallest"),
         F.max("furthest").alias("furthest"),
     )
-    undecided = lookup(members, buckets.where("classes > 1"), ["bucket"])
+    undecided = salted_lookup(members, buckets.where("classes > 1"), ["bucket"], ["node"])
     undecided = undecided.where("reach >= smallest AND size <= furthest")
     outside = (F.col("class") != F.col("largest_class")).alias("outside")
     undecided = stored(undecided.select("bucket", "blocks", outside, _member().alias("member")), "members")
@@ -100,5 +115,5 @@ def _united(nodes: DataFrame, links: DataFrame) -> DataFrame:
     edges = stored(links.selectExpr("one_class AS source", "other_class AS target").distinct(), "links")
     with storing(nodes.sparkSession):
         names = connected_components(edges).select(F.col("node").alias("class"), "component")
-    renamed = lookup(nodes, stored(names, "classes"), ["class"], "left")
+    renamed = salted_lookup(nodes, stored(names, "classes"), ["class"], ["node"], "left")
     return renamed.withColumn("class", F.coalesce("component", "class")).drop("component")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spokeline.llm.corpus import NOT_SPACE, SPACE, Carrier, row_key, stored_and_measured, whole_text
 from spokeline.llm.ordering import prefix_sums
 from spokeline.operators.joins import lookup
+from spokeline.operators.salting import salted_lookup
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     size = F.regexp_count(whole_text(), F.lit(f"{NOT_SPACE}+")).cast("long")
     sized = docs.select("doc_id", "source", recipe.draw().alias("draw"), size.alias("size"))
     sized, measured = stored_and_measured(sized, "sizes", words=F.sum("size"))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sized.groupBy("source").agg(F.count("*").alias("count"), F.sum("size").alias("source_size"))
     targets = _targets(sources, recipe, recipe.volume * (measured["words"] or 0))
 
     queued = prefix_sums(sized.withColumn("queue", F.struct("source")), ["queue"], ["draw"], ahead="size")
@@ -69,11 +70,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     epoch = F.greatest("source_size", F.lit(1))
     in_last_epoch = F.least("size", F.greatest(F.lit(0), budget % epoch - F.col("ahead")))
     taken = F.call_function("div", budget, epoch) * F.col("size") + in_last_epoch
-    return lookup(queued, targets, ["source"]).select(*sized.columns, "source_size", "target", taken.alias("taken"))
+    budgeted = salted_lookup(queued, targets, ["source"], ["draw", "ahead"], counts=targets)
+    return budgeted.select(*sized.columns, "source_size", "target", taken.alias("taken"))
 
 
 def _targets(sources: DataFrame, recipe: Recipe, words: float) -> DataFrame:
-    """Share `words` by weight, stopping each source at its limit, as (source, source_size, target).
+    """Share `words` by weight, stopping each source at its limit, as (source, count, source_size, target).
 
     Sources fill up in the order of limit per weight. Supposing that all before a given one are full leaves some
     number of words per weight for the rest, and the largest such number is where repeated resharing would end.
@@ -87,7 +89,7 @@ def _targets(sources: DataFrame, recipe: Recipe, words: float) -> DataFrame:
     filled_before = (totals["limit"] or 0) - F.col("later_limits") - F.col("limit")
     level = summed.agg(F.max((words - filled_before) / (F.col("later_weights") + F.col("weight")))).first()[0]
     share = F.coalesce("weight", F.lit(0)) * float(level or 0)
-    return sources.select("source", "source_size", F.least("limit", share).cast("double").alias("target"))
+    return sources.select("source", "count", "source_size", F.least("limit", share).cast("double").alias("target"))
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:

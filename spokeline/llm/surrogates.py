@@ -27,7 +27,7 @@ from spokeline.llm.entities import (
     number_places,
 )
 from spokeline.llm.lookalikes import lookalike
-from spokeline.operators.joins import lookup
+from spokeline.operators.salting import salted_lookup
 
 _MOST_ATTEMPTS = 40
 
@@ -52,7 +52,8 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     mentions = affected.select("row_no", F.posexplode("mentions").alias("place", "mention"))
     mentions = mentions.withColumn("kind", kind_of(F.col("mention")))
     mentions = mentions.withColumn("entity", entity_of(F.col("mention"), F.col("kind")))
-    replaced = lookup(mentions, assign_surrogates(mentions.select("kind", "entity"), key), ["kind", "entity"])
+    assigned = assign_surrogates(mentions.select("kind", "entity"), key)
+    replaced = salted_lookup(mentions, assigned, ["kind", "entity"], ["row_no", "place"])
     entity = F.struct("kind", _laid_out(F.col("surrogate"), F.col("mention"), F.col("kind")).alias("surrogate"))
     in_order = F.sort_array(F.collect_list(F.struct("place", entity.alias("entity"))))["entity"]
     rewritten = affected.join(replaced.groupBy("row_no").agg(in_order.alias("entities")), "row_no")
