@@ -15,17 +15,22 @@ from spokeline.llm.entities import KEY_PREFIX
 from spokeline.llm.person_names import GENDERED_ENDINGS, LATIN, SCRIPTS, Script
 
 _ATTEMPTS_WITH_REAL_NAMES = 2
+_ATTEMPTS_PER_LENGTH = 3
 
 
 def lookalike(entity: Column, kind: Column, seed: Column, attempt: int) -> Column:
-    """A value like `entity`, which has the form that `entity_of` gives. Later attempts pick from more names."""
+    """A value like `entity`, which has the form that `entity_of` gives.
+
+    Later attempts pick from more names, and from longer emails and secrets: a large corpus may hold every short one.
+    """
+    spare = attempt // _ATTEMPTS_PER_LENGTH
     return (
-        F.when(kind == "email", _email(entity, seed))
+        F.when(kind == "email", _email(entity, seed, spare))
         .when(kind == "iban", _iban(entity, seed))
         .when(kind == "card", _card(entity, seed))
         .when(kind == "ip", _ip_address(seed))
         .when(kind == "name", _name(entity, seed, attempt))
-        .when(kind == "secret", _secret(entity, seed))
+        .when(kind == "secret", _secret(entity, seed, spare))
         .otherwise(_scrambled(entity, seed))
     )
 
@@ -62,9 +67,10 @@ def _scrambled(text: Column, seed: Column, hexadecimal: Column | None = None) ->
     return F.array_join(F.transform(F.split(text, ""), replaced), "")
 
 
-def _email(address: Column, seed: Column) -> Column:
+def _email(address: Column, seed: Column, spare: int) -> Column:
     top_level = F.substring_index(address, ".", -1)
-    return F.concat(_scrambled(F.left(address, F.length(address) - F.length(top_level)), seed), top_level)
+    rest = F.left(address, F.length(address) - F.length(top_level))
+    return F.concat(_scrambled(F.concat(F.repeat(F.substring(rest, 1, 1), spare), rest), seed), top_level)
 
 
 def _ip_address(seed: Column) -> Column:
@@ -72,9 +78,10 @@ def _ip_address(seed: Column) -> Column:
     return F.concat_ws(".", _draw(seed, F.lit(0), 223) + 1, *(_draw(seed, F.lit(octet), 256) for octet in (1, 2, 3)))
 
 
-def _secret(key: Column, seed: Column) -> Column:
+def _secret(key: Column, seed: Column, spare: int) -> Column:
     prefix = F.regexp_extract(key, f"^(?:{KEY_PREFIX})", 0)
-    return F.concat(prefix, _scrambled(F.substr(key, F.length(prefix) + 1), seed, key.rlike(r"^\p{XDigit}++$")))
+    rest = F.concat(F.substr(key, F.length(prefix) + 1), F.lit("0" * spare))
+    return F.concat(prefix, _scrambled(rest, seed, key.rlike(r"^\p{XDigit}++$")))
 
 
 def _card(number: Column, seed: Column) -> Column:
@@ -107,7 +114,7 @@ def _name(name: Column, seed: Column, attempt: int) -> Column:
     def letter(place: Column) -> Column:
         return _letter(F.when(place % 2 == 0, consonants).otherwise(vowels), seed, place)
 
-    stem = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(4 + 2 * (attempt // 3))), letter), "")
+    stem = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(4 + 2 * (attempt // _ATTEMPTS_PER_LENGTH))), letter), "")
     choices = []
     for given in (given for script in SCRIPTS for given in (script.female, script.male)):
         names = F.split(F.lit(" ".join(given.names)), " ")

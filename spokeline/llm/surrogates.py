@@ -68,7 +68,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """A distinct `surrogate` for each distinct (kind, entity), none of which is one of the entities.
 
     Every entity proposes a surrogate. Proposals that are real or taken lose, the smallest entity wins a contested
-    one, and the losers propose again. Fails if a format has too few values left for its entities.
+    one, and the losers propose again. Fails if a format of fixed length has too few values left for its entities.
     """
     entities, measured = stored_and_measured(entities.distinct(), "entities")
     settled, waiting = [entities.withColumn("surrogate", F.col("entity")).limit(0)], measured["rows"]

@@ -103,6 +103,13 @@ def test_a_crowded_format_still_gets_distinct_surrogates_that_depend_on_the_key(
     assert one == again != other
 
 
+def test_emails_and_secrets_grow_when_their_format_has_no_value_left(spark):
+    real = [*(("email", f"{digit}@-.org") for digit in range(10)), ("secret", "_" * 16)]
+    assigned = assign_surrogates(spark.sql(f"VALUES {str(real)[1:-1]} AS made_up(kind, entity)"), KEY).collect()
+    assert len({(row.kind, row.surrogate) for row in assigned} - set(real)) == len(real)
+    assert all(re.fullmatch(r"\d+@-\.org|_{16}\d+", row.surrogate) for row in assigned)
+
+
 def test_a_full_format_is_refused(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "_MOST_ATTEMPTS", 2)
     with pytest.raises(BadInputError):
