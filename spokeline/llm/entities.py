@@ -17,16 +17,38 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _KEY = r"[\w+/-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}++(?:[-']?\p{Lu}\p{Ll}++)?"
+_HEXTET = r"\p{XDigit}{1,4}+"
+_YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", "(?:1[0-2]|0?[1-9])", r"(?:3[01]|[12]\d|0?[1-9])"
+
+# What ends an English street's name as a word of its own, what ends a German one, and what announces a date of birth.
+_STREET_WORDS = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane"
+_STREET_ENDINGS = "straße|strasse|gasse|allee"
+_BIRTH_WORDS = "born|born on|birthday|date of birth|dob|geboren am|né le|née le"
+
+# The parts of a mention that a surrogate replaces: groups other than zero, and a house number and proper names.
+IPV6_GROUP = r"0*+\p{XDigit}++"
+STREET_PART = rf"\d++|\p{{Lu}}[\p{{L}}'-]*?(?=(?:{_STREET_ENDINGS})? )"
 
 # Where several forms fit, the first wins.
 _FORMS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+-]{0,127}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}",
+    "mac": r"\p{XDigit}{2}(?:(?::\p{XDigit}{2}){5}|(?:-\p{XDigit}{2}){5})",
+    "ipv6": (
+        r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
+        rf"(?:(?::{_HEXTET}){{7}}|(?!(?:::?{_HEXTET}){{7}})(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})"
+    ),
     "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "card": r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}",
+    "street": (
+        rf"\d{{1,5}}+ (?:{_CAPITALISED} ){{1,3}}(?:{_STREET_WORDS})"
+        rf"|\p{{Lu}}\p{{Ll}}++(?= \d)(?<={_STREET_ENDINGS}) \d{{1,4}}+"
+    ),
 }
+_DATE = rf"{_YEAR}-{_MONTH}-{_DAY}|(?:{_MONTH}/{_DAY}/|{_DAY}/{_MONTH}/|{_DAY}\.{_MONTH}\.){_YEAR}"
+_BIRTH_DATE = rf"(?=\d)(?<={_START}(?iu:{_BIRTH_WORDS}):? )(?:{_DATE})"
 # After a telling word, a secret is long or holds a digit, so that "key: something" is none.
 _SECRET = (
     rf"(?={_KEY}{{6}})(?={_KEY}{{16}}|[A-Za-z_+/-]*+\d)(?:(?:{KEY_PREFIX}){_KEY}{{16,}}+"
@@ -37,7 +59,7 @@ _FULL_NAME = (
     rf"(?=\p{{Lu}})(?:(?:{'|'.join(HONORIFICS)})\.? |(?=(?:{_GIVEN_NAME}) {_CAPITALISED}))"
     rf"({_CAPITALISED}(?: {_CAPITALISED}){{0,2}})"
 )
-_STRUCTURED = "|".join([*_FORMS.values(), _SECRET])
+_STRUCTURED = "|".join([*_FORMS.values(), _BIRTH_DATE, _SECRET])
 
 
 def has_entities(text: Column) -> Column:
@@ -57,8 +79,8 @@ def mention_pattern(text: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """One of email, iban, card, ssn, ip, phone, name and secret."""
-    forms = {**_FORMS, "name": _CAPITALISED}
+    """One of email, mac, ipv6, iban, card, ssn, ip, phone, street, birth_date, name and secret."""
+    forms = {**_FORMS, "birth_date": _DATE, "name": _CAPITALISED}
     return F.coalesce(*(F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in forms.items()), F.lit("secret"))
 
 
@@ -73,5 +95,29 @@ def entity_of(mention: Column, kind: Column) -> Column:
         F.when(kind == "phone", F.right(number_places(mention), F.lit(10)))
         .when(kind.isin(*NUMBER_KINDS), number_places(mention))
         .when(kind.isin("email", "name"), F.lower(mention))
+        .when(kind == "mac", F.translate(F.lower(mention), "-", ":"))
+        .when(kind == "ipv6", _eight_groups(F.lower(mention)))
+        .when(kind == "street", F.lower(F.array_join(F.regexp_extract_all(mention, F.lit(STREET_PART), 0), " ")))
+        .when(kind == "birth_date", _iso_date(mention))
         .otherwise(mention)
     )
+
+
+def date_order(date: Column) -> Column:
+    """Whether each part of a date is its year (0), month (1) or day (2). Before a slash is the month, if it can be."""
+    return (
+        F.when(date.contains("-"), F.lit([0, 1, 2]))
+        .when(date.rlike(f"^{_MONTH}/"), F.lit([1, 2, 0]))
+        .otherwise(F.lit([2, 1, 0]))
+    )
+
+
+def _iso_date(date: Column) -> Column:
+    parts = F.zip_with(date_order(date), F.split(date, r"\D"), lambda unit, part: F.struct(unit, part.alias("part")))
+    return F.regexp_replace(F.array_join(F.sort_array(parts)["part"], "-"), r"\b\d\b", "0$0")
+
+
+def _eight_groups(address: Column) -> Column:
+    """An IPv6 address with all its groups, each without leading zeros."""
+    left_out = F.repeat(F.lit(":0"), 9 - F.size(F.split(address, ":")))
+    return F.regexp_replace(F.replace(address, F.lit("::"), F.concat(left_out, F.lit(":"))), r"\b0+\B", "")

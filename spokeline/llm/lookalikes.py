@@ -18,10 +18,11 @@ _ATTEMPTS_WITH_REAL_NAMES = 2
 _ATTEMPTS_PER_LENGTH = 3
 
 
-def lookalike(entity: Column, kind: Column, seed: Column, attempt: int) -> Column:
+def lookalike(entity: Column, kind: Column, seed: Column, attempt: int, days_earlier: int) -> Column:
     """A value like `entity`, which has the form that `entity_of` gives.
 
     Later attempts pick from more names, and from longer emails and secrets: a large corpus may hold every short one.
+    Dates of birth all move by `days_earlier`, which keeps them distinct and in order.
     """
     spare = attempt // _ATTEMPTS_PER_LENGTH
     return (
@@ -29,6 +30,10 @@ def lookalike(entity: Column, kind: Column, seed: Column, attempt: int) -> Colum
         .when(kind == "iban", _iban(entity, seed))
         .when(kind == "card", _card(entity, seed))
         .when(kind == "ip", _ip_address(seed))
+        .when(kind == "ipv6", _ipv6_address(entity, seed))
+        .when(kind == "mac", _mac_address(seed))
+        .when(kind == "street", _street(entity, seed, attempt))
+        .when(kind == "birth_date", _birth_date(entity, seed, days_earlier + attempt))
         .when(kind == "name", _name(entity, seed, attempt))
         .when(kind == "secret", _secret(entity, seed, spare))
         .otherwise(_scrambled(entity, seed))
@@ -78,6 +83,36 @@ def _ip_address(seed: Column) -> Column:
     return F.concat_ws(".", _draw(seed, F.lit(0), 223) + 1, *(_draw(seed, F.lit(octet), 256) for octet in (1, 2, 3)))
 
 
+def _ipv6_address(address: Column, seed: Column) -> Column:
+    """The first group, which tells the scope, stays. So do groups of zero, so that a mention can leave them out."""
+
+    def replaced(group: Column, place: Column) -> Column:
+        drawn = F.lower(F.hex(_draw(seed, place, 0xFFFF) + 1))
+        return F.when((place == 0) | (group == "0"), group).otherwise(drawn)
+
+    return F.array_join(F.transform(F.split(address, ":"), replaced), ":")
+
+
+def _mac_address(seed: Column) -> Column:
+    """A locally administered address, which no maker gives to a device."""
+    return F.format_string("02" + ":%02x" * 5, *(_draw(seed, F.lit(octet), 256) for octet in range(5)))
+
+
+def _street(address: Column, seed: Column, attempt: int) -> Column:
+    """A house number with as many digits, and syllables for each proper name."""
+
+    def replaced(part: Column, place: Column) -> Column:
+        number = F.concat(_letter(F.lit(digits[1:]), seed, F.lit(-1)), _scrambled(F.substr(part, F.lit(2)), seed))
+        return F.when(part.rlike(r"^\d"), number).otherwise(_syllables(part, F.xxhash64(seed, place), attempt))
+
+    return F.array_join(F.transform(F.split(address, " "), replaced), " ")
+
+
+def _birth_date(date: Column, seed: Column, days_earlier: int) -> Column:
+    """A day that no calendar has gets other digits instead."""
+    return F.coalesce(F.date_sub(date.try_cast("date"), days_earlier).cast("string"), _scrambled(date, seed))
+
+
 def _secret(key: Column, seed: Column, spare: int) -> Column:
     prefix = F.regexp_extract(key, f"^(?:{KEY_PREFIX})", 0)
     rest = F.concat(F.substr(key, F.length(prefix) + 1), F.lit("0" * spare))
@@ -107,15 +142,20 @@ def _iban(number: Column, seed: Column) -> Column:
     return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
 
 
-def _name(name: Column, seed: Column, attempt: int) -> Column:
-    """For a listed given name, another of its script and gender; else syllables with an ending of the same gender."""
+def _syllables(name: Column, seed: Column, attempt: int) -> Column:
+    """A word in the script of `name` that can be spoken, and that grows with the attempts."""
     consonants, vowels = (_by_script(name, letters) for letters in (lambda s: s.consonants, lambda s: s.vowels))
 
     def letter(place: Column) -> Column:
         return _letter(F.when(place % 2 == 0, consonants).otherwise(vowels), seed, place)
 
-    stem = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(4 + 2 * (attempt // _ATTEMPTS_PER_LENGTH))), letter), "")
-    choices = []
+    places = F.sequence(F.lit(0), F.lit(4 + 2 * (attempt // _ATTEMPTS_PER_LENGTH)))
+    return F.array_join(F.transform(places, letter), "")
+
+
+def _name(name: Column, seed: Column, attempt: int) -> Column:
+    """For a listed given name, another of its script and gender; else syllables with an ending of the same gender."""
+    stem, choices = _syllables(name, seed, attempt), []
     for given in (given for script in SCRIPTS for given in (script.female, script.male)):
         names = F.split(F.lit(" ".join(given.names)), " ")
         real, made_up = F.get(names, _draw(seed, F.lit(0), len(given.names))), F.concat(stem, F.lit(given.ending))

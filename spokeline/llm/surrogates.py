@@ -4,11 +4,15 @@ Within a corpus the mapping is one-to-one: all mentions of an entity get the sam
 different entities get different ones, and no surrogate is an entity that the corpus really holds. Surrogates are
 drawn from an HMAC of the entity, so without the key they can't be traced back by trying candidates.
 
+Dates of birth are the exception, since a large corpus holds every possible one. They all move back by one keyed
+number of days, so one person's surrogate may be another's real date, and whoever knows one real date can tell all.
+
 Everything runs in the JVM. Documents without entities are never shuffled.
 """
 
 from __future__ import annotations
 
+import hmac
 from functools import reduce
 from hashlib import sha512
 
@@ -17,19 +21,13 @@ from pyspark.sql import functions as F
 
 from spokeline.errors import BadInputError
 from spokeline.llm.corpus import Carrier, stored, stored_and_measured
-from spokeline.llm.entities import (
-    NUMBER_KINDS,
-    NUMBER_PLACE,
-    entity_of,
-    has_entities,
-    kind_of,
-    mention_pattern,
-    number_places,
-)
+from spokeline.llm.entities import entity_of, has_entities, kind_of, mention_pattern
+from spokeline.llm.layouts import laid_out, woven
 from spokeline.llm.lookalikes import lookalike
 from spokeline.operators.salting import salted_lookup
 
 _MOST_ATTEMPTS = 40
+_MOST_DAYS_EARLIER = 364
 
 
 def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
@@ -54,10 +52,10 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     mentions = mentions.withColumn("entity", entity_of(F.col("mention"), F.col("kind")))
     assigned = assign_surrogates(mentions.select("kind", "entity"), key)
     replaced = salted_lookup(mentions, assigned, ["kind", "entity"], ["row_no", "place"])
-    entity = F.struct("kind", _laid_out(F.col("surrogate"), F.col("mention"), F.col("kind")).alias("surrogate"))
+    entity = F.struct("kind", laid_out(F.col("surrogate"), F.col("mention"), F.col("kind")).alias("surrogate"))
     in_order = F.sort_array(F.collect_list(F.struct("place", entity.alias("entity"))))["entity"]
     rewritten = affected.join(replaced.groupBy("row_no").agg(in_order.alias("entities")), "row_no")
-    rewritten = rewritten.withColumn("text", _woven(F.col("gaps"), F.col("entities.surrogate")))
+    rewritten = rewritten.withColumn("text", woven(F.col("gaps"), F.col("entities.surrogate")))
 
     no_entities = F.array().cast(rewritten.schema["entities"].dataType)
     untouched = carrier.rows.where(~has_entities(text)).withColumn("entities", no_entities)
@@ -65,21 +63,24 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """A distinct `surrogate` for each distinct (kind, entity), none of which is one of the entities.
+    """A distinct `surrogate` for each distinct (kind, entity). Only a date of birth may be one of the entities.
 
     Every entity proposes a surrogate. Proposals that are real or taken lose, the smallest entity wins a contested
     one, and the losers propose again. Fails if a format of fixed length has too few values left for its entities.
     """
     entities, measured = stored_and_measured(entities.distinct(), "entities")
     settled, waiting = [entities.withColumn("surrogate", F.col("entity")).limit(0)], measured["rows"]
+    days_earlier = int.from_bytes(hmac.digest(key, b"birth_date", "sha256")) % _MOST_DAYS_EARLIER + 1
+    real = entities.where(F.col("kind") != "birth_date").select("kind", "entity")
     for attempt in range(_MOST_ATTEMPTS):
         assigned = reduce(DataFrame.unionByName, settled)
         if not waiting:
             return assigned
         seed = hmac_sha256(key, F.concat_ws(":", F.lit(attempt), "kind", "entity"))
         proposals = entities.join(assigned, ["kind", "entity"], "anti").withColumn("seed", seed)
-        proposals = proposals.withColumn("surrogate", lookalike(F.col("entity"), F.col("kind"), F.col("seed"), attempt))
-        taken = assigned.select("kind", "surrogate").union(entities.select("kind", "entity"))
+        surrogate = lookalike(F.col("entity"), F.col("kind"), F.col("seed"), attempt, days_earlier)
+        proposals = proposals.withColumn("surrogate", surrogate)
+        taken = assigned.select("kind", "surrogate").union(real)
         claims = proposals.drop("seed").unionByName(taken, allowMissingColumns=True).groupBy("kind", "surrogate")
         winners = claims.agg(F.min("entity").alias("entity"), F.every(F.col("entity").isNotNull()).alias("free"))
         winners, won = stored_and_measured(winners.where("free").drop("free"), "surrogates")
@@ -99,19 +100,3 @@ def key_from_corpus(docs: DataFrame) -> bytes:
     digest = F.sha2("text", 256)
     quarters = (F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(28)") for start in (1, 17, 33, 49))
     return repr(tuple(docs.agg(*map(F.sum, quarters)).first())).encode()
-
-
-def _woven(gaps: Column, fillers: Column) -> Column:
-    return F.array_join(F.zip_with(gaps, fillers, lambda gap, filler: F.concat_ws("", gap, filler)), "")
-
-
-def _laid_out(surrogate: Column, mention: Column, kind: Column) -> Column:
-    """A surrogate with the punctuation, country code and case of one mention."""
-    places = number_places(mention)
-    number = F.concat(F.left(places, F.length(places) - F.length(surrogate)), surrogate)
-    return (
-        F.when(kind.isin(*NUMBER_KINDS), _woven(F.split(mention, NUMBER_PLACE), F.split(number, "")))
-        .when(kind == "name", F.initcap(surrogate))
-        .when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate))
-        .otherwise(surrogate)
-    )

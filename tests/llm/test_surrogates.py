@@ -4,6 +4,7 @@ import hmac
 import ipaddress
 import re
 from collections import Counter
+from datetime import date, timedelta
 from hashlib import sha512
 
 import pytest
@@ -24,10 +25,14 @@ PRIVATE = {
     104: "Maria Quillby met John Quillby. Later Mrs. Quillby left, and Maria's friend Dr Vantor stayed with Vantor.",
     105: "Ольга Зорькова и Иван Зорьков; Ελένη Βραδίνου και Νίκος Βραδίνος",
     106: f"{prose(0, 20_000)} jo.42@mail.example.com 192.0.2.7",
+    107: "Hosts 2001:db8::a:7, 2001:0DB8:0:0:0:0:000A:0007 and fe80::1; cards 00:00:5e:00:53:af, 00-00-5E-00-53-AF.",
+    108: "At 221 Old Quince Street, or 221 Old Quince St, not Quittenstraße 7.",
+    109: "Born on 1980-02-25; DOB: 2/25/1980; geboren am 25.02.1980; born 26/02/1980; born 1980-02-31.",
 }
 CLEAN = [
     (200, "Version 1.2.3.4.5 of 2024-06-01 costs 1,299.00; pi is 3.1415926535897932."),
     (201, "The Apache License @home. The key: something Maria said."),
+    (202, "At 12:30:45 face::add ran 3 times on Wall Street, a stubborn 1980-02-25 ratio of 2001:4."),
 ]
 
 
@@ -80,6 +85,32 @@ def test_surrogates_are_valid_for_their_type(rows):
     assert ipaddress.ip_address(address) and re.fullmatch("[0-9a-f]{32}", token) and prefixed.startswith("ghp_")
 
 
+def test_network_addresses_agree_across_their_spellings(rows):
+    assert [entity.kind for entity in rows[107].entities] == ["ipv6", "ipv6", "ipv6", "mac", "mac"]
+    short, spelt_out, link_local, card, dashed = values(rows[107])
+    assert ipaddress.ip_address(short) == ipaddress.ip_address(spelt_out) != ipaddress.ip_address("2001:db8::a:7")
+    assert "::" in short and spelt_out == spelt_out.upper() and ipaddress.ip_address(link_local).is_link_local
+    assert re.fullmatch("02(:[0-9a-f]{2}){5}", card) and dashed == card.upper().replace(":", "-")
+
+
+def test_street_addresses_keep_their_kind_of_street(rows):
+    expected = r"At ([1-9]\d\d [A-Z][a-z]+ [A-Z][a-z]+) Street, or \1 St, not [A-Z][a-z]+straße [1-9]\."
+    assert re.fullmatch(expected, rows[108].text) and "Qui" not in rows[108].text
+
+
+def test_dates_of_birth_move_together_and_keep_their_layout(rows):
+    iso, month_first, dotted, next_day, impossible = values(rows[109])
+    day = date.fromisoformat(iso)
+    assert timedelta(0) < date(1980, 2, 25) - day < timedelta(365)
+    assert (month_first, dotted) == (f"{day.month}/{day.day}/{day.year}", f"{day:%d.%m.%Y}")
+    assert next_day == f"{day + timedelta(1):%d/%m/%Y}" and shape(impossible) == shape(iso)
+
+
+def test_dates_of_birth_stay_distinct_when_every_day_is_one(spark):
+    days = spark.range(40_000).selectExpr("'birth_date' AS kind", "string(date '1910-01-01' + int(id)) AS entity")
+    assert assign_surrogates(days, KEY).where("surrogate != entity").select("surrogate").distinct().count() == 40_000
+
+
 def test_names_keep_gender_script_and_coreference(rows):
     she, family, he, *_, doctor = values(rows[104])
     renamed = {"Maria": she, "Quillby": family, "John": he, "Vantor": doctor}
