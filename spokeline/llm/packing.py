@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,10 @@ class Piece(NamedTuple):
 Window = list[Piece]
 
 
+def _length(window: Window) -> int:
+    return sum(len(piece.ids) for piece in window)
+
+
 class SumOfSquaresPacker:
     """Packs a stream of documents into windows of `capacity` ids."""
 
@@ -95,7 +99,7 @@ class SumOfSquaresPacker:
         self.counts[:] = 0
         while waiting:
             window = waiting.pop()
-            gap = self._capacity - sum(len(piece.ids) for piece in window)
+            gap = self._capacity - _length(window)
             while waiting and gap >= self._smallest_gap:
                 filler, rest = waiting[0].pop().split(gap)
                 window.append(filler)
@@ -107,14 +111,35 @@ class SumOfSquaresPacker:
             yield window
 
 
+def in_powers_of_two(window: Window) -> Iterator[Window]:
+    """Cut a window into as few as possible whose lengths are powers of two, longest first."""
+    waiting, left = window[::-1], _length(window)
+    while left:
+        part, gap = [], 1 << (left.bit_length() - 1)
+        left -= gap
+        while gap:
+            filler, rest = waiting.pop().split(gap)
+            part.append(filler)
+            gap -= len(filler.ids)
+            if len(rest.ids):
+                waiting.append(rest)
+        yield part
+
+
 def pack_sequences(
-    docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, smallest_gap: int = 8, max_open: int = 4096
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    capacity: int = 2048,
+    smallest_gap: int = 8,
+    max_open: int = 4096,
+    short_sequences: bool = False,
 ) -> DataFrame:
     """One row per sequence of at most `capacity` ids: `sequence_id`, its unpadded `ids` and its `pieces`.
 
     Ids are little-endian 32-bit integers. Sequence ids are unique but not consecutive. A document longer than a
     sequence first fills whole ones. Otherwise documents are cut only when a task ends or has `max_open` unfinished
-    windows, to close gaps of at least `smallest_gap` ids.
+    windows, to close gaps of at least `smallest_gap` ids. One window may then be left with a larger gap. For trainers
+    that take `short_sequences` whose length is a power of two, it is cut into those, and needs no padding.
 
     A null or empty text is just the end id. Every row is packed, also if it is repeated or its id is null. Other
     columns are ignored, and an empty table gives no sequences.
@@ -122,9 +147,12 @@ def pack_sequences(
     if min(capacity, smallest_gap, max_open) < 1:
         raise ValueError("capacity, smallest_gap and max_open must be positive")
 
+    def finished(window: Window) -> Iterable[Window]:
+        return in_powers_of_two(window) if short_sequences and capacity - _length(window) >= smallest_gap else [window]
+
     def pack(portions: Batches) -> Batches:
         windows = SumOfSquaresPacker(capacity, smallest_gap, max_open).pack(_documents(portions, vocabulary))
-        return map(_sequences, batched(windows, _SEQUENCES_PER_BATCH))
+        return map(_sequences, batched(chain.from_iterable(map(finished, windows)), _SEQUENCES_PER_BATCH))
 
     sequences = map_portions(texts(docs), pack, _SEQUENCES, PORTION_BYTES)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "ids", "pieces")

@@ -65,7 +65,8 @@ def license_labels(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, warehouse: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = pieces_of(pack_sequences(_documents(spark, warehouse), settings.packing_vocabulary()))
+    docs = _documents(spark, warehouse)
+    pieces = pieces_of(pack_sequences(docs, settings.packing_vocabulary(), short_sequences=True))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 

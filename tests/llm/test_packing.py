@@ -5,7 +5,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from spokeline.llm.packing import Piece, SumOfSquaresPacker, pack_sequences, pieces_of
+from spokeline.llm.packing import Piece, SumOfSquaresPacker, in_powers_of_two, pack_sequences, pieces_of
 from spokeline.llm.settings import packing_vocabulary
 from tests.llm.corpora import odd_docs, prose, table, with_clashes
 from tests.llm.tokenising import plain_ids
@@ -60,6 +60,21 @@ def test_open_windows_stay_bounded_when_nothing_fits_together():
     assert sum(lengths) == 61_000 > 0.97 * 100 * len(lengths)
 
 
+def test_a_window_falls_into_powers_of_two_with_its_ids_in_order():
+    parts = list(in_powers_of_two([Piece(n, size, 0, np.arange(size)) for n, size in enumerate([70, 26, 5])]))
+    placed = [[(piece.doc_id, piece.start, len(piece.ids)) for piece in part] for part in parts]
+    assert placed == [[(0, 0, 64)], [(0, 64, 6), (1, 0, 26)], [(2, 0, 4)], [(2, 4, 1)]]
+    assert all(piece.ids[0] == piece.start for part in parts for piece in part)
+
+
+def test_short_sequences_spare_small_partitions_their_padding(spark):
+    docs = [(n, prose(n, 30)) for n in range(12)]
+    sequences = pack_sequences(table(spark, docs, partitions=4), packing_vocabulary(), short_sequences=True)
+    lengths = [len(row.ids) // 4 for row in sequences.collect()]
+    assert all(length.bit_count() == 1 for length in lengths)
+    assert sum(lengths) == sum(len(plain_ids(packing_vocabulary(), text)) for _, text in docs)
+
+
 def test_an_empty_table_gives_no_sequences_and_a_capacity_must_be_positive(spark):
     assert pieces_of(pack_sequences(table(spark, []), packing_vocabulary())).collect() == []
     with pytest.raises(ValueError):
