@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, repeats included, and pack it into sequences; one row per piece, with its ids."""
-    return pieces_of(pack_sequences(docs, settings.packing_vocabulary()))
+    return pieces_of(pack_sequences(docs, settings.packing_vocabulary(), short_sequences=True))
 
 
 STAGES = [
