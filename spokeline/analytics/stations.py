@@ -13,6 +13,7 @@ from spokeline.functions.text import composed, folded
 from spokeline.functions.times import utc_day, utc_hour
 from spokeline.operators.joins import lookup
 from spokeline.operators.quantiles import MEDIAN, exact_quantiles
+from spokeline.operators.salting import salted_lookup
 from spokeline.session import materialize
 from spokeline.sources.index import FileIndex, SearchIndex
 
@@ -143,5 +144,7 @@ def overlong_trips(trips: DataFrame, min_trips: int = 20, spread: float = 3.0) -
     rides = timed_rides(trips).select("id", "bike_id", "start_date", *ROUTE, "duration")
     quartiles = exact_quantiles(rides, ROUTE, "duration", q1=Fraction(1, 4), q3=Fraction(3, 4))
     limit = F.col("q3") + spread * (F.col("q3") - F.col("q1"))
-    limits = quartiles.where(F.col("count") >= min_trips).select(*ROUTE, limit.alias("upper_limit"))
-    return lookup(rides, materialize(limits, "limits"), ROUTE).where(F.col("duration") > F.col("upper_limit"))
+    limits = quartiles.where(F.col("count") >= min_trips).select(*ROUTE, "count", limit.alias("upper_limit"))
+    limits = materialize(limits, "limits")
+    judged = salted_lookup(rides, limits.drop("count"), ROUTE, rides.columns, counts=limits)
+    return judged.where(F.col("duration") > F.col("upper_limit"))

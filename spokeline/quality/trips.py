@@ -11,7 +11,7 @@ from spokeline.functions import absent, present
 from spokeline.functions.numbers import is_finite
 from spokeline.functions.text import non_empty
 from spokeline.functions.times import seconds_between
-from spokeline.operators.joins import lookup
+from spokeline.operators.salting import salted_lookup
 from spokeline.schemas import TRIP_COLUMNS
 from spokeline.session import materialize
 from spokeline.sources.files import replace_parquet
@@ -33,8 +33,10 @@ def _with_repeated_ids(trips: DataFrame) -> DataFrame:
 
     Only the ids are shuffled to find out. They are stored, so that the optimizer knows how few they are.
     """
-    repeated = trips.where(present("id")).groupBy("id").agg((F.count("*") > 1).alias("id_repeats")).where("id_repeats")
-    return lookup(trips, materialize(repeated, "repeated-ids"), ["id"], "left").fillna(False, ["id_repeats"])
+    repeated = materialize(trips.where(present("id")).groupBy("id").count().where("count > 1"), "repeated-ids")
+    marks = repeated.select("id", F.lit(True).alias("id_repeats"))
+    marked = salted_lookup(trips, marks, ["id"], ["start_date", "bike_id", "duration"], "left", counts=repeated)
+    return marked.fillna(False, ["id_repeats"])
 
 
 def deduplicate(trips: DataFrame) -> DataFrame:
