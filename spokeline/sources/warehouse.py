@@ -29,9 +29,9 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.load(table_path(warehouse, name), "parquet", TABLE_SCHEMAS.get(name))
 
 
-def archived_topic(spark: SparkSession, warehouse: str, name: str) -> FileTopic:
-    """A table of messages as a topic that consumers can replay."""
-    return FileTopic(spark, table_path(warehouse, name))
+def archived_topic(spark: SparkSession, warehouse: str, name: str, tasks: int | None = None) -> FileTopic:
+    """A table of messages as a topic that consumers can replay, if need be with each batch spread over `tasks`."""
+    return FileTopic(spark, table_path(warehouse, name), tasks=tasks)
 
 
 def archived_lines(spark: SparkSession, warehouse: str) -> LineArchive:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spokeline.schemas import MESSAGE, MESSAGE_POSITION, TEXT_BIKE_TRIP, WINNER_COLUMNS
 from spokeline.session import scratch_path
 from spokeline.sources.batches import AppendTable, BatchId, json_collection
+from spokeline.sources.topics import FileTopic
 from spokeline.sources.warehouse import archived_lines, archived_topic, copy_of_winners, table_path
 from spokeline.sources.winners import rejects_table, winners_table
 from spokeline.streaming import bikes, delivery, documents, ingest, leaders, monitors, routing, watch, winners
@@ -20,6 +21,14 @@ def _new_rejects(spark: SparkSession) -> AppendTable:
     return rejects_table(spark, scratch_path(spark, "rejects"))
 
 
+def _trips_to_decode(spark: SparkSession, warehouse: str) -> FileTopic:
+    """The trip topic for jobs that decode every field, which costs more than moving the message.
+
+    A batch can be a single row group, which one task reads, so every batch is spread over all cores.
+    """
+    return archived_topic(spark, warehouse, "trip_messages", tasks=spark.sparkContext.defaultParallelism)
+
+
 def topic_to_keyed_table(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored winners after every winner message has been upserted, in time-limited runs."""
     topic, table = archived_topic(spark, warehouse, "winner_messages"), copy_of_winners(spark, warehouse)
@@ -46,7 +55,7 @@ def winner_dead_letters(spark: SparkSession, warehouse: str) -> DataFrame:
 def topic_to_documents(spark: SparkSession, warehouse: str) -> DataFrame:
     """A collection with one document per trip message."""
     collection = json_collection(spark, scratch_path(spark, "collection"), TEXT_BIKE_TRIP)
-    documents.store_trips(archived_topic(spark, warehouse, "trip_messages"), collection.append, replay(spark))
+    documents.store_trips(_trips_to_decode(spark, warehouse), collection.append, replay(spark))
     return collection.read()
 
 
@@ -54,7 +63,7 @@ def topic_to_console(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every decoded trip message that was handed to the console, whether or not it fitted on screen."""
     transcript = AppendTable(spark, scratch_path(spark, "transcript"), documents.POSITIONED_TRIP)
     display = watch.console(transcript=transcript.append)
-    watch.watch_trips(archived_topic(spark, warehouse, "trip_messages"), replay(spark), display)
+    watch.watch_trips(_trips_to_decode(spark, warehouse), replay(spark), display)
     return transcript.read()
 
 
@@ -90,7 +99,7 @@ def stream_foreach_batch(spark: SparkSession, warehouse: str) -> DataFrame:
 def route_mixed_topic(spark: SparkSession, warehouse: str) -> DataFrame:
     """Where each message of the trip topic went: to the trips, the winners or the rejects."""
     routes = routing.Routes.under(spark, scratch_path(spark, "routes"))
-    routing.route_messages(archived_topic(spark, warehouse, "trip_messages"), routes, replay(spark))
+    routing.route_messages(_trips_to_decode(spark, warehouse), routes, replay(spark))
     return routing.routed_messages(routes)
 
 
