@@ -4,12 +4,17 @@ Exploding a corpus into one row per word, grouping, and joining the result back
 documents are dealt into small shards. A shard aggregates its own keys first, and asks about them in one packed row
 per key range. The answers come back in the order of the questions, so they carry neither keys nor document ids.
 A key that occurs in every document thus costs one entry per shard, and no group gathers a key's documents.
+
+With millions of shards and as many key ranges, such a row would hold a single key. The questions then travel through
+relays, in two hops that each fan out by the square root of that number: some 5,000 rows per shard at 100 TB. A relay
+is as large as a shard and aggregates again, so a key that occurs everywhere reaches its range only that often too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +26,11 @@ from spokeline.llm.arrays import changes, packed, unpacked
 from spokeline.llm.tasks import ship_library
 
 SHARD_BYTES = 4 << 20
-QUESTIONS = "shard int, bucket long, tags binary, values binary"
+QUESTIONS = "shard int, bucket long, routes binary, tags binary, values binary"
 
 _ANSWERS = "census string, shard int, bucket long, values binary"
 _BYTES_PER_ROW = 16
+_ROUTE_TYPE = np.uint16
 
 
 class Shards:
@@ -61,7 +67,7 @@ class Census:
 
     A key's high bits pick one of the `buckets`, which are as many as the shards and so about as large. Within the
     bucket a key is known only by its tag, a further hash: two keys are confused at the rate of keys per bucket to
-    possible tags, whatever the size of the corpus.
+    possible tags, whatever the size of the corpus. Beyond `fan_out` buckets, relays are used; they change no answer.
     """
 
     name: str
@@ -69,26 +75,29 @@ class Census:
     combine: np.ufunc
     tag_type: type
     value_type: type
+    fan_out: int = 1 << 15
+
+    @property
+    def _span(self) -> int:
+        """How many shards a relay serves, and to how many consecutive buckets it passes their questions on."""
+        return 1 if self.buckets <= self.fan_out else isqrt(self.buckets - 1) + 1
 
     def questions(self, shard: pa.Table, keys: np.ndarray, tags: np.ndarray, values: np.ndarray) -> pa.Table:
         """In a task: a shard's share of the census, as rows of `QUESTIONS`."""
         order, firsts = _grouped(keys)
         distinct = order[firsts]
         buckets = ((keys[distinct] >> 32) * np.uint64(self.buckets) >> 32).view(np.int64)
-        starts = np.flatnonzero(changes(buckets))
-        bounds = np.append(starts, len(buckets))
-        return pa.table(
-            {
-                "shard": pa.repeat(shard["shard"][0], len(starts)),
-                "bucket": buckets[starts],
-                "tags": packed(tags[distinct].astype(self.tag_type), bounds),
-                "values": packed(self._combined(values[order], firsts), bounds),
-            }
-        )
+        tags, values = tags[distinct].astype(self.tag_type), self._combined(values[order], firsts)
+        return _addressed(shard["shard"][0], buckets, tags, values, self._span)
 
     def answers(self, questions: DataFrame) -> DataFrame:
         """The answers to all shards' questions."""
-        return questions.groupBy("bucket").applyInArrow(lambda bucket: self._answer(bucket), _ANSWERS)
+        if self._span == 1:
+            return self._answered(questions)
+        relay = (F.col("shard") - F.col("shard") % self._span + F.col("bucket")).cast("int")
+        relays = questions.withColumn("relay", relay).repartition("relay").groupBy("relay")
+        answers = self._answered(relays.applyInArrow(lambda asked: self._pass_on(asked), QUESTIONS)).groupBy("shard")
+        return relays.cogroup(answers).applyInArrow(lambda asked, own: self._pass_back(asked, own), _ANSWERS)
 
     def read(self, answers: pa.Table, keys: np.ndarray) -> np.ndarray:
         """In a task: the corpus-wide value of each of the `keys` that the shard asked about, given in any order."""
@@ -99,16 +108,44 @@ class Census:
             raise RuntimeError("The documents changed between two passes; store them first")
         return _spread(values, order, firsts)
 
+    def _answered(self, questions: DataFrame) -> DataFrame:
+        return questions.groupBy("bucket").applyInArrow(lambda bucket: self._answer(bucket), _ANSWERS)
+
     def _answer(self, bucket: pa.Table) -> pa.Table:
-        tags, bounds = unpacked(bucket["tags"], self.tag_type)
+        tags, _ = unpacked(bucket["tags"], self.tag_type)
         values, _ = unpacked(bucket["values"], self.value_type)
         order, firsts = _grouped(tags)
+        return self._replies(bucket, _spread(self._combined(values[order], firsts), order, firsts))
+
+    def _pass_on(self, asked: pa.Table) -> pa.Table:
+        """A relay asks about each distinct key of its shards once, as if it were a shard itself."""
+        routes, tags, order, firsts = self._relayed_keys(asked)
+        values, _ = unpacked(asked["values"], self.value_type)
+        buckets = asked["bucket"][0].as_py() * self._span + routes.astype(np.int64)
+        return _addressed(asked["relay"][0], buckets, tags, self._combined(values[order], firsts), span=1)
+
+    def _pass_back(self, asked: pa.Table, answers: pa.Table) -> pa.Table:
+        _, _, order, firsts = self._relayed_keys(asked)
+        values, _ = unpacked(answers.sort_by("bucket")["values"], self.value_type)
+        return self._replies(asked, _spread(values, order, firsts))
+
+    def _relayed_keys(self, asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The routes and tags of a relay's distinct keys, ascending, and how its questions are `_grouped` by them."""
+        routes, _ = unpacked(asked["routes"], _ROUTE_TYPE)
+        tags, _ = unpacked(asked["tags"], self.tag_type)
+        order = np.lexsort((tags, routes))
+        firsts = np.flatnonzero(changes(routes[order]) | changes(tags[order]))
+        return routes[order[firsts]], tags[order[firsts]], order, firsts
+
+    def _replies(self, asked: pa.Table, values: np.ndarray) -> pa.Table:
+        """One row of answers for each row of questions, from the `values` of all their keys."""
+        _, bounds = unpacked(asked["tags"], self.tag_type)
         return pa.table(
             {
-                "census": pa.repeat(self.name, bucket.num_rows),
-                "shard": bucket["shard"],
-                "bucket": bucket["bucket"],
-                "values": packed(_spread(self._combined(values[order], firsts), order, firsts), bounds),
+                "census": pa.repeat(self.name, asked.num_rows),
+                "shard": asked["shard"],
+                "bucket": asked["bucket"],
+                "values": packed(values, bounds),
             }
         )
 
@@ -118,6 +155,23 @@ class Census:
         return np.minimum(combined, np.iinfo(self.value_type).max).astype(self.value_type)
 
 
+def _addressed(asker: pa.Scalar, buckets: np.ndarray, tags: np.ndarray, values: np.ndarray, span: int) -> pa.Table:
+    """One row of `QUESTIONS` per `span` of the ascending `buckets`. A key's route is its bucket within the span."""
+    addresses = buckets // span
+    starts = np.flatnonzero(changes(addresses))
+    bounds = np.append(starts, len(buckets))
+    routes = packed((buckets % span).astype(_ROUTE_TYPE), bounds) if span > 1 else pa.nulls(len(starts), pa.binary())
+    return pa.table(
+        {
+            "shard": pa.repeat(asker, len(starts)),
+            "bucket": addresses[starts],
+            "routes": routes,
+            "tags": packed(tags, bounds),
+            "values": packed(values, bounds),
+        }
+    )
+
+
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts `keys`, and the places in it at which a new key begins."""
     order = np.argsort(keys)
