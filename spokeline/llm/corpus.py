@@ -18,6 +18,8 @@ _WHILE_STORING = {
     # Otherwise a step's shuffle files stay on the executors until the application happens to collect its garbage.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Otherwise a join's hot key stays in one task wherever splitting it would take another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -58,7 +60,7 @@ class Carrier:
 
 @contextmanager
 def storing(spark: SparkSession) -> Iterator[None]:
-    """Within the block, writes are compressed tightly and give up their shuffle files as soon as they are done."""
+    """Within the block, writes split skewed joins, compress tightly and give up their shuffle files when done."""
     before = {name: spark.conf.get(name) for name in _WHILE_STORING}
     try:
         for name, value in _WHILE_STORING.items():
