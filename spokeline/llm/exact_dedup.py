@@ -1,7 +1,7 @@
 """Exact deduplication: group by a 128-bit hash of the content, then compare the bytes inside each group.
 
 Only hashes are shuffled to find out which of them repeat. Texts travel only for the rows that share a hash. A large
-group of copies is reduced to one row per task to find the one that stays, and salted to mark its rows. Everything
+group of copies is reduced to one row per task to find the one that stays, and is salted in every join. Everything
 runs in the JVM.
 """
 
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.llm.corpus import Carrier, id_order, stored, stored_and_measured, whole_text
-from spokeline.operators.joins import matching
+from spokeline.operators.joins import might_be_among
+from spokeline.operators.records import evaluate_once
 from spokeline.operators.salting import salted_lookup
 
 Transform = Callable[[Column], Column]
@@ -50,15 +51,18 @@ def mark_copies(
     """
     carrier = Carrier(docs, "doc_id", "text")
     content = normalise(whole_text()).cast("binary")
-    hashed = carrier.rows.withColumn("hash", digest(content))
-    repeated, measured = stored_and_measured(hashed.groupBy("hash").count().where("count > 1").select("hash"), "hashes")
+    hashed = evaluate_once(carrier.rows, "hash", digest(content))
+    counts, measured = stored_and_measured(hashed.groupBy("hash").count().where("count > 1"), "hashes")
+    repeated = counts.select("hash")
 
-    alone = hashed.join(repeated, "hash", "left_anti").withColumns(
+    alone = salted_lookup(hashed, repeated, ["hash"], ["doc_id"], "left_anti", counts).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
 
-    contested = matching(hashed, repeated, measured["rows"]).withColumn("row_no", F.monotonically_increasing_id())
-    contested = stored(contested, "copies").withColumn("content", content)
+    suspects = hashed.where(might_be_among(repeated, measured["rows"]))
+    contested = salted_lookup(suspects, repeated, ["hash"], ["doc_id"], "left_semi", counts)
+    contested = stored(contested.withColumn("row_no", F.monotonically_increasing_id()), "copies")
+    contested = contested.withColumn("content", content)
     shortness = -F.length(whole_text()) if prefer_longest else F.lit(0)
     rank = F.struct(shortness.alias("shortness"), *id_order(), F.xxhash64("text").alias("tie"), "row_no")
     groups = contested.groupBy("hash", "content").agg(F.min(rank).alias("best"), F.count("*").alias("group_size"))

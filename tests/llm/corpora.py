@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 Doc = tuple[int | None, str | None]
 
+# Settings under which Spark does nothing about a hot key by itself.
+UNASSISTED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     """Words of random syllables."""
@@ -91,6 +94,12 @@ def smallest_reachable(docs: Sequence[Doc], linked: Callable[[int, int], bool])
     return [min((doc[0] for doc, label in zip(docs, labels) if label == own), key=id_rank) for own in labels]
 
 
+def largest_share_of_a_task(rows: DataFrame) -> float:
+    """The share of the rows that lies in the fullest partition."""
+    sizes = bag(rows.withColumn("task", F.spark_partition_id()), "task")
+    return max(sizes.values()) / sizes.total()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that ran."""
     rows.collect()

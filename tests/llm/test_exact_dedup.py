@@ -3,8 +3,20 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from spokeline.llm.corpus import stored
 from spokeline.llm.exact_dedup import content_hash, drop_copies, mark_copies, without_spaces
-from tests.llm.corpora import bag, id_rank, odd_docs, runs_python, table, with_clashes, words_of
+from tests.llm.corpora import (
+    UNASSISTED,
+    bag,
+    final_plan,
+    id_rank,
+    largest_share_of_a_task,
+    odd_docs,
+    runs_python,
+    table,
+    with_clashes,
+    words_of,
+)
 
 
 def brute_force(docs):
@@ -31,3 +43,20 @@ def test_by_default_the_smallest_id_of_identical_texts_stays_with_its_own_column
 @pytest.mark.parametrize("docs", [[], [(1, "a"), (2, "b")]], ids=["empty", "no copies"])
 def test_without_copies_everything_stays(spark, docs):
     assert bag(drop_copies(table(spark, docs)), "doc_id", "text") == Counter(docs)
+
+
+def test_a_large_group_of_copies_is_filtered_and_spread_before_it_is_fetched(spark, configure, monkeypatch):
+    configure(UNASSISTED)
+    fetched = []
+
+    def watched(rows, purpose):
+        fetched.append(rows)
+        return stored(rows, purpose)
+
+    monkeypatch.setattr("spokeline.llm.exact_dedup.stored", watched)
+    marked = mark_copies(spark.range(4000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'same', string(id)) AS text"))
+    assert bag(marked, "group_size", "kept") == {(1, True): 2000, (2000, True): 1, (2000, False): 1999}
+    (copies,) = fetched
+    assert largest_share_of_a_task(copies) < 0.4 and largest_share_of_a_task(marked) < 0.2
+    plan = final_plan(copies)
+    assert plan.index("LeftSemi") < plan.index("Exchange") < plan.index("Subquery")
