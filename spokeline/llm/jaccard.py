@@ -29,6 +29,7 @@ from spokeline.llm.linking import all_candidates, with_both_ends, with_classes
 from spokeline.llm.words import Words
 from spokeline.operators.joins import lookup
 from spokeline.operators.records import evaluate_once
+from spokeline.operators.salting import salted_lookup
 
 _RANKED = (
     "doc_id long, row_key binary, set_key binary, n_shingles long, matches long, prefix array<long>, rest array<long>"
@@ -77,12 +78,13 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), shard
     """
     members, sets = _ranked_sets(docs, similarity, shard_bytes)
     classes = with_classes(sets, partial(_verified, sets, similarity)).select("set_key", "class")
+    components = stored(_components_of_sets(members, classes), "components")
+    named = salted_lookup(members, components, ["set_key"], ["row_key"], "left", counts=components)
 
-    own_group = F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(F.col("row_key"))
-    group = F.coalesce(F.unhex(F.hex("class")), own_group).alias("group")
-    grouped = members.join(classes, "set_key", "left").select("doc_id", "n_shingles", group, "row_key")
-    smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return lookup(grouped, smallest, ["group"]).select("doc_id", "n_shingles", "component_id", "group", "row_key")
+    has_words = F.col("n_shingles") > 0
+    component_id = F.coalesce(F.when(has_words, F.col("component_id")), "doc_id").alias("component_id")
+    group = F.coalesce(F.unhex(F.hex("class")), F.when(has_words, F.col("set_key")), "row_key").alias("group")
+    return named.select("doc_id", "n_shingles", component_id, group, "row_key")
 
 
 def similar_pairs(
@@ -110,6 +112,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return carrier.restore(keyed.dropDuplicates(["row_key"]).join(staying, "row_key"))
 
 
+def _components_of_sets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The sets that are repeated or could be linked, as (set_key, count, class, component_id).
+
+    Copies are reduced to one row before anything is joined. Every other set is a component of one document.
+    """
+    sets = members.groupBy("set_key").agg(F.count("*").alias("count"), F.min("doc_id").alias("first_id"))
+    smallest = sets.join(classes, "set_key").groupBy("class").agg(F.min("first_id").alias("smallest_id"))
+    named = sets.join(lookup(classes, smallest, ["class"]), "set_key", "left").where("count > 1 OR class IS NOT NULL")
+    return named.select("set_key", "count", "class", F.coalesce("smallest_id", "first_id").alias("component_id"))
+
+
 def _ranked_sets(docs: DataFrame, similarity: Similarity, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Every row with the key of its set, and the distinct sets that could be linked, as nodes for `linking`."""
     shards = Shards(texts(docs).withColumn("row_key", row_key()), shard_bytes)

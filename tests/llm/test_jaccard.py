@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 
 from spokeline.llm.jaccard import Similarity, drop_near_duplicates, similar_groups, similar_pairs
 from spokeline.llm.linking import with_classes
-from tests.llm.corpora import ascii_lower, bag, odd_docs, prose, smallest_reachable, table, with_clashes, words_of
+from tests.llm.corpora import (
+    UNASSISTED,
+    ascii_lower,
+    bag,
+    largest_share_of_a_task,
+    odd_docs,
+    prose,
+    smallest_reachable,
+    table,
+    with_clashes,
+    words_of,
+)
 
 
 def shingles(text, width):
@@ -81,6 +92,13 @@ def test_a_large_group_of_near_copies_takes_a_linear_number_of_verifications(spa
     assert sum(tried) < 3 * 3000
 
 
+def test_large_groups_of_copies_and_of_blank_texts_are_spread_over_the_tasks(spark, configure):
+    configure(UNASSISTED)
+    groups = similar_groups(table(spark, enumerate([prose(1, 20), ""] * 1000)))
+    assert bag(groups, "doc_id", "component_id") == Counter((n, n if n % 2 else 0) for n in range(2000))
+    assert largest_share_of_a_task(groups) < 0.35
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text = prose(1, 100)
     docs = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (7, ""), (8, None), (9, prose(2, 50))]
