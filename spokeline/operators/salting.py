@@ -28,7 +28,7 @@ def salted_lookup(
     how: str = "inner",
     counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The result of an inner or left `lookup`, with each key that would overfill a task cut into pieces.
+    """The result of an inner, left, semi or anti `lookup`, with each key that would overfill a task cut into pieces.
 
     A row picks its piece by a hash of the columns `spread_by`, so a repeated task picks the same, and the key's rows
     of `table` go to every piece. Hot keys are found by a pass over the keys of `rows`, in a summary of bounded size.

@@ -180,7 +180,7 @@ def test_salting_splits_a_hot_key_without_adaptive_execution(configure, lopsided
     assert largest_share_of_a_task(salted) < 0.05
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row_of_a_lookup(spark, how):
     key = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN id END AS key"
     rows = spark.range(600).selectExpr("id DIV 2 AS id", key)
