@@ -1,7 +1,8 @@
 """Fingerprints whose Hamming distance follows the edit distance of texts, and near duplicates found through them.
 
 See `edit_embedding` for the fingerprints. Candidates are texts that agree in a band of samples (Zhang and Zhang,
-2017); they are then verified by their true edit distance, so a link can be missed but is never false.
+2017), which finds those with few edits, or in one of the `gram_bands`, which find those with many. They are then
+verified by their true edit distance, so a link can be missed but is never false.
 """
 
 from __future__ import annotations
@@ -12,14 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName
-from spokeline.llm.arrays import packed
+from spokeline.llm.arrays import listed, packed
 from spokeline.llm.corpus import stored, stored_and_measured, texts
+from spokeline.llm.edit_distance import within_edits
 from spokeline.llm.edit_embedding import EditEmbedding
 from spokeline.llm.exact_dedup import content_hash
+from spokeline.llm.gram_bands import band_count, gram_bands
 from spokeline.llm.linking import with_both_ends, with_classes
 from spokeline.llm.tasks import ship_library
 from spokeline.operators.joins import lookup, matching
 
+# Lets even a short text differ in a word.
+_LEAST_EDITS = 8
+
 
 def with_fingerprints(rows: DataFrame, embedding: EditEmbedding = EditEmbedding(), **columns: str) -> DataFrame:
     """All rows and columns, with the `fingerprint` of each whole `text` as `walks` times `samples` bytes.
@@ -54,32 +60,71 @@ def bands(prints: ColumnOrName, embedding: EditEmbedding = EditEmbedding(), band
 
 
 def edit_classes(
-    docs: DataFrame, max_edits: int = 8, embedding: EditEmbedding = EditEmbedding(), band_samples: int = 6
+    docs: DataFrame,
+    max_edits: int | None = None,
+    embedding: EditEmbedding = EditEmbedding(),
+    band_samples: int = 6,
+    percent: int = 5,
 ) -> DataFrame:
-    """Per row: `doc_id`, `fingerprint`, and as `class_id` the smallest id reachable in steps of `max_edits` edits.
+    """Per row: `doc_id`, `fingerprint`, and as `class_id` the smallest id reachable in steps between near copies.
+
+    Near copies are at most `percent` of the longer one's length apart in edits, or eight edits if that is more.
+    `max_edits` sets one budget for all lengths instead. An edit inserts, deletes or replaces one code point.
 
-    An edit inserts, deletes or replaces one code point. Equal texts, and so repeated rows, are always in one class;
-    a null text is the empty text. Other links are found with a chance that grows with the number of walks and falls
-    with `band_samples` and with the edits per character. `class_id` is null only if all ids of the class are. Other
-    columns are ignored, and an empty table gives no rows. `docs` is read again for the texts of the candidates.
+    Equal texts, and so repeated rows, are always in one class; a null text is the empty text. Other links are found
+    with the chance that `band_count` states, which takes steeply more bands as `percent` grows. Links beyond that
+    share, as between very short texts, are missed more often. `class_id` is null only if all ids of the class are.
+    Other columns are ignored, and an empty table gives no rows. `docs` is read again for the texts of the candidates.
     """
+    if not 0 < percent < 100:
+        raise ValueError("The share of edits lies between 0 and 100 percent")
     keyed = texts(docs).withColumn("text_key", content_hash(F.col("text")))
-    printed = with_fingerprints(keyed, embedding).withColumn("size", F.length("text"))
+    printed = with_fingerprints(keyed, embedding).withColumns({"size": F.length("text"), "grams": _grams(percent)})
     printed = stored(printed.drop("text"), "fingerprints")
     distinct = stored(printed.drop("doc_id").distinct().withColumn("node", F.monotonically_increasing_id()), "texts")
 
+    def budget(size: Column, hundredths: int = 100) -> Column:
+        """The edits allowed if `size` is so many `hundredths` of the longer text's length."""
+        share = F.call_function("div", size.cast("long") * percent, F.lit(hundredths))
+        return F.greatest(share, F.lit(_LEAST_EDITS)) if max_edits is None else F.lit(max_edits)
+
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
         ends = pairs.select(F.explode(F.array("source", "target")).alias("node"))
         needed, measured = stored_and_measured(distinct.select("node", "text_key").join(ends, "node", "semi"), "ends")
         fetched = matching(keyed, needed.select("text_key"), measured["rows"]).dropDuplicates(["text_key"])
         compared = with_both_ends(pairs, stored(fetched.join(needed, "text_key").select("node", "text"), "texts"))
-        return compared.where(F.levenshtein("a.text", "b.text", max_edits) >= 0).select(pairs.columns)
+        edits = budget(F.greatest(F.length("a.text"), F.length("b.text")))
+        return compared.where(F.arrow_udf(_are_within, "boolean")("a.text", "b.text", edits)).select(pairs.columns)
 
-    reach = (F.col("size") + max_edits).alias("reach")
-    buckets = bands("fingerprint", embedding, band_samples)
-    entries = F.transform(buckets, lambda bucket: F.struct(bucket.alias("bucket"), reach))
-    classes = with_classes(distinct.withColumn("entries", entries), verify).select("text_key", "class")
+    reach = F.col("size") + budget(F.col("size"), 100 - percent)
+    buckets = F.concat(bands("fingerprint", embedding, band_samples), "grams")
+    linked = with_classes(_sharing_buckets(distinct, buckets, reach), verify).select("node", "class")
+    classes = distinct.join(linked, "node", "left").select("text_key", F.coalesce("class", "node").alias("class"))
     classed = printed.join(classes, "text_key")
     smallest = classed.groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return lookup(classed, smallest, ["class"]).select("doc_id", "fingerprint", "class_id")
+
+
+def _grams(percent: int) -> Column:
+    """The keys of the gram bands of `text`."""
+    count = band_count(percent)
+
+    def draw(batch: pa.Array) -> pa.Array:
+        return listed(gram_bands(batch, count).ravel(), count * np.arange(len(batch) + 1))
+
+    return F.arrow_udf(draw, "array<bigint>")("text")
+
+
+def _are_within(ones: pa.Array, others: pa.Array, edits: pa.Array) -> pa.Array:
+    sides = [(text.as_py().decode(errors="replace") for text in side.cast(pa.binary())) for side in (ones, others)]
+    return pa.array(map(within_edits, *sides, edits.to_pylist()), pa.bool_())
+
+
+def _sharing_buckets(nodes: DataFrame, buckets: Column, reach: Column) -> DataFrame:
+    """The nodes that meet another in a bucket, with those `entries`. Most buckets have one member, and end here."""
+    members = nodes.select("node", "size", F.explode(buckets).alias("bucket"))
+    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared, measured = stored_and_measured(shared, "buckets")
+    entries = F.collect_list(F.struct("bucket", reach.alias("reach"))).alias("entries")
+    return stored(matching(members, shared, measured["rows"]).groupBy("node", "size").agg(entries), "entries")

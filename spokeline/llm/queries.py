@@ -26,7 +26,7 @@ def _documents(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def edit_near_copies(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Each document's fingerprint, and its class of copies that are a few typing errors apart."""
+    """Each document's fingerprint, and its class of copies that differ in up to 5% of their characters, or eight."""
     return edit_classes(_documents(spark, warehouse)).withColumn("fingerprint", F.lower(F.hex("fingerprint")))
 
 

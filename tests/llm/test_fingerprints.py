@@ -1,14 +1,17 @@
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from spokeline.llm.arrays import pair_names
+from spokeline.llm.edit_distance import within_edits
 from spokeline.llm.edit_embedding import EditEmbedding
 from spokeline.llm.fingerprints import edit_classes, likeness, with_fingerprints
-from tests.llm.corpora import bag, odd_docs, prose, table, with_clashes
+from spokeline.llm.gram_bands import band_count, gram_bands
+from tests.llm.corpora import bag, odd_docs, prose, smallest_reachable, table, with_clashes
 
 
 def edited(text, edits, draw):
@@ -19,6 +22,23 @@ def edited(text, edits, draw):
     return text
 
 
+def reworded(text, one_in, draw):
+    words = text.split()
+    for _ in range(len(words) // one_in):
+        place, new = draw.randrange(len(words)), prose(draw.randrange(10**6), 1)
+        words[place : place + 1] = draw.choice([[], [new], [new, words[place]]])
+    return " ".join(words)
+
+
+def distance(one, other):
+    points, places = np.array([ord(character) for character in other]), np.arange(len(other) + 1)
+    row = places
+    for number, character in enumerate(one, 1):
+        row = np.append(number, np.minimum(row[1:] + 1, row[:-1] + (points != ord(character))))
+        row = np.minimum.accumulate(row - places) + places
+    return int(row[-1])
+
+
 def test_fingerprints_are_samples_of_a_walk_taken_tick_by_tick():
     embedding = EditEmbedding(walks=2, samples=16, seed=5)
     texts = ["", "a", *(prose(seed, 3**seed) for seed in range(8))]
@@ -61,6 +81,50 @@ def test_classes_hold_nearly_all_planted_copies_and_nothing_further_away(spark):
     assert found.total() == 3 * len(texts) + len(odd_docs())
 
 
+def test_classes_of_reworded_copies_equal_those_from_all_pairs(spark):
+    # The texts and their corruptions are made up for the test.
+    draw, originals = random.Random(2), [prose(200 + n, 40 + 25 * n) for n in range(10)]
+    docs = list(enumerate(originals + [reworded(text, one_in, draw) for text in originals for one_in in (30, 18, 8)]))
+
+    def linked(one, other):
+        short, long = sorted((docs[one][1], docs[other][1]), key=len)
+        return len(long) - len(short) <= len(long) // 20 and distance(short, long) <= len(long) // 20
+
+    expected = smallest_reachable(docs, linked)
+    assert len(originals) < len(set(expected)) <= len(docs) - len(originals)
+    assert bag(edit_classes(table(spark, docs)), "doc_id", "class_id") == Counter(enumerate(expected))
+
+
+def test_the_budget_grows_with_the_longer_text_and_is_exact(spark):
+    # The texts and their corruptions are made up for the test.
+    draw, long = random.Random(3), [prose(words, words) for words in (2000, 8000, 20_000)]
+    near = [(text, reworded(text, 25, draw)) for text in long] + [("ab" * 2000, edited("ab" * 2000, 100, draw))]
+    within, beyond = prose(6, 300)[:1900], prose(7, 300)[:1900]
+    pairs = [*near, (within, "#" * 100 + within), (beyond, "#" * 101 + beyond)]
+    classes = edit_classes(table(spark, enumerate(text for pair in pairs for text in pair)))
+    assert bag(classes, "doc_id", "class_id") == Counter(enumerate([0, 0, 2, 2, 4, 4, 6, 6, 8, 8, 10, 11]))
+
+
+def test_gram_bands_survive_scattered_edits_and_ignore_a_common_passage():
+    # The texts and their corruptions are made up for the test.
+    draw = random.Random(4)
+    texts = [prose(0, 100) + "".join(draw.choices(ascii_lowercase, k=1500)) for _ in range(200)]
+    copies = [edited(text, len(text) // 20, draw) for text in texts]
+    own, copied = (gram_bands(pa.array(side), band_count(5)) for side in (texts, copies))
+    assert (own == copied).any(axis=1).mean() >= 0.97
+    assert len(np.unique(own)) == own.size
+
+
+def test_the_bounded_edit_distance_agrees_with_the_full_table():
+    draw = random.Random(5)
+    for _ in range(300):
+        one, other = ("".join(draw.choices("ab😀", k=draw.choice([0, 1, 63, 64, 65, 300]))) for _ in range(2))
+        if len(one) > 60 and draw.random() < 0.7:
+            other = edited(one, draw.randrange(30), draw)[draw.choice([0, 5, 70]) :] + other[: draw.choice([0, 70])]
+        edits = distance(one, other)
+        assert within_edits(one, other, edits) and not within_edits(one, other, edits - 1)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert edit_classes(table(spark, [])).collect() == []
 
