@@ -2,7 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+
+from spokeline.llm.arrays import bounds_of
+
 _COLUMNS_PER_STEP = 64
+_ROWS_PER_STRIP = 64
+_MOST_LANES = 8192
+# With fewer lanes than this for each column of a strip, the calls into NumPy cost more than testing pair by pair.
+_LANES_PER_COLUMN = 0.15
+_MOST_WORDS = 1 << 22
 
 
 def within_edits(one: str, other: str, edits: int) -> bool:
@@ -42,3 +53,100 @@ def within_edits(one: str, other: str, edits: int) -> bool:
         if end >= surplus and value_at(end - surplus) > edits:
             return False
     return True
+
+
+def pairs_within_edits(texts: Sequence[str], ones: np.ndarray, others: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """`within_edits` for many pairs of numbered `texts`. Pairs with similar budgets advance together, one to a lane."""
+    lengths = np.array([len(text) for text in texts], np.int64)
+    short, long = np.where(lengths[ones] <= lengths[others], (ones, others), (others, ones))
+    surplus = lengths[long] - lengths[short]
+    symbols, starts = _symbols(texts), bounds_of(lengths + _ROWS_PER_STRIP)
+    alphabet = int(symbols.max(initial=0)) + 1
+    within = np.zeros(len(ones), bool)
+    for pairs in _batches(np.flatnonzero(surplus <= edits), edits, short, alphabet):
+        rows, columns = short[pairs], long[pairs]
+        within[pairs], undecided = _in_lanes(
+            symbols, alphabet, starts[rows], starts[columns], lengths[rows], surplus[pairs], edits[pairs]
+        )
+        for pair in pairs[undecided]:
+            within[pair] = within_edits(texts[short[pair]], texts[long[pair]], int(edits[pair]))
+    return within
+
+
+def _symbols(texts: Sequence[str]) -> np.ndarray:
+    """All texts with their code points numbered densely. Each gets the same padding, which changes no distance."""
+    padding = "\0" * _ROWS_PER_STRIP
+    points = np.frombuffer(padding.join([*texts, ""]).encode("utf-32-le"), "<u4")
+    used = np.zeros(points.max(initial=0) + 1, bool)
+    used[points] = True
+    return (used.cumsum() - 1).astype(np.min_scalar_type(used.sum()))[points]
+
+
+def _batches(pairs: np.ndarray, edits: np.ndarray, short: np.ndarray, alphabet: int) -> Iterator[np.ndarray]:
+    """The pairs in batches of bounded memory, whose strips are about equally wide."""
+    widths = edits[pairs] + _ROWS_PER_STRIP
+    kinds = np.log2(widths.max(initial=1) / widths).astype(int)
+    for kind in np.unique(kinds):
+        alike = pairs[kinds == kind]
+        alike = alike[np.lexsort((short[alike], edits[alike]))]
+        lanes = np.clip(_MOST_WORDS // max(alphabet, int(edits[alike[-1]]) + _ROWS_PER_STRIP), 1, _MOST_LANES)
+        yield from np.array_split(alike, -(-len(alike) // lanes))
+
+
+def _in_lanes(
+    symbols: np.ndarray,
+    alphabet: int,
+    short: np.ndarray,
+    long: np.ndarray,
+    heights: np.ndarray,
+    surplus: np.ndarray,
+    edits: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the texts that start at `short` and `long` are within budget, and the few lanes left undecided.
+
+    The tables of distances are filled in strips of 64 rows, each 64 columns to the right of the last. Between strips,
+    one row is kept: the `corner` value on its left, and the `steps` from each of its values to the next.
+    """
+    within, lanes, width = np.zeros(len(short), bool), np.arange(len(short)), int(edits.max()) + _ROWS_PER_STRIP
+    if len(lanes) < _LANES_PER_COLUMN * width:
+        return within, lanes
+    slack, columns = (edits - surplus) // 2, np.arange(width)[:, None]
+    row_bits = np.uint64(1) << np.arange(_ROWS_PER_STRIP, dtype=np.uint64)
+    places = np.zeros(len(lanes) * alphabet, np.uint64)
+    # Columns to the left of the first are imagined, and further from it by one each.
+    top, corner, steps = 0, slack, np.where(columns < slack, np.int8(-1), np.int8(1))
+    while len(lanes) >= _LANES_PER_COLUMN * width:
+        firsts, owners = np.unique(short[lanes] + top, return_inverse=True)
+        filled = symbols[firsts + columns[:_ROWS_PER_STRIP]] + alphabet * np.arange(len(firsts))
+        np.add.at(places, filled.ravel(), row_bits.repeat(len(firsts)))
+        left, own = long[lanes] + top - slack[lanes], alphabet * owners
+        matches = (places.take(symbols.take(left + column, mode="clip") + own, mode="clip") for column in range(width))
+        steps = _below_strip(matches, steps)
+        places[filled] = 0
+
+        top, corner = top + _ROWS_PER_STRIP, corner + _ROWS_PER_STRIP + steps[:_ROWS_PER_STRIP].sum(axis=0)
+        steps = steps[_ROWS_PER_STRIP:]
+        before_goal = columns[: len(steps)] < (slack + surplus)[lanes]
+        affordable, ended = corner + (steps * before_goal).sum(axis=0) <= edits[lanes], heights[lanes] <= top
+        within[lanes[affordable & ended]] = True
+        going = affordable & ~ended
+        lanes, corner = lanes[going], corner[going]
+        steps = np.concatenate([steps.compress(going, axis=1), np.ones((_ROWS_PER_STRIP, len(lanes)), np.int8)])
+    return within, lanes
+
+
+def _below_strip(matches: Iterator[np.ndarray], steps: np.ndarray) -> np.ndarray:
+    """From the steps along the row above a strip, by column and lane, to those along its last row."""
+    ups, downs = steps > 0, steps < 0
+    falls = np.zeros(steps.shape[1], np.uint64)
+    rises, last_row = ~falls, np.uint64(1 << (_ROWS_PER_STRIP - 1))
+    for matching, up, down in zip(matches, ups, downs):
+        came_up, came_down = up.astype(np.uint64), down.astype(np.uint64)
+        free = matching | falls | came_down
+        level = (((free & rises) + rises) ^ rises) | free
+        grown, shrunk = falls | ~(level | rises), rises & level
+        np.greater_equal(grown, last_row, out=up)
+        np.greater_equal(shrunk, last_row, out=down)
+        grown, shrunk = (grown + grown) | came_up, (shrunk + shrunk) | came_down
+        rises, falls = shrunk | ~(level | grown), grown & level
+    return ups.view(np.int8) - downs.view(np.int8)

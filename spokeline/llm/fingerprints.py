@@ -1,8 +1,8 @@
 """Fingerprints whose Hamming distance follows the edit distance of texts, and near duplicates found through them.
 
 See `edit_embedding` for the fingerprints. Candidates are texts that agree in a band of samples (Zhang and Zhang,
-2017), which finds those with few edits, or in one of the `gram_bands`, which find those with many. They are then
-verified by their true edit distance, so a link can be missed but is never false.
+2017), which finds those with few edits, or in one of the `gram_bands`, which find those with many. Unless their
+`gram_counts` rule them out, they are verified by their true edit distance, so a link can be missed but is never false.
 """
 
 from __future__ import annotations
@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from spokeline.functions import ColumnOrName
 from spokeline.llm.arrays import listed, packed
 from spokeline.llm.corpus import stored, stored_and_measured, texts
-from spokeline.llm.edit_distance import within_edits
+from spokeline.llm.edit_distance import pairs_within_edits
 from spokeline.llm.edit_embedding import EditEmbedding
 from spokeline.llm.exact_dedup import content_hash
 from spokeline.llm.gram_bands import band_count, gram_bands
-from spokeline.llm.linking import with_both_ends, with_classes
+from spokeline.llm.gram_counts import fewest_edits, gram_counts
+from spokeline.llm.linking import with_classes
+from spokeline.llm.pair_grid import passing_pairs
 from spokeline.llm.tasks import ship_library
 from spokeline.operators.joins import lookup, matching
 
 # Lets even a short text differ in a word.
 _LEAST_EDITS = 8
+# A node's number ends in the class of its length, so that pairs of like length can be verified together.
+_LENGTH_CLASSES = 64
 
 
 def with_fingerprints(rows: DataFrame, embedding: EditEmbedding = EditEmbedding(), **columns: str) -> DataFrame:
@@ -80,8 +84,10 @@ def edit_classes(
         raise ValueError("The share of edits lies between 0 and 100 percent")
     keyed = texts(docs).withColumn("text_key", content_hash(F.col("text")))
     printed = with_fingerprints(keyed, embedding).withColumns({"size": F.length("text"), "grams": _grams(percent)})
+    printed = printed.withColumn("counts", F.arrow_udf(gram_counts, "binary")("text"))
     printed = stored(printed.drop("text"), "fingerprints")
-    distinct = stored(printed.drop("doc_id").distinct().withColumn("node", F.monotonically_increasing_id()), "texts")
+    node = F.monotonically_increasing_id() * _LENGTH_CLASSES + F.floor(2 * F.log2(F.col("size") + 1.0))
+    distinct = stored(printed.drop("doc_id").distinct().withColumn("node", node), "texts")
 
     def budget(size: Column, hundredths: int = 100) -> Column:
         """The edits allowed if `size` is so many `hundredths` of the longer text's length."""
@@ -89,13 +95,16 @@ def edit_classes(
         return F.greatest(share, F.lit(_LEAST_EDITS)) if max_edits is None else F.lit(max_edits)
 
     def verify(pairs: DataFrame) -> DataFrame:
+        nodes = distinct.withColumn("edits", budget(F.col("size")).cast("long"))
+        counted, length_class = nodes.select("node", "edits", "counts"), F.col("source") % _LENGTH_CLASSES
         pairs = stored(pairs, "pairs")
-        ends = pairs.select(F.explode(F.array("source", "target")).alias("node"))
-        needed, measured = stored_and_measured(distinct.select("node", "text_key").join(ends, "node", "semi"), "ends")
+        pairs = stored(passing_pairs(pairs, length_class, counted, F.length("counts"), _may_be_within), "pairs")
+        ends = pairs.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+        needed = nodes.select("node", "size", "edits", "text_key").join(ends, "node", "semi")
+        needed, measured = stored_and_measured(needed, "ends")
         fetched = matching(keyed, needed.select("text_key"), measured["rows"]).dropDuplicates(["text_key"])
-        compared = with_both_ends(pairs, stored(fetched.join(needed, "text_key").select("node", "text"), "texts"))
-        edits = budget(F.greatest(F.length("a.text"), F.length("b.text")))
-        return compared.where(F.arrow_udf(_are_within, "boolean")("a.text", "b.text", edits)).select(pairs.columns)
+        fetched = stored(fetched.join(needed, "text_key").select("node", "size", "edits", "text"), "texts")
+        return passing_pairs(pairs, length_class, fetched, F.col("size"), _are_within)
 
     reach = F.col("size") + budget(F.col("size"), 100 - percent)
     buckets = F.concat(bands("fingerprint", embedding, band_samples), "grams")
@@ -116,9 +125,18 @@ def _grams(percent: int) -> Column:
     return F.arrow_udf(draw, "array<bigint>")("text")
 
 
-def _are_within(ones: pa.Array, others: pa.Array, edits: pa.Array) -> pa.Array:
-    sides = [(text.as_py().decode(errors="replace") for text in side.cast(pa.binary())) for side in (ones, others)]
-    return pa.array(map(within_edits, *sides, edits.to_pylist()), pa.bool_())
+def _budgets(nodes: pa.Table, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    edits = nodes["edits"].to_numpy()
+    return np.maximum(edits[ones], edits[others])
+
+
+def _may_be_within(nodes: pa.Table, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return fewest_edits(nodes["counts"], ones, others) <= _budgets(nodes, ones, others)
+
+
+def _are_within(nodes: pa.Table, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    decoded = [text.as_py().decode(errors="replace") for text in nodes["text"].cast(pa.binary())]
+    return pairs_within_edits(decoded, ones, others, _budgets(nodes, ones, others))
 
 
 def _sharing_buckets(nodes: DataFrame, buckets: Column, reach: Column) -> DataFrame:

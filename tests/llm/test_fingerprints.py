@@ -5,13 +5,17 @@ from string import ascii_lowercase
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from spokeline.llm import edit_distance, pair_grid
 from spokeline.llm.arrays import pair_names
-from spokeline.llm.edit_distance import within_edits
+from spokeline.llm.edit_distance import pairs_within_edits, within_edits
 from spokeline.llm.edit_embedding import EditEmbedding
 from spokeline.llm.fingerprints import edit_classes, likeness, with_fingerprints
 from spokeline.llm.gram_bands import band_count, gram_bands
+from spokeline.llm.gram_counts import fewest_edits, gram_counts
 from tests.llm.corpora import bag, odd_docs, prose, smallest_reachable, table, with_clashes
+from tests.traffic import bytes_to_python, executions
 
 
 def edited(text, edits, draw):
@@ -125,6 +129,61 @@ def test_the_bounded_edit_distance_agrees_with_the_full_table():
         assert within_edits(one, other, edits) and not within_edits(one, other, edits - 1)
 
 
+@pytest.fixture(scope="module")
+def measured_pairs():
+    """Texts that are made up for the tests, and the distance of the first to the second, the third to the fourth..."""
+    draw, texts = random.Random(6), ["a" * 700, "a" * 440]
+    for alphabet in ["ab\0😀", [chr(point) for point in range(0x4E00, 0x5000)]] * 150:
+        one, other = ("".join(draw.choices(alphabet, k=draw.choice([0, 1, 63, 64, 65, 128, 300]))) for _ in range(2))
+        if len(one) > 60 and draw.random() < 0.7:
+            other = edited(one, draw.randrange(30), draw)[draw.choice([0, 5, 70]) :] + other[: draw.choice([0, 70])]
+        texts += [one, other]
+    return texts, np.array(list(map(distance, texts[::2], texts[1::2])))
+
+
+@pytest.mark.parametrize("lanes_per_column", [1e-9, edit_distance._LANES_PER_COLUMN])
+def test_pairs_in_lanes_agree_with_the_full_table(measured_pairs, monkeypatch, lanes_per_column):
+    monkeypatch.setattr(edit_distance, "_LANES_PER_COLUMN", lanes_per_column)
+    texts, distances = measured_pairs
+    ones = np.arange(0, len(texts), 2)
+    for spare in (-1, 0, 1, 40):
+        assert set(pairs_within_edits(texts, ones, ones + 1, distances + spare)) == {spare >= 0}
+
+
+def test_gram_counts_never_overstate_a_distance_and_rule_out_unrelated_texts(measured_pairs):
+    texts, distances = measured_pairs
+    ones = np.arange(0, len(texts), 2)
+    assert (fewest_edits(gram_counts(pa.array(texts)), ones, ones + 1) <= distances).all()
+    growing, ones = gram_counts(pa.array([prose(1, 900)[:size] for size in range(2040, 2061)])), np.arange(20)
+    assert len({len(counts.as_py()) for counts in growing}) == 2 and set(fewest_edits(growing, ones, ones + 1)) == {1}
+    unrelated = ["".join(random.Random(seed).choices(ascii_lowercase, k=20_000)) for seed in range(21)]
+    assert (fewest_edits(gram_counts(pa.array(unrelated)), ones, ones + 1) > 1000).all()
+
+
+def test_a_grid_tests_each_pair_once_in_small_cells_even_around_a_hub(spark, monkeypatch):
+    def odd_sum(nodes, ones, others):
+        assert len(nodes) <= 100
+        return (nodes["value"].to_numpy()[ones] + nodes["value"].to_numpy()[others]) % 2 == 1
+
+    monkeypatch.setattr(pair_grid, "_BYTES_PER_CELL", 60_000)
+    pairs = [(0, n) for n in range(1, 1000)] + [(m, n) for n in range(60) for m in range(1, n)]
+    rows = spark.createDataFrame(pairs, "source long, target long")
+    nodes = spark.range(1000).selectExpr("id AS node", "id * 3 AS value")
+    passed = pair_grid.passing_pairs(rows, F.col("source") % 3, nodes, F.lit(1000), odd_sum)
+    assert bag(passed, "source", "target") == Counter(pair for pair in pairs if sum(pair) % 2)
+
+
+def test_texts_just_beyond_the_budget_do_not_travel_with_every_pair(spark):
+    # The texts and their corruptions are made up for the test.
+    draw = random.Random(7)
+    common = "".join(draw.choices(ascii_lowercase, k=1860))
+    texts = ["".join(draw.choices(ascii_lowercase, k=140)) + common for _ in range(400)]
+    with executions(spark) as ran:
+        classes = bag(edit_classes(table(spark, enumerate([*texts, texts[0] + "#"]))), "doc_id", "class_id")
+    assert classes == Counter(enumerate([*range(400), 0]))
+    assert sum(map(len, texts)) < bytes_to_python(spark, ran) < 50 * sum(map(len, texts))
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert edit_classes(table(spark, [])).collect() == []
 
