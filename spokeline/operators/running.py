@@ -35,12 +35,13 @@ def smallest(value: ColumnOrName) -> Fold:
     return Fold(value, F.min, F.least)
 
 
-def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None) -> DataFrame:
     """Store `rows` with a `_range` for `running` to slice by. Ranges are about equally large, even in a flood.
 
-    `rows` is read twice, first for a sample.
+    `rows` is read twice, first for a sample that grows with the `count` of ranges: by default the shuffle partitions.
     """
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    ranges = rows.repartitionByRange(count, *keys, *order) if count else rows.repartitionByRange(*keys, *order)
+    return materialize(ranges.withColumn("_range", F.spark_partition_id()), "ranges")
 
 
 def running(

@@ -18,7 +18,7 @@ from spokeline.operators.leaders import as_winners, daily_ride_totals, leaders
 from spokeline.operators.records import decode_messages
 from spokeline.operators.running import in_ranges, running, total
 from spokeline.schemas import MESSAGE_ORDER, TEXT_BIKE_TRIP, WINNER, WINNER_KEY, only_fields, with_fields
-from spokeline.session import cached
+from spokeline.session import cached, materialize
 from spokeline.sources.batches import AppendTable, BatchId
 from spokeline.sources.keyed import KeyedStore, KeyedTable
 from spokeline.sources.topics import Topic
@@ -67,10 +67,15 @@ def _daily_records(stored_winners: DataFrame) -> DataFrame:
 
 
 def _progress(rides: DataFrame, earlier: DataFrame, records: DataFrame) -> DataFrame:
-    """Per day and bike of a batch: the `total` that it adds, and the `alert` that it raises, if any."""
-    sliced = in_ranges(rides, _BIKE_DAY, MESSAGE_ORDER)
+    """Per day and bike of a batch: the `total` that it adds, and the `alert` that it raises, if any.
+
+    Totals are merged with the rides, since a broadcast would gather them on one machine anew for every batch. Like the
+    batch itself, the sample behind its ranges is sized by the cores.
+    """
+    cores = rides.sparkSession.sparkContext.defaultParallelism
+    sliced = in_ranges(rides, _BIKE_DAY, MESSAGE_ORDER, cores).hint("merge")
     summed = running(sliced, _BIKE_DAY, MESSAGE_ORDER, F.col("_range"), through={"in_batch": total("duration")})
-    known = lookup(lookup(summed, earlier, _BIKE_DAY, "left"), records, ["trip_date"], "left")
+    known = lookup(lookup(summed, earlier.hint("merge"), _BIKE_DAY, "left"), records, ["trip_date"], "left")
     running_total = F.coalesce("total", F.lit(0.0)) + F.col("in_batch")
     raises_alert = (running_total > F.col("stored_record")) & (F.coalesce("alerts", F.lit(0)) == 0)
     alert = F.min(F.when(raises_alert, F.struct(*MESSAGE_ORDER, running_total.alias("running_total"), "stored_record")))
@@ -96,10 +101,10 @@ def alert_on_records(topic: Topic, stored_winners: KeyedStore, alerts: AppendTab
         rides = trips.select(utc_day("start_date").alias("trip_date"), "bike_id", "duration", *MESSAGE_ORDER)
         with cached(rides):
             earlier = totals.read(on_days("trip_date", distinct_days(rides, "trip_date")))
-            with cached(_progress(rides, earlier, _daily_records(stored_winners.read()))) as progress:
-                raised = progress.where(present("alert")).select(*_BIKE_DAY, "alert.*")
-                # Alerts go first: until the totals include this batch, repeating it finds the same ones.
-                alerts.append(raised.withColumnRenamed("sent_at", "alerted_at"), batch)
-                totals.upsert(progress.withColumn("alerts", present("alert").cast("int")), batch)
+            progress = materialize(_progress(rides, earlier, _daily_records(stored_winners.read())), "progress")
+        raised = progress.where(present("alert")).select(*_BIKE_DAY, "alert.*")
+        # Alerts go first: until the totals include this batch, repeating it finds the same ones.
+        alerts.append(raised.withColumnRenamed("sent_at", "alerted_at"), batch)
+        totals.upsert(progress.withColumn("alerts", present("alert").cast("int")), batch)
 
     return for_each_in_order(topic, run, update)

@@ -6,20 +6,19 @@ import re
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from spokeline.errors import BadInputError
-from spokeline.functions.times import HOUR, micros, period_number, utc_day
+from spokeline.functions.times import DAY, HOUR, micros, period_number, utc_day
 from spokeline.operators.records import conform
-from spokeline.schemas import MESSAGE, MESSAGE_POSITION, Schema, as_struct, with_fields
+from spokeline.schemas import MESSAGE, MESSAGE_POSITION, Schema
 from spokeline.session import scratch_scope
 from spokeline.sources import filesystem
-from spokeline.sources.batches import ACROSS_FOLDERS, NUMBER_WIDTH, BatchFolders, BatchId, no_rows
+from spokeline.sources.batches import NUMBER_WIDTH, BatchFolders, BatchId, no_rows
 from spokeline.sources.topics import Topic
 from spokeline.streaming.runs import BatchWriter, StreamRun
 
@@ -56,14 +55,22 @@ class TimedLog:
             by_day = conform(rows, self.schema).withColumn("day", utc_day("sent_at")).hint("rebalance", "day")
             self._folders.add(by_day.write.partitionBy("day").format("parquet"), batch, f"until{max(latest, 0)}")
 
-    def since(self, instant: int, numbers: range = range(2**62)) -> DataFrame:
-        """The rows sent at or after an instant, in the batches with the given `numbers`, counted from 1."""
-        paths = [f"{self.path}/{name}" for name in self._reaching(instant) if int(name[:NUMBER_WIDTH]) in numbers]
+    def since(self, instant: int, numbers: range = range(2**62), until: int = -_NEVER) -> DataFrame:
+        """The rows sent from an instant up to and including `until`, in the batches with the given `numbers`, from 1.
+
+        Only the folders of those days are opened, however much more of a backlog is waiting.
+        """
+        batches = [f"{self.path}/{name}" for name in self._reaching(instant) if int(name[:NUMBER_WIDTH]) in numbers]
+        paths = [
+            f"{batch}/{day}"
+            for batch in batches
+            for day in filesystem.names_descending(self.spark, batch, "day=*")
+            if _may_overlap(day.removeprefix("day="), instant, until)
+        ]
         if not paths:
             return no_rows(self.spark, self.schema)
-        schema, first = with_fields(as_struct(self.schema), day=DateType()), F.timestamp_micros(F.lit(instant))
-        rows = self.spark.read.load(paths, "parquet", schema, **ACROSS_FOLDERS)
-        return rows.where((F.col("day") >= utc_day(first)) & (F.unix_micros("sent_at") >= instant)).drop("day")
+        rows = self.spark.read.load(paths, "parquet", self.schema, recursiveFileLookup=True)
+        return rows.where(F.unix_micros("sent_at").between(instant, until))
 
     def forget_before(self, instant: int) -> None:
         """Remove the batches of this run that lie wholly before an instant."""
@@ -77,6 +84,15 @@ class TimedLog:
         return [name for name in self._folders.newest_first() if int(re.search(r"until(\d+)", name)[1]) >= instant]
 
 
+def _may_overlap(day: str, first: int, last: int) -> bool:
+    """Whether a day can hold an instant from `first` to `last`. One beyond Python's calendar is never ruled out."""
+    try:
+        start = micros(date.fromisoformat(day) - date(1970, 1, 1))
+    except ValueError:
+        return True
+    return first - micros(DAY) < start <= last
+
+
 class _Release(NamedTuple):
     """The `number`th batch for the consumer: of the first `staged` arrivals, all up to one message, the frontier."""
 
@@ -162,7 +178,7 @@ class _Releases:
         if not filesystem.exists(spark, note):
             filesystem.make_folder(spark, note)
             filesystem.claim(note)
-        messages = self.arrivals.since(previous.sent_at, range(release.staged + 1))
+        messages = self.arrivals.since(previous.sent_at, range(release.staged + 1), until=release.sent_at)
         with scratch_scope(spark):
             write(messages.where(release.covers() & ~previous.covers()), BatchId(self.stream, release.number))
         filesystem.make_folder(spark, f"{note}/done")

@@ -60,9 +60,9 @@ def test_three_runs_with_a_crash_equal_one(spark, rough_warehouse, tmp_path, mon
                 forget_last_commit(arguments[-1].checkpoint)
         return True
 
-    def empty_topic(spark, warehouse, name):
+    def empty_topic(spark, warehouse, name, tasks=None):
         replayed.append(name)
-        return topic
+        return replace(topic, tasks=tasks)
 
     monkeypatch.setattr(queries, "archived_topic", empty_topic)
     monkeypatch.setattr(queries, "archived_lines", lambda spark, warehouse: LineArchive(spark, str(files)))

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import re
 import time
 from collections import Counter
 from dataclasses import replace
@@ -20,11 +21,12 @@ from spokeline.sources.batches import AppendTable, json_collection
 from spokeline.sources.drops import DropFolder
 from spokeline.sources.topics import FileTopic, Start
 from spokeline.sources.winners import rejects_table, winners_table
-from spokeline.streaming import delivery, documents, ingest, monitors, queries, routing, watch, winners
+from spokeline.streaming import delivery, documents, ingest, leaders, monitors, queries, routing, watch, winners
 from spokeline.streaming.ordering import for_each_in_order
 from spokeline.streaming.runs import StreamRun
 from tests.faults import fail_once, forget_last_commit
 from tests.samples import HEADER, at, bag, csv_line, messages_frame, records, tuples, winner, write_lines
+from tests.traffic import executions
 
 
 @pytest.fixture
@@ -310,3 +312,30 @@ def test_discovery_needs_no_recursion(spark):
     found = discover_fields(messages_frame(spark, [deep, deep[:-1], deep + b"]", deep.replace(b"true", b"NaN")]))
     expected = [("array", 12_000), ("object", 1), ("boolean", 1), ("invalid", 3)]
     assert bag(found.groupBy("kind").sum("occurrences")) == bag(expected)
+
+
+def test_a_release_opens_only_the_days_between_its_frontiers(topic, send, run):
+    days, opened = [f"2024-07-0{number}" for number in range(1, 5)], []
+    for day in days:
+        send({}, sent_at=day)
+
+    def note(messages, batch):
+        folders = {Path(file).parent.name.removeprefix("day=") for file in messages.inputFiles()}
+        opened.append((messages.count(), sorted(folders)))
+
+    assert for_each_in_order(topic, replace(run, batch_bytes=1), note)
+    assert opened == [(1, days[:1]), (1, days[:2]), (1, days[1:3]), (1, days[2:])]
+
+
+def test_alerts_keep_their_totals_across_batches_without_broadcasting_them(spark, topic, send, run, folder):
+    stored, alerts = winners_table(spark, f"{folder}/winners"), leaders.alerts_table(spark, f"{folder}/alerts")
+    stored.overwrite(spark.sql("SELECT DATE '2024-06-30' AS max_date, 1L AS bike_id, 250 AS max_duration"))
+    for hour in range(3):
+        rides = [{"start_date": "2024-06-30T12:00:00Z", "bike_id": bike, "duration": 100} for bike in "abb"]
+        send(*rides, sent_at=f"2024-07-01 0{hour}:00")
+    with executions(spark) as ran:
+        assert leaders.alert_on_records(topic, stored, alerts, replace(run, batch_bytes=1))
+    assert sorted(alerts.read().select("bike_id", "running_total").collect()) == [("a", 300), ("b", 300)]
+    plans = "".join(execution.physicalPlanDescription() for execution in ran)
+    broadcast = re.findall(r"\) BroadcastExchange\nInput (.*)", plans)
+    assert broadcast and not any("bike_id" in columns for columns in broadcast)
